@@ -1,0 +1,30 @@
+"""Unpacking deliveries into folders of CSV files, for the jobs and tools that take paths."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dialtally.schemas import DATASETS
+from dialtally.sources.filesystem import FileSystem
+from dialtally.sources.tables import use_all_cores
+
+
+def unpack(deliveries: DataFrame, folder: str, *, keep_file_ids: bool = False) -> dict[str, str]:
+    """Write every delivery of a known dataset as a file of its own, and return each dataset's folder.
+
+    With `keep_file_ids` each file also gets a folder of its own, from whose name `file_id_of` recovers the id.
+    """
+    folders = ["dataset", "file_id"] if keep_file_ids else ["dataset"]
+    files = use_all_cores(deliveries.where(F.col("dataset").isin(*DATASETS)).select(*folders, "csv_text"))
+    # The writer ends each file with a line end. CRLF is one that can't fuse with a stray CR before it.
+    files.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(folder, lineSep="\r\n")
+
+    paths = {dataset: f"{folder}/dataset={dataset}" for dataset in DATASETS}
+    storage = FileSystem(deliveries.sparkSession, folder)
+    for path in paths.values():
+        storage.make_folder(path)
+    return paths
+
+
+def file_id_of(path: Column) -> Column:
+    """The id of the delivery that was unpacked to `path`."""
+    return F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*$", 1).cast("long")
