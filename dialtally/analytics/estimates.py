@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtally.functions.literals import constant
 from dialtally.functions.numbers import is_finite, sum_or_zero
+from dialtally.operators.employees import profiles_by_department
 from dialtally.operators.skew import spread_join
 
 # A table's keys are hashed into this many disjoint shards, so that no single task merges all the sketches.
@@ -14,7 +16,7 @@ KEY_SHARDS = 32
 # With 2**14 registers a HyperLogLog sketch has a standard error of 0.8%; the sum of 32 has one of 0.15%.
 LOG2_REGISTERS = 14
 
-# Quantiles are off by at most a thousandth of the rows.
+# A sketch is off by at most a thousandth of its rows, and is summed up by a value for every thousandth.
 QUANTILE_ACCURACY = 1_000
 
 # With this many counters, the count of a frequent value is off by at most 0.05% of the rows.
@@ -57,19 +59,40 @@ def customer_reach(sales: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def revenue_quantiles(employees: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """For each department, the sales amount that stands at about each of the percentiles."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        employees.where(is_finite(F.col("sales_amount")))
-        .groupBy("area")
+def revenue_quantiles(
+    activity: DataFrame, profile: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
+    """For each department, the sales amount that stands at about each of the percentiles.
+
+    An amount counts once per activity row of its id, but sketches take no weights. It therefore goes into one
+    sketch for each power of two in its weight, nearly always just the first, and their summaries are weighed.
+    """
+    powers = F.transform(
+        F.sequence(F.lit(0), F.length(F.bin("activity_rows")) - 1),
+        lambda bit: F.col("activity_rows").bitwiseAND(F.pow(F.lit(2), bit).cast("long")),
+    )
+    steps = constant([step / QUANTILE_ACCURACY for step in range(1, QUANTILE_ACCURACY + 1)], "array<double>")
+    summaries = (
+        profiles_by_department(activity, profile.where(is_finite(F.col("sales_amount"))))
+        .withColumn("weight", F.explode(F.array_remove(powers, 0)))
+        .groupBy("area", "weight")
         .agg(
-            F.count("*").alias("employee_count"),
-            F.percentile_approx("sales_amount", fractions, QUANTILE_ACCURACY).alias("amounts"),
+            F.sum("weight").alias("rows"),
+            F.percentile_approx("sales_amount", steps, QUANTILE_ACCURACY).alias("amounts"),
         )
-        .select("*", F.posexplode("amounts").alias("index", "sales_amount"))
-        .select(
-            "area", F.get(F.lit(list(percentiles)), "index").alias("percentile"), "employee_count", "sales_amount"
+        .select("area", "rows", F.explode("amounts").alias("sales_amount"))
+    )
+    # A department has at most 63 summaries, which bounds these windows.
+    department = Window.partitionBy("area")
+    up_to_here = F.sum("rows").over(department.orderBy("sales_amount"))
+    reached = 100.0 * up_to_here / F.sum("rows").over(department)
+    return (
+        summaries.withColumn("reached", reached)
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .groupBy("area", "percentile")
+        .agg(
+            F.call_function("div", F.sum("rows"), F.lit(QUANTILE_ACCURACY)).alias("employee_count"),
+            F.min(F.when(F.col("reached") >= F.col("percentile"), F.col("sales_amount"))).alias("sales_amount"),
         )
     )
 

@@ -19,12 +19,12 @@ def address_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bonus_winner_per_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who has earned the bonus in each department."""
-    return rankings.bonus_winners(employee_join(spark, sf_dir))
+    return rankings.bonus_winners(read_table(spark, sf_dir, ACTIVITY), read_table(spark, sf_dir, PROFILE))
 
 
 def top_sellers_all_departments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every department's hundred employees with the most revenue."""
-    return rankings.top_sellers_per_department(employee_join(spark, sf_dir))
+    return rankings.top_sellers_per_department(read_table(spark, sf_dir, ACTIVITY), read_table(spark, sf_dir, PROFILE))
 
 
 def top_products_all_countries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def approx_customer_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_sales_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated spread of revenue within each department."""
-    return estimates.revenue_quantiles(employee_join(spark, sf_dir))
+    return estimates.revenue_quantiles(read_table(spark, sf_dir, ACTIVITY), read_table(spark, sf_dir, PROFILE))
 
 
 def approx_top_companies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.functions.times import month_of
-from dialtally.operators.employees import sales_by, totals_per_caller
+from dialtally.operators.employees import profiles_by_department, sales_by, totals_per_caller
 from dialtally.operators.ranking import top_ranks, top_rows
-from dialtally.plans.reports import rank_performers, seller_order
+from dialtally.plans.reports import profile_order, rank_performers, seller_order
 from dialtally.workspace import materialize
 
 
-def bonus_winners(employees: DataFrame) -> DataFrame:
+def bonus_winners(activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Among each department's top performers, those with the most revenue: both efficient and effective."""
     candidates = (
-        rank_performers(employees)
+        rank_performers(activity, profile)
         .where(F.col("sales_amount").isNotNull())
         .select("area", "id", "name", "success_rate", "sales_amount", F.col("rank").alias("performance_rank"))
     )
@@ -23,10 +23,19 @@ def bonus_winners(employees: DataFrame) -> DataFrame:
     return winners.withColumn("overall_winner", F.col("sales_amount") == highest)
 
 
-def top_sellers_per_department(employees: DataFrame, count: int = 100) -> DataFrame:
-    """The list of top sellers for every department at once."""
-    listed = top_rows(employees, ["area"], seller_order(), count)
-    return listed.select("area", "position", *employees.drop("area").columns)
+def top_sellers_per_department(activity: DataFrame, profile: DataFrame, count: int = 100) -> DataFrame:
+    """The list of top sellers for every department at once.
+
+    Both tables are cut down to their contenders before they are paired, so a department makes `count` squared
+    pairs at most, however often an id is repeated.
+    """
+    member = F.struct("id", "area")  # Joins on a struct match a null area too.
+    leading = top_rows(profiles_by_department(activity, profile), ["area"], profile_order(), count)
+    profiles = materialize(leading.select(member.alias("member"), *profile.drop("id").columns))
+    their_calls = activity.withColumn("member", member).join(profiles, "member", "left_semi")
+    calls = top_rows(their_calls, ["member"], ["calls_made", "calls_successful"], count)
+    listed = top_rows(calls.join(profiles, "member"), ["area"], seller_order(), count)
+    return listed.select("area", "position", *activity.drop("area").columns, *profile.drop("id").columns)
 
 
 def top_products_per_country(sales: DataFrame, activity: DataFrame, ranks: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from dialtally.quality.gate import QualityCheckFailed
 from dialtally.quality.suites import EXPECTED_ROWS
 from dialtally.schemas import DATASETS
 from dialtally.session import build_session
+from dialtally.sources.csv_sink import PartFilesSink, SingleFileSink
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", default=DEFAULT_OUTPUT, help="folder for the reports (%(default)s)")
     parser.add_argument("--halt-on-failure", action="store_true", help="publish nothing if a check fails")
     parser.add_argument("--skip-intermediate", action="store_true", help="make only the basic checks")
+    parser.add_argument("--infer-types", action="store_true", help="take the column types from the values")
+    parser.add_argument("--part-files", action="store_true", help="publish each report as a folder of part files")
     parser.add_argument(
         "--expected-rows",
         type=int,
@@ -47,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             halt_on_failure=options.halt_on_failure,
             skip_intermediate=options.skip_intermediate,
             expected_rows=dict(zip(DATASETS, options.expected_rows)),
+            sink=PartFilesSink() if options.part_files else SingleFileSink(),
+            infer_types=options.infer_types,
         )
     except QualityCheckFailed as halt:
         log.error("Halted at check %d; nothing was published.", halt.failure.seq)

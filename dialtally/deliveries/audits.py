@@ -95,5 +95,12 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Each column's name and type, with the table's rows and those of them in which the column has a value."""
+    columns = [F.struct(F.lit(name), F.lit(data_type), F.count("*"), F.count(name)) for name, data_type in table.dtypes]
+    described = "array<struct<column_name: string, data_type: string, row_count: long, filled_count: long>>"
+    return table.agg(F.array(*columns).cast(described).alias("columns")).select(F.inline("columns"))
+
+
 def _header_names() -> Column:
     return csv_text.header_names(csv_text.header_line(F.col("csv_text")))

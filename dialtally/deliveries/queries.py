@@ -6,21 +6,27 @@ Whatever these write goes to a new folder under `spark.checkpoint.dir`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.concurrency import map_together
 from dialtally.deliveries import admission, audits, loading
-from dialtally.deliveries.inbox import file_id_of, unpack
-from dialtally.schemas import CSV_LAYOUTS, DELIVERIES, PROFILE, SALES
+from dialtally.deliveries.consolidation import consolidate
+from dialtally.operators.unions import union_labelled
+from dialtally.schemas import DELIVERIES, PROFILE, SALES
 from dialtally.sources.csv_sink import SingleFileSink, export_by_column
-from dialtally.sources.csv_source import read_by_header
+from dialtally.sources.csv_source import read_csv
 from dialtally.sources.tables import read_table, use_all_cores
 from dialtally.workspace import new_folder
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Unpack the delivered sales files and read each by its own header into typed rows."""
-    deliveries = read_table(spark, sf_dir, DELIVERIES).where(F.col("dataset") == SALES)
-    inbox = unpack(deliveries, new_folder(spark, "inbox"), keep_file_ids=True)
-    records = read_by_header(spark, inbox[SALES], CSV_LAYOUTS[SALES], file_column="path")
-    return records.select(file_id_of(F.col("path")).alias("file_id"), *CSV_LAYOUTS[SALES].names)
+    """Read each delivered sales file by its own header into typed rows."""
+    return loading.load_tolerantly(read_table(spark, sf_dir, DELIVERIES), SALES)
+
+
+def csv_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the deliveries into standard files, and describe their columns as a reader that infers types sees them."""
+    paths = consolidate(read_table(spark, sf_dir, DELIVERIES), new_folder(spark, "consolidated"))
+    described = map_together(spark, lambda dataset: audits.describe_columns(read_csv(spark, paths[dataset])), paths)
+    return union_labelled(described, "dataset")
 
 
 def csv_type_inference(spark: SparkSession, sf_dir: str) -> DataFrame:

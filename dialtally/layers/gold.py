@@ -9,7 +9,7 @@ from dialtally.layers.current import CurrentSales
 from dialtally.layers.silver import screen_employees, screen_sales
 from dialtally.operators.employees import credit_to
 from dialtally.operators.totals import add_totals
-from dialtally.plans.outputs import EMPLOYEES, build_reports, publish_reports
+from dialtally.plans.outputs import publish_reports
 from dialtally.schemas import ACTIVITY, PROFILE, SALES
 from dialtally.sources.csv_sink import CsvOutput
 from dialtally.sources.tables import Tables
@@ -22,11 +22,11 @@ def publish_clean_reports(tables: Tables, folder: str) -> dict[str, CsvOutput]:
     silver = f"{folder}/silver"
     employees, sales = run_together(
         spark,
-        lambda: screen_employees(tables[ACTIVITY], tables[PROFILE], silver).clean.drop("address_ok"),
+        lambda: screen_employees(tables[ACTIVITY], tables[PROFILE], silver).clean,
         lambda: screen_sales(tables[SALES], tables[ACTIVITY], silver).clean,
     )
-    clean = {EMPLOYEES: employees, ACTIVITY: employees, PROFILE: employees, SALES: sales}
-    return publish_reports(spark, build_reports(clean), f"{folder}/gold")
+    halves = {name: employees.select(tables[name].columns) for name in (ACTIVITY, PROFILE)}
+    return publish_reports({**halves, SALES: sales}, f"{folder}/gold")
 
 
 class SalesTotals:

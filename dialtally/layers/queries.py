@@ -12,7 +12,7 @@ from dialtally.functions.times import moment, periods
 from dialtally.layers import gold, history, silver
 from dialtally.layers.bronze import RawStore
 from dialtally.layers.current import CurrentEmployees, CurrentSales
-from dialtally.plans.outputs import build_reports, control_figures, read_reports, with_employees
+from dialtally.plans.outputs import build_reports, control_figures, read_reports
 from dialtally.plans.queries import employee_join
 from dialtally.schemas import ACTIVITY, DELIVERIES, PROFILE, SALES, UPDATES
 from dialtally.sources.tables import read_table, read_tables, write_table
@@ -55,7 +55,7 @@ def gold_reports_from_clean_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     files, raw = run_together(
         spark,
         lambda: gold.publish_clean_reports(tables, new_folder(spark, "layers")),
-        lambda: materialize(control_figures(build_reports(with_employees(tables)))),
+        lambda: materialize(control_figures(build_reports(tables))),
     )
     raw = raw.withColumnsRenamed({"row_count": "raw_row_count", "control_total": "raw_control_total"})
     return control_figures(read_reports(spark, files)).join(raw, "output")

@@ -18,6 +18,11 @@ def join_employees(activity: DataFrame, profile: DataFrame) -> DataFrame:
     return activity.join(profile, "id")
 
 
+def profiles_by_department(activity: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each profile once for every `area` that its id is in, with the number of `activity_rows` there."""
+    return profile.join(activity.groupBy("id", "area").agg(F.count("*").alias("activity_rows")), "id")
+
+
 def known_callers(employees: DataFrame, flag: str) -> DataFrame:
     """Each id of an employee table once, as `caller_id`, with a true `flag` to be found by an outer join."""
     ids = employees.select(F.col("id").alias("caller_id")).dropna().distinct()

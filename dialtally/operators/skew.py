@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 100_000
 # How many rows of a slice the size estimate gets to see, which makes it accurate to about a tenth.
 _PROBES_PER_SLICE = 100
 
+# What Spark's size estimates allow for a key at the least.
+_BYTES_PER_KEY = 8
+
 SLICES = "_slices"
 SLICE = "_slice"
 _FINGERPRINT = "_fingerprint"
@@ -26,18 +29,22 @@ _FINGERPRINT = "_fingerprint"
 class HotKeys:
     """The values of `keys` in `rows` that need more than one slice; false if there are none.
 
-    Sizes are estimated in one light pass over the key columns. They only decide which task handles a row.
-    Every row is processed whatever the estimate, and results never depend on it.
+    Sizes are estimated in one light pass over the key columns, which a small table is spared. They only decide
+    which task handles a row. Every row is processed whatever the estimate, and results never depend on it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+        keyed = rows.select(*keys)
+        self._types = {field.name: field.dataType for field in keyed.schema}
+        self.slice_count, self._table = 0, None
+        if _estimated_bytes(keyed) <= rows_per_slice * _BYTES_PER_KEY:
+            return
+
         fraction = min(1.0, _PROBES_PER_SLICE / rows_per_slice)
-        self._types = {key: rows.schema[key].dataType for key in keys}
         hottest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
+            keyed.sample(fraction, seed=0)
             .groupBy(self._fingerprint().alias(_FINGERPRINT))
             .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias(SLICES))
             .where(F.col(SLICES) > 1)
@@ -72,6 +79,11 @@ class HotKeys:
         return F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in self._types.items()))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `rows.explain("cost")` would print."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def slice_number() -> Column:
     """A row's slice, taken from its input partition.
 

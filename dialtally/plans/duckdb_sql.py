@@ -65,6 +65,13 @@ GROUP BY country, name
 QUALIFY rank() OVER (PARTITION BY country ORDER BY sum(quantity) DESC NULLS LAST) = 1
 """
 
+BEST_SALESPEOPLE_BY_ID = """
+SELECT country, p.id, sum(quantity)::BIGINT AS total_quantity
+FROM phone_sales s JOIN employee_profile p ON s.caller_id = p.id
+GROUP BY country, p.id
+QUALIFY rank() OVER (PARTITION BY country ORDER BY sum(quantity) DESC NULLS LAST) = 1
+"""
+
 CONTROL_FIGURES = f"""
 SELECT 'it_data' AS output, count(*) AS row_count, sum(sales_amount) AS control_total FROM ({IT_TOP_SELLERS})
 UNION ALL SELECT 'marketing_address_info', count(*), NULL FROM ({MARKETING_ADDRESSES})

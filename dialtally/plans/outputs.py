@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.concurrency import map_together
-from dialtally.operators.employees import join_employees
 from dialtally.operators.ranking import Order
 from dialtally.operators.unions import union_all
 from dialtally.plans import reports
 from dialtally.schemas import ACTIVITY, PROFILE, SALES
-from dialtally.sources.csv_sink import CsvOutput, SingleFileSink
+from dialtally.sources.csv_sink import CsvOutput, CsvSink, SingleFileSink, StagedCsv
 from dialtally.sources.tables import Tables
 
-# The name under which the reports find the join of activity and profile among their tables.
-EMPLOYEES = "employees"
-
 
 @dataclass(frozen=True)
 class Output:
@@ -31,22 +27,22 @@ class Output:
 
 OUTPUTS = {
     "it_data": Output(
-        lambda tables: reports.top_sellers(tables[EMPLOYEES]),
+        lambda tables: reports.top_sellers(tables[ACTIVITY], tables[PROFILE]),
         reports.seller_order,
         "sales_amount",
     ),
     "marketing_address_info": Output(
-        lambda tables: reports.mailing_list(tables[EMPLOYEES]),
+        lambda tables: reports.mailing_list(tables[ACTIVITY], tables[PROFILE]),
         lambda: [],
         None,
     ),
     "department_breakdown": Output(
-        lambda tables: reports.department_breakdown(tables[EMPLOYEES]),
+        lambda tables: reports.department_breakdown(tables[ACTIVITY], tables[PROFILE]),
         lambda: ["area"],
         "total_sales_amount",
     ),
     "top_3": Output(
-        lambda tables: reports.top_performers(tables[EMPLOYEES]),
+        lambda tables: reports.top_performers(tables[ACTIVITY], tables[PROFILE]),
         lambda: ["area", "rank", "name"],
         "sales_amount",
     ),
@@ -63,27 +59,22 @@ OUTPUTS = {
 }
 
 
-def with_employees(tables: Tables) -> dict[str, DataFrame]:
-    """The three datasets and the join of the two employee tables."""
-    return {**tables, EMPLOYEES: join_employees(tables[ACTIVITY], tables[PROFILE])}
-
-
 def build_reports(tables: Tables) -> dict[str, DataFrame]:
-    """The plans of all reports by output name, over tables that include `EMPLOYEES`."""
+    """All reports over the three datasets, by output name."""
     return {name: output.build(tables) for name, output in OUTPUTS.items()}
 
 
-def publish_reports(
-    spark: SparkSession, built: Tables, folder: str, sink: SingleFileSink = SingleFileSink()
-) -> dict[str, CsvOutput]:
-    """Write each report to `<folder>/<name>/<name>.csv`.
+def publish_reports(tables: Tables, folder: str, sink: CsvSink = SingleFileSink()) -> dict[str, CsvOutput]:
+    """Write each report over the three datasets to `<folder>/<name>`, by default as the file `<name>.csv`.
 
-    All of them are computed and staged, side by side, before the first one is replaced. A report that can't
-    be computed therefore leaves the whole earlier set as it was.
+    All of them are computed and staged, side by side, before the first one is committed. A report that can't
+    be computed therefore leaves the whole earlier set of single files as it was.
     """
-    staged = map_together(
-        spark, lambda name: sink.stage(built[name], posixpath.join(folder, name), OUTPUTS[name].order()), built
-    )
+
+    def stage(name: str) -> StagedCsv:
+        return sink.stage(OUTPUTS[name].build(tables), posixpath.join(folder, name), OUTPUTS[name].order())
+
+    staged = map_together(tables[SALES].sparkSession, stage, OUTPUTS)
     return {name: sink.commit(file) for name, file in staged.items()}
 
 

@@ -3,24 +3,19 @@
 Files go to a new folder under `spark.checkpoint.dir`. Use `run` or `outputs` to choose the place yourself.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.deliveries.inbox import unpack
+from dialtally.deliveries.consolidation import consolidate
+from dialtally.operators.employees import join_employees
 from dialtally.plans import reports
-from dialtally.plans.outputs import (
-    EMPLOYEES,
-    OUTPUTS,
-    control_figures,
-    publish_reports,
-    read_reports,
-    with_employees,
-)
+from dialtally.plans.outputs import OUTPUTS, control_figures, read_reports
 from dialtally.plans.run import check_and_publish, run_reports
 from dialtally.quality.gate import QualityCheckFailed
 from dialtally.schemas import ACTIVITY, DELIVERIES, PROFILE, SALES
+from dialtally.sources.csv_sink import SingleFileSink
 from dialtally.sources.filesystem import FileSystem
 from dialtally.sources.tables import read_table, read_tables
 from dialtally.workspace import materialize, new_folder
@@ -28,7 +23,7 @@ from dialtally.workspace import materialize, new_folder
 
 def employee_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every employee's call activity and profile, the starting point of four reports."""
-    return with_employees(read_tables(spark, sf_dir, [ACTIVITY, PROFILE]))[EMPLOYEES]
+    return join_employees(read_table(spark, sf_dir, ACTIVITY), read_table(spark, sf_dir, PROFILE))
 
 
 def address_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,41 +33,45 @@ def address_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def it_top_sellers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return the hundred IT employees with the most revenue."""
-    return _publish_employee_report(spark, sf_dir, "it_data")
+    return _publish(spark, sf_dir, "it_data")
 
 
 def marketing_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return the mailing list of the Marketing department."""
-    return _publish_employee_report(spark, sf_dir, "marketing_address_info")
+    return _publish(spark, sf_dir, "marketing_address_info")
 
 
 def department_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return revenue and call success rate per department."""
-    return _publish_employee_report(spark, sf_dir, "department_breakdown")
+    return _publish(spark, sf_dir, "department_breakdown")
 
 
 def top_performers_per_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return each department's top three among those who win more than 75% of their calls."""
-    return _publish_employee_report(spark, sf_dir, "top_3")
+    return _publish(spark, sf_dir, "top_3")
 
 
 def top_products_per_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return each department's top three products in the Netherlands."""
-    tables = read_tables(spark, sf_dir, [SALES, ACTIVITY])
-    return _publish(spark, tables, "top_3_most_sold_per_department_netherlands")
+    return _publish(spark, sf_dir, "top_3_most_sold_per_department_netherlands", [SALES, ACTIVITY])
 
 
 def best_salesperson_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish and return the name with the most units sold in each country."""
-    return _publish(spark, read_tables(spark, sf_dir, [SALES, PROFILE]), "best_salesperson")
+    return _publish(spark, sf_dir, "best_salesperson", [SALES, PROFILE])
+
+
+def best_salesperson_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The employee with the most units sold in each country, without pooling the sales of namesakes."""
+    return reports.best_salespeople(read_table(spark, sf_dir, SALES), read_table(spark, sf_dir, PROFILE), "id")
 
 
 def report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job on the CSV files that the branches delivered, and describe the six files it wrote."""
     folder = new_folder(spark, "report-run")
-    inbox = unpack(read_table(spark, sf_dir, DELIVERIES), f"{folder}/inbox")
+    inputs = consolidate(read_table(spark, sf_dir, DELIVERIES), f"{folder}/input")
     output = f"{folder}/output"
-    files = run_reports(spark, inbox[ACTIVITY], inbox[PROFILE], inbox[SALES], output).files
+    files = run_reports(spark, inputs[ACTIVITY], inputs[PROFILE], inputs[SALES], output).files
 
     storage = FileSystem(spark, output)
     places = {name: file.path.removeprefix(f"{output}/") for name, file in files.items()}
@@ -123,13 +122,8 @@ def per_output(values: Mapping[str, str]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("output")]
 
 
-def _publish_employee_report(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return _publish(spark, with_employees(read_tables(spark, sf_dir, [ACTIVITY, PROFILE])), name)
-
-
-def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def _publish(spark: SparkSession, sf_dir: str, name: str, needed: Sequence[str] = (ACTIVITY, PROFILE)) -> DataFrame:
     """Compute one report and write its file. The rows returned are untouched by CSV's trimming."""
-    rows = materialize(OUTPUTS[name].build(tables))
-    publish_reports(spark, {name: rows}, new_folder(spark, "report"))
-    order = OUTPUTS[name].order()
-    return rows.orderBy(*order) if order else rows
+    rows = materialize(OUTPUTS[name].build(read_tables(spark, sf_dir, needed)))
+    SingleFileSink().write(rows, f"{new_folder(spark, 'report')}/{name}", OUTPUTS[name].order())
+    return rows

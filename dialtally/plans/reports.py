@@ -1,7 +1,10 @@
-"""The management reports, as lazy and unordered transformations.
+"""The management reports, as transformations from the input tables to unordered rows.
 
-`employees` is the result of `join_employees`. The reports on sales take just the employee table they need,
-so that a caller who is missing from the other one still counts. Text is always compared exactly.
+Each report is defined over an inner join, in which an id that is repeated on both sides makes all its pairs.
+Only the mailing list has to return those pairs. The others sum up or pick their contenders first.
+
+The reports on sales take just the employee table they need, so that a caller who is missing from the other
+one still counts. Text is always compared exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +12,10 @@ from pyspark.sql import functions as F
 
 from dialtally.functions import addresses
 from dialtally.functions.numbers import as_percent, success_rate
-from dialtally.operators.employees import sales_by
+from dialtally.operators.employees import join_employees, profiles_by_department, sales_by
 from dialtally.operators.ranking import top_ranks
+from dialtally.operators.skew import spread_join
+from dialtally.workspace import materialize
 
 HOME_COUNTRY = "Netherlands"
 BONUS_RATE = 0.75
@@ -21,9 +26,16 @@ def seller_order() -> list[Column | str]:
     return [F.desc("sales_amount"), "id", "calls_made", "calls_successful", "name", "address"]
 
 
-def top_sellers(employees: DataFrame, area: str = "IT", count: int = 100) -> DataFrame:
+def profile_order() -> list[Column | str]:
+    """`seller_order` for profiles alone. The first n joined rows all stem from the first n profiles."""
+    return [F.desc("sales_amount"), "id", "name", "address"]
+
+
+def top_sellers(activity: DataFrame, profile: DataFrame, area: str = "IT", count: int = 100) -> DataFrame:
     """The `count` employees of one department with the highest sales amount."""
-    return employees.where(F.col("area") == area).orderBy(*seller_order()).limit(count)
+    members = activity.where(F.col("area") == area)
+    contenders = profiles_by_department(members, profile).select(profile.columns).orderBy(*profile_order()).limit(count)
+    return join_employees(members, contenders).orderBy(*seller_order()).limit(count)
 
 
 def split_addresses(rows: DataFrame, column: str = "address") -> DataFrame:
@@ -34,13 +46,14 @@ def split_addresses(rows: DataFrame, column: str = "address") -> DataFrame:
     )
 
 
-def mailing_list(employees: DataFrame, area: str = "Marketing") -> DataFrame:
+def mailing_list(activity: DataFrame, profile: DataFrame, area: str = "Marketing") -> DataFrame:
     """Where to send the presents for a department: an address and a postcode per employee."""
-    return split_addresses(employees.where(F.col("area") == area)).select("street_address", "zip_code")
+    members = join_employees(activity.where(F.col("area") == area), profile)
+    return split_addresses(members).select("street_address", "zip_code")
 
 
 def department_totals(employees: DataFrame) -> DataFrame:
-    """Head count, revenue and call success rate per department.
+    """Head count, revenue and call success rate per department, from joined employee rows.
 
     The rate is all successes over all calls, so an employee weighs in by the calls they made.
     """
@@ -51,21 +64,39 @@ def department_totals(employees: DataFrame) -> DataFrame:
     )
 
 
-def department_breakdown(employees: DataFrame) -> DataFrame:
+def department_breakdown(activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Revenue and call success rate per department."""
-    return department_totals(employees).drop("employee_count")
+    counters = ["calls_made", "calls_successful"]
+    calls = activity.groupBy("id", "area").agg(
+        F.count("*").alias("activity_rows"), *(F.sum(counter).alias(counter) for counter in counters)
+    )
+    revenue = profile.groupBy("id").agg(F.count("*").alias("profile_rows"), F.sum("sales_amount").alias("revenue"))
+    # A value counts once for each row that its id has in the other table.
+    weighted = calls.join(revenue, "id").select(
+        "area",
+        (F.col("revenue") * F.col("activity_rows")).alias("sales_amount"),
+        *((F.col(counter) * F.col("profile_rows")).alias(counter) for counter in counters),
+    )
+    return department_totals(weighted).drop("employee_count")
+
 
+def rank_performers(activity: DataFrame, profile: DataFrame, above: float = BONUS_RATE, ranks: int = 3) -> DataFrame:
+    """Each department's best employees with a `success_rate` strictly `above` a bar; revenue settles ties.
 
-def rank_performers(employees: DataFrame, above: float = BONUS_RATE, ranks: int = 3) -> DataFrame:
-    """Each department's best employees with a `success_rate` strictly `above` a bar; revenue settles ties."""
-    qualified = employees.withColumn("success_rate", success_rate()).where(F.col("success_rate") > above)
-    return top_ranks(qualified, ["area"], [F.desc("success_rate"), F.desc("sales_amount")], ranks)
+    A first ranking sees only each id's best revenue. Its few winners are stored, and only they get names.
+    """
+    best_first = [F.desc("success_rate"), F.desc("sales_amount")]
+    rated = activity.select("id", "area", success_rate().alias("success_rate"))
+    best_revenue = profile.groupBy("id").agg(F.max("sales_amount").alias("sales_amount"))
+    qualified = spread_join(rated.where(F.col("success_rate") > above), best_revenue, ["id"])
+    contenders = materialize(top_ranks(qualified, ["area"], best_first, ranks).select(rated.columns))
+    return top_ranks(join_employees(contenders, profile), ["area"], best_first, ranks)
 
 
-def top_performers(employees: DataFrame, above: float = BONUS_RATE, ranks: int = 3) -> DataFrame:
+def top_performers(activity: DataFrame, profile: DataFrame, above: float = BONUS_RATE, ranks: int = 3) -> DataFrame:
     """`rank_performers` as management reads it, with the rate as a percentage."""
     percent = as_percent(F.col("success_rate")).alias("success_rate_pct")
-    return rank_performers(employees, above, ranks).select("area", "name", percent, "sales_amount", "rank")
+    return rank_performers(activity, profile, above, ranks).select("area", "name", percent, "sales_amount", "rank")
 
 
 def product_units(sales: DataFrame, activity: DataFrame) -> DataFrame:
@@ -78,9 +109,7 @@ def rank_products(units: DataFrame, ranks: int = 3) -> DataFrame:
     return top_ranks(units, ["area"], [F.desc("total_quantity")], ranks)
 
 
-def top_products(
-    sales: DataFrame, activity: DataFrame, country: str = HOME_COUNTRY, ranks: int = 3
-) -> DataFrame:
+def top_products(sales: DataFrame, activity: DataFrame, country: str = HOME_COUNTRY, ranks: int = 3) -> DataFrame:
     """Each department's most sold products in one country."""
     return rank_products(product_units(sales.where(F.col("country") == country), activity), ranks)
 

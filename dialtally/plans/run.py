@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.concurrency import map_together
-from dialtally.plans.outputs import EMPLOYEES, build_reports, publish_reports, with_employees
+from dialtally.plans.outputs import publish_reports
 from dialtally.quality.gate import enforce
 from dialtally.quality.suites import EXPECTED_ROWS, basic_suite, full_suite
 from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, PROFILE, SALES
-from dialtally.sources.csv_sink import CsvOutput, SingleFileSink
-from dialtally.sources.csv_source import read_by_header
+from dialtally.sources.csv_sink import CsvOutput, CsvSink, SingleFileSink
+from dialtally.sources.csv_source import read_by_header, read_inferring_types
 from dialtally.sources.tables import Tables
 from dialtally.workspace import materialize
 
@@ -39,22 +39,28 @@ def run_reports(
     halt_on_failure: bool = False,
     skip_intermediate: bool = False,
     expected_rows: Mapping[str, int] = EXPECTED_ROWS,
+    sink: CsvSink = SingleFileSink(),
+    infer_types: bool = False,
 ) -> RunResult:
     """Run `check_and_publish` on three CSV inputs, each a file or a folder of files with headers.
 
     The text is parsed once, into Parquet, from which every check and report reads only its own columns.
+
+    Args:
+        infer_types: Take the column types from the values instead of the standard layouts. The files of an
+            input must then all have the same header.
     """
     paths = {ACTIVITY: activity_path, PROFILE: profile_path, SALES: sales_path}
     log.info("Loading %s", ", ".join(paths.values()))
-    tables = map_together(
-        spark, lambda dataset: materialize(read_by_header(spark, paths[dataset], CSV_LAYOUTS[dataset])), paths
-    )
+    read = read_inferring_types if infer_types else read_by_header
+    tables = map_together(spark, lambda dataset: materialize(read(spark, paths[dataset], CSV_LAYOUTS[dataset])), paths)
     return check_and_publish(
         tables,
         output,
         halt_on_failure=halt_on_failure,
         skip_intermediate=skip_intermediate,
         expected_rows=expected_rows,
+        sink=sink,
     )
 
 
@@ -65,7 +71,7 @@ def check_and_publish(
     halt_on_failure: bool = False,
     skip_intermediate: bool = False,
     expected_rows: Mapping[str, int] = EXPECTED_ROWS,
-    sink: SingleFileSink = SingleFileSink(),
+    sink: CsvSink = SingleFileSink(),
 ) -> RunResult:
     """Check the three datasets, then publish the six reports under `output`.
 
@@ -75,13 +81,10 @@ def check_and_publish(
         halt_on_failure: Raise `QualityCheckFailed` at the first failed check, before `output` is touched.
         skip_intermediate: Make only the basic checks.
         expected_rows: The number of rows that each dataset should have.
+        sink: The form in which the reports are published.
     """
     rules = basic_suite(expected_rows) if skip_intermediate else full_suite(expected_rows)
     checks = enforce(tables, rules, halt_on_failure=halt_on_failure)
-
-    # Four reports start from the employee join, so it is made once.
-    tables = with_employees(tables)
-    tables[EMPLOYEES] = materialize(tables[EMPLOYEES])
-    files = publish_reports(checks.sparkSession, build_reports(tables), output, sink)
+    files = publish_reports(tables, output, sink)
     log.info("Published %d reports under %s", len(files), output)
     return RunResult(checks, files)

@@ -3,13 +3,16 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.functions.literals import constant
 from dialtally.operators.unions import union_all
 from dialtally.quality.rules import OBSERVED, RowRule, Rule
 from dialtally.sources.tables import Tables
 
+_DESCRIPTIONS = "array<struct<dataset: string, rule: string, column_name: string, expected: long, warning: string>>"
+
 
 def observe(tables: Tables, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """The count `observed` by each rule, which is identified by its place `seq` in the list, from 1.
@@ -34,7 +37,7 @@ def observe(tables: Tables, rules: Sequence[Rule], by: Sequence[str] = ()) -> Da
 
 def evaluate(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, even for empty tables: what it observed, whether it passed, and else a `message`."""
-    about = F.element_at(F.array(*map(_describe, rules)), F.col("seq"))
+    about = F.element_at(constant([_describe(rule) for rule in rules], _DESCRIPTIONS), F.col("seq"))
     passed = F.col("observed") == F.col("about.expected")
     message = F.replace("about.warning", F.lit(OBSERVED), F.col("observed").cast("string"))
     return (
@@ -53,11 +56,29 @@ def evaluate(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _describe(rule: Rule) -> Column:
-    return F.struct(
-        F.lit(rule.dataset).alias("dataset"),
-        F.lit(rule.kind).alias("rule"),
-        F.lit(rule.column).cast("string").alias("column_name"),
-        F.lit(rule.expected).cast("long").alias("expected"),
-        F.lit(rule.warning()).alias("warning"),
+def offending_values(tables: Tables, rules: Sequence[Rule], key: str = "id") -> DataFrame:
+    """What is behind the counts: one row per rule and table row that breaks it, with its `key` and `value`.
+
+    This covers the rules that judge a single row's values. Each table is scanned once, and nothing is shuffled.
+    """
+    findings = defaultdict(list)
+    for seq, rule in enumerate(rules, start=1):
+        if isinstance(rule, RowRule) and rule.column is not None:
+            finding = F.struct(
+                F.lit(seq).alias("seq"),
+                F.lit(rule.dataset).alias("dataset"),
+                F.lit(rule.kind).alias("rule"),
+                F.lit(rule.column).alias("column_name"),
+                F.col(key),
+                F.col(rule.column).cast("string").alias("value"),
+            )
+            findings[rule.dataset].append(F.when(rule.counts(tables[rule.dataset]), finding))
+    return union_all(
+        tables[dataset].where(F.coalesce(*found).isNotNull()).select(F.inline(F.array(*found))).dropna(subset="seq")
+        for dataset, found in findings.items()
     )
+
+
+def _describe(rule: Rule) -> dict[str, str | int | None]:
+    about = {"dataset": rule.dataset, "rule": rule.kind, "column_name": rule.column}
+    return {**about, "expected": rule.expected, "warning": rule.warning()}

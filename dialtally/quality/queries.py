@@ -9,7 +9,7 @@ from dialtally.operators.unions import union_labelled
 from dialtally.quality import identities, links, profiling, suites
 from dialtally.quality.configured import run_configured_rules
 from dialtally.quality.departments import department_flaws
-from dialtally.quality.evaluation import evaluate
+from dialtally.quality.evaluation import evaluate, offending_values
 from dialtally.quality.gate import enforce, failed_checks
 from dialtally.quality.rules import NotNull, Rule, Unique
 from dialtally.quality.suggestions import suggest_rules
@@ -67,6 +67,11 @@ def dq_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return failed_checks(enforce(read_tables(spark, sf_dir), suites.full_suite()))
 
 
+def dq_offending_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ids and values behind the warnings on null ids, signs, call counters and addresses."""
+    return offending_values(read_tables(spark, sf_dir), suites.full_suite())
+
+
 def dq_configured_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the rules that the stewards keep in their table."""
     return run_configured_rules(read_table(spark, sf_dir, RULES), read_tables(spark, sf_dir))

@@ -1,9 +1,10 @@
-"""Publishing tables as CSV: one named file, or one folder per value of a column."""
+"""Publishing tables as CSV: one named file, a folder of part files, or one folder per value of a column."""
 
 import csv
 import io
 import posixpath
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,29 +41,41 @@ class CsvOutput:
 
 @dataclass(frozen=True)
 class StagedCsv:
-    """A complete CSV file that waits in its staging folder to become `output`."""
+    """CSV that is completely written to the folder `staging`, and becomes `output` once it is committed."""
 
     files: FileSystem
     staging: str
     output: CsvOutput
 
 
-class SingleFileSink:
-    """Publishes a table as `<folder>/<name of the folder>.csv`, leaving other files in the folder alone.
+class CsvSink(ABC):
+    """A way to publish a table in a folder, leaving other files in that folder alone."""
 
-    Tasks sort, format and write the rows in parallel; the finished parts are then joined as files. Readers
-    see the earlier file until `commit` puts the complete new one in its place.
-    """
+    @abstractmethod
+    def stage(self, rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> StagedCsv:
+        """Compute and write the rows."""
+
+    @abstractmethod
+    def commit(self, staged: StagedCsv) -> CsvOutput:
+        """Make staged rows the published ones."""
 
     def write(self, rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> CsvOutput:
         """Stage and commit in one go."""
         return self.commit(self.stage(rows, folder, order))
 
+
+class SingleFileSink(CsvSink):
+    """Publishes a table as `<folder>/<name of the folder>.csv`.
+
+    Tasks sort, format and write the rows in parallel; the finished parts are then joined as files. Readers
+    see the earlier file until `commit` puts the complete new one in its place.
+    """
+
     def stage(self, rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> StagedCsv:
         """Prepare the file. The staging folder has a fixed name, so a rerun writes over a stopped run's."""
         folder = folder.rstrip("/")
         staging = f"{folder}/{STAGING_FOLDER}"
-        has_line_breaks = _write_parts(rows.orderBy(*order) if order else rows, staging)
+        has_line_breaks = _write_parts(rows, staging, order=order)
 
         files = FileSystem(rows.sparkSession, folder)
         files.write_text(f"{staging}/header.csv", _header_line(rows.columns))
@@ -79,6 +92,22 @@ class SingleFileSink:
         return staged.output
 
 
+class PartFilesSink(CsvSink):
+    """Publishes a table as the files of `<folder>/parts`, each with a header and together in name order.
+
+    This is for tables too large for one file, or for storage that can join files only by copying them. The
+    parts are written in place of the earlier ones, and are complete once `_SUCCESS` lies next to them.
+    """
+
+    def stage(self, rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> StagedCsv:
+        path = f"{folder.rstrip('/')}/parts"
+        has_line_breaks = _write_parts(rows, path, order=order, header=True)
+        return StagedCsv(FileSystem(rows.sparkSession, path), path, CsvOutput(path, rows.schema, has_line_breaks))
+
+    def commit(self, staged: StagedCsv) -> CsvOutput:
+        return staged.output
+
+
 def export_by_column(rows: DataFrame, column: str, folder: str) -> CsvOutput:
     """Export `rows` to `<folder>/by_<column>`, with a subfolder for each value of that text column.
 
@@ -88,9 +117,8 @@ def export_by_column(rows: DataFrame, column: str, folder: str) -> CsvOutput:
     """
     path = f"{folder.rstrip('/')}/by_{column}"
     filed = rows.withColumn("folder", _folder_name(F.col(column)))
-    has_line_breaks = _write_parts(
-        filed, path, ["folder"], header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    has_line_breaks = _write_parts(filed, path, partition_by=["folder"], header=True, **untrimmed)
     return CsvOutput(path, filed.schema, has_line_breaks)
 
 
@@ -101,8 +129,11 @@ def _folder_name(value: Column) -> Column:
     return F.concat_ws("-", hint, F.substring(F.sha2(text, 256), 1, 32))
 
 
-def _write_parts(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: bool) -> bool:
+def _write_parts(
+    rows: DataFrame, path: str, *, order: Sequence[Column | str] = (), partition_by: Sequence[str] = (), **options: bool
+) -> bool:
     """Write CSV part files, and tell whether any value had a line break in it."""
+    rows = rows.orderBy(*order) if order else rows
     texts = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, StringType)]
     seen = Observation()
     observed = rows.observe(seen, F.count_if(F.concat_ws("", *texts).contains("\n")).alias("line_breaks"))

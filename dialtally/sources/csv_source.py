@@ -1,14 +1,15 @@
-"""Reading CSV whose files don't agree on a layout.
+"""Reading CSV files with headers, with inferred or with declared types.
 
 Spark's CSV reader takes one file's header for all files and assigns fields by position. Senders reorder,
-rename and add columns, so here every record is read by the header of its own file.
+rename and add columns, so under declared types every record is read by the header of its own file.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, NumericType, StringType, StructField, StructType
 
 from dialtally.functions import csv_text
 from dialtally.workspace import materialize
@@ -16,24 +17,36 @@ from dialtally.workspace import materialize
 # Files up to this size are read in one piece. Larger ones are split among tasks.
 WHOLE_FILE_BYTES = 8 * 1024**2
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
     """Files of one layout, with names from the header and types inferred in an extra pass over the values."""
     return spark.read.options(**{"header": True, "inferSchema": True, **options}).csv(path)
 
 
+def read_inferring_types(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """The columns of `layout` from `read_csv`, so that a quantity of 1.5 counts as such.
+
+    One stray token makes Spark take a column of numbers for text. Its numbers are kept, and the token is null.
+    """
+    table = read_csv(spark, path)
+
+    def column(declared: StructField) -> Column:
+        if isinstance(declared.dataType, NumericType) and table.schema[declared.name].dataType == StringType():
+            # A double can't hold every 64-bit id.
+            return F.col(declared.name).try_cast("long" if declared.dataType == LongType() else "double")
+        return F.col(declared.name)
+
+    return table.select([column(declared).alias(declared.name) for declared in layout])
+
+
 def read_by_header(
-    spark: SparkSession,
-    path: str,
-    layout: StructType,
-    *,
-    file_column: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, layout: StructType, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The records of a CSV file, or of all files under a folder, as the typed columns of `layout`.
 
-    No record is dropped: absent, empty and unreadable values become null. `file_column` names an extra first
-    column with the path of the record's file.
+    No record is dropped: absent, empty and unreadable values become null.
     """
 
     def scan(**options: str | bool) -> DataFrame:
@@ -42,16 +55,15 @@ def read_by_header(
 
     # Spark applies filters on the size while it lists files, so each file is opened by one branch only.
     is_small = F.col("file_size") <= whole_file_bytes
-    records = split_records(scan(wholetext=True).where(is_small), "value", ["file_path"]).drop("line_no")
+    texts = scan(wholetext=True).where(is_small).select(F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("text"))
+    records = split_records(texts, "text").select("header", "fields")
     lines = scan(lineSep="\n").where(~is_small)
     if not lines.isEmpty():
         records = records.unionByName(_records_of_large_files(lines, layout))
-
-    source = [F.col("file_path").alias(file_column)] if file_column else []
-    return typed_records(records, layout, source)
+    return typed_records(records, layout)
 
 
-def split_records(files: DataFrame, text_column: str, keep: Sequence[str]) -> DataFrame:
+def split_records(files: DataFrame, text_column: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of a table that holds a whole CSV file in each row.
 
     Besides the columns in `keep` there are `line_no`, the `line` itself, its `fields` as written, and the
@@ -64,27 +76,25 @@ def split_records(files: DataFrame, text_column: str, keep: Sequence[str]) -> Da
             "header_index": csv_text.leading_blank_lines(text),
         }
     )
-    lines = headed.select(
-        *keep, "header", "header_index", F.posexplode(csv_text.lines(text)).alias("index", "line")
-    )
+    lines = headed.select(*keep, "header", "header_index", F.posexplode(csv_text.lines(text)).alias("index", "line"))
     line = F.col("line")
     return lines.where((F.col("index") > F.col("header_index")) & ~csv_text.is_blank(line)).select(
         *keep, "header", (F.col("index") + 1).alias("line_no"), line, csv_text.fields(line).alias("fields")
     )
 
 
-def with_declared_fields(records: DataFrame, layout: StructType) -> DataFrame:
-    """Add each column of `layout` as text, from the first field under exactly that header name."""
+def field_under(name: str) -> Column:
+    """A record's first field under exactly that header name, as written; null if there is none."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
-    def field(name: str) -> Column:
-        position = F.array_position("header", name).cast("int")
-        return F.get("fields", position - 1)
 
-    as_written = records.withColumns({name: field(name) for name in layout.names})
+def with_declared_fields(records: DataFrame, layout: StructType) -> DataFrame:
+    """Add each column of `layout` as text."""
+    as_written = records.withColumns({name: field_under(name) for name in layout.names})
     return as_written.withColumns({name: csv_text.field_value(F.col(name)) for name in layout.names})
 
 
-def typed_records(records: DataFrame, layout: StructType, keep: Sequence[Column | str] = ()) -> DataFrame:
+def typed_records(records: DataFrame, layout: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, followed by those of `layout` in their declared types."""
     typed = [csv_text.parse(F.col(field.name), field.dataType).alias(field.name) for field in layout]
     return with_declared_fields(records, layout).select(*keep, *typed)
@@ -92,25 +102,36 @@ def typed_records(records: DataFrame, layout: StructType, keep: Sequence[Column
 
 def _records_of_large_files(scanned: DataFrame, layout: StructType) -> DataFrame:
     """Records of files that several tasks share: one pass finds the headers, a second hands them out."""
+    line, header_line = F.col("line"), F.col("header_line")
+    value = F.col("value")
+    without_cr = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    lines = scanned.withColumn("line", without_cr).where(~csv_text.is_blank(line))
+    tally = materialize(_tally_headers(lines, layout))
+
+    headers = tally.where("is_first").select("file_path", "header_line", "header")
+    body = lines.join(headers, "file_path").where(line != header_line).select("header", "line")
+    # The second pass can't tell the header from later lines like it. Those are records, restored by their count.
+    copies = (F.col("lines") - F.col("is_first").cast("long")).cast("int")
+    like_header = tally.select("header", F.explode(F.array_repeat(header_line, copies)).alias("line"))
+    return body.unionByName(like_header).select("header", csv_text.fields(line).alias("fields"))
+
+
+def _tally_headers(lines: DataFrame, layout: StructType) -> DataFrame:
+    """Each file's header, and how many `lines` like it each split has; `is_first` marks one row per file.
+
+    Only lines that name a declared column are told apart, so a task reports a handful of rows. A header that
+    names none is null. All records under it are null too, and so all its lines count as alike.
+    """
     line = F.col("line")
-    lines = scanned.withColumn("line", F.regexp_replace("value", r"\r\z", "")).where(~csv_text.is_blank(line))
-    telltale = max(layout.names, key=len)
-    headers = materialize(
-        lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .groupBy("file_path")
-        .agg(
-            F.min_by(line, "place").alias("header_line"),
-            F.count_if(line.contains(telltale)).alias("header_like_lines"),
-        )
+    names_a_column = line.rlike(rf'(?:\A|[,"])(?:{"|".join(map(re.escape, layout.names))})(?:[,"]|\z)')
+    in_file_order = Window.partitionBy("file_path").orderBy("file_block_start", "place")
+    return (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path", "file_block_start", F.when(names_a_column, line).alias("line"))
+        .agg(F.min("place").alias("place"), F.count("*").alias("lines"))
+        .withColumn("header_line", F.first(line).over(in_file_order))
+        .withColumn("is_first", F.row_number().over(in_file_order) == 1)
+        .where(F.col("header_line").isNull() | (line == F.col("header_line")))
         .withColumn("header", csv_text.header_names(F.col("header_line")))
+        .select("file_path", "header_line", "header", "lines", "is_first")
     )
-    columns = ["file_path", "header", "line"]
-    body = lines.join(headers, "file_path").where(line != F.col("header_line")).select(columns)
-
-    # A later line that repeats the header is a record. Usually the first pass has ruled that out.
-    appears_once = F.col("header_line").contains(telltale) & (F.col("header_like_lines") == 1)
-    doubtful = headers.where(~appears_once).withColumnRenamed("header_line", "line").select(columns)
-    if not doubtful.isEmpty():
-        occurrences = lines.join(doubtful, ["file_path", "line"]).select(columns)
-        body = body.unionByName(occurrences.exceptAll(doubtful))
-    return body.withColumn("fields", csv_text.fields(line))

@@ -27,6 +27,7 @@ STATEMENTS = {
     plans.top_performers_per_department: plans_sql.TOP_PERFORMERS,
     plans.top_products_per_department: plans_sql.TOP_PRODUCTS,
     plans.best_salesperson_per_country: plans_sql.BEST_SALESPEOPLE,
+    plans.best_salesperson_by_id: plans_sql.BEST_SALESPEOPLE_BY_ID,
     plans.report_run: plans_sql.FILES_FROM_DELIVERIES,
     plans.report_run_halt_on_failure: plans_sql.STRICT_RUN_OUTCOME,
     plans.report_run_skip_intermediate: plans_sql.BASIC_RUN_OUTCOME,
