@@ -10,8 +10,8 @@ from dialtally.functions.numbers import is_finite, sum_or_zero
 from dialtally.operators.employees import profiles_by_department
 from dialtally.operators.skew import spread_join
 
-# A table's keys are hashed into this many disjoint shards, so that no single task merges all the sketches.
-KEY_SHARDS = 32
+# Sketches of a whole table are merged in this many shards first, so that no single task merges them all.
+SHARDS = 32
 
 # With 2**14 registers a HyperLogLog sketch has a standard error of 0.8%; the sum of 32 has one of 0.15%.
 LOG2_REGISTERS = 14
@@ -28,7 +28,7 @@ def key_uniqueness(table: DataFrame, key: str = "id") -> DataFrame:
     hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
     shards = (
         table.select(hashed.alias("hash"))
-        .groupBy(F.pmod("hash", F.lit(KEY_SHARDS)))
+        .groupBy(F.pmod("hash", F.lit(SHARDS)))
         .agg(F.count("*").alias("rows"), F.count("hash").alias("keyed"), _distinct(F.col("hash")).alias("keys"))
     )
     rows, keyed = sum_or_zero("rows"), sum_or_zero("keyed")
@@ -102,13 +102,18 @@ def key_accounts(sales: DataFrame, share: float = 0.005) -> DataFrame:
     error = 3 / TRACKED_VALUES
     if share <= 2 * error:
         raise ValueError(f"Shares up to {2 * error} are within the error of the sketch.")
-    frequent = F.call_function(
-        "approx_top_k", F.col("company"), F.lit(int(1 / (share - error)) + 1), F.lit(TRACKED_VALUES)
-    )
-    # The sketch never counts too few, so no company that reaches the share is lost to this filter.
+    counters = F.lit(TRACKED_VALUES)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("company"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / (share - error)) + 1))
+    # The sketch never counts too few, so no company that reaches the share is lost to the last filter.
     return (
         sales.where(F.col("company").isNotNull())
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        .withColumn("shard", F.spark_partition_id() % SHARDS)
+        .groupBy("shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))  # Unlike a bare aggregate, this has no row to merge for an empty table.
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("company", "sale_count"), "total_rows")
         .where(F.col("sale_count") / F.col("total_rows") >= share)
     )

@@ -44,7 +44,9 @@ def anomaly_scores(sales: DataFrame, activity: DataFrame) -> DataFrame:
     )
     deviation = (F.col("size") - F.col("usual_size")) / F.col("size_deviation")
     sized = facts.join(products, "product_sold", "left").withColumn("deviation", deviation)
-    habits = sized.groupBy("caller_id").agg(F.sum("deviation").alias("deviations"), F.count("deviation").alias("orders"))
+    habits = sized.groupBy("caller_id").agg(
+        F.sum("deviation").alias("deviations"), F.count("deviation").alias("orders")
+    )
     sellers, by_department = run_together(
         spark,
         lambda: materialize(habits.join(departments, "caller_id", "left")),
@@ -104,4 +106,5 @@ def _hour_surprise(facts: DataFrame) -> DataFrame:
 
 def _main_reason(aspects: dict[str, str]) -> Column:
     greatest = F.greatest(*aspects.values())
-    return F.when(greatest > 0, F.coalesce(*(F.when(F.col(name) == greatest, aspect) for aspect, name in aspects.items())))
+    matches = [F.when(F.col(name) == greatest, aspect) for aspect, name in aspects.items()]
+    return F.when(greatest > 0, F.coalesce(*matches))

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from dialtally.functions.literals import constant
 from dialtally.functions.times import day_of, moment
 from dialtally.workspace import materialize
 
@@ -35,9 +36,8 @@ def forecast_demand(sales: DataFrame, first_week: date, weeks: int = 4) -> DataF
     coefficients = _fit(history, weeks)
 
     ahead = F.col("ahead")
-    weights = F.lit(_BASELINE.tolist())
-    for tier, per_week in coefficients.items():
-        weights = F.when(F.col("tier") == tier, F.get(F.lit(per_week), ahead)).otherwise(weights)
+    fitted = constant(coefficients, "map<string, array<array<double>>>")[F.col("tier").cast("string")]
+    weights = F.coalesce(F.get(fitted, ahead), F.lit(_BASELINE.tolist()))
     forecast = sum(F.col("weights")[index] * F.col(name) for index, name in enumerate(_PREDICTORS))
     return (
         history.where(F.col("week") == -1)

@@ -41,7 +41,9 @@ def quantity_limits(sales: DataFrame, deviations: int = 4) -> DataFrame:
         settled.append(state.where(holds).withColumn("rounds", F.lit(clippings)))
         # Limits never widen again, so what was removed stays removed.
         narrowed = state.where(~holds).select(
-            "product_sold", F.greatest("low", "min_quantity").alias("low"), F.least("high", "max_quantity").alias("high")
+            "product_sold",
+            F.greatest("low", "min_quantity").alias("low"),
+            F.least("high", "max_quantity").alias("high"),
         )
         if narrowed.isEmpty():
             break

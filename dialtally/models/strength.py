@@ -1,13 +1,12 @@
 """How large a seller's orders are, compared with what their markets usually buy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.operators.skew import HotKeys, spread_join
 from dialtally.workspace import cached, materialize
 
 MARKET = ["country", "product_sold"]
-SELLER = ["caller_id"]
 
 
 def adjusted_strength(sales: DataFrame, passes: int = 10) -> DataFrame:
@@ -19,24 +18,33 @@ def adjusted_strength(sales: DataFrame, passes: int = 10) -> DataFrame:
     """
     if passes < 1:
         raise ValueError("The model needs at least one pass.")
-    usable = sales.dropna(subset=[*SELLER, *MARKET]).where(F.col("quantity") > 0)
-    sums = usable.groupBy(*SELLER, *MARKET).agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
+    seller = Window.partitionBy("caller_id")  # A seller has one cell per market, however many sales.
+    by_seller = _cells(sales).withColumn("total_quantity", F.sum("units").over(seller))
+    usual_units = F.sum(F.col("sales") * F.col("level"))
 
-    with cached(sums.repartition(*SELLER).sortWithinPartitions(*SELLER)) as cells:
-        hot_markets = HotKeys(cells, MARKET)
-        with_strength = cells.withColumn("strength", F.lit(1.0))
+    with cached(by_seller) as cells:
+        hot_markets = HotKeys(cells, ["market"])
+        fitted = cells.withColumn("strength", F.lit(1.0))
         for _ in range(passes):
-            levels = materialize(_fit(with_strength, MARKET, "strength", "level").select(*MARKET, "level"))
-            with_level = spread_join(cells, levels, MARKET, hot=hot_markets)
-            strengths = _fit(with_level, SELLER, "level", "strength")
-            with_strength = cells.join(strengths.select(*SELLER, "strength").hint("merge"), SELLER)
-        return materialize(strengths)
-
-
-def _fit(cells: DataFrame, keys: list[str], given: str, fitted: str) -> DataFrame:
-    """The factor per `keys` that makes the model's units equal the real ones, given the other factor."""
-    return cells.groupBy(*keys).agg(
-        F.sum("sales").alias("sale_count"),
-        F.sum("units").alias("total_quantity"),
-        (F.sum("units") / F.sum(F.col("sales") * F.col(given))).alias(fitted),
+            level = F.sum("units") / F.sum(F.col("sales") * F.col("strength"))
+            levels = materialize(fitted.groupBy("market").agg(level.alias("level")))
+            with_level = spread_join(cells, levels, ["market"], hot=hot_markets)
+            fitted = with_level.withColumn("strength", F.col("total_quantity") / usual_units.over(seller))
+        return materialize(
+            with_level.groupBy("caller_id").agg(
+                F.sum("sales").alias("sale_count"),
+                F.sum("units").alias("total_quantity"),
+                (F.sum("units") / usual_units).alias("strength"),
+            )
+        )
+
+
+def _cells(sales: DataFrame) -> DataFrame:
+    """The `sales` and `units` of each seller in each `market`, a number that spares the passes two texts."""
+    usable = sales.dropna(subset=["caller_id", *MARKET]).where(F.col("quantity") > 0)
+    markets = materialize(usable.select(MARKET).distinct().withColumn("market", F.monotonically_increasing_id()))
+    return (
+        usable.join(markets, MARKET)
+        .groupBy("caller_id", "market")
+        .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
     )

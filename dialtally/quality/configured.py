@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
+from dialtally.functions.literals import constant
 from dialtally.quality.evaluation import observe
 from dialtally.quality.rules import (
     AtMost,
@@ -46,7 +47,7 @@ def run_configured_rules(entries: DataFrame, tables: Tables) -> DataFrame:
         if rule := to_rule(entry, tables):
             rule_ids.setdefault(rule, []).append(entry.rule_id)
     if rule_ids:
-        ids = F.element_at(F.lit(list(rule_ids.values())), F.col("seq"))
+        ids = F.element_at(constant(list(rule_ids.values()), "array<array<long>>"), F.col("seq"))
         observations = observe(tables, list(rule_ids)).select(F.explode(ids).alias("rule_id"), "observed")
     else:
         observations = empty_table(spark, "rule_id long, observed long")

@@ -65,6 +65,22 @@ SELECT seq, dataset, rule, column_name, observed, expected, seq = min(seq) OVER
 FROM ({ALL_CHECKS}) WHERE NOT passed
 """
 
+OFFENDING_VALUES = f"""
+SELECT seq, dataset, rule, column_name, id, number, text
+FROM ({ALL_CHECKS}) JOIN (
+    SELECT 1 AS seq, id, NULL::DOUBLE AS number, NULL::VARCHAR AS text FROM employee_activity WHERE id IS NULL
+    UNION ALL SELECT 3, id, NULL, NULL FROM employee_profile WHERE id IS NULL
+    UNION ALL SELECT 5, id, NULL, NULL FROM phone_sales WHERE id IS NULL
+    UNION ALL SELECT 10, id, calls_made, NULL FROM employee_activity WHERE calls_made < 0
+    UNION ALL SELECT 11, id, calls_successful, NULL FROM employee_activity WHERE calls_successful < 0
+    UNION ALL SELECT 12, id, sales_amount, NULL FROM employee_profile WHERE sales_amount < 0
+    UNION ALL SELECT 13, id, age, NULL FROM phone_sales WHERE age < 0
+    UNION ALL SELECT 14, id, quantity, NULL FROM phone_sales WHERE quantity < 0
+    UNION ALL SELECT 16, id, calls_successful, NULL FROM employee_activity WHERE calls_successful > calls_made
+    UNION ALL SELECT 17, id, NULL, address FROM employee_profile WHERE NOT {ADDRESS_OK}
+) USING (seq)
+"""
+
 # Every cell of the three datasets. `size` is set for numbers and times, and `value` identifies any value.
 _CELLS = " UNION ALL ".join(
     f"""SELECT '{dataset}' AS dataset, '{column}' AS column_name, row_number() OVER () AS row_no,

@@ -3,8 +3,9 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from dialtally.functions.literals import constant
 from dialtally.operators.unions import union_all
@@ -37,12 +38,11 @@ def observe(tables: Tables, rules: Sequence[Rule], by: Sequence[str] = ()) -> Da
 
 def evaluate(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, even for empty tables: what it observed, whether it passed, and else a `message`."""
-    about = F.element_at(constant([_describe(rule) for rule in rules], _DESCRIPTIONS), F.col("seq"))
     passed = F.col("observed") == F.col("about.expected")
     message = F.replace("about.warning", F.lit(OBSERVED), F.col("observed").cast("string"))
     return (
         observe(tables, rules)
-        .withColumn("about", about)
+        .withColumn("about", _about(rules))
         .select(
             "seq",
             "about.dataset",
@@ -57,28 +57,37 @@ def evaluate(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
 
 
 def offending_values(tables: Tables, rules: Sequence[Rule], key: str = "id") -> DataFrame:
-    """What is behind the counts: one row per rule and table row that breaks it, with its `key` and `value`.
+    """What is behind the counts: one row per rule and table row that breaks it, with its `key` and its value.
 
-    This covers the rules that judge a single row's values. Each table is scanned once, and nothing is shuffled.
+    The value stands in `number` or in `text`, by its type. This covers the rules that judge a single row's
+    values, so each table is scanned once and nothing is shuffled.
     """
-    findings = defaultdict(list)
+    checks = defaultdict(list)
     for seq, rule in enumerate(rules, start=1):
         if isinstance(rule, RowRule) and rule.column is not None:
-            finding = F.struct(
-                F.lit(seq).alias("seq"),
-                F.lit(rule.dataset).alias("dataset"),
-                F.lit(rule.kind).alias("rule"),
-                F.lit(rule.column).alias("column_name"),
-                F.col(key),
-                F.col(rule.column).cast("string").alias("value"),
-            )
-            findings[rule.dataset].append(F.when(rule.counts(tables[rule.dataset]), finding))
-    return union_all(
-        tables[dataset].where(F.coalesce(*found).isNotNull()).select(F.inline(F.array(*found))).dropna(subset="seq")
-        for dataset, found in findings.items()
+            checks[rule.dataset].append((seq, rule))
+    findings = union_all(_offending_values(tables[dataset], numbered, key) for dataset, numbered in checks.items())
+    return findings.withColumn("about", _about(rules)).select(
+        "seq", "about.dataset", "about.rule", "about.column_name", key, "number", "text"
     )
 
 
+def _offending_values(table: DataFrame, rules: Sequence[tuple[int, RowRule]], key: str) -> DataFrame:
+    def finding(seq: int, rule: RowRule) -> Column:
+        value, nothing = F.col(rule.column), F.lit(None)
+        is_number = isinstance(table.schema[rule.column].dataType, NumericType)
+        number, text = (value, nothing) if is_number else (nothing, value)
+        found = F.struct(F.lit(seq), number, text).cast("struct<seq: int, number: double, text: string>")
+        return F.when(rule.counts(table), found)
+
+    return table.select(key, F.inline(F.array(*(finding(*numbered) for numbered in rules)))).dropna(subset="seq")
+
+
+def _about(rules: Sequence[Rule]) -> Column:
+    """The description of the rule in place `seq`."""
+    return F.element_at(constant([_describe(rule) for rule in rules], _DESCRIPTIONS), F.col("seq"))
+
+
 def _describe(rule: Rule) -> dict[str, str | int | None]:
     about = {"dataset": rule.dataset, "rule": rule.kind, "column_name": rule.column}
     return {**about, "expected": rule.expected, "warning": rule.warning()}

@@ -23,6 +23,9 @@ MAX_ALLOWED_VALUES = 50
 MAX_SHAPES = 8
 MIN_LISTED_SHARE = 0.001
 
+# Small counters also occur among low ids. A column only counts as a link if it uses this share of the keys.
+MIN_KEY_COVERAGE = 0.25
+
 # Numbers are plausible up to this many widths of their central 90% outside of it.
 RANGE_MARGIN = 3
 
@@ -116,6 +119,7 @@ def _describe_columns(counts: DataFrame, min_confidence: float) -> DataFrame:
             F.sum(rows).alias("row_count"),
             sum_or_zero(F.when(has_value(), rows)).alias("filled"),
             F.sum(rows - 1).alias("surplus"),
+            F.count_if(has_value()).alias("values"),
             sum_or_zero(F.when(number.isNotNull(), rows)).alias("numbers"),
             sum_or_zero(F.when(number < 0, rows)).alias("negatives"),
             (F.count("real") + F.count("time") == 0).alias("can_identify"),
@@ -172,14 +176,16 @@ def _links(counts: DataFrame, columns: DataFrame) -> DataFrame:
         .agg(F.collect_list(holder).alias("holders"))
         .where(F.size("holders") > 1)
     )
-    keys = columns.where("is_key").select(_COLUMN).toDF("parent", "parent_column")
+    target = ["parent", "parent_column"]
+    keys = columns.where("is_key").select(*_COLUMN, "values").toDF(*target, "keys")
     found = (
-        shared.select("holders", F.inline("holders").alias("parent", "parent_column", "parent_rows"))
-        .join(keys, keys.columns, "left_semi")
+        shared.select("holders", F.inline("holders").alias(*target, "parent_rows"))
+        .join(keys, target)
         .select(*keys.columns, F.inline("holders"))
         .where(F.col("dataset") != F.col("parent"))
-        .groupBy(*_COLUMN, F.concat_ws(".", *keys.columns).alias("target"))
-        .agg(F.sum("rows").alias("found"))
+        .groupBy(*_COLUMN, F.concat_ws(".", *target).alias("target"))
+        .agg(F.sum("rows").alias("found"), (F.count("*") / F.max("keys")).alias("coverage"))
+        .where(F.col("coverage") >= MIN_KEY_COVERAGE)
     )
     rows = F.col("row_count")
     return found.join(columns, _COLUMN).select(

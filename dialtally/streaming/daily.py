@@ -47,10 +47,16 @@ class DailyCountrySales(StreamingJob):
         )
         set_aside = stream.where(undated | late).withColumn("reason", F.when(undated, "undated").otherwise("late"))
         return {
-            "daily_sales": totals.writeStream.outputMode("complete").foreachBatch(self._totals.write),
+            "daily_sales": totals.writeStream.outputMode("complete").foreachBatch(self.process),
             "late_and_undated_sales": append_to(set_aside, self._side_table),
         }
 
+    def process(self, totals: DataFrame, batch_id: int) -> None:
+        """Store the totals as they stand after one micro-batch."""
+        if not self._totals.write(totals, batch_id):
+            # A replayed batch may be stored already, but Spark saves its state only if it is computed.
+            totals.write.format("noop").mode("append").save()
+
     def result(self) -> DataFrame:
         return self._totals.read()
 

@@ -60,8 +60,9 @@ TIMES = [
     *(datetime(2025, month, 1) for month in (1, 2, 5, 7, 9, 10, 12)),
     *(datetime(2025, 8, day, 10) for day in range(1, 30)),
 ]
-DELAYS = [timedelta(0), timedelta(hours=-1), timedelta(hours=168), timedelta(hours=168, microseconds=1), timedelta(days=130)]
-NUMBER_FIELDS = ["", '""', "007", "+7", "-1", '"3"', " 7", "2.0", "5.", ".5", "1e3", "1d", "NaN", "n/a", str(2**31), str(2**63)]
+DELAYS = [*(timedelta(hours=hours) for hours in (0, -1, 168)), timedelta(days=7, microseconds=1), timedelta(days=130)]
+NUMBER_FIELDS = ["", '""', "007", "+7", "-1", '"3"', " 7", "2.0", "5.", ".5", "1e3", "1d", "NaN", "n/a"]
+NUMBER_FIELDS += [str(2**31), str(2**63)]
 TEXT_FIELDS = ["", '""', " x ", '"a,b"', r'"say \"hi\", then go"', r"back\slash", "é", "a\rb", '27"']
 USUAL_FIELDS = {"area": ["IT", "Marketing"], "country": ["Netherlands"], "address": ['"Dijk, 1, 3022 MN"']}
 

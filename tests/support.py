@@ -1,10 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dialtally.schemas import TABLE_SCHEMAS
+from dialtally.schemas import ACTIVITY, PROFILE, TABLE_SCHEMAS
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -53,6 +54,30 @@ def write_folder(folder: Path, tables: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
+def records(folder: str, name: str) -> list[SimpleNamespace]:
+    """The rows of an input table, with their columns as attributes."""
+    return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+
+
+def joined_employees(folder: str) -> list[SimpleNamespace]:
+    """Every pair of an activity row and a profile with the same id."""
+    profiles = grouped(records(folder, PROFILE), lambda profile: profile.id)
+    return [
+        SimpleNamespace(**vars(calls) | vars(profile))
+        for calls in records(folder, ACTIVITY)
+        if calls.id is not None
+        for profile in profiles.get(calls.id, [])
+    ]
+
+
+def grouped(items: Iterable, key: Callable) -> dict[Hashable, list]:
+    """Items by their key."""
+    groups = {}
+    for item in items:
+        groups.setdefault(key(item), []).append(item)
+    return groups
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:

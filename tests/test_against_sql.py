@@ -41,6 +41,7 @@ STATEMENTS = {
     quality.dq_basic_suite: quality_sql.BASIC_CHECKS,
     quality.dq_intermediate_suite: quality_sql.INTERMEDIATE_CHECKS,
     quality.dq_gate: quality_sql.WARNINGS,
+    quality.dq_offending_values: quality_sql.OFFENDING_VALUES,
     quality.dq_configured_rules: quality_sql.CONFIGURED_RULE_RESULTS,
     quality.dq_duplicate_keys: quality_sql.REPEATED_IDS,
     quality.dq_namesakes: quality_sql.NAMESAKES,
