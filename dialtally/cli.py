@@ -8,7 +8,7 @@ from dialtally.plans.run import DEFAULT_OUTPUT, run_reports
 from dialtally.quality.gate import QualityCheckFailed
 from dialtally.quality.suites import EXPECTED_ROWS
 from dialtally.schemas import DATASETS
-from dialtally.session import build_session
+from dialtally.session import build_session, log_to_console
 from dialtally.sources.csv_sink import PartFilesSink, SingleFileSink
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the reports, and return the exit status: 0 if they were published, 1 after a halt."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("dialtally").setLevel(logging.INFO)
+    log_to_console()
     try:
         run_reports(
             build_session(),

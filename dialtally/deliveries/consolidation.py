@@ -15,7 +15,7 @@ _IDS_PER_TASK = 2**33
 
 
 def consolidate(deliveries: DataFrame, folder: str) -> dict[str, str]:
-    """Write all delivered records to `<folder>/<dataset>` under the standard header, and return those folders.
+    """Write all delivered records under the standard header to new folders `<folder>/<dataset>`, and return those.
 
     Fields are put in the standard order but otherwise copied as written, damaged ones too. Nothing is
     shuffled, and each task writes one file, so the number of files follows the volume and not the deliveries.
@@ -28,7 +28,7 @@ def consolidate(deliveries: DataFrame, folder: str) -> dict[str, str]:
         record = F.array_join(F.array(*map(field_under, names)), ",", null_replacement="")
 
         records = split_records(deliveries.where(F.col("dataset") == dataset), "csv_text")
-        writer = records.select(F.concat(header, record)).write.mode("overwrite").option("maxRecordsPerFile", 0)
+        writer = records.select(F.concat(header, record)).write.option("maxRecordsPerFile", 0)
         writer.text(f"{folder}/{dataset}", lineSep=_LINE_END)
         return f"{folder}/{dataset}"
 

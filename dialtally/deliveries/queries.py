@@ -19,7 +19,8 @@ from dialtally.workspace import new_folder
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read each delivered sales file by its own header into typed rows."""
-    return loading.load_tolerantly(read_table(spark, sf_dir, DELIVERIES), SALES)
+    files = read_table(spark, sf_dir, DELIVERIES).where(F.col("dataset") == SALES)
+    return loading.load_tolerantly(use_all_cores(files), SALES)
 
 
 def csv_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:

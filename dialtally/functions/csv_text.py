@@ -19,7 +19,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def lines(text: Column) -> Column:
     """All lines of a file, blank ones too, without their line ends."""
-    return F.split(text, _LINE_END)
+    # Splitting at one plain character is several times faster than at a pattern.
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_blank(line: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dialtally.functions.times import day_of
+from dialtally.operators.lookups import pick_by_key
 from dialtally.schemas import DELIVERIES, TABLE_SCHEMAS
 from dialtally.sources.versions import AppendedTable
 
@@ -19,7 +20,7 @@ class RawStore:
     def ingest(self, deliveries: DataFrame) -> None:
         """Add the offered files that aren't stored yet. Of the stored ones, only the ids are read."""
         load_no = self._table.next_version()
-        new_files = deliveries.join(self.files().select("file_id"), "file_id", "left_anti")
+        new_files = pick_by_key(deliveries, self.files(), F.col("file_id"), "left_anti")
         self._table.write(new_files.withColumn("load_no", F.lit(load_no)), load_no)
 
     def files(self) -> DataFrame:

@@ -4,7 +4,7 @@ Which row wins depends only on the rows themselves. Loads can therefore come in
 again changes nothing.
 
 Tables are partitioned by blocks of neighbouring ids. Ids are handed out in sequence, so a load touches few
-blocks, and only those are read and written anew.
+blocks, and only those are read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dialtally.concurrency import run_together
+from dialtally.operators.lookups import pick_by_key
 from dialtally.operators.ranking import greatest_per_key
 from dialtally.operators.skew import spread_join
 from dialtally.schemas import EMPLOYEE_VALUES, SALE_COLUMNS, SALES, TABLE_SCHEMAS, UPDATES
 from dialtally.sources.versions import PART, AppendedTable, PartitionedTable, parts_of
+from dialtally.workspace import scratch_scope
 
 # These are part of the stored layout: a table must be rebuilt if they change.
 ID_BLOCK_BITS = 26
@@ -28,12 +30,21 @@ def id_partition() -> Column:
 
 
 class CurrentSales:
-    """The version of each sale that was received last."""
+    """The version of each sale that was received last.
+
+    A few corrections reach back months, so rewriting what they touch would rewrite most of the table with
+    every load. The table is kept like a ledger instead: a merge enters the rows that win, with `sign` 1, and
+    cancels the entries that they displace, with `sign` -1. It never writes more than twice its load.
+    """
+
+    # The cancellations have a partition to themselves, so that they can be read without the entries.
+    _CANCELLATIONS = -1
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        schema = StructType([*TABLE_SCHEMAS[SALES], StructField("since_version", IntegerType())])
-        self._table = PartitionedTable(spark, f"{folder}/current_sales", schema)
+        bookkeeping = [StructField(name, IntegerType()) for name in ("entered_in", "sign")]
+        schema = StructType([*TABLE_SCHEMAS[SALES], *bookkeeping])
+        self._ledger = AppendedTable(spark, f"{folder}/current_sales", schema)
         self._quarantine = AppendedTable(spark, f"{folder}/sales_without_id", TABLE_SCHEMAS[SALES])
 
     def merge(self, load: DataFrame, load_no: int) -> None:
@@ -48,7 +59,8 @@ class CurrentSales:
 
     def rows(self) -> DataFrame:
         """One row per sale."""
-        return self._table.read().select(*SALE_COLUMNS)
+        entries, cancellations = self._ledger.read().where(F.col("sign") == 1), self._ledger.read([self._CANCELLATIONS])
+        return entries.join(cancellations, ["id", "entered_in"], "left_anti").select(*SALE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rows that came without an id."""
@@ -56,26 +68,34 @@ class CurrentSales:
 
     def versions(self) -> list[int]:
         """The versions that merges have made so far, oldest first."""
-        return self._table.versions()
+        return self._ledger.versions()
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that a version brought in, with `sign` 1, and those that they displaced, with `sign` -1."""
-        parts = self._table.parts_renewed_in(version)
-        entered = self._table.read(parts, as_of=version).where(F.col("since_version") == version)
-        displaced = self._table.read(parts, as_of=version - 1).join(entered.select("id"), "id", "left_semi")
-        signed = entered.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
-        return signed.drop("since_version")
+        """The rows that a version entered or cancelled, with their `sign`."""
+        return self._ledger.added_in(version).drop("entered_in")
 
+    @scratch_scope()
     def _merge_by_id(self, load: DataFrame) -> None:
-        version = self._table.next_version()
-        stored = self._table.read(parts_of(load, id_partition()) if version > 1 else ())
-        # Between exact copies the stored one stays, so that a replayed row doesn't show up as a change.
-        contenders = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            load.withColumns({"since_version": F.lit(version), "is_stored": F.lit(False)})
+        version = self._ledger.next_version()
+        entries = self._ledger.read(parts_of(load, id_partition()) if version > 1 else ())
+        earlier = pick_by_key(entries, load, F.col("id"), "left_semi")
+        contenders = earlier.drop("sign").unionByName(load.withColumn("entered_in", F.lit(version)))
+
+        # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
+        entered_in, winner, holder = F.col("entered_in"), F.col("winner"), F.col("holder")
+        values = load.drop("id", "received_at").columns
+        entry = F.struct("received_at", *values, (-entered_in).alias("seniority"), entered_in)
+        changes = (
+            contenders.groupBy("id")
+            .agg(F.max(entry).alias("winner"), F.max(F.when(entered_in < version, entry)).alias("holder"))
+            .where(winner["entered_in"] == version)
+            .select("id", F.stack(F.lit(2), F.lit(1), winner, F.lit(-1), holder).alias("sign", "entry"))
+            .where(F.col("entry").isNotNull())
+            .select("id", "entry.*", "sign")
+            .drop("seniority")
         )
-        precedence = ["received_at", *load.drop("id", "received_at").columns, "is_stored"]
-        winners = greatest_per_key(contenders, ["id"], precedence).drop("is_stored")
-        self._table.write(winners.withColumn(PART, id_partition()), version)
+        part = F.when(F.col("sign") == 1, id_partition()).otherwise(self._CANCELLATIONS)
+        self._ledger.write(changes.withColumn(PART, part), version)
 
 
 class CurrentEmployees:

@@ -27,7 +27,7 @@ class Screened(NamedTuple):
 
 def enrich_sales(sales: DataFrame, activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Every sale of a known employee, with that employee's activity and profile."""
-    sellers = join_employees(activity, profile).withColumnRenamed("id", "caller_id")
+    sellers = materialize(join_employees(activity, profile).withColumnRenamed("id", "caller_id"))
     attributed = sales.where(F.col("caller_id").isNotNull())
     return spread_join(attributed, sellers, ["caller_id"]).select(*sales.columns, *EMPLOYEE_VALUES)
 

@@ -31,14 +31,12 @@ def company_groups(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .withColumn("form", form)
     )
-    comparable = spellings.where(F.length(plain_form(F.col("company"))) >= MIN_TYPO_LENGTH)
-    components = connected_components(typo_links(comparable.select("form").distinct())).toDF("form", "group")
+    forms = materialize(spellings.select("form").distinct().withColumn("node", F.monotonically_increasing_id()))
+    comparable = forms.where(F.length(plain_form(F.col("form"))) >= MIN_TYPO_LENGTH)
+    components = connected_components(typo_links(use_all_cores(comparable)))
+    grouped = forms.join(components, "node", "left").select("form", F.coalesce("component", "node").alias("group"))
 
-    members = materialize(
-        spread_join(spellings, components, ["form"], "left").select(
-            "company", "rows", F.coalesce("group", "form").alias("group")
-        )
-    )
+    members = materialize(spread_join(spellings, grouped, ["form"]).drop("form"))
     groups = members.groupBy("group").agg(
         F.min_by("company", F.struct(-F.col("rows"), "company")).alias("group_name"),
         F.count("*").alias("spelling_count"),
@@ -48,21 +46,22 @@ def company_groups(sales: DataFrame) -> DataFrame:
 
 
 def typo_links(forms: DataFrame) -> DataFrame:
-    """Links that connect exactly those distinct forms that are one edit apart, without comparing any pair.
+    """Links between `node` numbers that connect exactly those forms one edit apart, without comparing any pair.
 
     Each form is written with a wildcard in place of each character and in each gap. Two forms have such a key
     in common precisely if one replacement, insertion or deletion turns one into the other. A key has at most
     one form per character of the alphabet, which bounds the window.
     """
-    form, step = F.col("form"), F.col("step")
+    form, step, pattern = F.col("form"), F.col("step"), F.col("pattern")
     before = F.substring(form, F.lit(1), F.shiftright(step, 1))
     after = F.substr(form, F.shiftright(step + 1, 1) + 1)
-    pattern = F.concat(before, F.lit("*"), after)
-    key = F.when(F.octet_length("pattern") <= _LONGEST_PLAIN_KEY, F.col("pattern")).otherwise(F.sha2("pattern", 256))
+    key = F.when(F.octet_length(pattern) <= _LONGEST_PLAIN_KEY, pattern).otherwise(F.sha2(pattern, 256))
+    # Keys often begin alike, so they sort much faster behind their hash.
+    sharing_a_key = Window.partitionBy(F.xxhash64("key"), "key")
     return (
-        use_all_cores(materialize(forms))
-        .select(form, F.explode(F.sequence(F.lit(0), 2 * F.length(form))).alias("step"))
-        .withColumn("pattern", pattern)
-        .select(form, F.min(form).over(Window.partitionBy(key)).alias("representative"))
-        .where(form != F.col("representative"))
+        forms.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(form))))
+        .withColumn("pattern", F.concat(before, F.lit("*"), after))
+        .select("node", key.alias("key"))
+        .select("node", F.min("node").over(sharing_a_key).alias("representative"))
+        .where(F.col("node") != F.col("representative"))
     )

@@ -60,6 +60,7 @@ def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) ->
     seen = without_own("model_weight", F.col("weight"))
     evidence = (
         habits.repartition("caller_id")
+        .sortWithinPartitions("caller_id")
         .join(model.where(F.col("area").isNotNull()), "product_sold")
         .where(seen > 0)
         .groupBy("caller_id", "area")

@@ -31,7 +31,7 @@ def recommend_products(sales: DataFrame, before: str, offers: int = 5, regroupin
         .agg(F.count("*").alias("times"), F.ceil(F.log2(F.count("*") + 1)).alias("weight"))
     )
     # A company has one row per product by now, so even a key account makes a small group.
-    with cached(bought.repartition("company")) as purchases:
+    with cached(bought.repartition("company").sortWithinPartitions("company")) as purchases:
         products = materialize(purchases.groupBy("product_sold").agg(F.sum("weight").alias("popularity")))
         members = _group_by_favourite(purchases, products)
         for _ in range(regroupings):
@@ -69,7 +69,8 @@ def _regroup(purchases: DataFrame, members: DataFrame, products: DataFrame) -> D
         .groupBy("company", "taste")
         .agg(F.sum(F.col("weight") * F.col("points")).alias("fit"))
         .groupBy("company")
-        .agg(F.max(F.struct("fit", "taste"))["taste"].alias("best_taste"))
+        # A fraction of a point settles ties. Comparing structs instead would make Spark sort all these rows.
+        .agg(F.max_by("taste", F.col("fit") + F.col("taste") / 2.0**65).alias("best_taste"))
     )
     moved = members.join(best_fit, "company", "left")
     return materialize(moved.select("company", F.coalesce("best_taste", "taste").alias("taste"), "owns"))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.sizes import fits_broadcast
+
 
 def join_employees(activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Each employee's call activity next to their profile.
@@ -54,5 +56,12 @@ def caller_weights(employees: DataFrame, attribute: str) -> DataFrame:
 
 
 def sales_by(sales: DataFrame, employees: DataFrame, attribute: str, keys: Sequence[str]) -> DataFrame:
-    """`sale_count` and `total_quantity` by the sales columns `keys` and an `attribute` of the caller."""
-    return credit_to(totals_per_caller(sales, keys), employees, attribute, keys)
+    """`sale_count` and `total_quantity` by the sales columns `keys` and an `attribute` of the caller.
+
+    Employees that fit in a broadcast are looked up during the scan. Beyond that, sales are summed per caller.
+    """
+    if fits_broadcast(caller_weights(employees, attribute)):
+        totals = sales.withColumns({"sale_count": F.lit(1), "total_quantity": F.col("quantity")})
+    else:
+        totals = totals_per_caller(sales, keys)
+    return credit_to(totals.select("caller_id", *keys, "sale_count", "total_quantity"), employees, attribute, keys)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.operators.sizes import estimated_bytes, fits_broadcast
+
 ROWS_PER_SLICE_SETTING = "spark.dialtally.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
@@ -39,7 +41,7 @@ class HotKeys:
         keyed = rows.select(*keys)
         self._types = {field.name: field.dataType for field in keyed.schema}
         self.slice_count, self._table = 0, None
-        if _estimated_bytes(keyed) <= rows_per_slice * _BYTES_PER_KEY:
+        if estimated_bytes(keyed) <= rows_per_slice * _BYTES_PER_KEY:
             return
 
         fraction = min(1.0, _PROBES_PER_SLICE / rows_per_slice)
@@ -79,11 +81,6 @@ class HotKeys:
         return F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in self._types.items()))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `rows.explain("cost")` would print."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def slice_number() -> Column:
     """A row's slice, taken from its input partition.
 
@@ -96,15 +93,14 @@ def slice_number() -> Column:
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """`left.join(right, keys, how)`, with the hot keys of `left` salted.
+    """`left.join(right, keys, how)`, with the hot keys of `left` salted unless `right` can be broadcast.
 
     Their rows are dealt out to slices, and their matches in `right` are repeated for each slice. Other keys
     cost nothing extra. `hot` saves the search for hot keys where the caller knows them already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated rows of the right side.")
-    hot = HotKeys(left, keys) if hot is None else hot
-    if not hot:
+    if fits_broadcast(right) or not (hot := HotKeys(left, keys) if hot is None else hot):
         return left.join(right, list(keys), how)
     dealt = hot.with_slices(left).withColumn(SLICE, slice_number())
     repeated = hot.with_slices(right).withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))

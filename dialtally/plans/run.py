@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_OUTPUT = "output"
 
+# No check or report reads these, the two widest columns of the sales.
+_UNUSED_COLUMNS = ("company", "recipient")
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -53,9 +56,12 @@ def run_reports(
     paths = {ACTIVITY: activity_path, PROFILE: profile_path, SALES: sales_path}
     log.info("Loading %s", ", ".join(paths.values()))
     read = read_inferring_types if infer_types else read_by_header
-    tables = map_together(spark, lambda dataset: materialize(read(spark, paths[dataset], CSV_LAYOUTS[dataset])), paths)
+
+    def load(dataset: str) -> DataFrame:
+        return materialize(read(spark, paths[dataset], CSV_LAYOUTS[dataset]).drop(*_UNUSED_COLUMNS))
+
     return check_and_publish(
-        tables,
+        map_together(spark, load, paths),
         output,
         halt_on_failure=halt_on_failure,
         skip_intermediate=skip_intermediate,

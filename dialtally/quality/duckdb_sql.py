@@ -230,3 +230,28 @@ WHERE value IS NOT NULL
 WINDOW by_use AS (PARTITION BY column_name, lower(nfc_normalize(trim(value, ' '))) ORDER BY row_count DESC, value)
 QUALIFY value <> usual_value
 """
+
+SKIPPED_IDS = """
+SELECT id + 1 AS first_missing, following - 1 AS last_missing
+FROM (SELECT id, lead(id) OVER (ORDER BY id) AS following FROM phone_sales WHERE id IS NOT NULL)
+WHERE id < following - 1
+"""
+
+MONTHLY_DRIFT = """
+WITH cells AS (
+    SELECT unnest(['country', 'product_sold']) AS column_name, date_trunc('month', sold_at)::DATE AS month,
+           unnest([country, product_sold]) AS value
+    FROM phone_sales WHERE sold_at IS NOT NULL),
+shares AS (
+    SELECT *, count(*) / sum(count(*)) OVER (PARTITION BY column_name, month) AS share
+    FROM cells GROUP BY column_name, month, value),
+previous AS (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM shares),
+changes AS (
+    SELECT column_name, month, value, sum(share) AS change
+    FROM (FROM shares UNION ALL SELECT * REPLACE (-share AS share) FROM previous)
+    WHERE month IN (SELECT month FROM shares INTERSECT SELECT month FROM previous) GROUP BY ALL)
+SELECT column_name, month, sum(abs(change)) / 2 AS drift,
+       first(value ORDER BY abs(change) DESC, value NULLS FIRST) AS moved_most,
+       first(change ORDER BY abs(change) DESC, value NULLS FIRST) AS share_change
+FROM changes GROUP BY ALL
+"""

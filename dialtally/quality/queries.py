@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.concurrency import map_together
 from dialtally.operators.unions import union_labelled
-from dialtally.quality import identities, links, profiling, suites
+from dialtally.quality import identities, links, monitoring, profiling, suites
 from dialtally.quality.configured import run_configured_rules
 from dialtally.quality.departments import department_flaws
 from dialtally.quality.evaluation import evaluate, offending_values
@@ -125,6 +125,16 @@ def dq_label_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def dq_id_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sale ids that were skipped, which point to sales that got lost or came without their id."""
+    return monitoring.id_gaps(read_table(spark, sf_dir, SALES))
+
+
+def dq_sales_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much the mix of countries and of products shifted from each month to the next."""
+    return monitoring.monthly_drift(read_table(spark, sf_dir, SALES))
+
+
 def dq_rule_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules that the data nearly always follows and that the stewards' table doesn't have yet."""
     return suggest_rules(read_tables(spark, sf_dir), read_table(spark, sf_dir, RULES))

@@ -7,9 +7,10 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from dialtally.functions.numbers import sum_or_zero
+from dialtally.operators import bitmaps
 from dialtally.sources.tables import Tables
 
 # Stands for the observed count in a warning.
@@ -136,8 +137,12 @@ class Unique(KeyRule):
     kind = "unique"
 
     def observe(self, tables: Tables, by: Sequence[str]) -> DataFrame:
-        surplus = sum_or_zero(F.col("_rows") - 1)
-        return self._rows_per_value(tables, by).groupBy(*by).agg(surplus.alias("observed"))
+        table = tables[self.dataset]
+        if isinstance(table.schema[self.column].dataType, IntegralType):
+            groups, surplus = bitmaps.pack(table, self.column, by), F.col("rows") - F.bit_count("bits")
+        else:
+            groups, surplus = self._rows_per_value(tables, by), F.col("_rows") - 1
+        return groups.groupBy(*by).agg(sum_or_zero(surplus).alias("observed"))
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,12 @@ Suggestions have the form of entries in the stewards' rule table, so one is adop
 
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from dialtally.concurrency import run_together
-from dialtally.functions.numbers import is_finite, sum_or_zero
+from dialtally.functions.numbers import sum_or_zero
 from dialtally.operators.ranking import top_rows
 from dialtally.operators.unions import union_all, union_labelled
 from dialtally.quality.profiling import finite_number, has_value, value_counts
@@ -26,9 +26,12 @@ MIN_LISTED_SHARE = 0.001
 # Small counters also occur among low ids. A column only counts as a link if it uses this share of the keys.
 MIN_KEY_COVERAGE = 0.25
 
-# Numbers are plausible up to this many widths of their central 90% outside of it.
+# Numbers are plausible up to this many widths of their central 90% outside of it, but not across zero.
 RANGE_MARGIN = 3
 
+# Numbers are grouped in steps of about 1%, so a column makes under 150,000 groups whatever it holds.
+_STEPS_PER_E_FOLD = 100
+
 # The pieces into which a text is cut to get its shape: a run of words, and a run of digits.
 _WORDS = r"\p{L}(?:[ .'-]*+[\p{L}\p{M}])*+"
 _DIGITS = "[0-9]++"
@@ -41,10 +44,10 @@ def suggest_rules(tables: Tables, configured: DataFrame, min_confidence: float =
 
     `violations` is exactly what a rule would observe today, and `checked_rows` the rows it had a say on.
     """
-    counts, scanned = run_together(
+    counts, compared = run_together(
         configured.sparkSession,
         lambda: materialize(union_labelled({name: value_counts(rows) for name, rows in tables.items()}, "dataset")),
-        lambda: materialize(union_labelled({name: _scan(rows) for name, rows in tables.items()}, "dataset")),
+        lambda: materialize(union_labelled({name: _compare(rows) for name, rows in tables.items()}, "dataset")),
     )
     columns = materialize(_describe_columns(counts, min_confidence))
     confidence = 1 - F.try_divide("violations", "checked_rows")
@@ -53,8 +56,8 @@ def suggest_rules(tables: Tables, configured: DataFrame, min_confidence: float =
     # Ids are numbers, but their size means nothing.
     ids = columns.where("is_key").select(_COLUMN).union(links.select(_COLUMN))
     magnitudes = (
-        _ranges(counts, scanned)
-        .unionByName(_orderings(scanned))
+        _ranges(counts)
+        .unionByName(_orderings(compared))
         .join(ids, _COLUMN, "left_anti")
         .join(ids.toDF("dataset", "argument"), ["dataset", "argument"], "left_anti")
     )
@@ -87,28 +90,17 @@ def _suggestion(kind: str, basis: str, argument: Column | None, checked: Column,
     ]
 
 
-def _scan(table: DataFrame) -> DataFrame:
-    """One row with what takes whole rows to know: how columns of one type compare, and where numbers lie."""
+def _compare(table: DataFrame) -> DataFrame:
+    """For every two number or time columns of one type, in how many rows the first exceeds the `other`."""
+
+    def comparison(column: str, other: str) -> Column:
+        exceeds = F.col(column) > F.col(other)
+        return F.struct(F.lit(column), F.lit(other), F.count(exceeds), F.count_if(exceeds))
+
     ordered = [field for field in table.schema if isinstance(field.dataType, (NumericType, TimestampNTZType))]
-    comparisons = [
-        F.struct(F.lit(low.name), F.lit(high.name), F.count(exceeds), F.count_if(exceeds))
-        for low, high in permutations(ordered, 2)
-        if low.dataType == high.dataType
-        for exceeds in [F.col(low.name) > F.col(high.name)]
-    ]
-    centres = [
-        F.struct(F.lit(field.name), F.percentile_approx(F.when(is_finite(number), number), [0.05, 0.95], 1000))
-        for field in ordered
-        if isinstance(field.dataType, NumericType)
-        for number in [F.col(field.name).cast("double")]
-    ]
-    return table.agg(
-        F.count("*").alias("row_count"),
-        F.array(*comparisons)
-        .cast("array<struct<column_name: string, other: string, compared: long, exceeding: long>>")
-        .alias("comparisons"),
-        F.array(*centres).cast("array<struct<column_name: string, centre: array<double>>>").alias("centres"),
-    )
+    pairs = [comparison(low.name, high.name) for low, high in permutations(ordered, 2) if low.dataType == high.dataType]
+    named = "array<struct<column_name: string, other: string, compared: long, exceeding: long>>"
+    return table.agg(F.count("*"), F.array(*pairs).cast(named).alias("pairs")).select(F.inline("pairs"))
 
 
 def _describe_columns(counts: DataFrame, min_confidence: float) -> DataFrame:
@@ -139,29 +131,36 @@ def _column_rules(columns: DataFrame) -> DataFrame:
     )
 
 
-def _ranges(counts: DataFrame, scanned: DataFrame) -> DataFrame:
-    """The span of each column's plausible numbers."""
-    low, high, number = F.col("centre")[0], F.col("centre")[1], finite_number()
-    plausible = number.between(low - RANGE_MARGIN * (high - low), high + RANGE_MARGIN * (high - low))
+def _ranges(counts: DataFrame) -> DataFrame:
+    """The span of each column's plausible numbers, read from a histogram on a logarithmic scale."""
+    number, rows, least, most = finite_number(), F.col("rows"), F.col("least"), F.col("most")
+    histogram = (
+        counts.where(F.coalesce("real", "integer").isNotNull())
+        .groupBy(*_COLUMN, F.floor(_STEPS_PER_E_FOLD * F.signum(number) * F.log1p(F.abs(number))).alias("step"))
+        .agg(F.sum(rows).alias("rows"), F.min(number).alias("least"), F.max(number).alias("most"))
+    )
+    column = Window.partitionBy(*_COLUMN)
+    reached = F.sum(rows).over(column.orderBy("step")) / F.sum(rows).over(column)
+    low = F.min(F.when(F.col("reached") >= 0.05, least)).over(column)
+    high = F.min(F.when(F.col("reached") >= 0.95, most)).over(column)
+    margin, plausible, filled = RANGE_MARGIN * (high - low), F.col("plausible"), F.col("filled")
+    floor = F.greatest(low - margin, F.when(low >= 0, 0))
     spans = (
-        counts.where(has_value())
-        .join(scanned.select("dataset", F.inline("centres")), _COLUMN)
+        histogram.withColumn("reached", reached)
+        .withColumn("plausible", (most >= floor) & (least <= high + margin))
         .groupBy(*_COLUMN)
         .agg(
-            F.concat_ws(" to ", F.min(F.when(plausible, number)), F.max(F.when(plausible, number))).alias("span"),
-            F.sum("rows").alias("filled"),
-            sum_or_zero(F.when(plausible, F.col("rows"))).alias("inside"),
+            F.concat_ws(" to ", F.min(F.when(plausible, least)), F.max(F.when(plausible, most))).alias("span"),
+            F.sum(rows).alias("filled"),
+            sum_or_zero(F.when(plausible, rows)).alias("inside"),
         )
     )
-    filled = F.col("filled")
     return spans.select(_suggestion(WithinRange.kind, "range", F.col("span"), filled, filled - F.col("inside")))
 
 
-def _orderings(scanned: DataFrame) -> DataFrame:
+def _orderings(compared: DataFrame) -> DataFrame:
     """That one column doesn't exceed another."""
-    return scanned.select("dataset", F.inline("comparisons")).select(
-        _suggestion(AtMost.kind, "ordering", F.col("other"), F.col("compared"), F.col("exceeding"))
-    )
+    return compared.select(_suggestion(AtMost.kind, "ordering", F.col("other"), F.col("compared"), F.col("exceeding")))
 
 
 def _links(counts: DataFrame, columns: DataFrame) -> DataFrame:
@@ -180,7 +179,7 @@ def _links(counts: DataFrame, columns: DataFrame) -> DataFrame:
     keys = columns.where("is_key").select(*_COLUMN, "values").toDF(*target, "keys")
     found = (
         shared.select("holders", F.inline("holders").alias(*target, "parent_rows"))
-        .join(keys, target)
+        .join(F.broadcast(keys), target)  # One row per key column.
         .select(*keys.columns, F.inline("holders"))
         .where(F.col("dataset") != F.col("parent"))
         .groupBy(*_COLUMN, F.concat_ws(".", *target).alias("target"))
@@ -198,7 +197,7 @@ def _allowed_values(counts: DataFrame, columns: DataFrame) -> DataFrame:
     usual = F.max(F.struct("rows", "text"))
     labels = (
         counts.where(F.col("text").isNotNull())
-        .join(columns.select(*_COLUMN, "filled"), _COLUMN)
+        .join(F.broadcast(columns.select(*_COLUMN, "filled")), _COLUMN)  # One row per column.
         .where(F.col("rows") >= MIN_LISTED_SHARE * F.col("filled"))
         .groupBy(*_COLUMN, F.lower(F.trim("text")))
         .agg(_escape(usual["text"]).alias("choice"), usual["rows"].alias("rows"))
@@ -211,7 +210,7 @@ def _shapes(counts: DataFrame, columns: DataFrame) -> DataFrame:
     outline = F.regexp_replace(F.regexp_replace("text", _WORDS, "w"), _DIGITS, "1")
     pattern = F.replace(F.replace(_escape(F.col("outline")), F.lit("1"), F.lit(_DIGITS)), F.lit("w"), F.lit(_WORDS))
     shapes = (
-        counts.where(F.col("text").isNotNull())
+        counts.where(F.col("text") == F.trim("text"))  # Outer spaces are never meant.
         .groupBy(*_COLUMN, outline.alias("outline"))
         .agg(F.sum("rows").alias("rows"))
         .withColumn("choice", pattern)

@@ -1,5 +1,6 @@
-"""The Spark session of the command line. Every other entry point works in its caller's session."""
+"""The Spark session and the logging of the commands. Everything else works in its caller's session."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark import SparkConf
@@ -21,3 +22,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. The master and the sizing come from `spark-submit`."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def log_to_console() -> None:
+    """Show this package's progress messages and warnings, with their times."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dialtally").setLevel(logging.INFO)

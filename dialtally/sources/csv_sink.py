@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from dialtally.operators.sizes import estimated_bytes
 from dialtally.sources.filesystem import FileSystem
 
 # Spark's readers skip names that start with an underscore, so unfinished work is never taken for data.
@@ -22,6 +23,10 @@ _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+
+# Up to this size, sorting in one task is quicker than working out ranges for several.
+_SORT_IN_ONE_TASK_BYTES = 1024**2
+
 _PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
 
 
@@ -133,7 +138,9 @@ def _write_parts(
     rows: DataFrame, path: str, *, order: Sequence[Column | str] = (), partition_by: Sequence[str] = (), **options: bool
 ) -> bool:
     """Write CSV part files, and tell whether any value had a line break in it."""
-    rows = rows.orderBy(*order) if order else rows
+    if order:
+        is_small = estimated_bytes(rows) <= _SORT_IN_ONE_TASK_BYTES
+        rows = rows.coalesce(1).sortWithinPartitions(*order) if is_small else rows.orderBy(*order)
     texts = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, StringType)]
     seen = Observation()
     observed = rows.observe(seen, F.count_if(F.concat_ws("", *texts).contains("\n")).alias("line_breaks"))

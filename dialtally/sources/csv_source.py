@@ -108,8 +108,8 @@ def _records_of_large_files(scanned: DataFrame, layout: StructType) -> DataFrame
     lines = scanned.withColumn("line", without_cr).where(~csv_text.is_blank(line))
     tally = materialize(_tally_headers(lines, layout))
 
-    headers = tally.where("is_first").select("file_path", "header_line", "header")
-    body = lines.join(headers, "file_path").where(line != header_line).select("header", "line")
+    headed = _with_headers(lines, tally.where("is_first").select("file_path", "header_line", "header"))
+    body = headed.where(line != header_line).select("header", "line")
     # The second pass can't tell the header from later lines like it. Those are records, restored by their count.
     copies = (F.col("lines") - F.col("is_first").cast("long")).cast("int")
     like_header = tally.select("header", F.explode(F.array_repeat(header_line, copies)).alias("line"))
@@ -135,3 +135,22 @@ def _tally_headers(lines: DataFrame, layout: StructType) -> DataFrame:
         .withColumn("header", csv_text.header_names(F.col("header_line")))
         .select("file_path", "header_line", "header", "lines", "is_first")
     )
+
+
+def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give each line its file's header.
+
+    Only files that depart from the commonest header are looked up, so even a million files need no shuffle.
+    """
+    usual = headers.groupBy("header_line", "header").count().orderBy(F.desc("count")).first()
+    defaults = {
+        "header_line": F.lit(usual.header_line).cast("string"),
+        "header": F.lit(usual.header).cast("array<string>"),
+    }
+    departing = headers.where(~F.col("header_line").eqNullSafe(defaults["header_line"]))
+    if departing.isEmpty():
+        return lines.withColumns(defaults)
+    looked_up = lines.join(materialize(departing.withColumn("departs", F.lit(True))), "file_path", "left")
+    return looked_up.withColumns(
+        {name: F.when(F.col("departs"), F.col(name)).otherwise(default) for name, default in defaults.items()}
+    )

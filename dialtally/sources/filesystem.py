@@ -37,10 +37,6 @@ class FileSystem:
             reader.readLine(line)
         return line.toString()
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder unless it exists."""
-        self._fs.mkdirs(self._path(path))
-
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file."""
         with closing(self._fs.create(self._path(path))) as stream:

@@ -90,6 +90,10 @@ class AppendedTable(VersionedTable):
             return self._read([self._folder(version) for version in self.versions()])
         return self._read([folder for _, _, folder in self._part_folders(parts)])
 
+    def added_in(self, version: int) -> DataFrame:
+        """The rows that one finished version added."""
+        return self._read([self._folder(version)])
+
 
 class SnapshotTable(VersionedTable):
     """A table of which every version is a complete new edition."""
@@ -109,26 +113,17 @@ class SnapshotTable(VersionedTable):
 class PartitionedTable(VersionedTable):
     """A table of which every version renews just the partitions that it has rows for."""
 
-    def read(self, parts: Collection[int] | None = None, as_of: int | None = None) -> DataFrame:
-        """All partitions or some, as they are now or as they were in version `as_of`."""
-        latest = {
-            part: folder
-            for version, part, folder in self._part_folders(parts)
-            if as_of is None or version <= as_of
-        }
-        return self._read(latest.values())
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The latest edition of all partitions, or of some."""
+        return self._read({part: folder for _, part, folder in self._part_folders(parts)}.values())
 
     def write(self, rows: DataFrame, version: int) -> bool:
         written = super().write(rows, version)
-        if written:
-            for part in self.parts_renewed_in(version):
-                self._note_edition(part, f"{self._folder(version)}/{PART}={part}")
+        for written_in, part, folder in self._part_folders() if written else ():
+            if written_in == version:
+                self._note_edition(part, folder)
         return written
 
-    def parts_renewed_in(self, version: int) -> set[int]:
-        """The partitions that `version` wrote."""
-        return {part for written_in, part, _ in self._part_folders() if written_in == version}
-
 
 def parts_of(rows: DataFrame, part: Column) -> set[int]:
     """The partitions that `rows` fall into. `part` must be an expression with few possible values."""

@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 
 from dialtally.deliveries.loading import load_tolerantly
 from dialtally.functions.times import day_of
+from dialtally.operators.lookups import pick_by_key
 from dialtally.operators.unions import union_labelled
 from dialtally.schemas import CSV_LAYOUTS, DATASETS, DELIVERIES, SALES, TABLE_SCHEMAS
 from dialtally.sources.versions import PART, AppendedTable, parts_of
 from dialtally.streaming.jobs import StreamingJob, append_to
+from dialtally.workspace import scratch_scope
 
 # Months wrap around after twenty years, so that absurd dates can't make ever more partitions.
 MONTH_PARTITIONS = 240
@@ -52,7 +54,7 @@ class SalesDeduplication(StreamingJob):
 
     A repeat may come any time later, so nothing could ever be dropped from a state store, which would become
     a second copy of all sales. The stored table serves as the memory instead. It is partitioned by month of
-    sale, and a micro-batch is compared only with the months that occur in it.
+    sale, and a micro-batch is compared only with those records of its months that agree in id and time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,14 +65,15 @@ class SalesDeduplication(StreamingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"distinct_sales": stream.select(self._schema.names).writeStream.foreachBatch(self.process)}
 
+    @scratch_scope()
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Append the records of one micro-batch that haven't been seen before."""
         fresh = records.distinct()
         if self._table.versions():
-            stored = self._table.read(parts_of(records, _month_partition()))
-            # Narrowing the stored rows first lets Spark stream them past a small batch without a shuffle.
-            repeats = _join_on_all_columns(stored, fresh, "left_semi")
-            fresh = _join_on_all_columns(fresh, repeats, "left_anti")
+            months = self._table.read(parts_of(records, _month_partition()))
+            similar = pick_by_key(months, records, F.xxhash64("id", "sold_at"), "left_semi")
+            same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"stored.{column}")) for column in fresh.columns]
+            fresh = fresh.alias("fresh").join(similar.alias("stored"), same, "left_anti")
         self._table.write(fresh.withColumn(PART, _month_partition()), batch_id)
 
     def result(self) -> DataFrame:
@@ -80,8 +83,3 @@ class SalesDeduplication(StreamingJob):
 def _month_partition() -> Column:
     month = F.year(day_of("sold_at")) * 12 + F.month(day_of("sold_at"))
     return F.coalesce(F.pmod(month, F.lit(MONTH_PARTITIONS)), F.lit(-1))
-
-
-def _join_on_all_columns(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    same = [F.col(f"l.{column}").eqNullSafe(F.col(f"r.{column}")) for column in left.columns]
-    return left.alias("l").join(right.alias("r"), same, how)

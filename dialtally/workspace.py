@@ -4,7 +4,8 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from dialtally.sources.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _fallback_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,15 +43,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch Parquet table, and return that table.
 
     The table survives lost executors and cuts the lineage. Its real size is also known, so Spark broadcasts
-    it in a join exactly when it is small enough. It is removed when the application ends.
+    it in a join exactly when it is small enough. It is removed at the end of the enclosing `scratch_scope`, or
+    else of the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
-    FileSystem(spark, path).remove_at_exit(path)
+    if scope := _scope.get():
+        scope.callback(FileSystem(spark, path).remove, path)
+    else:
+        FileSystem(spark, path).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A step whose scratch tables are removed when it ends, so that a job that never ends doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors, partitioned as they are, for the passes of one computation.

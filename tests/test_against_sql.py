@@ -51,6 +51,8 @@ STATEMENTS = {
     quality.dq_department_scorecard: quality_sql.DEPARTMENT_FLAWS,
     quality.dq_column_profile: quality_sql.COLUMN_PROFILE,
     quality.dq_label_variants: quality_sql.LABEL_VARIANTS,
+    quality.dq_id_gaps: quality_sql.SKIPPED_IDS,
+    quality.dq_sales_drift: quality_sql.MONTHLY_DRIFT,
     deliveries.csv_scan: deliveries_sql.DELIVERED_SALES,
     deliveries.csv_type_inference: deliveries_sql.INFERRED_TYPES,
     deliveries.csv_delivery_audit: deliveries_sql.FILE_AUDIT,

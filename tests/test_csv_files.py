@@ -12,7 +12,7 @@ from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, DELIVERIES, PROFILE, SALES
 from dialtally.sources.csv_sink import PartFilesSink, SingleFileSink, export_by_column
 from dialtally.sources.csv_source import WHOLE_FILE_BYTES, read_by_header, read_csv, read_inferring_types
 from dialtally.sources.tables import read_table
-from tests.support import delivery, in_order, rows_of, sale, settings, table, write_folder
+from tests.support import delivery, in_order, physical_plan, rows_of, sale, settings, table, write_folder
 
 ODD_TEXTS = ["a,b", 'say "hi"', '"', "a\\", 'a\\"b', "\\,\\", "a\nb", "a\rb", "a\r\nb"]
 ODD_TEXTS += ["#1", "a\0b", "é\U0001f600", "null"]
@@ -45,6 +45,14 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes)
         assert rows_of(read) == in_order(expected)
 
 
+def test_large_files_with_one_header_are_read_without_a_join(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text(f"area,id\nIT,{number}\n")
+    read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY], whole_file_bytes=0)
+    assert "Exchange" not in physical_plan(read)
+    assert rows_of(read) == [(number, "IT", None, None) for number in range(3)]
+
+
 def test_inferred_types_follow_the_values(spark, tmp_path):
     path = tmp_path / "activity.csv"
     path.write_text("calls_made,id,area,calls_successful\n-1.5,007,IT,n/a\n2,8,HR,3\n")
@@ -78,10 +86,11 @@ def test_consolidation_shows_where_a_stray_token_turns_numbers_into_text(spark,
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_parts_of_many_tasks_become_one_ordered_file(spark, tmp_path):
-    SingleFileSink().write(spark.range(500, numPartitions=5), f"{tmp_path}/numbers/", [F.desc("id")])
+@pytest.mark.parametrize("size", [500, 200_000])
+def test_the_rows_of_many_tasks_become_one_ordered_file(spark, tmp_path, size):
+    SingleFileSink().write(spark.range(size, numPartitions=5), f"{tmp_path}/numbers/", [F.desc("id")])
     assert os.listdir(tmp_path / "numbers") == ["numbers.csv"]
-    assert (tmp_path / "numbers/numbers.csv").read_text().split() == ["id", *map(str, reversed(range(500)))]
+    assert (tmp_path / "numbers/numbers.csv").read_text().split() == ["id", *map(str, reversed(range(size)))]
 
 
 def test_a_new_file_replaces_the_old_one_only_and_only_when_committed(spark, tmp_path):

@@ -50,15 +50,27 @@ def test_sales_and_totals_do_not_depend_on_order_replays_or_stops(spark, awkward
     assert rows_of(totals.sales.quarantine()) == rows_of(sales.where(F.col("id").isNull()))
 
 
-def test_a_merge_rewrites_only_the_partitions_that_its_ids_are_in(spark, tmp_path):
+def test_a_merge_of_sales_writes_only_what_changes(spark, tmp_path):
     far_away = 2**33
     current = CurrentSales(spark, str(tmp_path))
-    current.merge(table(spark, SALES, [sale(id=1), sale(id=2), sale(id=far_away)]), 1)
-    current.merge(table(spark, SALES, [sale(id=1, quantity=5, received_at=LATER)]), 2)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/current_sales/version=2"), "id") == [(1,), (2,)]
+    current.merge(table(spark, SALES, [sale(id=1), sale(id=2), sale(id=far_away, received_at=LATER)]), 1)
+    corrected, copied, outdated = sale(id=1, quantity=5, received_at=LATER), sale(id=2), sale(id=far_away, quantity=9)
+    for _ in range(2):
+        current.merge(table(spark, SALES, [corrected, copied, outdated]), 2)
+    assert rows_of(current.changes(2), "id", "quantity", "sign") == [(1, 1, -1), (1, 5, 1)]
+    assert rows_of(current.changes(3)) == []
     assert rows_of(current.rows(), "id", "quantity") == [(1, 5), (2, 1), (far_away, 1)]
 
 
+def test_a_merge_of_changes_rewrites_only_the_partitions_that_its_ids_are_in(spark, tmp_path):
+    ids = [(1,), (2,), (2**33,)]
+    current = CurrentEmployees(spark, str(tmp_path))
+    current.start_from(join_employees(table(spark, ACTIVITY, ids), table(spark, PROFILE, ids)))
+    current.merge(table(spark, UPDATES, [change(1, area="HR")]))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/current_employees/version=2"), "id") == ids[:2]
+    assert rows_of(current.rows(), "id", "area") == [(1, "HR"), (2, None), (2**33, None)]
+
+
 def test_a_late_change_neither_overwrites_a_newer_one_nor_revives_the_departed(spark, tmp_path):
     activity = table(spark, ACTIVITY, [(1, "IT"), (2, "IT"), (3, "IT"), (3, "IT")])
     current = CurrentEmployees(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialtally.matching.companies import typo_links
 from dialtally.operators.components import connected_components
+from dialtally.operators.lookups import pick_by_key
 from dialtally.operators.ranking import with_first_flag
 from dialtally.operators.running import MAX, SUM, with_running
 from dialtally.operators.skew import HotKeys, spread_join
@@ -58,6 +59,13 @@ def test_a_join_that_would_repeat_rows_is_refused(skewed):
         spread_join(skewed, skewed, ["key"], "full")
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_picking_by_key_equals_a_plain_join(spark, skewed, how):
+    other = spark.range(300).selectExpr("id % 150 * 2 AS value")
+    picked = pick_by_key(skewed, other, F.col("value"), how)
+    assert rows_of(picked) == rows_of(skewed.join(other, "value", how), *skewed.columns) != []
+
+
 def test_exactly_one_of_many_copies_is_first(skewed):
     copies = skewed.select("key", (F.col("value") % 2).alias("value"))
     flagged = rows_of(with_first_flag(copies, ["key"], [F.desc("value")], "is_first"))
@@ -100,6 +108,7 @@ def test_typo_links_connect_the_same_names_as_comparing_all_pairs(spark):
 
     rng = random.Random(0)
     forms = {stem + "".join(rng.choices("abé\U0001f600", k=rng.randint(4, 6))) for stem in ("", "x" * 58) * 150}
-    pairs = [(first, second) for first in forms for second in forms if one_edit_apart(first, second)]
-    links = rows_of(typo_links(spark.createDataFrame([(form,) for form in forms], "form string")))
+    nodes = list(enumerate(forms))
+    pairs = [(first, second) for first, one in nodes for second, other in nodes if one_edit_apart(one, other)]
+    links = rows_of(typo_links(spark.createDataFrame(nodes, "node long, form string")))
     assert brute_force_components(links) == brute_force_components(pairs) != []

@@ -10,6 +10,7 @@ from dialtally.quality import suites
 from dialtally.quality.configured import run_configured_rules
 from dialtally.quality.evaluation import evaluate
 from dialtally.quality.gate import QualityCheckFailed, enforce
+from dialtally.quality.monitoring import id_gaps
 from dialtally.quality.rules import AtMost, NonNegative, NotNull, RowCount, Unique, WithinRange
 from dialtally.quality.suggestions import suggest_rules
 from dialtally.schemas import ACTIVITY, PROFILE, RULES, SALES
@@ -27,6 +28,13 @@ def test_null_is_a_key_like_any_other(spark):
     assert observed(tables, NotNull(ACTIVITY, "id"), Unique(ACTIVITY, "id"), Unique(PROFILE, "id")) == [2, 1, 2]
 
 
+def test_ids_at_the_edges_of_words_and_of_the_range_are_told_apart(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 66, 2**24 - 1, 2**24, 2**48 + 1, 2**63 - 2, 2**63 - 1]
+    rows = table(spark, ACTIVITY, [(number,) for number in [*ids, *ids[::2], None]])
+    assert observed({ACTIVITY: rows}, Unique(ACTIVITY, "id")) == [len(ids[::2])]
+    assert rows_of(id_gaps(rows)) == [(low + 1, high - 1) for low, high in zip(ids, ids[1:]) if high - low > 1]
+
+
 def test_unknown_and_null_callers_are_counted_by_rows(spark):
     tables = {
         ACTIVITY: table(spark, ACTIVITY, [(1,), (1,), (None,)]),

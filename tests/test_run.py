@@ -1,4 +1,4 @@
-"""The report run, from CSV files to CSV files."""
+"""The commands: the report run from CSV files to CSV files, and a single query."""
 
 import csv
 import os
@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from dialtally import cli
+from dialtally import cli, run_query
 from dialtally.plans.outputs import read_reports
 from dialtally.plans.run import run_reports
 from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, DATASETS, SALES
 from dialtally.sources.csv_sink import STAGING_FOLDER, PartFilesSink
 from tests.small_team import REPORTS, TEAM, TEAM_SIZES
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, write_folder
 
 
 def write_inputs(folder: Path, tables: dict) -> list[str]:
@@ -79,3 +79,13 @@ def test_a_run_with_basic_checks_inferred_types_and_part_files(spark, tmp_path):
     for name, published in read_reports(spark, run.files).items():
         assert (tmp_path / "reports" / name / "parts" / "_SUCCESS").exists()
         assert rows_of(published) == in_order(REPORTS[name])
+
+
+def test_a_query_is_run_by_name_and_its_result_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_query, "build_session", lambda: spark)
+    tables = write_folder(tmp_path, TEAM)
+    run_query.main(["best_salesperson_by_id", tables, f"{tmp_path}/parquet"])
+    run_query.main(["employee_join", tables, f"{tmp_path}/csv", "--csv"])
+    winners = spark.read.parquet(f"{tmp_path}/parquet/best_salesperson_by_id")
+    assert rows_of(winners) == [("Belgium", 3, 8), ("Germany", 2, 3), ("Netherlands", 1, 30)]
+    assert len((tmp_path / "csv/employee_join/employee_join.csv").read_text().splitlines()) == 6
