@@ -22,3 +22,11 @@ def sum_or_zero(values: Column | str) -> Column:
 def is_finite(number: Column) -> Column:
     """Whether a number is neither infinite nor NaN, which Spark sorts above infinity."""
     return F.abs(number) < float("inf")
+
+
+def best_hash(hashed: str, points: Column) -> Column:
+    """The value of a 64-bit hash column in a group's row with the most `points`, which must be whole numbers.
+
+    A fraction taken from the hash settles ties. Comparing structs instead would make Spark sort all rows.
+    """
+    return F.max_by(hashed, points + F.col(hashed) / 2.0**65)

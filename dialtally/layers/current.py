@@ -1,50 +1,21 @@
-"""Stored tables that hold the current state of every sale and every employee as loads come in.
+"""Stored tables that hold the current state of every sale and every employee as loads come in."""
 
-Which row wins depends only on the rows themselves. Loads can therefore come in any order, and merging one
-again changes nothing.
-
-Tables are partitioned by blocks of neighbouring ids. Ids are handed out in sequence, so a load touches few
-blocks, and only those are read.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from dialtally.concurrency import run_together
-from dialtally.operators.lookups import pick_by_key
-from dialtally.operators.ranking import greatest_per_key
-from dialtally.operators.skew import spread_join
+from dialtally.layers.ledger import Ledger
 from dialtally.schemas import EMPLOYEE_VALUES, SALE_COLUMNS, SALES, TABLE_SCHEMAS, UPDATES
-from dialtally.sources.versions import PART, AppendedTable, PartitionedTable, parts_of
-from dialtally.workspace import scratch_scope
-
-# These are part of the stored layout: a table must be rebuilt if they change.
-ID_BLOCK_BITS = 26
-PARTITIONS = 1024
-
-
-def id_partition() -> Column:
-    """The partition of a row. Blocks wrap around, so that scattered ids can't make ever more partitions."""
-    return F.pmod(F.shiftright(F.col("id").cast("long"), ID_BLOCK_BITS), F.lit(PARTITIONS))
+from dialtally.sources.versions import AppendedTable
 
 
 class CurrentSales:
-    """The version of each sale that was received last.
-
-    A few corrections reach back months, so rewriting what they touch would rewrite most of the table with
-    every load. The table is kept like a ledger instead: a merge enters the rows that win, with `sign` 1, and
-    cancels the entries that they displace, with `sign` -1. It never writes more than twice its load.
-    """
-
-    # The cancellations have a partition to themselves, so that they can be read without the entries.
-    _CANCELLATIONS = -1
+    """The version of each sale that was received last."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        bookkeeping = [StructField(name, IntegerType()) for name in ("entered_in", "sign")]
-        schema = StructType([*TABLE_SCHEMAS[SALES], *bookkeeping])
-        self._ledger = AppendedTable(spark, f"{folder}/current_sales", schema)
+        self.ledger = Ledger(spark, f"{folder}/current_sales", TABLE_SCHEMAS[SALES], ["received_at"])
         self._quarantine = AppendedTable(spark, f"{folder}/sales_without_id", TABLE_SCHEMAS[SALES])
 
     def merge(self, load: DataFrame, load_no: int) -> None:
@@ -54,49 +25,17 @@ class CurrentSales:
         run_together(
             self._spark,
             lambda: self._quarantine.write(load.where(~has_id), load_no),
-            lambda: self._merge_by_id(load.where(has_id)),
+            lambda: self.ledger.merge(load.where(has_id)),
         )
 
     def rows(self) -> DataFrame:
         """One row per sale."""
-        entries, cancellations = self._ledger.read().where(F.col("sign") == 1), self._ledger.read([self._CANCELLATIONS])
-        return entries.join(cancellations, ["id", "entered_in"], "left_anti").select(*SALE_COLUMNS)
+        return self.ledger.rows()
 
     def quarantine(self) -> DataFrame:
         """The rows that came without an id."""
         return self._quarantine.read()
 
-    def versions(self) -> list[int]:
-        """The versions that merges have made so far, oldest first."""
-        return self._ledger.versions()
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that a version entered or cancelled, with their `sign`."""
-        return self._ledger.added_in(version).drop("entered_in")
-
-    @scratch_scope()
-    def _merge_by_id(self, load: DataFrame) -> None:
-        version = self._ledger.next_version()
-        entries = self._ledger.read(parts_of(load, id_partition()) if version > 1 else ())
-        earlier = pick_by_key(entries, load, F.col("id"), "left_semi")
-        contenders = earlier.drop("sign").unionByName(load.withColumn("entered_in", F.lit(version)))
-
-        # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
-        entered_in, winner, holder = F.col("entered_in"), F.col("winner"), F.col("holder")
-        values = load.drop("id", "received_at").columns
-        entry = F.struct("received_at", *values, (-entered_in).alias("seniority"), entered_in)
-        changes = (
-            contenders.groupBy("id")
-            .agg(F.max(entry).alias("winner"), F.max(F.when(entered_in < version, entry)).alias("holder"))
-            .where(winner["entered_in"] == version)
-            .select("id", F.stack(F.lit(2), F.lit(1), winner, F.lit(-1), holder).alias("sign", "entry"))
-            .where(F.col("entry").isNotNull())
-            .select("id", "entry.*", "sign")
-            .drop("seniority")
-        )
-        part = F.when(F.col("sign") == 1, id_partition()).otherwise(self._CANCELLATIONS)
-        self._ledger.write(changes.withColumn(PART, part), version)
-
 
 class CurrentEmployees:
     """The joined employee table, kept up to date from the personnel system's change feed.
@@ -106,23 +45,17 @@ class CurrentEmployees:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = StructType([field for field in TABLE_SCHEMAS[UPDATES] if field.name != "logged_at"])
-        self._table = PartitionedTable(spark, f"{folder}/current_employees", schema)
+        self.ledger = Ledger(spark, f"{folder}/current_employees", schema, ["changed_at", "change_id"])
 
     def start_from(self, employees: DataFrame) -> None:
         """Store the joined employee rows from before any change, unless the table has been started already."""
-        rows = self._table.read(parts=()).unionByName(employees, allowMissingColumns=True)
-        self._table.write(rows.withColumn(PART, id_partition()), 1)
+        self.ledger.open_with(employees)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply hires, changes and departures. Per id, the change that took effect last decides."""
-        stored = self._table.read(parts_of(changes, id_partition()))
-        is_starting_row = F.col("change_id").isNull()
-        unchanged = spread_join(stored.where(is_starting_row), changes.select("id").distinct(), ["id"], "left_anti")
-        contenders = stored.where(~is_starting_row).unionByName(changes.select(stored.columns))
-        rows = unchanged.unionByName(greatest_per_key(contenders, ["id"], ["changed_at", "change_id"]))
-        self._table.write(rows.withColumn(PART, id_partition()), self._table.next_version())
+        self.ledger.merge(changes)
 
     def rows(self) -> DataFrame:
         """The present employees. `changed_at` is null on the rows that no change has replaced."""
-        present = self._table.read().where(~F.col("change_kind").eqNullSafe("delete"))
+        present = self.ledger.rows().where(~F.col("change_kind").eqNullSafe("delete"))
         return present.select("id", *EMPLOYEE_VALUES, "changed_at")

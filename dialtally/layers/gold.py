@@ -52,7 +52,7 @@ class SalesTotals:
 
     def catch_up(self) -> None:
         """Account for each merge that the totals lack. After a stop there may be more than one."""
-        for version in self.sales.versions():
+        for version in self.sales.ledger.versions():
             if version >= self._table.next_version():
                 totals = add_totals(self._table.read(), self._difference(version), self.KEYS)
                 self._table.write(totals.where(F.col("sale_count") > 0), version)
@@ -64,7 +64,7 @@ class SalesTotals:
     def _difference(self, version: int) -> DataFrame:
         keys = ["country", "product_sold"]
         per_caller = (
-            self.sales.changes(version)
+            self.sales.ledger.changes(version)
             .groupBy("caller_id", *keys)
             .agg(
                 F.sum("sign").alias("sale_count"),

@@ -7,6 +7,7 @@ by a model of all the others, which is what makes a disagreement with the record
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.functions.numbers import best_hash
 from dialtally.workspace import materialize
 
 # The weight that every product is taken to have in every department before any sale is seen.
@@ -48,13 +49,18 @@ def predict_departments(sales: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every habit is weighed for many departments, so these go by a hash of their name, their `label`."""
+    label = F.xxhash64("area").alias("label")
     model = materialize(
-        habits.groupBy(F.col("known_area").alias("area"), "product_sold").agg(F.sum("weight").alias("model_weight"))
+        habits.groupBy(F.col("known_area").alias("area"), "product_sold")
+        .agg(F.sum("weight").alias("model_weight"))
+        .select("*", label, _worth(F.col("model_weight")).alias("worth"))
     )
     products = model.select("product_sold").distinct().count()
+    is_own = F.col("area") == F.col("known_area")
 
     def without_own(total: str, own: Column) -> Column:
-        return F.col(total) - F.when(F.col("area") == F.col("known_area"), own).otherwise(0)
+        return F.col(total) - F.when(is_own, own).otherwise(0)
 
     # Products that a department never sold add nothing to this sum, so they need no rows.
     seen = without_own("model_weight", F.col("weight"))
@@ -63,8 +69,8 @@ def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) ->
         .sortWithinPartitions("caller_id")
         .join(model.where(F.col("area").isNotNull()), "product_sold")
         .where(seen > 0)
-        .groupBy("caller_id", "area")
-        .agg(F.sum(F.col("weight") * F.log1p(seen / SMOOTHING)).alias("evidence"))
+        .groupBy("caller_id", "label")
+        .agg(F.sum(F.col("weight") * F.when(is_own, _worth(seen)).otherwise(F.col("worth"))).alias("evidence"))
     )
     prior = F.ln(without_own("sellers", F.lit(1)))
     breadth = F.ln(without_own("area_weight", F.col("caller_weight")) + SMOOTHING * products)
@@ -72,12 +78,18 @@ def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) ->
     score = F.rint(1e6 * (prior + F.col("evidence") - F.col("caller_weight") * breadth))
     return (
         evidence.join(callers, "caller_id")
-        .join(areas, "area")
+        .join(areas.select("*", label), "label")
         .groupBy("caller_id")
-        .agg(F.min(F.struct(-score, "area"))["area"].alias("likeliest_area"))
+        .agg(best_hash("label", score).alias("label"))
+        .join(areas.select(label, F.col("area").alias("likeliest_area")), "label")
     )
 
 
+def _worth(weight: Column) -> Column:
+    """How much a product speaks for a department in which it has this weight, against one that never sold it."""
+    return F.log1p(weight / SMOOTHING)
+
+
 def _largest_other_area(areas: DataFrame) -> Column:
     """The department with the most sellers other than the row's. Only the two largest can be that one."""
     sizes = [

@@ -7,8 +7,10 @@ products fit its purchases best. Companies are never paired with each other, nor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtally.functions.numbers import best_hash
 from dialtally.functions.times import moment
 from dialtally.operators.ranking import top_rows
+from dialtally.operators.sizes import task_count
 from dialtally.workspace import cached, materialize
 
 # A product is characteristic of a group if it has at least this many times its usual share there.
@@ -31,7 +33,7 @@ def recommend_products(sales: DataFrame, before: str, offers: int = 5, regroupin
         .agg(F.count("*").alias("times"), F.ceil(F.log2(F.count("*") + 1)).alias("weight"))
     )
     # A company has one row per product by now, so even a key account makes a small group.
-    with cached(bought.repartition("company").sortWithinPartitions("company")) as purchases:
+    with cached(bought.repartition(task_count(sales), "company").sortWithinPartitions("company")) as purchases:
         products = materialize(purchases.groupBy("product_sold").agg(F.sum("weight").alias("popularity")))
         members = _group_by_favourite(purchases, products)
         for _ in range(regroupings):
@@ -69,8 +71,7 @@ def _regroup(purchases: DataFrame, members: DataFrame, products: DataFrame) -> D
         .groupBy("company", "taste")
         .agg(F.sum(F.col("weight") * F.col("points")).alias("fit"))
         .groupBy("company")
-        # A fraction of a point settles ties. Comparing structs instead would make Spark sort all these rows.
-        .agg(F.max_by("taste", F.col("fit") + F.col("taste") / 2.0**65).alias("best_taste"))
+        .agg(best_hash("taste", F.col("fit")).alias("best_taste"))
     )
     moved = members.join(best_fit, "company", "left")
     return materialize(moved.select("company", F.coalesce("best_taste", "taste").alias("taste"), "owns"))

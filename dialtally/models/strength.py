@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtally.operators.sizes import task_count
 from dialtally.operators.skew import HotKeys, spread_join
 from dialtally.workspace import cached, materialize
 
@@ -19,10 +20,10 @@ def adjusted_strength(sales: DataFrame, passes: int = 10) -> DataFrame:
     if passes < 1:
         raise ValueError("The model needs at least one pass.")
     seller = Window.partitionBy("caller_id")  # A seller has one cell per market, however many sales.
-    by_seller = _cells(sales).withColumn("total_quantity", F.sum("units").over(seller))
+    by_seller = _cells(sales).repartition(task_count(sales), "caller_id")
     usual_units = F.sum(F.col("sales") * F.col("level"))
 
-    with cached(by_seller) as cells:
+    with cached(by_seller.withColumn("total_quantity", F.sum("units").over(seller))) as cells:
         hot_markets = HotKeys(cells, ["market"])
         fitted = cells.withColumn("strength", F.lit(1.0))
         for _ in range(passes):

@@ -26,16 +26,6 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) ->
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """One whole row per key: the greatest by the `precedence` columns, then by all others in their order.
-
-    Nulls are lowest. Each task passes on one row per key, however many it has seen.
-    """
-    others = [column for column in rows.columns if column not in (*keys, *precedence)]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *others)).alias("_best"))
-    return best.select(*keys, "_best.*").select(rows.columns)
-
-
 def with_first_flag(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Keep all rows, and add a flag that is true for exactly one row per key: the first in `order`."""
 

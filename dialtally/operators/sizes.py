@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Less input than this isn't worth a task of its own.
+_LEAST_BYTES_PER_TASK = 1024**2
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `rows.explain("cost")` would print. Spark derives it from the files that are read."""
@@ -12,3 +15,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, so that a join needs no shuffle."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
+
+
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small table. Spark doesn't merge those that get cached."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 1 + estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)

@@ -1,6 +1,6 @@
 """Who is who: ids that stand on several rows, and names that belong to several ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.functions.text import labels_where
@@ -19,17 +19,18 @@ def repeated_keys(table: DataFrame, key: str = "id") -> DataFrame:
     versions = (
         spread_join(keyed, repeated, [key], "left_semi").groupBy(*table.columns).agg(F.count("*").alias("_copies"))
     )
-    # Inside a struct, null is a value that takes part in min and max.
-    varies = {
-        column: F.min(F.struct(column)) != F.max(F.struct(column)) for column in table.columns if column != key
-    }
     return versions.groupBy(key).agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        labels_where(varies).alias("differing_columns"),
+        labels_where({column: _varies(column) for column in table.drop(key).columns}).alias("differing_columns"),
     )
 
 
+def _varies(column: str) -> Column:
+    """Whether a group has more than one value in a column, null being a value."""
+    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+
+
 def namesakes(profile: DataFrame, sales: DataFrame) -> DataFrame:
     """Names that several employees share, with their joint units and those of the best one alone."""
     bearers = profile.where(F.col("id").isNotNull()).select(F.col("id").alias("caller_id"), "name").distinct()

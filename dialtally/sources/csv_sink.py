@@ -3,7 +3,6 @@
 import csv
 import io
 import posixpath
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,8 +26,6 @@ _TIME_FORMATS = {
 # Up to this size, sorting in one task is quicker than working out ranges for several.
 _SORT_IN_ONE_TASK_BYTES = 1024**2
 
-_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
-
 
 @dataclass(frozen=True)
 class CsvOutput:
@@ -144,8 +141,8 @@ def _write_parts(
     texts = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, StringType)]
     seen = Observation()
     observed = rows.observe(seen, F.count_if(F.concat_ws("", *texts).contains("\n")).alias("line_breaks"))
-    writer = observed.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", lineSep="\n", **_TIME_FORMATS, **options).csv(path)
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.options(lineSep="\n", compression="none", **_TIME_FORMATS, **options).csv(path)
     return seen.get["line_breaks"] > 0
 
 
@@ -157,5 +154,5 @@ def _header_line(columns: Sequence[str]) -> str:
 
 def _parts_in_order(sizes: dict[str, int]) -> list[str]:
     """The part files that hold rows, by task number and then by the task's file counter."""
-    parts = [match for name, size in sizes.items() if size and (match := _PART_FILE.fullmatch(name))]
-    return [part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
+    parts = [name for name, size in sizes.items() if size and name.startswith("part-")]
+    return sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name))

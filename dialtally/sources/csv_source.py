@@ -6,6 +6,8 @@ rename and add columns, so under declared types every record is read by the head
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,7 +125,9 @@ def _tally_headers(lines: DataFrame, layout: StructType) -> DataFrame:
     names none is null. All records under it are null too, and so all its lines count as alike.
     """
     line = F.col("line")
-    names_a_column = line.rlike(rf'(?:\A|[,"])(?:{"|".join(map(re.escape, layout.names))})(?:[,"]|\z)')
+    # A plain search spares most lines the far slower pattern.
+    mentions_one = reduce(or_, map(line.contains, layout.names))
+    names_a_column = mentions_one & line.rlike(rf'(?:\A|[,"])(?:{"|".join(map(re.escape, layout.names))})(?:[,"]|\z)')
     in_file_order = Window.partitionBy("file_path").orderBy("file_block_start", "place")
     return (
         lines.withColumn("place", F.monotonically_increasing_id())

@@ -61,9 +61,8 @@ class FileSystem:
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file its public name, superseding the earlier edition of that file."""
         rename = self._hadoop_class("fs.Options$Rename")
-        context = self._hadoop_class("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-        source, destination = (self._fs.makeQualified(self._path(path)) for path in (staged, target))
-        context.rename(source, destination, self._array(rename, [rename.OVERWRITE]))
+        options = self._array(rename, [rename.OVERWRITE])
+        self._hadoop_class("fs.FileUtil").rename(self._fs, self._path(staged), self._path(target), options)
 
     def remove(self, path: str) -> None:
         """Remove a folder. Meant only for folders that the caller wrote itself during this run."""

@@ -3,13 +3,9 @@
 Every write goes to a folder of its own, `version=<n>`, and counts only once Spark has left its `_SUCCESS`
 marker there. Finished versions are never written to again, so a job that stops halfway damages nothing and
 can simply be repeated. A table has one writer at a time.
-
-So that a long-running stream doesn't fill the storage, a table object removes editions that it wrote itself
-once they are long superseded. It never removes what an earlier run left.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +14,10 @@ from pyspark.sql.types import StructType
 from dialtally.sources.filesystem import FileSystem
 from dialtally.sources.tables import empty_table
 
-# The integer column by which a partitioned table divides its rows. It isn't part of the table's schema.
+# The integer column by which a version's rows may be partitioned. It isn't part of the table's schema.
 PART = "part"
 
-# Superseded editions linger for this many writes, since a reader may still be at work on one.
+# Superseded snapshots linger for this many writes, since a reader may still be at work on one.
 KEPT_EDITIONS = 10
 
 
@@ -31,7 +27,6 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         self.spark, self.root, self.schema = spark, root, schema
         self._files = FileSystem(spark, root)
-        self._own_editions: dict[int | None, list[str]] = defaultdict(list)
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
@@ -58,23 +53,6 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
-    def _note_edition(self, part: int | None, folder: str) -> None:
-        """Record a folder just written for a partition or the whole table, and let the oldest one go."""
-        editions = self._own_editions[part]
-        editions.append(folder)
-        if len(editions) > KEPT_EDITIONS:
-            self._files.remove(editions.pop(0))
-
-    def _part_folders(self, parts: Collection[int] | None = None) -> list[tuple[int, int, str]]:
-        """(version, partition, folder) of the finished versions, oldest first."""
-        finished = set(self.versions())
-        found = []
-        for folder in self._files.glob(f"{self.root}/version=*/{PART}=*"):
-            version, part = map(int, re.search(rf"(\d+)/{PART}=(-?\d+)$", folder).groups())
-            if version in finished and (parts is None or part in parts):
-                found.append((version, part, folder))
-        return sorted(found)
-
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
@@ -86,9 +64,12 @@ class AppendedTable(VersionedTable):
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
+        finished = self.versions()
         if parts is None:
-            return self._read([self._folder(version) for version in self.versions()])
-        return self._read([folder for _, _, folder in self._part_folders(parts)])
+            return self._read([self._folder(version) for version in finished])
+        wanted = {f"{version}/{PART}={part}" for version in finished for part in parts}
+        present = self._files.glob(f"{self.root}/version=*/{PART}=*")
+        return self._read([folder for folder in present if folder.rpartition("version=")[2] in wanted])
 
     def added_in(self, version: int) -> DataFrame:
         """The rows that one finished version added."""
@@ -96,7 +77,15 @@ class AppendedTable(VersionedTable):
 
 
 class SnapshotTable(VersionedTable):
-    """A table of which every version is a complete new edition."""
+    """A table of which every version is a complete new edition.
+
+    So that a long-running stream doesn't fill the storage, the object removes editions that it wrote itself
+    once they are long superseded. It never removes what an earlier run left.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        super().__init__(spark, root, schema)
+        self._own_editions: list[str] = []
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The latest edition, or the latest up to version `as_of`."""
@@ -106,22 +95,9 @@ class SnapshotTable(VersionedTable):
     def write(self, rows: DataFrame, version: int) -> bool:
         written = super().write(rows, version)
         if written:
-            self._note_edition(None, self._folder(version))
-        return written
-
-
-class PartitionedTable(VersionedTable):
-    """A table of which every version renews just the partitions that it has rows for."""
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The latest edition of all partitions, or of some."""
-        return self._read({part: folder for _, part, folder in self._part_folders(parts)}.values())
-
-    def write(self, rows: DataFrame, version: int) -> bool:
-        written = super().write(rows, version)
-        for written_in, part, folder in self._part_folders() if written else ():
-            if written_in == version:
-                self._note_edition(part, folder)
+            self._own_editions.append(self._folder(version))
+        if len(self._own_editions) > KEPT_EDITIONS:
+            self._files.remove(self._own_editions.pop(0))
         return written
 
 

@@ -57,18 +57,19 @@ def test_a_merge_of_sales_writes_only_what_changes(spark, tmp_path):
     corrected, copied, outdated = sale(id=1, quantity=5, received_at=LATER), sale(id=2), sale(id=far_away, quantity=9)
     for _ in range(2):
         current.merge(table(spark, SALES, [corrected, copied, outdated]), 2)
-    assert rows_of(current.changes(2), "id", "quantity", "sign") == [(1, 1, -1), (1, 5, 1)]
-    assert rows_of(current.changes(3)) == []
+    assert rows_of(current.ledger.changes(2), "id", "quantity", "sign") == [(1, 1, -1), (1, 5, 1)]
+    assert rows_of(current.ledger.changes(3)) == []
     assert rows_of(current.rows(), "id", "quantity") == [(1, 5), (2, 1), (far_away, 1)]
 
 
-def test_a_merge_of_changes_rewrites_only_the_partitions_that_its_ids_are_in(spark, tmp_path):
-    ids = [(1,), (2,), (2**33,)]
+def test_a_change_replaces_all_starting_rows_of_its_id_and_a_second_start_does_nothing(spark, tmp_path):
+    ids = [(1,), (1,), (2**33,)]
+    employees = join_employees(table(spark, ACTIVITY, ids), table(spark, PROFILE, ids))
     current = CurrentEmployees(spark, str(tmp_path))
-    current.start_from(join_employees(table(spark, ACTIVITY, ids), table(spark, PROFILE, ids)))
+    current.start_from(employees)
     current.merge(table(spark, UPDATES, [change(1, area="HR")]))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/current_employees/version=2"), "id") == ids[:2]
-    assert rows_of(current.rows(), "id", "area") == [(1, "HR"), (2, None), (2**33, None)]
+    current.start_from(employees)
+    assert rows_of(current.rows(), "id", "area") == [(1, "HR"), (2**33, None)]
 
 
 def test_a_late_change_neither_overwrites_a_newer_one_nor_revives_the_departed(spark, tmp_path):
