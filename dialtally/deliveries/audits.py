@@ -72,7 +72,7 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
     columns = deliveries.select("file_id", F.posexplode(_header_names()).alias("index", "column_name"))
     value = F.col("value")
     found = (
-        split_records(deliveries, "csv_text", ["file_id"])
+        split_records(deliveries, "csv_text", names=(), keep=["file_id"])
         .select("file_id", F.posexplode_outer("fields").alias("index", "field"))
         .withColumn("value", csv_text.field_value(F.col("field")))
         .withColumn("integer", csv_text.parse(value, LongType()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dialtally.concurrency import map_together
 from dialtally.schemas import CSV_LAYOUTS, DATASETS
-from dialtally.sources.csv_source import field_under, split_records
+from dialtally.sources.csv_source import split_records, wanted_fields
 
 # Unlike LF, this line end can't fuse with a stray CR at the end of a value.
 _LINE_END = "\r\n"
@@ -25,9 +25,9 @@ def consolidate(deliveries: DataFrame, folder: str) -> dict[str, str]:
         names = CSV_LAYOUTS[dataset].names
         starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
         header = F.when(starts_file, ",".join(names) + _LINE_END).otherwise("")
-        record = F.array_join(F.array(*map(field_under, names)), ",", null_replacement="")
+        record = F.array_join(F.array(*wanted_fields(names).values()), ",", null_replacement="")
 
-        records = split_records(deliveries.where(F.col("dataset") == dataset), "csv_text")
+        records = split_records(deliveries.where(F.col("dataset") == dataset), "csv_text", names)
         writer = records.select(F.concat(header, record)).write.option("maxRecordsPerFile", 0)
         writer.text(f"{folder}/{dataset}", lineSep=_LINE_END)
         return f"{folder}/{dataset}"

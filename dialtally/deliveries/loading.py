@@ -19,8 +19,9 @@ QUARANTINE = "quarantine"
 
 def load_tolerantly(deliveries: DataFrame, dataset: str, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """All records of one dataset's files, after the delivery columns in `keep`. Bad values become null."""
-    records = split_records(deliveries.where(F.col("dataset") == dataset), "csv_text", keep)
-    return typed_records(records, CSV_LAYOUTS[dataset], keep)
+    layout = CSV_LAYOUTS[dataset]
+    records = split_records(deliveries.where(F.col("dataset") == dataset), "csv_text", layout.names, keep)
+    return typed_records(records, layout, keep)
 
 
 def judge_records(deliveries: DataFrame, dataset: str) -> DataFrame:
@@ -31,7 +32,8 @@ def judge_records(deliveries: DataFrame, dataset: str) -> DataFrame:
     declared_names = F.filter(header, lambda name: name.isin(layout.names))
     files = files.withColumn("header_ok", F.sort_array(declared_names) == F.lit(sorted(layout.names)))
 
-    records = with_declared_fields(split_records(files, "csv_text", ["file_id", "dataset", "header_ok"]), layout)
+    lines = split_records(files, "csv_text", layout.names, ["file_id", "dataset", "header_ok"])
+    records = with_declared_fields(lines, layout)
     numbers = {
         field.name: csv_text.parse(F.col(field.name), field.dataType)
         for field in layout

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dialtally.operators.lookups import pick_by_key
-from dialtally.sources.versions import PART, AppendedTable, parts_of
+from dialtally.sources.versions import PART, AppendedTable, in_few_files, parts_of
 from dialtally.workspace import scratch_scope
 
 # These are part of the stored layout: a table must be rebuilt if they change.
@@ -41,15 +41,16 @@ class Ledger:
     def open_with(self, rows: DataFrame) -> None:
         """Enter `rows` as they are, unless the table has been started. An id's rows stand or fall together."""
         opening = self._table.read(parts=()).unionByName(rows, allowMissingColumns=True)
-        self._write(opening.withColumns({"entered_in": F.lit(1), "sign": F.lit(1)}), 1)
+        entries = opening.withColumns({"entered_in": F.lit(1), "sign": F.lit(1), PART: _id_partition()})
+        self._table.write(in_few_files(entries), 1)
 
     @scratch_scope()
     def merge(self, load: DataFrame) -> None:
         """Take in a load of rows that all have an id, as the next version."""
-        version = self._table.next_version()
+        version, parts = self._table.next_version(), parts_of(load, _id_partition())
         contenders = load.select(*self._columns, F.lit(version).alias("entered_in"))
         if version > 1:
-            entries = self._table.read(parts_of(load, _id_partition())).drop("sign")
+            entries = self._table.read(parts).drop("sign")
             contenders = contenders.unionByName(pick_by_key(entries, load, F.col("id"), "left_semi"))
 
         # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
@@ -61,8 +62,11 @@ class Ledger:
             .where(winner["entered_in"] == version)
             .select("id", F.stack(F.lit(2), F.lit(1), winner, F.lit(-1), holder).alias("sign", "entry"))
             .where(F.col("entry").isNotNull())
+            .select("id", "entry.*", "sign")
+            .withColumn(PART, F.when(F.col("sign") == 1, _id_partition()).otherwise(_CANCELLATIONS))
+            .drop("seniority")
         )
-        self._write(changes.select("id", "entry.*", "sign").drop("seniority"), version)
+        self._table.write(in_few_files(changes) if len(parts) > 1 else changes, version)
 
     def rows(self) -> DataFrame:
         """The entries that still stand."""
@@ -77,10 +81,6 @@ class Ledger:
         """The row that a version entered for each id, and the one that it displaced, with their `sign`."""
         return self._table.added_in(version).drop("entered_in")
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        part = F.when(F.col("sign") == 1, _id_partition()).otherwise(_CANCELLATIONS)
-        self._table.write(rows.withColumn(PART, part), version)
-
 
 def _id_partition() -> Column:
     """Blocks wrap around, so that scattered ids can't make ever more partitions."""

@@ -10,23 +10,29 @@ from dialtally.operators import bitmaps
 from dialtally.operators.unions import union_all
 from dialtally.workspace import materialize
 
-# Gaps are sought within blocks of 2**24 ids, then between those within 2**48 ids, and then between these.
-_BLOCK_BITS = (24, 48)
+# Gaps are sought within blocks of 2**21 ids, then between 2**21 such blocks, and so on up to the sign bit.
+_BLOCK_BITS = (21, 42, 63)
 
 
 def id_gaps(table: DataFrame, key: str = "id") -> DataFrame:
     """Every stretch of numbers between a table's lowest and highest key that no row has.
 
-    Each level of blocks hands only its blocks' two ends up to the next, so no task sorts more than one block.
+    Each level of blocks hands only its blocks' two ends up to the next, so no window sees more than one block.
     """
     spans = materialize(bitmaps.runs(bitmaps.pack(table, key)))
-    last, following = F.col("last"), F.col("following")
-    gaps = []
-    for block in [*(F.shiftright("first", bits) for bits in _BLOCK_BITS), F.lit(True)]:
-        neighbours = spans.withColumn("following", F.lead("first").over(Window.partitionBy(block).orderBy("first")))
-        gaps.append(neighbours.where(last < following - 1))
-        spans = spans.groupBy(block).agg(F.min("first").alias("first"), F.max(last).alias("last")).select("first", last)
-    return union_all(gaps).select((last + 1).alias("first_missing"), (following - 1).alias("last_missing"))
+    neighbours = []
+    for bits in _BLOCK_BITS:
+        block = F.shiftright("first", bits)
+        neighbours.append(spans.select("last", F.lead("first").over(Window.partitionBy(block).orderBy("first"))))
+        spans = spans.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    neighbours.append(spans.agg(F.min("last"), F.max("first")))  # The negative ids and the others.
+
+    before, after = F.col("before"), F.col("after")
+    return (
+        union_all(pairs.toDF("before", "after") for pairs in neighbours)
+        .where(before < F.try_subtract(after, F.lit(1)))
+        .select((before + 1).alias("first_missing"), (after - 1).alias("last_missing"))
+    )
 
 
 def monthly_drift(sales: DataFrame, columns: Sequence[str] = ("country", "product_sold")) -> DataFrame:

@@ -58,41 +58,39 @@ def read_by_header(
     # Spark applies filters on the size while it lists files, so each file is opened by one branch only.
     is_small = F.col("file_size") <= whole_file_bytes
     texts = scan(wholetext=True).where(is_small).select(F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("text"))
-    records = split_records(texts, "text").select("header", "fields")
+    records = split_records(texts, "text", layout.names).select("positions", "fields")
     lines = scan(lineSep="\n").where(~is_small)
     if not lines.isEmpty():
         records = records.unionByName(_records_of_large_files(lines, layout))
     return typed_records(records, layout)
 
 
-def split_records(files: DataFrame, text_column: str, keep: Sequence[str] = ()) -> DataFrame:
+def split_records(files: DataFrame, text_column: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of a table that holds a whole CSV file in each row.
 
-    Besides the columns in `keep` there are `line_no`, the `line` itself, its `fields` as written, and the
-    names in the file's `header`.
+    Besides the columns in `keep` there are `line_no`, the `line` itself, its `fields` as written, the names in
+    the file's `header`, and the `positions` at which that header first has each of the wanted `names`.
     """
-    text = F.col(text_column)
-    headed = files.withColumns(
-        {
-            "header": csv_text.header_names(csv_text.header_line(text)),
-            "header_index": csv_text.leading_blank_lines(text),
-        }
-    )
-    lines = headed.select(*keep, "header", "header_index", F.posexplode(csv_text.lines(text)).alias("index", "line"))
-    line = F.col("line")
-    return lines.where((F.col("index") > F.col("header_index")) & ~csv_text.is_blank(line)).select(
-        *keep, "header", (F.col("index") + 1).alias("line_no"), line, csv_text.fields(line).alias("fields")
+    text, line = F.col(text_column), F.col("line")
+    per_file = [*keep, "header", "positions"]
+    return (
+        files.withColumn("header", csv_text.header_names(csv_text.header_line(text)))
+        .withColumns({"positions": _positions(names), "header_index": csv_text.leading_blank_lines(text)})
+        .select(*per_file, "header_index", F.posexplode(csv_text.lines(text)).alias("index", "line"))
+        .where((F.col("index") > F.col("header_index")) & ~csv_text.is_blank(line))
+        .select(*per_file, (F.col("index") + 1).alias("line_no"), line, csv_text.fields(line).alias("fields"))
     )
 
 
-def field_under(name: str) -> Column:
-    """A record's first field under exactly that header name, as written; null if there is none."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+def wanted_fields(names: Sequence[str]) -> dict[str, Column]:
+    """A record's field for each of the `names` that it was split for, as written; null if there is none."""
+    # Spark would repeat a plain index at each use, until the generated code is too long for the JVM to compile.
+    return {name: F.try_element_at("fields", F.get("positions", index)) for index, name in enumerate(names)}
 
 
 def with_declared_fields(records: DataFrame, layout: StructType) -> DataFrame:
     """Add each column of `layout` as text."""
-    as_written = records.withColumns({name: field_under(name) for name in layout.names})
+    as_written = records.withColumns(wanted_fields(layout.names))
     return as_written.withColumns({name: csv_text.field_value(F.col(name)) for name in layout.names})
 
 
@@ -102,6 +100,10 @@ def typed_records(records: DataFrame, layout: StructType, keep: Sequence[str] =
     return with_declared_fields(records, layout).select(*keep, *typed)
 
 
+def _positions(names: Sequence[str]) -> Column:
+    return F.array(*(F.nullifzero(F.array_position("header", name).cast("int")) for name in names))
+
+
 def _records_of_large_files(scanned: DataFrame, layout: StructType) -> DataFrame:
     """Records of files that several tasks share: one pass finds the headers, a second hands them out."""
     line, header_line = F.col("line"), F.col("header_line")
@@ -110,12 +112,12 @@ def _records_of_large_files(scanned: DataFrame, layout: StructType) -> DataFrame
     lines = scanned.withColumn("line", without_cr).where(~csv_text.is_blank(line))
     tally = materialize(_tally_headers(lines, layout))
 
-    headed = _with_headers(lines, tally.where("is_first").select("file_path", "header_line", "header"))
-    body = headed.where(line != header_line).select("header", "line")
+    headed = _with_headers(lines, tally.where("is_first").select("file_path", "header_line", "positions"))
+    body = headed.where(line != header_line).select("positions", "line")
     # The second pass can't tell the header from later lines like it. Those are records, restored by their count.
     copies = (F.col("lines") - F.col("is_first").cast("long")).cast("int")
-    like_header = tally.select("header", F.explode(F.array_repeat(header_line, copies)).alias("line"))
-    return body.unionByName(like_header).select("header", csv_text.fields(line).alias("fields"))
+    like_header = tally.select("positions", F.explode(F.array_repeat(header_line, copies)).alias("line"))
+    return body.unionByName(like_header).select("positions", csv_text.fields(line).alias("fields"))
 
 
 def _tally_headers(lines: DataFrame, layout: StructType) -> DataFrame:
@@ -137,7 +139,7 @@ def _tally_headers(lines: DataFrame, layout: StructType) -> DataFrame:
         .withColumn("is_first", F.row_number().over(in_file_order) == 1)
         .where(F.col("header_line").isNull() | (line == F.col("header_line")))
         .withColumn("header", csv_text.header_names(F.col("header_line")))
-        .select("file_path", "header_line", "header", "lines", "is_first")
+        .select("file_path", "header_line", _positions(layout.names).alias("positions"), "lines", "is_first")
     )
 
 
@@ -146,10 +148,10 @@ def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     Only files that depart from the commonest header are looked up, so even a million files need no shuffle.
     """
-    usual = headers.groupBy("header_line", "header").count().orderBy(F.desc("count")).first()
+    usual = headers.groupBy("header_line", "positions").count().orderBy(F.desc("count")).first()
     defaults = {
         "header_line": F.lit(usual.header_line).cast("string"),
-        "header": F.lit(usual.header).cast("array<string>"),
+        "positions": F.lit(usual.positions).cast("array<int>"),
     }
     departing = headers.where(~F.col("header_line").eqNullSafe(defaults["header_line"]))
     if departing.isEmpty():

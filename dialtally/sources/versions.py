@@ -41,8 +41,7 @@ class VersionedTable:
         """Store `rows` as `version` unless that version is finished already, and tell whether it did."""
         if self._files.glob(f"{self._folder(version)}/_SUCCESS"):
             return False
-        # Rebalancing gives each partition few files, yet spreads a large partition over many tasks.
-        writer = rows.hint("rebalance", PART).write.partitionBy(PART) if PART in rows.columns else rows.write
+        writer = rows.write.partitionBy(PART) if PART in rows.columns else rows.write
         options = {
             "partitionOverwriteMode": "static",
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -101,6 +100,11 @@ class SnapshotTable(VersionedTable):
         return written
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that each partition gets few files, and yet a large one is written by many tasks."""
+    return rows.hint("rebalance", PART)
+
+
 def parts_of(rows: DataFrame, part: Column) -> set[int]:
     """The partitions that `rows` fall into. `part` must be an expression with few possible values."""
     return {row[0] for row in rows.select(part).distinct().collect()}

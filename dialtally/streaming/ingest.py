@@ -10,7 +10,7 @@ from dialtally.functions.times import day_of
 from dialtally.operators.lookups import pick_by_key
 from dialtally.operators.unions import union_labelled
 from dialtally.schemas import CSV_LAYOUTS, DATASETS, DELIVERIES, SALES, TABLE_SCHEMAS
-from dialtally.sources.versions import PART, AppendedTable, parts_of
+from dialtally.sources.versions import PART, AppendedTable, in_few_files, parts_of
 from dialtally.streaming.jobs import StreamingJob, append_to
 from dialtally.workspace import scratch_scope
 
@@ -74,7 +74,7 @@ class SalesDeduplication(StreamingJob):
             similar = pick_by_key(months, records, F.xxhash64("id", "sold_at"), "left_semi")
             same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"stored.{column}")) for column in fresh.columns]
             fresh = fresh.alias("fresh").join(similar.alias("stored"), same, "left_anti")
-        self._table.write(fresh.withColumn(PART, _month_partition()), batch_id)
+        self._table.write(in_few_files(fresh.withColumn(PART, _month_partition())), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
