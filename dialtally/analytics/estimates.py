@@ -106,7 +106,7 @@ def key_accounts(sales: DataFrame, share: float = 0.005) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col("company"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     frequent = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / (share - error)) + 1))
-    # The sketch never counts too few, so no company that reaches the share is lost to the last filter.
+    # The sketch errs upwards, and the last filter leaves a margin, so no company that reaches the share is lost.
     return (
         sales.where(F.col("company").isNotNull())
         .withColumn("shard", F.spark_partition_id() % SHARDS)
@@ -115,7 +115,7 @@ def key_accounts(sales: DataFrame, share: float = 0.005) -> DataFrame:
         .groupBy(F.lit(True))  # Unlike a bare aggregate, this has no row to merge for an empty table.
         .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("company", "sale_count"), "total_rows")
-        .where(F.col("sale_count") / F.col("total_rows") >= share)
+        .where(F.col("sale_count") / F.col("total_rows") >= share - error / 2)
     )
 
 

@@ -100,7 +100,10 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated rows of the right side.")
-    if fits_broadcast(right) or not (hot := HotKeys(left, keys) if hot is None else hot):
+    if fits_broadcast(right):
+        return left.join(right, list(keys), how)
+    hot = HotKeys(left, keys) if hot is None else hot
+    if not hot:
         return left.join(right, list(keys), how)
     dealt = hot.with_slices(left).withColumn(SLICE, slice_number())
     repeated = hot.with_slices(right).withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))

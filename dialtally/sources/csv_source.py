@@ -106,8 +106,7 @@ def _positions(names: Sequence[str]) -> Column:
 
 def _records_of_large_files(scanned: DataFrame, layout: StructType) -> DataFrame:
     """Records of files that several tasks share: one pass finds the headers, a second hands them out."""
-    line, header_line = F.col("line"), F.col("header_line")
-    value = F.col("value")
+    value, line, header_line = F.col("value"), F.col("line"), F.col("header_line")
     without_cr = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     lines = scanned.withColumn("line", without_cr).where(~csv_text.is_blank(line))
     tally = materialize(_tally_headers(lines, layout))
