@@ -24,12 +24,14 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     `links` has two columns of the same type, numbers or text. Nodes linked only to themselves are left out.
     """
     first, second = links.columns
-    edges = (
-        links.where(F.col(first) != F.col(second))
-        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
-        .distinct()
+    edges = materialize(
+        links.where(F.col(first) != F.col(second)).select(
+            F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
+        )
     )
-    edges = materialize(_contract_chunks(edges, links_per_chunk))
+    # The fuller the chunks, the more of a component meets in one, and the fewer steps remain.
+    chunks = 1 + edges.count() // links_per_chunk
+    edges = materialize(_contract_chunks(edges.coalesce(chunks), links_per_chunk))
     while not _is_star_forest(edges):
         edges = materialize(_skip_to_grandparents(edges))
         edges = materialize(_unite_parents(edges))

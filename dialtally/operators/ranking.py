@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtally.operators.skew import SLICE, SLICES, HotKeys, slice_number
+from dialtally.operators.skew import SLICE, SLICES, HotKeys, with_slice
 
 Order = Sequence[Column | str]
 
@@ -38,7 +38,7 @@ def with_first_flag(rows: DataFrame, keys: Sequence[str], order: Order, name: st
 
     # A hot key holds a heat in each slice. Only the winners of the heats meet in one task for the final.
     ordinary, crowded = hot.split(rows)
-    heats = crowded.withColumn(SLICE, slice_number()).withColumn(name, is_first(SLICE))
+    heats = with_slice(crowded).withColumn(name, is_first(SLICE))
     final = heats.withColumn(SLICE, F.when(F.col(name), -1).otherwise(F.col(SLICE)))
     decided = final.withColumn(name, F.col(name) & is_first(SLICE)).drop(SLICE, SLICES)
     return ordinary.withColumn(name, is_first()).unionByName(decided)

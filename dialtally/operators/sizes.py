@@ -1,4 +1,6 @@
-"""What Spark knows about the size of a table before running anything."""
+"""What Spark knows about a table before running anything."""
+
+import re
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether a shuffle lies on the way to `rows`, after which their order within a task isn't repeatable."""
+    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def task_count(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for a small table. Spark doesn't merge those that get cached."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

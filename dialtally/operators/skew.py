@@ -6,10 +6,11 @@ aggregated lookup table doesn't, and it never splits a window. These helpers cov
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from dialtally.operators.sizes import estimated_bytes, fits_broadcast
+from dialtally.operators.sizes import fits_broadcast, is_shuffled
 
 ROWS_PER_SLICE_SETTING = "spark.dialtally.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
@@ -20,35 +21,34 @@ MAX_HOT_KEYS = 100_000
 # How many rows of a slice the size estimate gets to see, which makes it accurate to about a tenth.
 _PROBES_PER_SLICE = 100
 
-# What Spark's size estimates allow for a key at the least.
-_BYTES_PER_KEY = 8
-
 SLICES = "_slices"
 SLICE = "_slice"
 _FINGERPRINT = "_fingerprint"
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a task should get."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 class HotKeys:
     """The values of `keys` in `rows` that need more than one slice; false if there are none.
 
-    Sizes are estimated in one light pass over the key columns, which a small table is spared. They only decide
-    which task handles a row. Every row is processed whatever the estimate, and results never depend on it.
+    Rows are counted roughly, in one light pass over the key columns. The counts only decide which task handles
+    a row. Every row is processed whatever the estimate, and results never depend on it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
-        rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+        slice_size = rows_per_slice(spark)
         keyed = rows.select(*keys)
         self._types = {field.name: field.dataType for field in keyed.schema}
-        self.slice_count, self._table = 0, None
-        if estimated_bytes(keyed) <= rows_per_slice * _BYTES_PER_KEY:
-            return
 
-        fraction = min(1.0, _PROBES_PER_SLICE / rows_per_slice)
+        fraction = min(1.0, _PROBES_PER_SLICE / slice_size)
         hottest = (
             keyed.sample(fraction, seed=0)
             .groupBy(self._fingerprint().alias(_FINGERPRINT))
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias(SLICES))
+            .agg(F.ceil(F.count("*") / (fraction * slice_size)).alias(SLICES))
             .where(F.col(SLICES) > 1)
             .orderBy(F.desc(SLICES))
             .limit(MAX_HOT_KEYS)
@@ -81,13 +81,18 @@ class HotKeys:
         return F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in self._types.items()))
 
 
-def slice_number() -> Column:
-    """A row's slice, taken from its input partition.
+def with_slice(rows: DataFrame) -> DataFrame:
+    """Add the column `SLICE` to rows that have `SLICES`. It comes out the same when a lost task runs again.
 
-    Unlike a hash of the values this also separates exact copies, and unlike a random number it comes out the
-    same when a lost task runs again.
+    Rows from files are dealt by their position, which also separates exact copies. After a shuffle positions
+    may change from one attempt to the next, so there the values and the partition decide.
     """
-    return F.spark_partition_id() % F.col(SLICES)
+    if is_shuffled(rows):
+        values = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
+        lot = F.xxhash64(F.spark_partition_id(), *values)
+    else:
+        lot = F.xxhash64(F.monotonically_increasing_id())
+    return rows.withColumn(SLICE, F.pmod(lot, F.col(SLICES)).cast("int"))
 
 
 def spread_join(
@@ -105,7 +110,7 @@ def spread_join(
     hot = HotKeys(left, keys) if hot is None else hot
     if not hot:
         return left.join(right, list(keys), how)
-    dealt = hot.with_slices(left).withColumn(SLICE, slice_number())
+    dealt = with_slice(hot.with_slices(left))
     repeated = hot.with_slices(right).withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1)))
     return dealt.drop(SLICES).join(repeated.drop(SLICES), [*keys, SLICE], how).drop(SLICE)
 
