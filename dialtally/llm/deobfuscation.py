@@ -141,7 +141,7 @@ def readings(span: str, position: int) -> Iterator[tuple[int, str, float]]:
     if character.isalpha() or character == " ":
         yield 1, character, 0.0
     else:
-        yield 1, character, _DIGIT_COST if character.isdigit() else _MARK_COST if character in ".,!?-" else _SIGN_COST
+        yield 1, character, _face_value_cost(span, position)
         for length in range(1, min(3, len(span) - position) + 1):
             for letter in LOOK_ALIKES.get(span[position : position + length], ""):
                 yield length, letter, LOOK_ALIKE_COST
@@ -164,6 +164,16 @@ def symbol_of(character: str) -> int:
     return _OTHER_LETTERS + ord(plain) % (SYMBOLS - _OTHER_LETTERS)
 
 
+def _face_value_cost(span: str, position: int) -> float:
+    """The cost of a digit or sign being meant as such. Signs in a row are mostly ornament."""
+    character = span[position]
+    if character.isdigit():
+        return _DIGIT_COST
+    if span.endswith(character, 0, position):
+        return 0.0
+    return _MARK_COST if character in ".,!?-" or span.startswith(character, position + 1) else _SIGN_COST
+
+
 def _traits(character: str) -> int:
     tests = character.isalpha(), character in LOOK_ALIKES, character in SPACERS, character.isspace()
     return sum(trait for trait, holds in zip((_LETTER, _LOOK_ALIKE, _SPACER, _WHITE), tests) if holds)

@@ -1,20 +1,22 @@
 """Scoring texts for toxicity after undoing the usual disguises.
 
-Texts are first restored, see `deobfuscation`. The score is a logistic regression on which *cues* the restored text
-contains: words and beginnings of words that are far commoner in toxic examples than in clean ones. Cues can only
-raise a score, so an insult can't be hidden by padding it with harmless text.
+Texts are first restored, see `deobfuscation`. The score is a noisy-or of the *cues* in the restored text: words and
+beginnings of words that are far commoner in toxic examples than in clean ones. Each has its own chance of making
+a text toxic, so one clear insult suffices. Most cues count wherever they occur, so that harmless text can't hide
+them. One that also has innocent uses may count only where it is *frequent*.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dialtally.llm.arrays import GOLDEN, changes, code_points, flat_bytes, map_characters, runs, stretches
+from dialtally.llm.arrays import GOLDEN, code_points, flat_bytes, map_characters, runs, stretches
 from dialtally.llm.deobfuscation import restore, train_character_model
 from dialtally.llm.tasks import Results, portions, store, whole_text, with_results
 
@@ -24,13 +26,18 @@ REJECTION_SCORE = 0.5
 EXAMPLES_PER_LABEL = 10_000
 MAX_CUES = 2048
 
-# A cue is at least this many times commoner among toxic examples, and has at least this G statistic.
+# A cue is at least this many times commoner among toxic examples. More examples bring more stems that look so by
+# chance, so its G statistic must also reach this multiple of the logarithm of their number.
 _LEAST_LIFT = 4
-_LEAST_G = 10
+_G_PER_LOG_EXAMPLES = 3
 
-_L1_PENALTY = 1.0
-_L2_PENALTY = 0.02
-_SWEEPS = 60
+# A stem is frequent in a text if it occurs at least twice, and at least once in this many words.
+_WORDS_PER_FREQUENT_STEM = 200
+
+# Each cue is fitted as if it were also in this many more clean examples, which shrinks doubtful ones away.
+_IMAGINED_CLEAN_EXAMPLES = 1
+_FITTING_STEPS = 300
+_NEGLIGIBLE_WEIGHT = 1e-4
 
 # The lengths of the beginnings of words that can be cues. The end of a word counts as a letter.
 _STEM_LENGTHS = range(3, 17)
@@ -38,12 +45,15 @@ _STEM_LENGTHS = range(3, 17)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model for restoring texts, the hashes of the cues, and the regression on them."""
+    """The character model, and the cues' hashes with whether each must be frequent.
+
+    A text is clean with a chance of `exp(-total)`, the total being `base_weight` and the `weights` of its cues.
+    """
 
     characters: np.ndarray
-    cues: np.ndarray
+    cues: pd.Series
     weights: np.ndarray
-    bias: float
+    base_weight: float
 
 
 def train(
@@ -74,11 +84,12 @@ def train(
     examples = store(with_results(examples, restored, "text string", F.col("text")))
     toxic_count, clean_count = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not toxic_count:
-        return ToxicityModel(characters, np.empty(0, np.int64), np.empty(0), -np.inf)
+        return ToxicityModel(characters, _as_cues([]), np.empty(0), 0.0)
 
     cues = _select_cues(examples, toxic_count, clean_count, max_cues)
-    weights, bias = _fit(*_collect_cues(examples, cues), len(cues))
-    return ToxicityModel(characters, cues[weights > 0], weights[weights > 0], bias)
+    weights, base_weight = _fit(*_collect_cues(examples, cues), len(cues))
+    telling = weights > _NEGLIGIBLE_WEIGHT
+    return ToxicityModel(characters, cues[telling], weights[telling], base_weight)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -88,12 +99,13 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
     without cues gets the lowest score. Repeated rows get the same result, and an empty table stays empty.
     """
     characters = docs.sparkSession.sparkContext.broadcast(model.characters)
-    cues, weights, bias = pd.Index(model.cues), model.weights, model.bias
+    cues, weights, base_weight = model.cues, model.weights, model.base_weight
 
     def judge(portion: pa.Array) -> Results:
         texts = restore(portion.to_pylist(), characters.value)
         rows, found = _find_cues(texts, cues)
-        return {"restored_text": texts, "score": _sigmoid(bias + np.bincount(rows, weights[found], len(texts)))}
+        totals = base_weight + np.bincount(rows, weights[found], len(texts))
+        return {"restored_text": texts, "score": 1 - np.exp(-totals)}
 
     return with_results(docs, judge, "restored_text string, score double", whole_text(text_column))
 
@@ -108,65 +120,81 @@ def _pick_examples(texts: DataFrame, verdicts: DataFrame, count: int) -> DataFra
     return picked.groupBy("doc", "toxic").agg(F.max("text").alias("text")).drop("doc")
 
 
-def _stems(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of stem: the text that each word of that length or more is in, and the hash of its stem."""
+def _stems(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the texts and hashes of the stems, and the count from which a stem is frequent in each text."""
     points, offsets = code_points([f"{text.lower()} " for text in texts])
     letters = map_characters(points, lambda character: ord(character) * character.isalpha(), np.uint32)
     positions, _ = stretches(letters > 0)
-    rows = np.arange(len(texts), dtype=np.int32).repeat(np.diff(np.searchsorted(positions, offsets)))
-    hashes = np.zeros(len(positions), np.uint64)
+    word_counts = np.diff(np.searchsorted(positions, offsets))
+    frequent_from = np.maximum(word_counts / _WORDS_PER_FREQUENT_STEM, 2)
+    rows, hashes = np.arange(len(texts), dtype=np.int32).repeat(word_counts), np.zeros(len(positions), np.uint64)
     for length in range(1, _STEM_LENGTHS.stop):
         letter = letters.take(positions)
         hashes = ((hashes ^ (hashes >> 32)) + letter) * GOLDEN
         if length in _STEM_LENGTHS:
-            yield rows, hashes.view(np.int64)
+            yield rows, hashes.view(np.int64), frequent_from
         going = np.flatnonzero(letter > 0)
         rows, hashes, positions = rows.take(going), hashes.take(going), positions.take(going) + 1
 
 
-def _find_cues(texts: Sequence[str], cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a cue in it, once."""
-    pairs = []
-    for rows, stems in _stems(texts):
-        found = cues.get_indexer(stems)
-        pairs.append(rows[found >= 0].astype(np.int64) << 32 | found[found >= 0])
-    return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+def _find_cues(texts: Sequence[str], cues: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and a cue that counts in it, once."""
+    pairs, must_be_frequent = [], cues.to_numpy()
+    for rows, stems, frequent_from in _stems(texts):
+        found = cues.index.get_indexer(stems)
+        met, counts = np.unique(rows[found >= 0].astype(np.int64) << 32 | found[found >= 0], return_counts=True)
+        pairs.append(met[~must_be_frequent[met % 2**32] | (counts >= frequent_from[met >> 32])])
+    return np.divmod(np.concatenate(pairs), 2**32)
 
 
-def _select_cues(examples: DataFrame, toxic_count: int, clean_count: int, most: int) -> np.ndarray:
-    """The stems whose presence says most clearly that an example is toxic."""
+def _select_cues(examples: DataFrame, toxic_count: int, clean_count: int, most: int) -> pd.Series:
+    """The stems whose presence, or else whose frequency, says most clearly that an example is toxic."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch["text"]):
                 is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False).astype(np.int64)
-                for rows, stems in _stems(batch["text"][part].to_pylist()):
+                for rows, stems, frequent_from in _stems(batch["text"][part].to_pylist()):
                     order = np.argsort(stems, kind="stable")
-                    order = order[changes(stems[order], rows[order])]
-                    begins, counts = runs(stems[order])
-                    toxic = np.add.reduceat(is_toxic[rows[order]], begins)
-                    yield pa.record_batch({"stem": stems[order[begins]], "toxic": toxic, "clean": counts - toxic})
+                    firsts, counts = runs(stems[order], rows[order])
+                    stems, rows = stems[order[firsts]], rows[order[firsts]]
+                    often = counts >= frequent_from[rows]
+                    yield tally(stems, is_toxic[rows], False)
+                    yield tally(stems[often], is_toxic[rows[often]], True)
+
+    def tally(stems: np.ndarray, is_toxic: np.ndarray, frequent: bool) -> pa.RecordBatch:
+        begins, counts = runs(stems)
+        toxic, frequent = np.add.reduceat(is_toxic, begins), np.full(len(begins), frequent)
+        return pa.record_batch({"stem": stems[begins], "frequent": frequent, "toxic": toxic, "clean": counts - toxic})
 
     def fit(hits: Column, total: int) -> Column:
         """The log-likelihood of so many hits at the rate that suits them best."""
         return sum(F.when(part > 0, part * F.log(part / max(total, 1))).otherwise(0) for part in (hits, total - hits))
 
-    counts = examples.mapInArrow(count_texts, "stem long, toxic long, clean long").groupBy("stem")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = examples.mapInArrow(count_texts, "stem long, frequent boolean, toxic long, clean long")
+    counts = counts.groupBy("stem", "frequent").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     g = 2 * (fit(toxic, toxic_count) + fit(clean, clean_count) - fit(toxic + clean, toxic_count + clean_count))
-    telling = counts.where((toxic * clean_count >= _LEAST_LIFT * clean * toxic_count) & (g >= _LEAST_G))
-    return np.array([row.stem for row in telling.orderBy(g.desc(), "stem").take(most)], np.int64)
+    least_g = _G_PER_LOG_EXAMPLES * math.log(toxic_count + clean_count + 1)
+    telling = counts.where((toxic * clean_count >= _LEAST_LIFT * clean * toxic_count) & (g >= least_g))
+    return _as_cues(telling.orderBy(g.desc(), "stem", "frequent").take(most))
+
+
+def _as_cues(best_first: Sequence[Row]) -> pd.Series:
+    """Each stem in the better of its two forms."""
+    stems = pd.Index([row.stem for row in best_first], dtype=np.int64)
+    return pd.Series([row.frequent for row in best_first], stems, dtype=bool)[~stems.duplicated()]
 
 
-def _collect_cues(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _collect_cues(examples: DataFrame, cues: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """A row of packed bits for each example that tells which cues it has, and the labels, in a fixed order."""
-    index, width = pd.Index(cues), len(cues) // 8 + 1
+    width = len(cues) // 8 + 1
 
     def as_bits(portion: pa.Array) -> Results:
-        present = np.zeros((len(portion), 8 * width), bool)
-        present[_find_cues(portion.to_pylist(), index)] = True
-        return {"bits": [row.tobytes() for row in np.packbits(present, axis=1, bitorder="little")]}
+        bits = np.zeros((len(portion), width), np.uint8)
+        rows, found = _find_cues(portion.to_pylist(), cues)
+        np.bitwise_or.at(bits, (rows, found // 8), (1 << found % 8).astype(np.uint8))
+        return {"bits": [row.tobytes() for row in bits]}
 
     table = with_results(examples, as_bits, "bits binary", F.col("text")).drop("text").toArrow()
     table = table.sort_by([("toxic", "ascending"), ("bits", "ascending")])
@@ -174,25 +202,14 @@ def _collect_cues(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _fit(bits: np.ndarray, toxic: np.ndarray, cue_count: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with an elastic net and no negative weights, by damped Newton steps on one at a time."""
-    holders = [np.flatnonzero(bits[:, cue // 8] & (1 << cue % 8)).astype(np.int32) for cue in range(cue_count)]
-    weights, bias, margins = np.zeros(cue_count), 0.0, np.zeros(len(toxic))
-
-    def newton_step(rows: np.ndarray | slice, penalty_slope: float) -> float:
-        chances = _sigmoid(margins[rows])
-        slope, curvature = (chances - toxic[rows]).sum() + penalty_slope, chances @ (1 - chances) + _L2_PENALTY
-        return min(max(-slope / curvature, -1.0), 1.0)
-
-    for sweep in range(_SWEEPS):
-        step = newton_step(slice(None), _L2_PENALTY * bias)
-        bias, margins = bias + step, margins + step
-        # Most weights stay at zero, and are looked at again only now and then.
-        for cue in range(cue_count) if sweep % 10 == 0 else np.flatnonzero(weights):
-            step = max(newton_step(holders[cue], _L1_PENALTY + _L2_PENALTY * weights[cue]), -weights[cue])
-            weights[cue] += step
-            margins[holders[cue]] += step
-    return weights, float(bias)
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+    """The likeliest weights, by expectation-maximisation: each toxic example is shared out among its cues."""
+    present = np.unpackbits(bits, axis=1, count=cue_count, bitorder="little")
+    holders = present.sum(axis=0) + _IMAGINED_CLEAN_EXAMPLES
+    rows, cues = np.nonzero(present[toxic])
+    weights, base_weight = np.full(cue_count, 0.1), 0.1
+    for _ in range(_FITTING_STEPS):
+        blame = -1 / np.expm1(-base_weight - np.bincount(rows, weights[cues], toxic.sum()))
+        weights = weights * np.bincount(cues, blame[rows], cue_count) / holders
+        # Half an imagined example that no cue explains keeps the model from ever calling a text certainly clean.
+        base_weight = (base_weight * blame.sum() + 0.5) / (len(toxic) + 1)
+    return weights, float(base_weight)
