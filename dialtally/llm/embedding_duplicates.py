@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dialtally.llm.arrays import flat_lists, list_array, padded_matrix, runs
 from dialtally.llm.product_codes import ProductCodes
-from dialtally.llm.tasks import Results, store, with_results
+from dialtally.llm.tasks import Results, store, stores_result, with_results
+from dialtally.llm.tiles import leaders, overlap_counts
 from dialtally.operators.components import connected_components
 from dialtally.operators.ranking import top_rows
 from dialtally.operators.skew import spread_join
@@ -38,6 +39,7 @@ _FILTER_KEY = ["group", "length", "filter"]
 _TILE_KEY = ["first", "filter", "left", "right"]
 
 
+@stores_result
 def embedding_duplicates(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
@@ -173,30 +175,8 @@ def _findings(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
         sides = np.arange(size) if on_diagonal[begin] else column["slice"][tile]
         linked &= sides[:, None] != sides
         # A pair that shares several filters counts in the first of them only.
-        linked &= ~_overlapping(earlier, earlier_offsets[begin : begin + size + 1])
+        linked &= overlap_counts(earlier, earlier_offsets[begin : begin + size + 1]) == 0
         gaining = np.flatnonzero(linked.any(axis=1))
         linked, points = linked[np.ix_(gaining, gaining)], column["point"][begin + gaining]
-        found.append(np.stack([points, linked @ column["copies"][begin + gaining], points[_leaders(linked)]]))
+        found.append(np.stack([points, linked @ column["copies"][begin + gaining], points[leaders(linked)]]))
     return pa.record_batch(list(np.hstack(found)), names=["point", "links", "leader"])
-
-
-def _overlapping(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which pairs of the lists at `offsets` have a value in common."""
-    _, numbers, counts = np.unique(values[offsets[0] : offsets[-1]], return_inverse=True, return_counts=True)
-    # Values that only one list has all go to a first column, which is left out.
-    columns = np.cumsum(counts > 1) * (counts > 1)
-    holds = np.zeros((len(offsets) - 1, columns.max(initial=0) + 1), np.float32)
-    holds[np.arange(len(holds)).repeat(np.diff(offsets)), columns[numbers]] = 1
-    holds[:, 0] = 0
-    return holds @ holds.T > 0
-
-
-def _leaders(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component, in a symmetric matrix of links."""
-    leaders = np.full(len(linked), -1)
-    for first in range(len(linked)):
-        frontier = [first] if leaders[first] < 0 else []
-        while len(frontier):
-            leaders[frontier] = first
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (leaders < 0))
-    return leaders

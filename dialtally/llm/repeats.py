@@ -24,7 +24,7 @@ from dialtally.llm.anchors import cut_into_pieces, fingerprints, gather
 from dialtally.llm.arrays import flat_bytes, flat_lists, list_array, offsets_of, ranges, runs, stretches
 from dialtally.llm.blocks import BLOCKS, pack_by_doc, pack_by_key, shared_records, unpack
 from dialtally.llm.suffix_array import sort_suffixes
-from dialtally.llm.tasks import Results, portions, store, with_results
+from dialtally.llm.tasks import Results, portions, store, stores_result, with_results
 
 MIN_LENGTH = 50
 
@@ -78,12 +78,7 @@ def remove_repeats(
     identity = F.col(id_column).cast("long").alias("doc"), F.hash(data).alias("version")
     texts = docs.select(*identity, F.lit(0).alias("begin"), data.alias("data"))
     texts = texts.where(F.col("doc").isNotNull() & (F.length("data") >= min_length))
-    buckets = 1 + (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // bucket_bytes
-
-    suspects = shared_records(_anchors(texts, min_length, buckets), _ANCHORED, "doc", buckets)
-    passages = store(_cut_out(texts, store(_covered_spans(suspects, _ANCHORED, min_length))))
-    pieces = _keyed_pieces(passages, min_length, _crowded_anchors(passages, min_length, pieces_per_anchor))
-    spans = store(_covered_spans(_repeats(pieces, min_length, shard_bytes, buckets), _WINDOWS, min_length))
+    spans = _repeated_spans(texts, min_length, bucket_bytes, shard_bytes, pieces_per_anchor)
 
     joined = docs.select(*identity, F.struct("*").alias("row")).join(spans, ["doc", "version"], "left")
     row = F.col("row").withField("removed_spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -110,6 +105,15 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, holders: np.ndarray,
     return repeated
 
 
+@stores_result
+def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int, shard_bytes: int, per_anchor: int) -> DataFrame:
+    buckets = 1 + (texts.agg(F.sum(F.length("data"))).first()[0] or 0) // bucket_bytes
+    suspects = shared_records(_anchors(texts, length, buckets), _ANCHORED, "doc", buckets)
+    passages = store(_cut_out(texts, store(_covered_spans(suspects, _ANCHORED, length))))
+    pieces = _keyed_pieces(passages, length, _crowded_anchors(passages, length, per_anchor))
+    return _covered_spans(_repeats(pieces, length, shard_bytes, buckets), _WINDOWS, length)
+
+
 def _anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """A record for every piece of every text, on its way to the bucket of its anchor."""
 

@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextvars import copy_context
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dialtally.llm.arrays import runs
-from dialtally.workspace import materialize
+from dialtally.workspace import materialize, scratch_scope
 
 # Code that works on every byte needs some tens of bytes of memory for each. This keeps that near 100 MB.
 PORTION_BYTES = 2 * 1024**2
@@ -70,6 +72,18 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
+def stores_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function `store` the table that it returns, and then remove the scratch tables that led to it."""
+
+    @wraps(compute)
+    def tidily(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(store, compute(*arguments, **options))
+
+    return tidily
+
+
 def count_cells(
     texts: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], cell_count: int
 ) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dialtally.llm.arrays import GOLDEN, code_points, flat_bytes, map_characters, runs, stretches
 from dialtally.llm.deobfuscation import restore, train_character_model
 from dialtally.llm.tasks import Results, portions, store, whole_text, with_results
+from dialtally.workspace import scratch_scope
 
 REJECTION_SCORE = 0.5
 
@@ -56,6 +57,7 @@ class ToxicityModel:
     base_weight: float
 
 
+@scratch_scope()
 def train(
     docs: DataFrame,
     labels: DataFrame,
