@@ -3,9 +3,9 @@
 Documents whose signatures agree in a band share a bucket. Instead of with each other, the members of a bucket are
 compared with one *centre*, so `n` near copies cost `n` comparisons. Every link is confirmed on the full sets.
 
-Two members may resemble each other but not the centre. So a bucket stays open while its other members are in
-different groups, and gets further centres, which are compared with the members of other groups only. No member is
-ever dropped unless it provably can't be linked, so the groups are those that all pairs of every bucket would give.
+Two members may resemble each other but not the centre. Where the stars leave a bucket's members in different
+groups, an exact second step therefore settles the rest. It sets aside the members that provably can't be linked,
+and compares the remaining strays with their neighbours in tiles of bounded size. No link within a bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from dialtally.llm.arrays import binary_array, flat_lists, list_array, offsets_of, sha256_of
 from dialtally.llm.blocks import BLOCKS, pack_by_key, shared_records, unpack
 from dialtally.llm.shingles import band_buckets, shingle_sets, signatures
-from dialtally.llm.tasks import Results, portions, store, whole_text, with_results
+from dialtally.llm.tasks import Results, portions, store, stores_result, whole_text, with_results
+from dialtally.llm.tiles import leaders, overlap_counts
 from dialtally.operators.components import connected_components
 from dialtally.operators.ranking import top_rows
 from dialtally.operators.skew import HotKeys, spread_join
@@ -31,13 +32,15 @@ THRESHOLD = 0.8
 BANDS = 40
 ROWS_PER_BAND = 6
 
-# An open bucket gets this many times more centres in each pass, so even the largest is done in a few passes.
-_CENTRE_GROWTH = 64
+# A tile compares two slices of about this many shingles, and at most about this many documents, each.
+SHINGLES_PER_SLICE = 128 * 1024
+_DOCUMENTS_PER_SLICE = 256
 
 _SHINGLES_PER_BUCKET = 100_000
 _HOLDING = np.dtype([("key", "<u8"), ("doc", "<i8"), ("component", "<i8"), ("shared", "?")])
 
 
+@stores_result
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -47,6 +50,7 @@ def near_duplicates(
     rows_per_band: int = ROWS_PER_BAND,
     id_column: str = "doc_id",
     text_column: str = "text",
+    shingles_per_slice: int = SHINGLES_PER_SLICE,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of at least `threshold`.
 
@@ -71,7 +75,13 @@ def near_duplicates(
     sets = store(_full_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), shingle_words))
     spokes = members.where(F.col("doc") != F.col("lowest"))
     links = _confirm(spokes.select("doc", F.col("lowest").alias("centre")), sets, least)
-    components = _finish_buckets(spokes.drop("lowest"), sets, connected_components(links.union(copies)), least)
+    components = connected_components(links.union(copies))
+
+    unsettled = _shared_buckets(store(_with_components(spokes.drop("lowest"), components)), "component")
+    if not unsettled.isEmpty():
+        tiles = _tiles(_hopeful(unsettled, sets, least), sets, shingles_per_slice)
+        if not (further_links := store(_compare(tiles, least))).isEmpty():
+            components = connected_components(components.union(further_links))
 
     labelled = _with_components(sketches.select("doc", "size"), components)
     return labelled.select(
@@ -122,7 +132,7 @@ def _shared_buckets(members: DataFrame, owner: str) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.drop("component").join(components.withColumnRenamed("node", "doc"), "doc", "left")
+    joined = rows.join(components.withColumnRenamed("node", "doc"), "doc", "left")
     return joined.withColumn("component", F.coalesce("component", "doc"))
 
 
@@ -141,32 +151,57 @@ def _confirm(edges: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return both.where(_suffices(overlap, F.size("shingles"), F.size("others"), least)).select("doc", "centre")
 
 
-def _finish_buckets(members: DataFrame, sets: DataFrame, components: DataFrame, least: Fraction) -> DataFrame:
-    """The components after further stars, which are drawn until no bucket has two members left to compare."""
-    waiting = _shared_buckets(store(_with_components(members, components)), "component")
-    if waiting.isEmpty():
-        return components
-    # This rules out nearly all documents that came together only because they quote the same passage.
-    waiting = waiting.join(store(_shingles_held_elsewhere(waiting, sets)), "doc")
-    waiting = waiting.where(_suffices(F.col("common"), F.col("size"), F.col("common"), least))
-
-    # The first centres are the most typical members, which strays are likeliest to resemble. After that the
-    # remaining strays become centres, so that only one component is left behind.
-    typical = [(F.col("common") / F.col("size")).desc(), F.col("doc"), F.col("size")]
-    order, count = typical, 2
-    while not (waiting := _shared_buckets(store(waiting.drop("lowest")), "component")).isEmpty():
-        centres = store(top_rows(waiting, ["bucket"], order, count))
-        stars = spread_join(waiting, centres.select("bucket", F.struct("*").alias("centre")), ["bucket"]).where(
-            (F.col("component") != F.col("centre.component"))
-            & _suffices(F.least("common", "centre.common"), F.col("size"), F.col("centre.size"), least)
+def _hopeful(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The members that might be linked with another component, once for each `neighbourhood` that they are in.
+
+    Enough of their shingles must be held elsewhere, which rules out nearly all that only quote the same passage. The
+    buckets of different bands hold much the same documents, so those with the same lowest component are merged.
+    """
+    common = F.col("common")
+    members = members.drop("lowest").join(store(_shingles_held_elsewhere(members, sets)), "doc")
+    remaining = _shared_buckets(store(members.where(_suffices(common, F.col("size"), common, least))), "component")
+    return store(remaining.select(F.col("lowest").alias("neighbourhood"), "doc", "component", "size").distinct())
+
+
+def _tiles(members: DataFrame, sets: DataFrame, shingles_per_slice: int) -> DataFrame:
+    """The members' sets, once for each tile, such that every stray meets everyone in its neighbourhood.
+
+    Strays are those outside the neighbourhood's largest component, whose own slices needn't meet each other.
+    """
+    share_of_slice = F.greatest(F.col("size") / shingles_per_slice, F.lit(1 / _DOCUMENTS_PER_SLICE))
+    layouts = (
+        members.groupBy("neighbourhood", "component")
+        .agg(F.sum(F.least(share_of_slice, F.lit(1))).alias("slices"))
+        .groupBy("neighbourhood")
+        .agg(
+            F.max_by("component", "slices").alias("largest"),
+            F.ceil(F.sum("slices") - F.max("slices")).alias("stray_slices"),
+            F.ceil(F.max("slices")).alias("other_slices"),
         )
-        links = store(_confirm(stars.select("doc", F.col("centre.doc").alias("centre")), sets, least))
-        waiting = waiting.join(centres, ["bucket", "doc", "size"], "left_anti")
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-            waiting = _with_components(waiting, components)
-        order, count = [F.col("component") == F.col("lowest"), *typical], count * _CENTRE_GROWTH
-    return components
+    )
+    is_stray, strays, others = F.col("component") != F.col("largest"), F.col("stray_slices"), F.col("other_slices")
+    own = F.when(is_stray, F.pmod(F.xxhash64("doc"), strays)).otherwise(strays + F.pmod(F.xxhash64("doc"), others))
+    facing = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
+    return (
+        spread_join(members, store(layouts), ["neighbourhood"])
+        .join(sets, "doc")
+        .select("neighbourhood", "component", "shingles", own.alias("own"), F.explode(facing).alias("facing"))
+        .withColumns({"left": F.least("own", "facing"), "right": F.greatest("own", "facing")})
+    )
+
+
+def _compare(tiles: DataFrame, least: Fraction) -> DataFrame:
+    """Stars between the components that the full sets in each tile connect."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        shingles, offsets = flat_lists(tile["shingles"])
+        overlaps, sizes = overlap_counts(shingles, offsets), np.diff(offsets)
+        linked = overlaps * least.denominator >= (sizes[:, None] + sizes - overlaps) * least.numerator
+        components = tile["component"].to_numpy()
+        edges = np.unique(np.stack([components, components[leaders(linked)]]), axis=1)
+        return pa.table(list(edges[:, edges[0] != edges[1]]), ["component", "centre"])
+
+    return tiles.groupBy("neighbourhood", "left", "right").applyInArrow(compare, "component long, centre long")
 
 
 def _shingles_held_elsewhere(members: DataFrame, sets: DataFrame) -> DataFrame:
