@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -15,10 +16,10 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run the jobs at once, so that one's last tasks don't leave the cluster idle, and return their results.
 
-    Each job inherits the caller's job group and tags. An error is raised after all jobs have ended.
+    Each job inherits the caller's job group, tags and scratch scope. An error is raised after all jobs have ended.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -12,7 +12,7 @@ from dialtally.operators.unions import union_all
 from dialtally.schemas import CSV_LAYOUTS, DATASETS
 from dialtally.sources.csv_source import split_records, typed_records, with_declared_fields
 from dialtally.sources.tables import write_tables
-from dialtally.workspace import materialize
+from dialtally.workspace import materialize, scratch_scope
 
 QUARANTINE = "quarantine"
 
@@ -54,6 +54,7 @@ def judge_records(deliveries: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_strictly(deliveries: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store each record either in its dataset's table or, if it doesn't fit, as a line in `QUARANTINE`.
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from dialtally.quality.evaluation import evaluate
 from dialtally.quality.rules import Rule
-from dialtally.sources.tables import Tables
-from dialtally.workspace import materialize
+from dialtally.sources.tables import Tables, small_table
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +28,10 @@ def enforce(tables: Tables, rules: Sequence[Rule], *, halt_on_failure: bool = Fa
     Raises:
         QualityCheckFailed: After the first warning, if `halt_on_failure` is set.
     """
-    results = materialize(evaluate(tables, rules))
-    failures = results.where(~F.col("passed")).collect()  # At most one row per rule.
-    for failure in sorted(failures, key=lambda row: row.seq):
+    evaluated = evaluate(tables, rules)
+    rows = sorted(evaluated.collect(), key=lambda row: row.seq)  # One row per rule.
+    results = small_table(evaluated.sparkSession, rows, evaluated.schema)
+    for failure in (row for row in rows if not row.passed):
         log.warning(failure.message)
         if halt_on_failure:
             raise QualityCheckFailed(failure, results)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtally.session import build_session, log_to_console
 from dialtally.sources.csv_sink import SingleFileSink
 from dialtally.sources.tables import write_table
+from dialtally.workspace import scratch_scope
 
 PACKAGES = ("plans", "quality", "deliveries", "layers", "streaming", "analytics", "matching", "models")
 
@@ -25,6 +26,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and store its result under `<output>/<query>`."""
     queries = available_queries()

@@ -76,3 +76,6 @@ TABLE_SCHEMAS = {
 
 SALE_COLUMNS = tuple(TABLE_SCHEMAS[SALES].names)
 EMPLOYEE_VALUES = (*_ACTIVITY_VALUES, *_PROFILE_VALUES)
+
+# No check or report reads these, the two widest columns of the sales.
+UNREPORTED_COLUMNS = ("company", "recipient")

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dialtally.concurrency import map_together
@@ -50,6 +52,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as a table that is part of the plan, so that reading it takes neither files nor Python workers."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to occupy the cluster, ahead of much work per row.
 
@@ -57,3 +65,13 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
+def with_fixed_splits(scanned: DataFrame) -> DataFrame:
+    """A scan that cuts its files in the same way each time it runs. Nothing is stored.
+
+    Spark otherwise sizes the splits by the cores that it has at that moment, which moves the rows' places.
+    """
+    spark, plan = scanned.sparkSession, scanned._jdf
+    tasks = plan.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(tasks, plan.schema(), False), spark)

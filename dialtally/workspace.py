@@ -1,11 +1,11 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,25 +13,25 @@ from dialtally.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_fallback_lock = threading.Lock()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a session that runs on a single machine may do without one; it is given a temporary folder.
+    Only a session that runs on a single machine may do without one. It gets a temporary folder and stays unchanged.
     """
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
-        return configured.rstrip("/")
     context = spark.sparkContext
-    with _fallback_lock:
-        if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="dialtally-"))
-    return context.getCheckpointDir()
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="dialtally-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
