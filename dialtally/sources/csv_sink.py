@@ -2,6 +2,7 @@
 
 import csv
 import io
+import logging
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -11,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from dialtally.operators.sizes import estimated_bytes
 from dialtally.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 # Spark's readers skip names that start with an underscore, so unfinished work is never taken for data.
 STAGING_FOLDER = "_dialtally_staging"
+_COMPLETE_FILE = "complete.csv"
 
 # Spark's default formats stop at milliseconds.
 _TIME_FORMATS = {
@@ -23,9 +26,6 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Up to this size, sorting in one task is quicker than working out ranges for several.
-_SORT_IN_ONE_TASK_BYTES = 1024**2
-
 
 @dataclass(frozen=True)
 class CsvOutput:
@@ -69,44 +69,51 @@ class CsvSink(ABC):
 class SingleFileSink(CsvSink):
     """Publishes a table as `<folder>/<name of the folder>.csv`.
 
-    Tasks sort, format and write the rows in parallel; the finished parts are then joined as files. Readers
-    see the earlier file until `commit` puts the complete new one in its place.
+    Where the storage can join files, tasks sort, format and write the rows in parallel. Elsewhere the rows are
+    computed in parallel and one task writes them. The submitting process only renames. Readers see the earlier
+    file until `commit` puts the complete new one in its place.
     """
 
     def stage(self, rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> StagedCsv:
         """Prepare the file. The staging folder has a fixed name, so a rerun writes over a stopped run's."""
         folder = folder.rstrip("/")
-        staging = f"{folder}/{STAGING_FOLDER}"
-        has_line_breaks = _write_parts(rows, staging, order=order)
-
-        files = FileSystem(rows.sparkSession, folder)
-        files.write_text(f"{staging}/header.csv", _header_line(rows.columns))
-        pieces = ["header.csv", *_parts_in_order(files.file_sizes(staging))]
-        files.concatenate([f"{staging}/{piece}" for piece in pieces], f"{staging}/complete.csv")
+        staging, files = f"{folder}/{STAGING_FOLDER}", FileSystem(rows.sparkSession, folder)
+        complete = f"{staging}/{_COMPLETE_FILE}"
+        if files.can_concatenate(folder):
+            has_line_breaks = _write_parts(rows.orderBy(*order) if order else rows, staging)
+            files.write_text(f"{staging}/header.csv", _header_line(rows.columns))
+            files.concatenate([f"{staging}/header.csv", *_parts_in_order(files, staging)], complete)
+        else:
+            # Unlike `coalesce`, a shuffle leaves the work before it in many tasks.
+            gathered = rows.repartition(1).sortWithinPartitions(*order) if order else rows.repartition(1)
+            has_line_breaks = _write_parts(gathered, staging, header=True, maxRecordsPerFile=0)
+            files.publish(*_parts_in_order(files, staging), complete)
 
         path = f"{folder}/{posixpath.basename(folder)}.csv"
         return StagedCsv(files, staging, CsvOutput(path, rows.schema, has_line_breaks))
 
     def commit(self, staged: StagedCsv) -> CsvOutput:
         """Publish a staged file, and remove the staging folder that `stage` wrote for it."""
-        staged.files.publish(f"{staged.staging}/complete.csv", staged.output.path)
+        staged.files.publish(f"{staged.staging}/{_COMPLETE_FILE}", staged.output.path)
         staged.files.remove(staged.staging)
+        log.info("Wrote %s", staged.output.path)
         return staged.output
 
 
 class PartFilesSink(CsvSink):
     """Publishes a table as the files of `<folder>/parts`, each with a header and together in name order.
 
-    This is for tables too large for one file, or for storage that can join files only by copying them. The
+    This is for tables too large for one file, or for one task to write, on storage that can't join files. The
     parts are written in place of the earlier ones, and are complete once `_SUCCESS` lies next to them.
     """
 
     def stage(self, rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> StagedCsv:
         path = f"{folder.rstrip('/')}/parts"
-        has_line_breaks = _write_parts(rows, path, order=order, header=True)
+        has_line_breaks = _write_parts(rows.orderBy(*order) if order else rows, path, header=True)
         return StagedCsv(FileSystem(rows.sparkSession, path), path, CsvOutput(path, rows.schema, has_line_breaks))
 
     def commit(self, staged: StagedCsv) -> CsvOutput:
+        log.info("Wrote %s", staged.output.path)
         return staged.output
 
 
@@ -131,13 +138,8 @@ def _folder_name(value: Column) -> Column:
     return F.concat_ws("-", hint, F.substring(F.sha2(text, 256), 1, 32))
 
 
-def _write_parts(
-    rows: DataFrame, path: str, *, order: Sequence[Column | str] = (), partition_by: Sequence[str] = (), **options: bool
-) -> bool:
+def _write_parts(rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), **options: bool | int) -> bool:
     """Write CSV part files, and tell whether any value had a line break in it."""
-    if order:
-        is_small = estimated_bytes(rows) <= _SORT_IN_ONE_TASK_BYTES
-        rows = rows.coalesce(1).sortWithinPartitions(*order) if is_small else rows.orderBy(*order)
     texts = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, StringType)]
     seen = Observation()
     observed = rows.observe(seen, F.count_if(F.concat_ws("", *texts).contains("\n")).alias("line_breaks"))
@@ -152,7 +154,7 @@ def _header_line(columns: Sequence[str]) -> str:
     return line.getvalue()
 
 
-def _parts_in_order(sizes: dict[str, int]) -> list[str]:
-    """The part files that hold rows, by task number and then by the task's file counter."""
-    parts = [name for name, size in sizes.items() if size and name.startswith("part-")]
-    return sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name))
+def _parts_in_order(files: FileSystem, folder: str) -> list[str]:
+    """The part files that aren't empty, by task number and then by the task's file counter."""
+    parts = [name for name, size in files.file_sizes(folder).items() if size and name.startswith("part-")]
+    return [f"{folder}/{name}" for name in sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name))]

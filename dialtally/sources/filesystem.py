@@ -6,8 +6,6 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class FileSystem:
     """The Hadoop file system that holds `location`: HDFS, an object store or a local disk."""
@@ -22,8 +20,17 @@ class FileSystem:
             self._fs = self._fs.getRawFileSystem()
 
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match `pattern`."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+        """The paths that match `pattern`. They leave the JVM as one text, however many they are."""
+        paths = self._hadoop_class("fs.FileUtil").stat2Paths(self._fs.globStatus(self._path(pattern)))
+        return self._gateway.jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n") if paths else []
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def file_sizes(self, folder: str) -> dict[str, int]:
         """The size in bytes of every entry of `folder`, hidden ones too, by name."""
@@ -42,21 +49,16 @@ class FileSystem:
         with closing(self._fs.create(self._path(path))) as stream:
             stream.write(text.encode())
 
+    def can_concatenate(self, path: str) -> bool:
+        """Whether the storage can join files without copying them, as HDFS does by relinking their blocks."""
+        # Hadoop's local file system offers the operation too, but copies the bytes in the calling process.
+        is_local = self._fs.getUri().getScheme() == "file"
+        return not is_local and self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
     def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Make the file `target` out of non-empty files of the same folder, which may be used up by it.
-
-        HDFS only relinks the blocks. Storage without such an operation has the bytes streamed.
-        """
-        destination = self._path(target)
-        if self._can_concatenate(destination):
-            self._fs.create(destination).close()
-            self._fs.concat(destination, self._array(self._path, [self._path(part) for part in parts]))
-            return
-        copy = self._hadoop_class("io.IOUtils").copyBytes
-        with closing(self._fs.create(destination)) as output:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as source:
-                    copy(source, output, _COPY_BUFFER_BYTES)
+        """Make the file `target` out of non-empty files of the same folder, which are used up by it."""
+        self._fs.create(self._path(target)).close()
+        self._fs.concat(self._path(target), self._array(self._path, [self._path(part) for part in parts]))
 
     def publish(self, staged: str, target: str) -> None:
         """Give a finished file its public name, superseding the earlier edition of that file."""
@@ -72,9 +74,6 @@ class FileSystem:
         """Like `remove`, but put off until the application ends."""
         self._path(path).getFileSystem(self._conf).deleteOnExit(self._path(path))
 
-    def _can_concatenate(self, path: JavaObject) -> bool:
-        return self._fs.hasPathCapability(path, "fs.capability.paths.concat")
-
     def _hadoop_class(self, name: str) -> JavaObject:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
