@@ -4,22 +4,25 @@ Spark's CSV reader takes one file's header for all files and assigns fields by p
 rename and add columns, so under declared types every record is read by the header of its own file.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StringType, StructField, StructType
 
 from dialtally.functions import csv_text
+from dialtally.sources.tables import with_fixed_splits
 from dialtally.workspace import materialize
 
-# Files up to this size are read in one piece. Larger ones are split among tasks.
-WHOLE_FILE_BYTES = 8 * 1024**2
+log = logging.getLogger(__name__)
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+# The endings by which Hadoop recognises compressed files.
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zstd?)\z"
+_BYTE_ORDER_MARK_SIZE = 3
 
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
@@ -43,39 +46,42 @@ def read_inferring_types(spark: SparkSession, path: str, layout: StructType) ->
     return table.select([column(declared).alias(declared.name) for declared in layout])
 
 
-def read_by_header(
-    spark: SparkSession, path: str, layout: StructType, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_by_header(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """The records of a CSV file, or of all files under a folder, as the typed columns of `layout`.
 
-    No record is dropped: absent, empty and unreadable values become null.
+    No record is dropped: absent, empty and unreadable values become null, and an absent column is logged. Files of
+    any size are split among tasks. A light first pass finds their headers, and the second takes the lines apart.
     """
-
-    def scan(**options: str | bool) -> DataFrame:
-        text = spark.read.options(recursiveFileLookup=True, **options).format("text").load(path)
-        return text.select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
-
-    # Spark applies filters on the size while it lists files, so each file is opened by one branch only.
-    is_small = F.col("file_size") <= whole_file_bytes
-    texts = scan(wholetext=True).where(is_small).select(F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("text"))
-    records = split_records(texts, "text", layout.names).select("positions", "fields")
-    lines = scan(lineSep="\n").where(~is_small)
-    if not lines.isEmpty():
-        records = records.unionByName(_records_of_large_files(lines, layout))
-    return typed_records(records, layout)
-
-
-def split_records(files: DataFrame, text_column: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    scanned = _scan_lines(spark, path)
+    files, lacking = _describe_files(scanned, layout), Observation()
+    absences = [F.count_if(F.get("positions", at).isNull()).alias(name) for at, name in enumerate(layout.names)]
+    headed = _with_file_details(scanned, materialize(files.observe(lacking, *absences)))
+    for name, file_count in lacking.get.items():
+        if file_count:
+            log.warning("Column '%s' is absent from %d file(s) of %s, and is read as null.", name, file_count, path)
+
+    line, place = F.col("line"), F.col("place")
+    is_record = F.when(F.col("departs"), place != F.col("header_place")).otherwise(line != F.col("header_line"))
+    lines = headed.withColumn("line", F.when(place == F.col("lone_cr_place"), F.col("value")).otherwise(line))
+    records = lines.where(is_record & ~csv_text.is_blank(line))
+    return typed_records(records.select("positions", csv_text.fields(line).alias("fields")), layout)
+
+
+def split_records(
+    files: DataFrame, text_column: str, names: Sequence[str], keep: Sequence[str] = (), positions: Column | None = None
+) -> DataFrame:
     """One row per record of a table that holds a whole CSV file in each row.
 
     Besides the columns in `keep` there are `line_no`, the `line` itself, its `fields` as written, the names in
-    the file's `header`, and the `positions` at which that header first has each of the wanted `names`.
+    the file's `header`, and the `positions` at which that header first has each of the wanted `names`, unless
+    the caller has another way of finding those.
     """
     text, line = F.col(text_column), F.col("line")
     per_file = [*keep, "header", "positions"]
+    positions = _positions(names) if positions is None else positions
     return (
         files.withColumn("header", csv_text.header_names(csv_text.header_line(text)))
-        .withColumns({"positions": _positions(names), "header_index": csv_text.leading_blank_lines(text)})
+        .withColumns({"positions": positions, "header_index": csv_text.leading_blank_lines(text)})
         .select(*per_file, "header_index", F.posexplode(csv_text.lines(text)).alias("index", "line"))
         .where((F.col("index") > F.col("header_index")) & ~csv_text.is_blank(line))
         .select(*per_file, (F.col("index") + 1).alias("line_no"), line, csv_text.fields(line).alias("fields"))
@@ -104,58 +110,66 @@ def _positions(names: Sequence[str]) -> Column:
     return F.array(*(F.nullifzero(F.array_position("header", name).cast("int")) for name in names))
 
 
-def _records_of_large_files(scanned: DataFrame, layout: StructType) -> DataFrame:
-    """Records of files that several tasks share: one pass finds the headers, a second hands them out."""
-    value, line, header_line = F.col("value"), F.col("line"), F.col("header_line")
-    without_cr = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = scanned.withColumn("line", without_cr).where(~csv_text.is_blank(line))
-    tally = materialize(_tally_headers(lines, layout))
-
-    headed = _with_headers(lines, tally.where("is_first").select("file_path", "header_line", "positions"))
-    body = headed.where(line != header_line).select("positions", "line")
-    # The second pass can't tell the header from later lines like it. Those are records, restored by their count.
-    copies = (F.col("lines") - F.col("is_first").cast("long")).cast("int")
-    like_header = tally.select("positions", F.explode(F.array_repeat(header_line, copies)).alias("line"))
-    return body.unionByName(like_header).select("positions", csv_text.fields(line).alias("fields"))
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `value` up to its LF, the `line` without a CR before that, and a `place` that ascends in a split."""
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").format("text").load(path)
+    scanned = text.select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return with_fixed_splits(scanned.withColumn("place", F.monotonically_increasing_id())).withColumn("line", line)
 
 
-def _tally_headers(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Each file's header, and how many `lines` like it each split has; `is_first` marks one row per file.
+def _describe_files(lines: DataFrame, layout: StructType) -> DataFrame:
+    """Per file: its header's text, place and `positions`, and what else keeps it from being read like the others.
 
     Only lines that name a declared column are told apart, so a task reports a handful of rows. A header that
-    names none is null. All records under it are null too, and so all its lines count as alike.
+    names none is null, and so are all values under it.
     """
-    line = F.col("line")
+    line, place = F.col("line"), F.col("place")
     # A plain search spares most lines the far slower pattern.
     mentions_one = reduce(or_, map(line.contains, layout.names))
     names_a_column = mentions_one & line.rlike(rf'(?:\A|[,"])(?:{"|".join(map(re.escape, layout.names))})(?:[,"]|\z)')
-    in_file_order = Window.partitionBy("file_path").orderBy("file_block_start", "place")
-    return (
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_block_start", F.when(names_a_column, line).alias("line"))
-        .agg(F.min("place").alias("place"), F.count("*").alias("lines"))
-        .withColumn("header_line", F.first(line).over(in_file_order))
-        .withColumn("is_first", F.row_number().over(in_file_order) == 1)
-        .where(F.col("header_line").isNull() | (line == F.col("header_line")))
-        .withColumn("header", csv_text.header_names(F.col("header_line")))
-        .select("file_path", "header_line", _positions(layout.names).alias("positions"), "lines", "is_first")
+    alike = lines.groupBy("file_path", "file_size", "file_block_start", F.when(names_a_column, line).alias("line"))
+    tallies = alike.agg(
+        F.min(F.when(~csv_text.is_blank(line), place)).alias("first"),
+        F.max(place).alias("last"),
+        F.max(F.when(F.col("value").endswith("\r"), place)).alias("last_with_cr"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+    )
+    files = tallies.groupBy("file_path", "file_size").agg(
+        F.min(F.when(F.col("first").isNotNull(), F.struct("file_block_start", "first", "line"))).alias("top"),
+        F.max(F.struct("file_block_start", "last", "last_with_cr")).alias("bottom"),
+        F.sum(F.when(line.isNotNull(), F.col("lines"))).alias("lines_with_names"),
+        F.sum("bytes").alias("bytes"),
+    )
+    # A last line without LF was counted one byte too long, and a CR at its end belongs to its last value.
+    uncounted = F.col("file_size") - F.col("bytes")
+    unended = uncounted.isin(-1, _BYTE_ORDER_MARK_SIZE - 1) & ~F.col("file_path").rlike(_COMPRESSED)
+    lone_cr_place = F.when(unended & (F.col("bottom.last") == F.col("bottom.last_with_cr")), F.col("bottom.last"))
+    return files.withColumn("header", csv_text.header_names(F.col("top.line"))).select(
+        "file_path",
+        F.col("top.line").alias("header_line"),
+        F.col("top.first").alias("header_place"),
+        _positions(layout.names).alias("positions"),
+        lone_cr_place.alias("lone_cr_place"),
+        (F.col("top.line").isNotNull() & (F.col("lines_with_names") == 1) & lone_cr_place.isNull()).alias("is_plain"),
     )
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each line its file's header.
+def _with_file_details(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each line what `_describe_files` found for its file.
 
-    Only files that depart from the commonest header are looked up, so even a million files need no shuffle.
+    Plain files with the commonest header need nothing but that header. Only a file that `departs` from them is
+    looked up, so even a million files need no shuffle.
     """
-    usual = headers.groupBy("header_line", "positions").count().orderBy(F.desc("count")).first()
-    defaults = {
-        "header_line": F.lit(usual.header_line).cast("string"),
-        "positions": F.lit(usual.positions).cast("array<int>"),
-    }
-    departing = headers.where(~F.col("header_line").eqNullSafe(defaults["header_line"]))
-    if departing.isEmpty():
-        return lines.withColumns(defaults)
-    looked_up = lines.join(materialize(departing.withColumn("departs", F.lit(True))), "file_path", "left")
-    return looked_up.withColumns(
-        {name: F.when(F.col("departs"), F.col(name)).otherwise(default) for name, default in defaults.items()}
+    layouts = files.groupBy("is_plain", "header_line", "positions").count()
+    commonest = layouts.orderBy(F.desc("is_plain"), F.desc("count")).take(2)
+    usual = commonest[0].asDict() if commonest and commonest[0].is_plain else {}
+    header_line = F.lit(usual.get("header_line")).cast("string")
+    departing = files.where(~(F.col("is_plain") & F.col("header_line").eqNullSafe(header_line))).select(
+        "file_path", "header_place", "positions", "lone_cr_place", F.lit(True).alias("departs")
     )
+    departing = materialize(departing) if len(commonest) > bool(usual) else departing.limit(0)
+    positions = F.coalesce("positions", F.lit(usual.get("positions")).cast("array<int>"))
+    return lines.join(departing, "file_path", "left").withColumns({"header_line": header_line, "positions": positions})
