@@ -58,12 +58,34 @@ def _rejected(dataset: str) -> str:
     """
 
 
+def _column_gate(dataset: str) -> str:
+    typed = {name: value for name, value in _typed_fields(dataset).items() if name not in ("company", "recipient")}
+    lowered = "[translate(n, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR n IN names]"
+    return f"""
+    SELECT file_id, dataset, coalesce(array_to_string(missing, ','), '') AS missing_columns,
+           coalesce(array_to_string([n FOR n IN {list(typed)} IF n NOT IN missing || names], ','), '')
+               AS recased_columns,
+           missing = [] AS loaded, if(loaded, coalesce(records, 0), 0) AS row_count,
+           if(loaded, coalesce(gaps, 0), 0)::BIGINT AS null_count
+    FROM (
+        SELECT *, [c FOR c IN {list(typed)} IF coalesce(len([l FOR l IN {lowered} IF l = c]), 0) <> 1] AS missing
+        FROM csv_deliveries LEFT JOIN ({_HEADERS}) USING (file_id) WHERE dataset = '{dataset}'
+    ) LEFT JOIN (
+        SELECT file_id, count(*) AS records,
+               sum({" + ".join(f"({value} IS NULL)::INT" for value in typed.values())}) AS gaps
+        FROM (SELECT * REPLACE ({lowered} AS names) FROM ({_RECORDS}) WHERE dataset = '{dataset}') GROUP BY file_id
+    ) USING (file_id)
+    """
+
+
 DELIVERED_ACTIVITY = _typed(ACTIVITY)
 DELIVERED_PROFILE = _typed(PROFILE)
 DELIVERED_SALES = _typed(SALES)
 
 REJECTED_LINES = " UNION ALL ".join(map(_rejected, CSV_LAYOUTS))
 
+FILES_WITH_NEEDED_COLUMNS = " UNION ALL ".join(map(_column_gate, CSV_LAYOUTS))
+
 INFERRED_TYPES = f"""
 SELECT file_id, position, column_name, count(value) AS filled_count,
        CASE count(value) WHEN 0 THEN 'string'

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dialtally.concurrency import map_together
 from dialtally.deliveries import admission, audits, loading
+from dialtally.deliveries.column_gate import load_complete_files
 from dialtally.deliveries.consolidation import consolidate
 from dialtally.operators.unions import union_labelled
 from dialtally.schemas import DELIVERIES, PROFILE, SALES
@@ -51,6 +52,11 @@ def csv_strict_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.load_strictly(deliveries, new_folder(spark, "strict-load"))[loading.QUARANTINE]
 
 
+def csv_column_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load only the delivered files that have every needed column, in whatever case, and report on each file."""
+    return load_complete_files(read_table(spark, sf_dir, DELIVERIES), new_folder(spark, "column-gate")).report
+
+
 def dq_gate_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the delivered batches that pass all checks, and return the verdict on every batch."""
     deliveries = read_table(spark, sf_dir, DELIVERIES)

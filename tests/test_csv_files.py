@@ -1,16 +1,19 @@
 """Reading and writing CSV files. The damaged texts here are made up for the tests."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from dialtally.deliveries.column_gate import MissingColumn, load_complete_files
 from dialtally.deliveries.consolidation import consolidate
 from dialtally.deliveries.loading import load_tolerantly
 from dialtally.deliveries.queries import csv_consolidate
 from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, DELIVERIES, PROFILE, SALES
 from dialtally.sources.csv_sink import PartFilesSink, SingleFileSink, export_by_column
-from dialtally.sources.csv_source import WHOLE_FILE_BYTES, read_by_header, read_csv, read_inferring_types
+from dialtally.sources.csv_source import read_by_header, read_csv, read_inferring_types
+from dialtally.sources.filesystem import FileSystem
 from dialtally.sources.tables import read_table
 from tests.support import delivery, in_order, physical_plan, rows_of, sale, settings, table, write_folder
 
@@ -18,8 +21,8 @@ ODD_TEXTS = ["a,b", 'say "hi"', '"', "a\\", 'a\\"b', "\\,\\", "a\nb", "a\rb", "a
 ODD_TEXTS += ["#1", "a\0b", "é\U0001f600", "null"]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 60, 0], ids=["whole", "mixed", "split"])
-def test_every_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["128m", 128, 50], ids=["whole", "mixed", "split"])
+def test_every_file_is_read_by_its_own_header(spark, tmp_path, split_bytes):
     files = {
         "standard": "id,area,calls_made,calls_successful\n" + "1,IT,4,3\n" * 40,
         "reordered": ' \r\n\r\n"area",note,id\r\n"R&D, \\"new\\"",x,007\r\n\r\n"",,+8,surplus\r\n',
@@ -39,20 +42,59 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes)
         *[(None, "area", None, None)] * 30,
         (13, "HR", None, None),
     ]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 128}):
-        read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY], whole_file_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY])
         assert read.schema == CSV_LAYOUTS[ACTIVITY]
         assert rows_of(read) == in_order(expected)
 
 
-def test_large_files_with_one_header_are_read_without_a_join(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", 11])
+def test_files_are_read_like_delivered_texts_wherever_they_are_split(spark, tmp_path, split_bytes):
+    texts = ["id,calls_made\n1,6\r\n2,7\r", "id,area\r\n3,a\rb\r\r\n3,a\r", "id\n4\n\r", "\r", "id\r", "x\nx\r\nid\r"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig" if number == 1 else "utf-8"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY])
+    delivered = table(spark, DELIVERIES, [delivery(number, ACTIVITY, text) for number, text in enumerate(texts)])
+    assert rows_of(read) == rows_of(load_tolerantly(delivered, ACTIVITY, keep=()))
+    assert (2, None, None, None) in rows_of(read)
+
+
+def test_a_file_with_a_foreign_header_is_shared_by_many_tasks_and_logged(spark, tmp_path, caplog):
+    (tmp_path / "foreign.csv").write_text("Id,Area\n" + "1,IT\n" * 8000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY])
+    per_task = [count for _, count in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 8000 and max(per_task) < 2100
+    assert f"Column 'area' is absent from 1 file(s) of {tmp_path}, and is read as null." in caplog.messages
+
+
+def test_files_with_one_header_are_read_without_a_join(spark, tmp_path):
     for number in range(3):
         (tmp_path / f"{number}.csv").write_text(f"area,id\nIT,{number}\n")
-    read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY], whole_file_bytes=0)
+    read = read_by_header(spark, str(tmp_path), CSV_LAYOUTS[ACTIVITY])
     assert "Exchange" not in physical_plan(read)
     assert rows_of(read) == [(number, "IT", None, None) for number in range(3)]
 
 
+def test_the_column_gate_ignores_case_and_stops_files_that_lack_a_column(spark, tmp_path, caplog):
+    files = [
+        delivery(1, SALES, 'QUANTITY,"Id",caller_id,age,country,product_sold,company,Company\n3,7,x,,Peru,Lamp,a,b'),
+        delivery(2, ACTIVITY, "id,ID,area,calls_made, calls_successful\n1,1,IT,2,2"),
+    ]
+    with pytest.raises(MissingColumn, match=f"{ACTIVITY}.*calls_successful"):
+        load_complete_files(table(spark, DELIVERIES, files), str(tmp_path), halt_on_missing=True)
+    assert os.listdir(tmp_path) == []
+
+    tables, report = load_complete_files(table(spark, DELIVERIES, files), str(tmp_path))
+    assert rows_of(report) == [
+        (1, SALES, "", "id,quantity", True, 1, 2),
+        (2, ACTIVITY, "id,calls_successful", "", False, 0, 0),
+    ]
+    assert rows_of(tables[SALES]) == [(1, 7, None, None, None, None, "Peru", "Lamp", 3)]
+    assert caplog.messages[-1] == "[employee_activity] Column 'id' is missing from 1 file(s)."
+
+
 def test_inferred_types_follow_the_values(spark, tmp_path):
     path = tmp_path / "activity.csv"
     path.write_text("calls_made,id,area,calls_successful\n-1.5,007,IT,n/a\n2,8,HR,3\n")
@@ -85,7 +127,19 @@ def test_consolidation_shows_where_a_stray_token_turns_numbers_into_text(spark,
     ]
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.fixture(params=["plain storage", "storage that joins files"])
+def any_storage(request, monkeypatch):
+    """The local disk as it is, and made to look like storage that can join files."""
+
+    def concatenate(_, parts, target):
+        Path(target).write_bytes(b"".join(Path(part).read_bytes() for part in parts))
+
+    if request.param == "storage that joins files":
+        monkeypatch.setattr(FileSystem, "can_concatenate", lambda *_: True)
+        monkeypatch.setattr(FileSystem, "concatenate", concatenate)
+
+
+@pytest.mark.usefixtures("as_if_large", "any_storage")
 @pytest.mark.parametrize("size", [500, 200_000])
 def test_the_rows_of_many_tasks_become_one_ordered_file(spark, tmp_path, size):
     SingleFileSink().write(spark.range(size, numPartitions=5), f"{tmp_path}/numbers/", [F.desc("id")])
@@ -93,6 +147,7 @@ def test_the_rows_of_many_tasks_become_one_ordered_file(spark, tmp_path, size):
     assert (tmp_path / "numbers/numbers.csv").read_text().split() == ["id", *map(str, reversed(range(size)))]
 
 
+@pytest.mark.usefixtures("any_storage")
 def test_a_new_file_replaces_the_old_one_only_and_only_when_committed(spark, tmp_path):
     folder = tmp_path / "numbers"
     sink = SingleFileSink()
