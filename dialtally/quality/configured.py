@@ -1,12 +1,15 @@
 """Rules that data stewards keep in a table, so that adding a check needs no change of code."""
 
 import re
+from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from dialtally.functions.literals import constant
+from dialtally.operators.unions import union_all
 from dialtally.quality.evaluation import observe
 from dialtally.quality.rules import (
     AtMost,
@@ -20,46 +23,51 @@ from dialtally.quality.rules import (
     WithinRange,
 )
 from dialtally.sources.tables import Tables, empty_table
+from dialtally.workspace import materialize
 
-# Rules become parts of one query plan. A table larger than this is refused rather than cut short.
-MAX_RULES = 10_000
+# The kinds that a rule table may use unless the caller allows more.
+STANDARD_KINDS = frozenset(rule.kind for rule in (NotNull, Unique, RowCount, NonNegative, AtMost, Matches, References))
+ALL_KINDS = STANDARD_KINDS | {WithinRange.kind}
+
+# This many different rules share one query plan, and with it their scans.
+RULES_PER_PLAN = 200
+
+# The fields that say what an entry checks.
+_WORDING = ("dataset", "check_kind", "column_name", "argument")
 
 # The argument of a `within_range` rule, such as "18 to 85".
 _NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)"
 _RANGE = re.compile(f"{_NUMBER} to {_NUMBER}")
 
 
-def run_configured_rules(entries: DataFrame, tables: Tables) -> DataFrame:
-    """One row per entry of the rule table, with what it observed and its status.
+def run_configured_rules(
+    entries: DataFrame, tables: Tables, kinds: Collection[str] = STANDARD_KINDS, rules_per_plan: int = RULES_PER_PLAN
+) -> DataFrame:
+    """One row per entry of the rule table, however many there are, with what it observed and its status.
 
-    The status is 'passed', 'failed', or 'invalid' for an entry that can't be run, which doesn't keep the
-    others from running. Entries that amount to the same rule are evaluated once.
+    The status is 'passed', 'failed', or 'invalid' for an entry that isn't of one of the `kinds` or can't be run,
+    which doesn't keep the others from running. Entries with the same wording are evaluated once.
     """
-    spark = entries.sparkSession
     # Patterns are tried on the regex engine that will run them.
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("argument"))
-    listed = entries.withColumn("is_pattern", compiled.isNotNull()).take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; run them in several portions.")
-
-    rule_ids: dict[Rule, list[int]] = {}
-    for entry in listed:
-        if rule := to_rule(entry, tables):
-            rule_ids.setdefault(rule, []).append(entry.rule_id)
-    if rule_ids:
-        ids = F.element_at(constant(list(rule_ids.values()), "array<array<long>>"), F.col("seq"))
-        observations = observe(tables, list(rule_ids)).select(F.explode(ids).alias("rule_id"), "observed")
-    else:
-        observations = empty_table(spark, "rule_id long, observed long")
+    wordings = entries.where(F.col("check_kind").isin(*kinds)).select(*_WORDING).distinct()
+    listed = wordings.withColumn("is_pattern", compiled.isNotNull()).toLocalIterator()
+    runnable = ((entry, rule) for entry in listed if (rule := to_rule(entry, tables)))
+
+    wording_type = wordings.schema.simpleString()
+    observations = [empty_table(entries.sparkSession, f"wording {wording_type}, observed long")]
+    while portion := list(islice(runnable, rules_per_plan)):
+        described = [{name: entry[name] for name in _WORDING} for entry, _ in portion]
+        wording = F.element_at(constant(described, f"array<{wording_type}>"), F.col("seq")).alias("wording")
+        observations.append(materialize(observe(tables, [rule for _, rule in portion]).select(wording, "observed")))
 
     status = (
         F.when(F.col("observed").isNull(), "invalid")
         .when(F.col("observed") == F.coalesce("expected", F.lit(0)), "passed")
         .otherwise("failed")
     )
-    return entries.join(observations, "rule_id", "left").select(
-        "rule_id", "dataset", "check_kind", "column_name", "observed", status.alias("status")
-    )
+    results = entries.withColumn("wording", F.struct(*_WORDING)).join(union_all(observations), "wording", "left")
+    return results.select("rule_id", "dataset", "check_kind", "column_name", "observed", status.alias("status"))
 
 
 def to_rule(entry: Row, tables: Tables) -> Rule | None:

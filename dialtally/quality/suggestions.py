@@ -1,6 +1,7 @@
 """Learning quality rules from the data: whatever nearly all rows follow is probably meant to hold for all.
 
-Suggestions have the form of entries in the stewards' rule table, so one is adopted by copying it there.
+Suggestions have the form of entries in the stewards' rule table, so one is adopted by copying it there. Those
+of the kind `within_range` run only where `configured.ALL_KINDS` are allowed.
 """
 
 from itertools import permutations
@@ -11,17 +12,27 @@ from pyspark.sql.types import NumericType, TimestampNTZType
 
 from dialtally.concurrency import run_together
 from dialtally.functions.numbers import sum_or_zero
-from dialtally.operators.ranking import top_rows
+from dialtally.functions.times import epoch_seconds
 from dialtally.operators.unions import union_all, union_labelled
 from dialtally.quality.profiling import finite_number, has_value, value_counts
 from dialtally.quality.rules import AtMost, Matches, NonNegative, NotNull, References, Unique, WithinRange
 from dialtally.sources.tables import Tables
 from dialtally.workspace import materialize
 
-# A rule has to stay readable: it lists no more values or shapes than this, and none of them a rarity.
-MAX_ALLOWED_VALUES = 50
-MAX_SHAPES = 8
-MIN_LISTED_SHARE = 0.001
+# Rarities are taken for mistakes: shapes on fewer rows than this share, and labels on fewer than this share or
+# than a hundredth of the column's average label. That also bounds the lists, at 1,000 and 100,000 entries.
+MIN_SHAPE_SHARE = 0.001
+MIN_LABEL_SHARE = 0.00001
+MIN_SHARE_OF_AVERAGE_LABEL = 0.01
+
+# A column's set of labels is closed if half of its rows would already show this share of them.
+CLOSED_SET_SHARE = 0.97
+
+# An ordering says something only if unrelated columns with the same values would break it on at least this share
+# of the rows, and this many times as often as these do.
+MIN_CHANCE_OF_BREAKING = 0.05
+MIN_ORDERING_LIFT = 10
+_QUANTILES = [(step + 0.5) / 100 for step in range(100)]
 
 # Small counters also occur among low ids. A column only counts as a link if it uses this share of the keys.
 MIN_KEY_COVERAGE = 0.25
@@ -91,20 +102,34 @@ def _suggestion(kind: str, basis: str, argument: Column | None, checked: Column,
 
 
 def _compare(table: DataFrame) -> DataFrame:
-    """For every two number or time columns of one type, in how many rows the first exceeds the `other`."""
+    """For every two number or time columns of one type, in how many rows the first exceeds the `other`.
+
+    Their quantiles give the `chance` of that if the two values came from different rows.
+    """
+
+    def quantiles(column: str) -> Column:
+        is_time = isinstance(table.schema[column].dataType, TimestampNTZType)
+        number = epoch_seconds(F.col(column)) if is_time else F.col(column).cast("double")
+        return F.percentile_approx(number, _QUANTILES, 200)
 
     def comparison(column: str, other: str) -> Column:
         exceeds = F.col(column) > F.col(other)
-        return F.struct(F.lit(column), F.lit(other), F.count(exceeds), F.count_if(exceeds))
+        counts = F.count(exceeds), F.count_if(exceeds)
+        return F.struct(F.lit(column), F.lit(other), *counts, quantiles(column), quantiles(other))
 
     ordered = [field for field in table.schema if isinstance(field.dataType, (NumericType, TimestampNTZType))]
     pairs = [comparison(low.name, high.name) for low, high in permutations(ordered, 2) if low.dataType == high.dataType]
-    named = "array<struct<column_name: string, other: string, compared: long, exceeding: long>>"
-    return table.agg(F.count("*"), F.array(*pairs).cast(named).alias("pairs")).select(F.inline("pairs"))
+    fields = "column_name: string, other: string, compared: long, exceeding: long"
+    named = f"array<struct<{fields}, ours: array<double>, theirs: array<double>>>"
+    compared = table.agg(F.count("*"), F.array(*pairs).cast(named).alias("pairs")).select(F.inline("pairs"))
+    exceeded = F.flatten(F.transform("ours", lambda value: F.filter("theirs", lambda other: value > other)))
+    return compared.withColumn("chance", F.size(exceeded) / len(_QUANTILES) ** 2).drop("ours", "theirs")
 
 
 def _describe_columns(counts: DataFrame, min_confidence: float) -> DataFrame:
     rows, number = F.col("rows"), F.coalesce("real", "integer")
+    # Amounts, times and running text differ from row to row by chance.
+    is_code = (F.count("real") + F.count("time") == 0) & (2 * F.count_if(F.col("text").contains(" ")) <= F.count("*"))
     return (
         counts.groupBy(*_COLUMN)
         .agg(
@@ -114,7 +139,7 @@ def _describe_columns(counts: DataFrame, min_confidence: float) -> DataFrame:
             F.count_if(has_value()).alias("values"),
             sum_or_zero(F.when(number.isNotNull(), rows)).alias("numbers"),
             sum_or_zero(F.when(number < 0, rows)).alias("negatives"),
-            (F.count("real") + F.count("time") == 0).alias("can_identify"),
+            is_code.alias("can_identify"),
         )
         .withColumn("is_key", F.col("can_identify") & (1 - F.col("surplus") / F.col("row_count") >= min_confidence))
     )
@@ -159,8 +184,10 @@ def _ranges(counts: DataFrame) -> DataFrame:
 
 
 def _orderings(compared: DataFrame) -> DataFrame:
-    """That one column doesn't exceed another."""
-    return compared.select(_suggestion(AtMost.kind, "ordering", F.col("other"), F.col("compared"), F.col("exceeding")))
+    """That one column doesn't exceed another, unless that merely follows from their ranges."""
+    rows, exceeding, chance = F.col("compared"), F.col("exceeding"), F.col("chance")
+    telling = compared.where((chance >= MIN_CHANCE_OF_BREAKING) & (chance * rows >= MIN_ORDERING_LIFT * exceeding))
+    return telling.select(_suggestion(AtMost.kind, "ordering", F.col("other"), rows, exceeding))
 
 
 def _links(counts: DataFrame, columns: DataFrame) -> DataFrame:
@@ -193,16 +220,25 @@ def _links(counts: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def _allowed_values(counts: DataFrame, columns: DataFrame) -> DataFrame:
-    """That a column holds one of a few labels. Of spellings that differ in case or spaces, the usual one counts."""
-    usual = F.max(F.struct("rows", "text"))
-    labels = (
+    """That a column holds one of a closed set of labels, however many. Of a label's spellings, the usual one counts."""
+    usual, rows = F.max(F.struct("rows", "text")), F.col("rows")
+    labels = materialize(
         counts.where(F.col("text").isNotNull())
-        .join(F.broadcast(columns.select(*_COLUMN, "filled")), _COLUMN)  # One row per column.
-        .where(F.col("rows") >= MIN_LISTED_SHARE * F.col("filled"))
-        .groupBy(*_COLUMN, F.lower(F.trim("text")))
-        .agg(_escape(usual["text"]).alias("choice"), usual["rows"].alias("rows"))
+        .groupBy(*_COLUMN, F.lower(F.trim("text")).alias("label"))
+        .agg(usual["text"].alias("text"), usual["rows"].alias("rows"), F.sum(rows).alias("all_spellings"))
+        .drop("label")
+    )
+    closed = (
+        labels.groupBy(*_COLUMN)
+        .agg(F.avg(1 - 0.5 ** F.col("all_spellings")).alias("seen_in_half"), F.avg(rows).alias("average"))
+        .where(F.col("seen_in_half") >= CLOSED_SET_SHARE)
+    )
+    choices = (
+        labels.join(F.broadcast(closed), _COLUMN)  # One row per column.
+        .where(rows >= MIN_SHARE_OF_AVERAGE_LABEL * F.col("average"))
+        .withColumn("choice", _escape(F.col("text")))
     )
-    return _one_of(labels, columns, MAX_ALLOWED_VALUES, "allowed values")
+    return _one_of(choices, columns, MIN_LABEL_SHARE, "allowed values")
 
 
 def _shapes(counts: DataFrame, columns: DataFrame) -> DataFrame:
@@ -215,16 +251,15 @@ def _shapes(counts: DataFrame, columns: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("rows"))
         .withColumn("choice", pattern)
     )
-    return _one_of(shapes, columns, MAX_SHAPES, "shape")
+    return _one_of(shapes, columns, MIN_SHAPE_SHARE, "shape")
 
 
-def _one_of(choices: DataFrame, columns: DataFrame, most: int, basis: str) -> DataFrame:
-    """A pattern that accepts each column's commonest choices, which are regular expressions that don't overlap."""
+def _one_of(choices: DataFrame, columns: DataFrame, min_share: float, basis: str) -> DataFrame:
+    """A pattern that accepts all but a column's rare choices, which are regular expressions that don't overlap."""
     filled = F.col("filled")
     listed = (
-        top_rows(choices, _COLUMN, [F.desc("rows"), "choice"], most)
-        .join(columns, _COLUMN)
-        .where((F.col("rows") > 1) & (F.col("rows") >= MIN_LISTED_SHARE * filled))
+        choices.join(F.broadcast(columns), _COLUMN)  # One row per column.
+        .where((F.col("rows") > 1) & (F.col("rows") >= min_share * filled))
         .groupBy(*_COLUMN, "filled")
         .agg(F.sort_array(F.collect_list("choice")).alias("choices"), F.sum("rows").alias("covered"))
     )

@@ -6,8 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dialtally.quality import suites
-from dialtally.quality.configured import run_configured_rules
+from dialtally.quality import queries, suites
+from dialtally.quality.configured import ALL_KINDS, run_configured_rules
 from dialtally.quality.evaluation import evaluate
 from dialtally.quality.gate import QualityCheckFailed, enforce
 from dialtally.quality.monitoring import id_gaps
@@ -99,7 +99,9 @@ def test_unusable_entries_do_not_stop_the_other_configured_rules(spark):
         (4, ACTIVITY, "matches", "area", "^[a-z]", None),
     ]
     tables = {ACTIVITY: table(spark, ACTIVITY, [(1, "IT", 10), (2, "hr", 9)])}
-    assert rows_of(run_configured_rules(table(spark, RULES, entries), tables), "rule_id", "observed", "status") == [
+    assert rows_of(run_configured_rules(table(spark, RULES, entries[:1]), tables), "status") == [("invalid",)]
+    results = run_configured_rules(table(spark, RULES, entries), tables, ALL_KINDS)
+    assert rows_of(results, "rule_id", "observed", "status") == [
         (1, 1, "passed"),
         (2, None, "invalid"),
         (3, None, "invalid"),
@@ -107,9 +109,24 @@ def test_unusable_entries_do_not_stop_the_other_configured_rules(spark):
     ]
 
 
+def test_any_number_of_entries_is_evaluated_in_portions(spark):
+    entries = [(number, ACTIVITY, "matches", "area", f"^.{{{number % 7}}}", 0) for number in range(10_001)]
+    tables = {ACTIVITY: table(spark, ACTIVITY, [(1, "x" * length) for length in range(7)])}
+    results = run_configured_rules(table(spark, RULES, entries), tables, rules_per_plan=3)
+    assert rows_of(results, "rule_id", "observed") == [(number, number % 7) for number in range(10_001)]
+
+
+def test_suggestions_cover_a_long_catalogue_and_leave_out_coincidences(spark, sample_folder):
+    suggested = rows_of(queries.dq_rule_suggestions(spark, sample_folder), "column_name", "basis", "argument")
+    assert {row[0] for row in suggested if row[1] == "allowed values"} == {"area", "country", "product_sold"}
+    # The true keys and orderings are all configured. That quantities are below ages and addresses differ is chance.
+    assert [row for row in suggested if row[1] in ("ordering", "key")] == []
+
+
 def test_suggested_rules_find_planted_ones_and_observe_what_they_promise(spark):
     rng = random.Random(1)
-    calls = [(number, rng.choice(["IT", "R&D (new)"]), 50 + number % 7, number % 40) for number in range(1000, 1300)]
+    calls = [(number, rng.choice(["IT", "R&D (new)"]), 50 + number % 7) for number in range(1000, 1300)]
+    calls = [(*row, row[2] - rng.randrange(3)) for row in calls]
     calls += [(None, None, None, None), (1000, "it ", -1, 3), (1001, "IT", 90_000, 0)]
     sales = [sale(id=number, caller_id=rng.randrange(1000, 1302), company=f"Shop {number}") for number in range(900)]
     tables = {
@@ -131,4 +148,5 @@ def test_suggested_rules_find_planted_ones_and_observe_what_they_promise(spark):
         (number, row.dataset, row.check_kind, row.column_name, row.argument, row.violations)
         for number, row in enumerate(suggested)
     ]
-    assert not rows_of(run_configured_rules(table(spark, RULES, adopted), tables).where(F.col("status") != "passed"))
+    results = run_configured_rules(table(spark, RULES, adopted), tables, ALL_KINDS)
+    assert not rows_of(results.where(F.col("status") != "passed"))
