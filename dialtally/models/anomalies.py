@@ -34,27 +34,24 @@ def anomaly_scores(sales: DataFrame, activity: DataFrame) -> DataFrame:
         }
     )
     departments = activity.groupBy(F.col("id").alias("caller_id")).agg(F.min("area").alias("area"))
-    products, departments, by_seller, by_customer, by_hour = run_together(
+    cells, by_customer, by_hour = run_together(
         spark,
-        lambda: materialize(_order_sizes(facts)),
-        lambda: materialize(departments),
-        lambda: _pairing_surprise(facts, "caller_id", "country", "seller_surprise"),
-        lambda: _pairing_surprise(facts, "company", "product_sold", "customer_surprise"),
+        lambda: materialize(_sum_up(facts).join(departments, "caller_id", "left")),
+        lambda: _pairing_surprise(facts.withColumn("sales", F.lit(1)), "company", "product_sold", "customer_surprise"),
         lambda: _hour_surprise(facts),
     )
-    deviation = (F.col("size") - F.col("usual_size")) / F.col("size_deviation")
-    sized = facts.join(products, "product_sold", "left").withColumn("deviation", deviation)
-    habits = sized.groupBy("caller_id").agg(
-        F.sum("deviation").alias("deviations"), F.count("deviation").alias("orders")
-    )
-    sellers, by_department = run_together(
+    products, by_seller, by_department = run_together(
         spark,
-        lambda: materialize(habits.join(departments, "caller_id", "left")),
-        lambda: _pairing_surprise(facts.join(departments, "caller_id"), "area", "product_sold", "department_surprise"),
+        lambda: materialize(_order_sizes(cells)),
+        lambda: _pairing_surprise(cells, "caller_id", "country", "seller_surprise"),
+        lambda: _pairing_surprise(cells, "area", "product_sold", "department_surprise"),
     )
+    # Only the lookups by seller and by customer grow with the business, so the sales are shuffled twice at most.
     joined = (
-        sized.join(sellers, "caller_id", "left")
-        .join(by_seller, ["caller_id", "country"], "left")
+        facts.join(products, "product_sold", "left")
+        .withColumn("deviation", (F.col("size") - F.col("usual_size")) / F.col("size_deviation"))
+        .join(materialize(_sellers(cells.join(products, "product_sold", "left"), by_seller)), "caller_id", "left")
+        .withColumn("seller_surprise", F.col("odd_countries")[F.col("country")])
         .join(by_department, ["area", "product_sold"], "left")
         .join(by_customer, ["company", "product_sold"], "left")
         .join(by_hour, "hour", "left")
@@ -73,19 +70,43 @@ def anomaly_scores(sales: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def _order_sizes(facts: DataFrame) -> DataFrame:
+def _sum_up(facts: DataFrame) -> DataFrame:
+    """The sums per seller, country and product from which all statistics on those three are taken."""
+    return facts.groupBy("caller_id", "country", "product_sold").agg(
+        F.count("*").alias("sales"),
+        F.count_if(F.col("quantity") <= 0).alias("voids"),
+        F.count("size").alias("orders"),
+        F.sum("size").alias("sizes"),
+        F.sum(F.col("size") * F.col("size")).alias("squares"),
+    )
+
+
+def _order_sizes(cells: DataFrame) -> DataFrame:
     """Per product, the log-normal distribution of its quantities, and the surprise of one that isn't positive."""
-    return facts.groupBy("product_sold").agg(
-        F.avg("size").alias("usual_size"),
-        F.greatest(F.stddev("size"), F.lit(MIN_LOG_DEVIATION)).alias("size_deviation"),
-        F.ln(F.try_divide(F.count("quantity"), F.count_if(F.col("quantity") <= 0))).alias("void_surprise"),
+    orders, voids, sizes = F.sum("orders"), F.sum("voids"), F.sum("sizes")
+    usual = F.try_divide(sizes, orders)
+    variance = F.try_divide(F.sum("squares") - sizes * usual, orders - 1)
+    return cells.groupBy("product_sold").agg(
+        usual.alias("usual_size"),
+        F.sqrt(F.greatest(variance, F.lit(MIN_LOG_DEVIATION**2))).alias("size_deviation"),
+        F.ln(F.try_divide(orders + voids, voids)).alias("void_surprise"),
+    )
+
+
+def _sellers(sized_cells: DataFrame, by_seller: DataFrame) -> DataFrame:
+    """One row per seller: the department, how far their orders deviate in all, and their unusual countries."""
+    deviations = (F.col("sizes") - F.col("orders") * F.col("usual_size")) / F.col("size_deviation")
+    habits = sized_cells.groupBy("caller_id", "area").agg(
+        F.sum(deviations).alias("deviations"), F.sum(F.when(deviations.isNotNull(), F.col("orders"))).alias("orders")
     )
+    odd_countries = F.map_from_entries(F.collect_list(F.struct("country", "seller_surprise")))
+    return habits.join(by_seller.groupBy("caller_id").agg(odd_countries.alias("odd_countries")), "caller_id", "left")
 
 
-def _pairing_surprise(facts: DataFrame, context: str, value: str, name: str) -> DataFrame:
-    """How much rarer a `value` is among the other sales of its `context` than among all sales."""
-    pairs = materialize(facts.dropna(subset=[context, value]).groupBy(context, value).agg(F.count("*").alias("sales")))
+def _pairing_surprise(counts: DataFrame, context: str, value: str, name: str) -> DataFrame:
+    """How much rarer a `value` is among the other `sales` of its `context` than among all sales."""
     sales = F.sum("sales")
+    pairs = materialize(counts.dropna(subset=[context, value]).groupBy(context, value).agg(sales.alias("sales")))
     overall = pairs.groupBy(value).agg(sales.alias("value_sales"))
     shares = materialize(overall.select(value, (F.col("value_sales") / pairs.agg(sales).scalar()).alias("share")))
     lift = ((F.col("sales") - 1) / F.col("share") + PRIOR_SALES) / (F.col("context_sales") - 1 + PRIOR_SALES)

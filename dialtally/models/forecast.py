@@ -18,7 +18,9 @@ from dialtally.workspace import materialize
 # The predictors are the mean weekly units over this many past weeks.
 SPANS = (2, 4, 8, 16, 52)
 BASELINE_WEEKS = 8
-HISTORY_WEEKS = 156
+
+# More weeks in a row than this without a sale of any product are a hole in the records, not a lack of demand.
+LONGEST_LULL = 8
 
 # How far a coefficient is expected to stray from the baseline's. Few examples keep a fit close to that.
 COEFFICIENT_SPREAD = 0.3
@@ -30,7 +32,7 @@ _BASELINE = np.array([float(span == BASELINE_WEEKS) for span in SPANS])
 def forecast_demand(sales: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
     """Each product's units for `weeks` weeks from `first_week` on, beside its plain eight-week mean.
 
-    Only sales from before `first_week` are used. Weeks start on the same weekday as it does.
+    All sales from before `first_week` are used, and no others. Weeks start on the same weekday as it does.
     """
     history = _weekly_history(sales, first_week, weeks)
     coefficients = _fit(history, weeks)
@@ -55,22 +57,25 @@ def forecast_demand(sales: DataFrame, first_week: date, weeks: int = 4) -> DataF
 def _weekly_history(sales: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """A row per product and past `week`, -1 being the last: the predictors then, and the `outcomes` after."""
     week = F.floor(F.datediff(day_of("sold_at"), F.lit(first_week)) / 7).cast("int")
-    # All that is older than the history goes into one extra week, which only keeps its products listed.
     weekly = materialize(
         sales.where(F.col("product_sold").isNotNull() & (F.col("quantity") > 0))
         .where(F.col("sold_at") < moment(first_week.isoformat()))
-        .groupBy("product_sold", F.greatest(week, F.lit(-HISTORY_WEEKS - 1)).alias("week"))
+        .groupBy("product_sold", week.alias("week"))
         .agg(F.sum("quantity").cast("double").alias("units"))
     )
-    start = max(weekly.agg(F.min("week")).first()[0] or -1, -HISTORY_WEEKS)
-    units = F.coalesce(F.col("series")[F.col("week")], F.lit(0.0))
+    stretches = _recorded_stretches(weekly)
+    recorded = F.transform(constant(stretches, "array<array<int>>"), lambda ends: F.sequence(ends[0], ends[1]))
+    series = F.map_from_entries(F.collect_list(F.struct("week", "units")))
+    timeline = Window.partitionBy("product_sold").orderBy("week")
     grid = (
         weekly.groupBy("product_sold")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("series"))
-        .withColumn("week", F.explode(F.sequence(F.lit(start), F.lit(-1))))
-        .select("product_sold", "week", (F.col("week") - start + 1).alias("weeks_seen"), units.alias("units"))
+        .agg(series.alias("series"), F.min("week").alias("first"))
+        .withColumn("week", F.explode(F.flatten(recorded)))
+        # Before the latest stretch a product is known to exist only from its first sale on.
+        .where(F.col("week") >= F.least("first", F.lit(stretches[-1][0])))
+        .select("product_sold", "week", F.coalesce(F.col("series")[F.col("week")], F.lit(0.0)).alias("units"))
+        .withColumn("weeks_seen", F.row_number().over(timeline))
     )
-    timeline = Window.partitionBy("product_sold").orderBy("week")
     # Over long spans, the weeks before the records begin aren't counted as weeks without sales.
     means = {
         f"mean_{span}": F.sum("units").over(timeline.rowsBetween(1 - span, 0))
@@ -82,6 +87,17 @@ def _weekly_history(sales: DataFrame, first_week: date, weeks: int) -> DataFrame
     return grid.withColumns({**means, "outcomes": outcomes}).withColumn("tier", tier)
 
 
+def _recorded_stretches(weekly: DataFrame) -> list[list[int]]:
+    """The first and last week of each stretch with records, oldest first. The calendar bounds their number."""
+    stretches = []
+    for week in sorted({-1, *(row.week for row in weekly.select("week").distinct().collect())}):
+        if stretches and week - stretches[-1][1] - 1 <= LONGEST_LULL:
+            stretches[-1][1] = week
+        else:
+            stretches.append([week, week])
+    return stretches
+
+
 def _fit(history: DataFrame, weeks: int) -> dict[int, list[list[float]]]:
     """The coefficients for each volume tier and week ahead.
 

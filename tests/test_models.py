@@ -226,6 +226,20 @@ def test_forecasts_ignore_the_weeks_that_they_predict(spark, awkward_folder):
     assert_same_rows(rows_of(forecast_demand(sales, first_week)), rows_of(forecast_demand(past, first_week)))
 
 
+def test_a_stray_old_sale_counts_but_barely_moves_the_other_forecasts(spark, sample_folder):
+    sales = read_table(spark, sample_folder, SALES)
+    product = min(row.product_sold for row in orders(sample_folder, "product_sold", "sold_at"))
+
+    def forecasts(*quantities: int) -> tuple[np.ndarray, np.ndarray]:
+        strays = [sale(product_sold=product, sold_at=datetime(2015, 3, 3), quantity=units) for units in quantities]
+        rows = rows_of(forecast_demand(sales.union(table(spark, SALES, strays)), queries.FIRST_FORECAST_WEEK))
+        return tuple(np.array([row[3] for row in rows if (row[0] == product) == own]) for own in (True, False))
+
+    (_, plain), (small, others), (large, _) = forecasts(), forecasts(1), forecasts(50)
+    assert np.abs(others - plain).sum() < 0.002 * plain.sum()
+    assert not np.allclose(small, large)
+
+
 def test_every_sale_gets_one_finite_anomaly_score(spark, any_folder):
     scored = rows_of(queries.sale_anomaly_scores(spark, any_folder), *SALE_COLUMNS, "anomaly_score")
     assert Counter(row[:-1] for row in scored) == Counter(map(attrgetter(*SALE_COLUMNS), records(any_folder, SALES)))
