@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dialtally.functions.times import day_of
-from dialtally.operators.lookups import pick_by_key
+from dialtally.operators.lookups import near_values_of, pick_by_key
 from dialtally.schemas import DELIVERIES, TABLE_SCHEMAS
 from dialtally.sources.versions import AppendedTable
 
@@ -17,10 +17,14 @@ class RawStore:
         schema = StructType([*TABLE_SCHEMAS[DELIVERIES], StructField("load_no", IntegerType())])
         self._table = AppendedTable(spark, f"{folder}/raw_files", schema)
 
-    def ingest(self, deliveries: DataFrame) -> None:
-        """Add the offered files that aren't stored yet. Of the stored ones, only the ids are read."""
-        load_no = self._table.next_version()
-        new_files = pick_by_key(deliveries, self.files(), F.col("file_id"), "left_anti")
+    def ingest(self, deliveries: DataFrame, load_no: int | None = None) -> None:
+        """Add the offered files that aren't stored yet, as the next load or as `load_no` unless that is stored.
+
+        Of the stored files, only the ids around those of the offered ones are read.
+        """
+        load_no = self._table.next_version() if load_no is None else load_no
+        stored = self.files().where(near_values_of(deliveries, "file_id"))
+        new_files = pick_by_key(deliveries, stored, F.col("file_id"), "left_anti")
         self._table.write(new_files.withColumn("load_no", F.lit(load_no)), load_no)
 
     def files(self) -> DataFrame:

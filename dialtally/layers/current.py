@@ -57,5 +57,12 @@ class CurrentEmployees:
 
     def rows(self) -> DataFrame:
         """The present employees. `changed_at` is null on the rows that no change has replaced."""
-        present = self.ledger.rows().where(~F.col("change_kind").eqNullSafe("delete"))
-        return present.select("id", *EMPLOYEE_VALUES, "changed_at")
+        return _without_departures(self.ledger.rows()).select("id", *EMPLOYEE_VALUES, "changed_at")
+
+    def changes(self, version: int) -> DataFrame:
+        """The employees' values that a version of the ledger added, with `sign` 1, and took away, with -1."""
+        return _without_departures(self.ledger.all_changes(version)).select(*EMPLOYEE_VALUES, "sign")
+
+
+def _without_departures(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("change_kind").eqNullSafe("delete"))

@@ -52,10 +52,9 @@ class SalesTotals:
 
     def catch_up(self) -> None:
         """Account for each merge that the totals lack. After a stop there may be more than one."""
-        for version in self.sales.ledger.versions():
-            if version >= self._table.next_version():
-                totals = add_totals(self._table.read(), self._difference(version), self.KEYS)
-                self._table.write(totals.where(F.col("sale_count") > 0), version)
+        for version in self.sales.ledger.versions_from(self._table.next_version()):
+            totals = add_totals(self._table.read(), self._difference(version), self.KEYS)
+            self._table.write(totals.where(F.col("sale_count") > 0), version)
 
     def rows(self) -> DataFrame:
         """The present totals."""

@@ -4,7 +4,8 @@ A few corrections reach back months, so rewriting the files that a load touches
 every time. The table is kept like a ledger instead: a merge enters the rows that win, with `sign` 1, and
 cancels the entries that they displace, with `sign` -1. It never writes more than twice its load.
 
-Entries are partitioned by blocks of neighbouring ids, and a merge looks only at the blocks of its load.
+Entries are partitioned by blocks of neighbouring ids and sorted by id, and a merge reads only the pages around the
+ids of its load. When small versions are folded, entries and their cancellations drop out together.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from dialtally.operators.lookups import pick_by_key
+from dialtally.operators.lookups import near_values_of, pick_by_key, split_off_repeats
 from dialtally.sources.versions import PART, AppendedTable, in_few_files, parts_of
 from dialtally.workspace import scratch_scope
 
@@ -36,22 +37,22 @@ class Ledger:
         self._columns = schema.names
         self._order = [*precedence, *(name for name in schema.names if name not in ("id", *precedence))]
         bookkeeping = [StructField(name, IntegerType()) for name in ("entered_in", "sign")]
-        self._table = AppendedTable(spark, root, StructType([*schema, *bookkeeping]))
+        self._table = AppendedTable(spark, root, StructType([*schema, *bookkeeping]), _settle)
 
     def open_with(self, rows: DataFrame) -> None:
         """Enter `rows` as they are, unless the table has been started. An id's rows stand or fall together."""
         opening = self._table.read(parts=()).unionByName(rows, allowMissingColumns=True)
-        entries = opening.withColumns({"entered_in": F.lit(1), "sign": F.lit(1), PART: _id_partition()})
-        self._table.write(in_few_files(entries), 1)
+        entries = opening.withColumns({"entered_in": F.lit(1), "sign": F.lit(1)})
+        self._table.write(_filed(entries), 1)
 
     @scratch_scope()
     def merge(self, load: DataFrame) -> None:
         """Take in a load of rows that all have an id, as the next version."""
-        version, parts = self._table.next_version(), parts_of(load, _id_partition())
+        version = self._table.next_version()
         contenders = load.select(*self._columns, F.lit(version).alias("entered_in"))
         if version > 1:
-            entries = self._table.read(parts).drop("sign")
-            contenders = contenders.unionByName(pick_by_key(entries, load, F.col("id"), "left_semi"))
+            contenders = contenders.unionByName(self._entries_for(load).drop("sign"))
+        unopposed, contenders = split_off_repeats(contenders, "id")
 
         # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
         entered_in, winner, holder = F.col("entered_in"), F.col("winner"), F.col("holder")
@@ -63,24 +64,48 @@ class Ledger:
             .select("id", F.stack(F.lit(2), F.lit(1), winner, F.lit(-1), holder).alias("sign", "entry"))
             .where(F.col("entry").isNotNull())
             .select("id", "entry.*", "sign")
-            .withColumn(PART, F.when(F.col("sign") == 1, _id_partition()).otherwise(_CANCELLATIONS))
             .drop("seniority")
         )
-        self._table.write(in_few_files(changes) if len(parts) > 1 else changes, version)
+        self._table.write(_filed(changes.unionByName(unopposed.withColumn("sign", F.lit(1)))), version)
 
     def rows(self) -> DataFrame:
         """The entries that still stand."""
         entries, cancellations = self._table.read().where(F.col("sign") == 1), self._table.read([_CANCELLATIONS])
         return entries.join(cancellations, ["id", "entered_in"], "left_anti").select(self._columns)
 
-    def versions(self) -> list[int]:
-        """The versions so far, oldest first."""
-        return self._table.versions()
+    def versions_from(self, first: int) -> range:
+        """The versions from `first` on, oldest first."""
+        return range(first, self._table.next_version())
 
     def changes(self, version: int) -> DataFrame:
-        """The row that a version entered for each id, and the one that it displaced, with their `sign`."""
+        """The row that a version entered for each id, and one that it displaced, with their `sign`."""
         return self._table.added_in(version).drop("entered_in")
 
+    def all_changes(self, version: int) -> DataFrame:
+        """Like `changes`, but with every displaced row of an id that was opened with several."""
+        added = self._table.added_in(version)
+        cancellations = added.where(F.col("sign") == -1)
+        displaced = self._entries_for(cancellations).join(cancellations, ["id", "entered_in"], "left_semi")
+        opening = displaced.where(F.col("entered_in") == 1).withColumn("sign", F.lit(-1))
+        return added.where((F.col("sign") == 1) | (F.col("entered_in") > 1)).unionByName(opening).drop("entered_in")
+
+    def _entries_for(self, rows: DataFrame) -> DataFrame:
+        """The stored entries with the ids of `rows`."""
+        nearby = self._table.read(parts_of(rows, _id_partition())).where(near_values_of(rows, "id"))
+        return pick_by_key(nearby, rows, F.col("id"), "left_semi")
+
+
+def _filed(entries: DataFrame) -> DataFrame:
+    part = F.when(F.col("sign") == 1, _id_partition()).otherwise(_CANCELLATIONS)
+    return in_few_files(entries.withColumn(PART, part), "id")
+
+
+def _settle(rows: DataFrame, versions: range) -> DataFrame:
+    """The rows of some versions without the entries that were both made and cancelled in them."""
+    cancellations = rows.where(F.col("sign") == -1)
+    standing = rows.where(F.col("sign") == 1).join(cancellations, ["id", "entered_in"], "left_anti")
+    return _filed(standing.unionByName(cancellations.where(F.col("entered_in") < versions.start)))
+
 
 def _id_partition() -> Column:
     """Blocks wrap around, so that scattered ids can't make ever more partitions."""

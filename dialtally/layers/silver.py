@@ -6,16 +6,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialtally.concurrency import run_together
 from dialtally.functions.addresses import is_standard
 from dialtally.functions.text import labels_where
 from dialtally.operators.employees import join_employees, known_callers
+from dialtally.operators.lookups import split_off_repeats
 from dialtally.operators.ranking import with_first_flag
 from dialtally.operators.skew import HotKeys, spread_join
 from dialtally.quality.gate import enforce
 from dialtally.quality.suites import EXPECTED_ROWS, full_suite
 from dialtally.schemas import ACTIVITY, EMPLOYEE_VALUES, PROFILE, SALES
 from dialtally.sources.tables import Tables, write_table, write_tables
-from dialtally.workspace import materialize
+from dialtally.workspace import materialize, scratch_scope
+
+UNKNOWN_CALLER = "unknown_caller"
 
 
 class Screened(NamedTuple):
@@ -32,6 +36,7 @@ def enrich_sales(sales: DataFrame, activity: DataFrame, profile: DataFrame) -> D
     return spread_join(attributed, sellers, ["caller_id"]).select(*sales.columns, *EMPLOYEE_VALUES)
 
 
+@scratch_scope()
 def store_enriched_sales(
     tables: Tables, folder: str, expected_rows: Mapping[str, int] = EXPECTED_ROWS
 ) -> DataFrame:
@@ -43,24 +48,33 @@ def store_enriched_sales(
 def judge_sales(sales: DataFrame, activity: DataFrame) -> DataFrame:
     """Every sale with the `reasons` to reject it, null if there are none.
 
-    Of the rows that share an id, the one received last is the sale and the others are surplus.
+    Of the rows that share an id, the one received last is the sale and the others are surplus. Only those rows are
+    ranked, and only the unknown callers are looked up, so the other sales aren't shuffled while flaws are few.
     """
     newest_first = [F.desc("received_at"), *map(F.desc, sales.drop("id", "received_at").columns)]
-    flagged = with_first_flag(sales, ["id"], newest_first, "is_current")
-    callers = known_callers(activity, "is_known")
-    looked_up = spread_join(flagged, callers, ["caller_id"], "left", HotKeys(sales, ["caller_id"]))
+    has_id, callers = F.col("id").isNotNull(), sales.select("caller_id").dropna().distinct()
+    (single, repeated), strangers = run_together(
+        sales.sparkSession,
+        lambda: split_off_repeats(sales.where(has_id), "id"),
+        lambda: materialize(callers.join(known_callers(activity, "is_known"), "caller_id", "left_anti")),
+    )
+    unrivalled = single.unionByName(sales.where(~has_id)).withColumn("is_current", F.lit(True))
+    flagged = unrivalled.unionByName(with_first_flag(repeated, ["id"], newest_first, "is_current"))
+    strangers = strangers.withColumn("is_stranger", F.lit(True))
+    looked_up = spread_join(flagged, strangers, ["caller_id"], "left", HotKeys(sales, ["caller_id"]))
     reasons = labels_where(
         {
-            "null_id": F.col("id").isNull(),
-            "surplus_id": F.col("id").isNotNull() & ~F.col("is_current"),
+            "null_id": ~has_id,
+            "surplus_id": ~F.col("is_current"),
             "negative_age": F.col("age") < 0,
             "negative_quantity": F.col("quantity") < 0,
-            "unknown_caller": F.col("is_known").isNull(),
+            UNKNOWN_CALLER: F.col("caller_id").isNull() | F.col("is_stranger"),
         }
     )
     return looked_up.select(*sales.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
+@scratch_scope()
 def screen_sales(sales: DataFrame, activity: DataFrame, folder: str) -> Screened:
     """Store the clean sales and the quarantine. One write makes both, so together they are the input."""
     verdict = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantine")
@@ -89,6 +103,7 @@ def judge_employees(activity: DataFrame, profile: DataFrame) -> DataFrame:
     return calls.join(details, "id", "full").select("id", "activity.*", "profile.*", reasons.alias("reasons"))
 
 
+@scratch_scope()
 def screen_employees(activity: DataFrame, profile: DataFrame, folder: str) -> Screened:
     """Store one row per trustworthy employee, and the input rows of all others in a quarantine.
 

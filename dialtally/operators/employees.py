@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.sizes import fits_broadcast
+from dialtally.operators.skew import pair_join
 
 
 def join_employees(activity: DataFrame, profile: DataFrame) -> DataFrame:
-    """Each employee's call activity next to their profile.
-
-    Both sides go into the join straight from their scans, so adaptive execution can split a hot id on either.
-    """
-    return activity.join(profile, "id")
+    """Each employee's call activity next to their profile. The pairs of a much repeated id come from many tasks."""
+    return pair_join(activity, profile, "id")
 
 
 def profiles_by_department(activity: DataFrame, profile: DataFrame) -> DataFrame:

@@ -1,12 +1,22 @@
 """Picking a few rows out of a wide table by their key, without shuffling the table."""
 
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dialtally.operators.sizes import fits_broadcast
 from dialtally.workspace import materialize
 
+# Parquet checks each page against this many ranges at most.
+MAX_RANGES = 32
+
+# Ranges are pieced together from blocks of 2**20 numbers. The blocks wrap around, which bounds their number.
+_BLOCK_BITS = 20
+_BLOCKS = 2**16
+
 
 def pick_by_key(wide: DataFrame, other: DataFrame, key: Column, how: Literal["left_semi", "left_anti"]) -> DataFrame:
     """The rows of `wide` whose `key` occurs in `other`, or doesn't. The key must never be null.
@@ -19,3 +29,38 @@ def pick_by_key(wide: DataFrame, other: DataFrame, key: Column, how: Literal["le
         return keyed.join(others, "_key", how).select(wide.columns)
     picked = materialize(keyed.select("_key").distinct().join(others, "_key", how))
     return keyed.join(picked, "_key", "left_semi").select(wide.columns)
+
+
+def split_off_repeats(wide: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to have their `key` to themselves, and all others. The key must never be null.
+
+    Repeats are found from the key column alone. If they are few enough to broadcast, a caller has only their rows to
+    shuffle. Otherwise setting them apart would itself take a shuffle, and all rows are returned as the others.
+    """
+    repeated = materialize(wide.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key))
+    if not fits_broadcast(repeated):
+        return wide.limit(0), wide
+    return tuple(wide.join(repeated, key, how).select(wide.columns) for how in ("left_anti", "left_semi"))
+
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for all the whole numbers, and the null, that `rows` have in `column`.
+
+    It is a few ranges, which a scan can use to skip the parts of sorted files that lie between them.
+    """
+    number = F.col(column)
+    block = F.pmod(F.shiftright(number.cast("long"), _BLOCK_BITS), F.lit(_BLOCKS))
+    extremes = rows.groupBy(block).agg(F.min(number), F.max(number)).collect()
+    ranges = []
+    for low, high in sorted((low, high) for _, low, high in extremes if low is not None):
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+
+    by_gap_before = sorted(range(1, len(ranges)), key=lambda index: ranges[index - 1][1] - ranges[index][0])
+    firsts = sorted([0, *by_gap_before[: MAX_RANGES - 1]]) if ranges else []
+    conditions = [number.between(ranges[first][0], ranges[end - 1][1]) for first, end in zip(firsts, [*firsts[1:], 0])]
+    if any(low is None for _, low, _ in extremes):
+        conditions.append(number.isNull())
+    return reduce(or_, conditions, F.lit(False))

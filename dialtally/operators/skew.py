@@ -21,9 +21,14 @@ MAX_HOT_KEYS = 100_000
 # How many rows of a slice the size estimate gets to see, which makes it accurate to about a tenth.
 _PROBES_PER_SLICE = 100
 
+# A key's pairs are cut into no more cells than it takes to keep all tasks about equally busy.
+_CELLS_PER_TASK = 8
+
 SLICES = "_slices"
 SLICE = "_slice"
 _FINGERPRINT = "_fingerprint"
+_GRID = "_grid"
+_CELL = ("_left_slice", "_right_slice")
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -122,3 +127,43 @@ def group_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         left.withColumn("_group", group), right.withColumn("_group", group).drop(*keys), ["_group"], how
     )
     return joined.drop("_group")
+
+
+def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may repeat on both sides, and so make far more rows than it has.
+
+    The pairs of such a key are laid out as a grid of tasks: each row is dealt to one slice of its own side, and is
+    repeated for every slice of the other. Without such keys this is the plain join, after a count of both keys.
+    """
+    spark = left.sparkSession
+    slice_size, tasks = rows_per_slice(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
+    fingerprint = F.xxhash64(F.col(key).cast(sides.schema[key].dataType))
+    lefts, rights = F.count_if("on_left"), F.count_if(~F.col("on_left"))
+    pairs = lefts.cast("double") * rights
+    cells = F.least(pairs / slice_size, F.lit(_CELLS_PER_TASK * tasks))
+    # The grid that repeats the fewest rows has the proportions of the two sides.
+    height = F.ceil(F.least(F.sqrt(F.try_divide(cells * lefts, rights)), cells))
+    grid = F.array(height, F.ceil(F.try_divide(cells, height)))
+    crowded = (
+        sides.dropna(subset=key)
+        .groupBy(fingerprint.alias(_FINGERPRINT))
+        .agg(pairs.alias("pairs"), grid.alias(_GRID))
+        .where(F.col("pairs") > slice_size)
+        .orderBy(F.desc("pairs"))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
+    if not len(crowded):
+        return left.join(right, key)
+    grids = F.broadcast(spark.createDataFrame(crowded.drop_columns("pairs")))
+
+    def lay_out(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col(_GRID)[index].cast("int"), F.lit(1)) for index in (side, 1 - side))
+        marked = rows.withColumn(_FINGERPRINT, fingerprint).join(grids, _FINGERPRINT, "left")
+        dealt = with_slice(marked.withColumn(SLICES, own)).withColumnRenamed(SLICE, _CELL[side])
+        repeated = dealt.withColumn(_CELL[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+        # Adaptive execution goes by the size of the input, and would merge a number of tasks left open to it.
+        return repeated.drop(_FINGERPRINT, _GRID, SLICES).repartition(tasks, key, *_CELL)
+
+    return lay_out(left, 0).join(lay_out(right, 1), [key, *_CELL]).drop(*_CELL)

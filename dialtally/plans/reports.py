@@ -15,7 +15,6 @@ from dialtally.functions.numbers import as_percent, success_rate
 from dialtally.operators.employees import join_employees, profiles_by_department, sales_by
 from dialtally.operators.ranking import top_ranks
 from dialtally.operators.skew import spread_join
-from dialtally.workspace import materialize
 
 HOME_COUNTRY = "Netherlands"
 BONUS_RATE = 0.75
@@ -35,7 +34,7 @@ def top_sellers(activity: DataFrame, profile: DataFrame, area: str = "IT", count
     """The `count` employees of one department with the highest sales amount."""
     members = activity.where(F.col("area") == area)
     contenders = profiles_by_department(members, profile).select(profile.columns).orderBy(*profile_order()).limit(count)
-    return join_employees(members, contenders).orderBy(*seller_order()).limit(count)
+    return members.join(contenders, "id").orderBy(*seller_order()).limit(count)
 
 
 def split_addresses(rows: DataFrame, column: str = "address") -> DataFrame:
@@ -52,16 +51,13 @@ def mailing_list(activity: DataFrame, profile: DataFrame, area: str = "Marketing
     return split_addresses(members).select("street_address", "zip_code")
 
 
-def department_totals(employees: DataFrame) -> DataFrame:
-    """Head count, revenue and call success rate per department, from joined employee rows.
+def department_figures(revenue: Column, calls_made: Column, calls_successful: Column) -> list[Column]:
+    """A department's totals as management reads them.
 
     The rate is all successes over all calls, so an employee weighs in by the calls they made.
     """
-    return employees.groupBy("area").agg(
-        F.count("*").alias("employee_count"),
-        F.round(F.sum("sales_amount"), 2).alias("total_sales_amount"),
-        as_percent(F.try_divide(F.sum("calls_successful"), F.sum("calls_made"))).alias("call_success_rate"),
-    )
+    rate = as_percent(F.try_divide(calls_successful, calls_made))
+    return [F.round(revenue, 2).alias("total_sales_amount"), rate.alias("call_success_rate")]
 
 
 def department_breakdown(activity: DataFrame, profile: DataFrame) -> DataFrame:
@@ -77,20 +73,20 @@ def department_breakdown(activity: DataFrame, profile: DataFrame) -> DataFrame:
         (F.col("revenue") * F.col("activity_rows")).alias("sales_amount"),
         *((F.col(counter) * F.col("profile_rows")).alias(counter) for counter in counters),
     )
-    return department_totals(weighted).drop("employee_count")
+    return weighted.groupBy("area").agg(*department_figures(*map(F.sum, ["sales_amount", *counters])))
 
 
 def rank_performers(activity: DataFrame, profile: DataFrame, above: float = BONUS_RATE, ranks: int = 3) -> DataFrame:
     """Each department's best employees with a `success_rate` strictly `above` a bar; revenue settles ties.
 
-    A first ranking sees only each id's best revenue. Its few winners are stored, and only they get names.
+    A first ranking sees only each id's best revenue. Only its few winners get names.
     """
     best_first = [F.desc("success_rate"), F.desc("sales_amount")]
     rated = activity.select("id", "area", success_rate().alias("success_rate"))
     best_revenue = profile.groupBy("id").agg(F.max("sales_amount").alias("sales_amount"))
     qualified = spread_join(rated.where(F.col("success_rate") > above), best_revenue, ["id"])
-    contenders = materialize(top_ranks(qualified, ["area"], best_first, ranks).select(rated.columns))
-    return top_ranks(join_employees(contenders, profile), ["area"], best_first, ranks)
+    contenders = top_ranks(qualified, ["area"], best_first, ranks).select(rated.columns)
+    return top_ranks(contenders.join(profile, "id"), ["area"], best_first, ranks)
 
 
 def top_performers(activity: DataFrame, profile: DataFrame, above: float = BONUS_RATE, ranks: int = 3) -> DataFrame:
@@ -115,8 +111,12 @@ def top_products(sales: DataFrame, activity: DataFrame, country: str = HOME_COUN
 
 
 def seller_units(sales: DataFrame, profile: DataFrame, identity: str = "name") -> DataFrame:
-    """Units sold per country and seller. Namesakes count as one seller unless `identity` is "id"."""
-    return sales_by(sales, profile, identity, ["country"]).select("country", identity, "total_quantity")
+    """Units sold per country and seller.
+
+    By name, namesakes are one seller and a repeated profile counts repeatedly. By "id", every sale counts once.
+    """
+    sellers = profile.select("id").distinct() if identity == "id" else profile
+    return sales_by(sales, sellers, identity, ["country"]).select("country", identity, "total_quantity")
 
 
 def country_leaders(units: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ can simply be repeated. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,11 @@ PART = "part"
 # Superseded snapshots linger for this many writes, since a reader may still be at work on one.
 KEPT_EDITIONS = 10
 
+# This many neighbouring folders of an appended table are folded into one, if they hold no more bytes than this.
+# Larger ones have large files already.
+FOLD_WIDTH = 4
+FOLD_BYTES = 8 * 1024**3
+
 
 class VersionedTable:
     """The numbered versions under `root`. Subclasses say how they add up to the table's rows."""
@@ -33,21 +39,44 @@ class VersionedTable:
         markers = self._files.glob(f"{self.root}/version=*/_SUCCESS")
         return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
+    def latest_version(self, as_of: int | None = None) -> int | None:
+        """The last finished version, or the last up to `as_of`. Only the newest folders are looked into."""
+        begun = [span.start for span in self._spans() if len(span) == 1 and (as_of is None or span.start <= as_of)]
+        return next(filter(self.has_version, sorted(begun, reverse=True)), None)
+
     def next_version(self) -> int:
         """The number for the next write, starting from 1."""
-        return max(self.versions(), default=0) + 1
+        return (self.latest_version() or 0) + 1
+
+    def is_replay(self, version: int) -> bool:
+        """Whether a version has had its turn, in a table whose versions must come in order."""
+        if version > (due := self.next_version()):
+            raise ValueError(f"Load {due} must be finished before load {version}.")
+        return version < due
+
+    def has_version(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return self._files.exists(f"{self._folder(version)}/_SUCCESS")
 
     def write(self, rows: DataFrame, version: int) -> bool:
         """Store `rows` as `version` unless that version is finished already, and tell whether it did."""
-        if self._files.glob(f"{self._folder(version)}/_SUCCESS"):
+        if self.has_version(version):
             return False
+        self._write(rows, self._folder(version))
+        return True
+
+    def _spans(self) -> list[range]:
+        """The versions that each folder is meant to hold, whether it is finished or not."""
+        names = (re.search(r"=(\d+)(?:-(\d+))?$", folder) for folder in self._files.glob(f"{self.root}/version*=*"))
+        return [range(int(name[1]), int(name[2] or name[1]) + 1) for name in names if name]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.partitionBy(PART) if PART in rows.columns else rows.write
         options = {
             "partitionOverwriteMode": "static",
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
-        writer.mode("overwrite").options(**options).parquet(self._folder(version))
-        return True
+        writer.mode("overwrite").options(**options).parquet(folder)
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -59,21 +88,72 @@ class VersionedTable:
 
 
 class AppendedTable(VersionedTable):
-    """A table to which every version adds rows."""
+    """A table to which every version adds rows.
+
+    Small versions are folded by fours into folders `versions=<first>-<last>`, and those by fours again, so the
+    files that a read opens grow only with the logarithm of the number of writes. A fold counts once it is
+    finished, and what it replaces stays as it is.
+
+    Args:
+        fold: Turns the rows of a range of versions into rows that mean the same, partitioned and sorted for storage.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        fold: Callable[[DataFrame, range], DataFrame] = lambda rows, _: rows.hint("rebalance"),
+    ):
+        super().__init__(spark, root, schema)
+        self._fold = fold
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        finished = self.versions()
-        if parts is None:
-            return self._read([self._folder(version) for version in finished])
-        wanted = {f"{version}/{PART}={part}" for version in finished for part in parts}
-        present = self._files.glob(f"{self.root}/version=*/{PART}=*")
-        return self._read([folder for folder in present if folder.rpartition("version=")[2] in wanted])
+        folders = [self._span_folder(span) for span in self._cover()]
+        if parts is not None:
+            wanted = {f"{PART}={part}" for part in parts}
+            present = (path for folder in folders for path in self._files.glob(f"{folder}/{PART}=*"))
+            folders = [path for path in present if path.rpartition("/")[2] in wanted]
+        return self._read(folders)
+
+    def write(self, rows: DataFrame, version: int) -> bool:
+        written = super().write(rows, version)
+        width = FOLD_WIDTH
+        while end := (version + 1) // width * width:
+            # The very first versions usually hold the bulk of the table, and are left alone.
+            self._fold_span(range(max(end - width, FOLD_WIDTH), end))
+            width *= FOLD_WIDTH
+        return written
 
     def added_in(self, version: int) -> DataFrame:
         """The rows that one finished version added."""
         return self._read([self._folder(version)])
 
+    def _span_folder(self, span: range) -> str:
+        return self._folder(span.start) if len(span) == 1 else f"{self.root}/versions={span[0]}-{span[-1]}"
+
+    def _is_finished(self, span: range) -> bool:
+        return self._files.exists(f"{self._span_folder(span)}/_SUCCESS")
+
+    def _cover(self) -> list[range]:
+        """The fewest finished folders that hold every finished version once."""
+        cover = []
+        for span in sorted(self._spans(), key=lambda span: (span.start, -len(span))):
+            if not (cover and span.start in cover[-1]) and self._is_finished(span):
+                cover.append(span)
+        return cover
+
+    def _fold_span(self, span: range) -> None:
+        """Fold a range of versions if all are finished and small. A fold that was stopped is made again."""
+        if not span or self._is_finished(span):
+            return
+        inside = [part for part in self._cover() if part.start in span]
+        folders = [self._span_folder(part) for part in inside]
+        is_small = all(size <= FOLD_BYTES for size in accumulate(map(self._files.size, folders)))
+        if is_small and sum(map(len, inside)) == len(span):
+            self._write(self._fold(self._read(folders), span), self._span_folder(span))
+
 
 class SnapshotTable(VersionedTable):
     """A table of which every version is a complete new edition.
@@ -88,8 +168,8 @@ class SnapshotTable(VersionedTable):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The latest edition, or the latest up to version `as_of`."""
-        versions = [version for version in self.versions() if as_of is None or version <= as_of]
-        return self._read([self._folder(version) for version in versions[-1:]])
+        latest = self.latest_version(as_of)
+        return self._read([] if latest is None else [self._folder(latest)])
 
     def write(self, rows: DataFrame, version: int) -> bool:
         written = super().write(rows, version)
@@ -100,9 +180,12 @@ class SnapshotTable(VersionedTable):
         return written
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that each partition gets few files, and yet a large one is written by many tasks."""
-    return rows.hint("rebalance", PART)
+def in_few_files(rows: DataFrame, sorted_by: str) -> DataFrame:
+    """Shuffle rows so that each partition gets few files, and yet a large one is written by many tasks.
+
+    The files are sorted, so a reader that asks for ranges of `sorted_by` skips most of their pages.
+    """
+    return rows.hint("rebalance", PART).sortWithinPartitions(PART, sorted_by)
 
 
 def parts_of(rows: DataFrame, part: Column) -> set[int]:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from dialtally.deliveries.loading import load_tolerantly
 from dialtally.functions.times import day_of
-from dialtally.operators.lookups import pick_by_key
+from dialtally.operators.lookups import near_values_of, pick_by_key
 from dialtally.operators.unions import union_labelled
 from dialtally.schemas import CSV_LAYOUTS, DATASETS, DELIVERIES, SALES, TABLE_SCHEMAS
 from dialtally.sources.versions import PART, AppendedTable, in_few_files, parts_of
@@ -54,13 +54,13 @@ class SalesDeduplication(StreamingJob):
 
     A repeat may come any time later, so nothing could ever be dropped from a state store, which would become
     a second copy of all sales. The stored table serves as the memory instead. It is partitioned by month of
-    sale, and a micro-batch is compared only with those records of its months that agree in id and time.
+    sale and sorted by id, so a micro-batch reads only the pages of its months that lie around its own ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._schema = StructType([field for field in TABLE_SCHEMAS[SALES] if field.name != "received_at"])
-        self._table = AppendedTable(spark, f"{folder}/distinct_sales", self._schema)
+        self._table = AppendedTable(spark, f"{folder}/distinct_sales", self._schema, lambda rows, _: _filed(rows))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"distinct_sales": stream.select(self._schema.names).writeStream.foreachBatch(self.process)}
@@ -69,17 +69,21 @@ class SalesDeduplication(StreamingJob):
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Append the records of one micro-batch that haven't been seen before."""
         fresh = records.distinct()
-        if self._table.versions():
-            months = self._table.read(parts_of(records, _month_partition()))
-            similar = pick_by_key(months, records, F.xxhash64("id", "sold_at"), "left_semi")
+        if self._table.latest_version() is not None:
+            nearby = self._table.read(parts_of(records, _month_partition())).where(near_values_of(records, "id"))
+            similar = pick_by_key(nearby, records, F.xxhash64("id", "sold_at"), "left_semi")
             same = [F.col(f"fresh.{column}").eqNullSafe(F.col(f"stored.{column}")) for column in fresh.columns]
             fresh = fresh.alias("fresh").join(similar.alias("stored"), same, "left_anti")
-        self._table.write(in_few_files(fresh.withColumn(PART, _month_partition())), batch_id)
+        self._table.write(_filed(fresh), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
+def _filed(records: DataFrame) -> DataFrame:
+    return in_few_files(records.withColumn(PART, _month_partition()), "id")
+
+
 def _month_partition() -> Column:
     month = F.year(day_of("sold_at")) * 12 + F.month(day_of("sold_at"))
     return F.coalesce(F.pmod(month, F.lit(MONTH_PARTITIONS)), F.lit(-1))

@@ -1,13 +1,19 @@
 """Management reports that stay current. They share their definitions with the batch reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dialtally.functions.numbers import sum_or_zero
 from dialtally.layers.current import CurrentEmployees
+from dialtally.operators.lookups import near_values_of
+from dialtally.operators.totals import add_totals
 from dialtally.plans import reports
-from dialtally.sources.versions import SnapshotTable
+from dialtally.sources.versions import AppendedTable, SnapshotTable
 from dialtally.streaming.jobs import RunningTotals, StreamingJob
+from dialtally.workspace import materialize, scratch_scope
+
+_COUNTERS = ("calls_made", "calls_successful")
 
 
 class LiveTopProducts(StreamingJob):
@@ -40,44 +46,80 @@ class LiveTopProducts(StreamingJob):
 class LiveBestSalespeople(StreamingJob):
     """Each country's best salesperson, from a stream of sales.
 
-    Everybody's totals are kept, since a returned order can put the leader behind.
+    A micro-batch appends only its own units, and sets its sellers' totals against the leaders so far. All sellers of
+    a country are ranked anew only when returned orders have lowered its highest total.
     """
 
     UNITS = "country string, name string, total_quantity long"
+    KEYS = ("country", "name")
 
     def __init__(self, profile: DataFrame, folder: str):
         super().__init__(profile.sparkSession, folder)
         self._profile = profile
-        self._units = RunningTotals(self.spark, f"{folder}/seller_units", self.UNITS)
+        self._units = AppendedTable(self.spark, f"{folder}/seller_units", f"{self.UNITS}, slot long", self._filed)
         self._leaders = SnapshotTable(self.spark, f"{folder}/best_salespeople", self.UNITS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sales = stream.select("caller_id", "country", "quantity")
         return {"best_salespeople": sales.writeStream.foreachBatch(self.process)}
 
+    @scratch_scope()
     def process(self, sales: DataFrame, batch_id: int) -> None:
         """Count one micro-batch of sales, and publish the new leaders."""
-        units = self._units.add(reports.seller_units(sales, self._profile), ["country", "name"], batch_id)
-        self._leaders.write(reports.country_leaders(units), batch_id)
+        self._units.write(self._filed(reports.seller_units(sales, self._profile)), batch_id)
+        if self._leaders.has_version(batch_id):
+            return
+        added, stored, earlier = self._units.added_in(batch_id), self._units.read(), self._leaders.read()
+        nearby = stored.where(near_values_of(added, "slot"))
+        touched = self._totals(nearby.join(added, "slot", "left_semi"))
+        untouched = earlier.withColumn("slot", self._slot()).join(added, "slot", "left_anti").drop("slot")
+        leaders = materialize(reports.country_leaders(touched.unionByName(untouched)))
+
+        def highest(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(F.struct("country").alias("market")).agg(F.max("total_quantity").alias(name))
+
+        fallen = highest(leaders, "after").join(highest(earlier, "before"), "market")
+        fallen = fallen.where(F.col("after") < F.col("before"))
+        if not fallen.isEmpty():
+            in_fallen = F.struct("country") == F.col("market")
+            ranked_anew = reports.country_leaders(self._totals(stored.join(fallen, in_fallen, "left_semi")))
+            leaders = leaders.join(fallen, in_fallen, "left_anti").unionByName(ranked_anew)
+        self._leaders.write(leaders, batch_id)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
 
+    def _totals(self, units: DataFrame) -> DataFrame:
+        return units.groupBy(*self.KEYS).agg(F.sum("total_quantity").alias("total_quantity"))
+
+    def _slot(self) -> Column:
+        """A number to sort and find a seller's units by. Sellers who share one are simply looked at together."""
+        return F.shiftright(F.xxhash64(*self.KEYS), 28)
+
+    def _filed(self, units: DataFrame, _versions: range | None = None) -> DataFrame:
+        return self._totals(units).withColumn("slot", self._slot()).sortWithinPartitions("slot")
+
 
 class LiveDepartmentBreakdown(StreamingJob):
     """Head count, revenue and success rate per department, from a stream of personnel changes.
 
-    The figures are summed afresh from four columns of the stored employees. Adding and subtracting amounts
-    instead would let floating-point errors build up.
+    The totals follow the rows that each merge enters and displaces. Amounts are added as decimals, so no rounding
+    errors build up. One that no such decimal equals, such as NaN, is counted under its own value instead.
     """
 
     SCHEMA = "area string, employee_count long, total_sales_amount double, call_success_rate string"
+    TOTALS = (
+        "area string, odd_amount double, employees long, sales_amount decimal(38, 6), sales_amount_rows long, "
+        "calls_made long, calls_made_rows long, calls_successful long, calls_successful_rows long"
+    )
 
     def __init__(self, starting_employees: DataFrame, folder: str):
         super().__init__(starting_employees.sparkSession, folder)
         self._employees = CurrentEmployees(self.spark, folder)
         self._employees.start_from(starting_employees)
+        self._totals = SnapshotTable(self.spark, f"{folder}/department_totals", self.TOTALS)
         self._breakdown = SnapshotTable(self.spark, f"{folder}/department_breakdown", self.SCHEMA)
+        self._add_up_changes()
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"department_breakdown": stream.writeStream.foreachBatch(self.process)}
@@ -85,9 +127,38 @@ class LiveDepartmentBreakdown(StreamingJob):
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of changes, and publish the new breakdown."""
         self._employees.merge(changes)
-        self._breakdown.write(reports.department_totals(self._employees.rows()), batch_id)
+        self._add_up_changes()
+        self._breakdown.write(self._figures(), batch_id)
 
     def result(self) -> DataFrame:
-        if not self._breakdown.versions():
-            return reports.department_totals(self._employees.rows())
-        return self._breakdown.read()
+        return self._figures() if self._breakdown.latest_version() is None else self._breakdown.read()
+
+    @scratch_scope()
+    def _add_up_changes(self) -> None:
+        """Make a version of the totals for each version of the employees that they lack."""
+        amount, sign = F.col("sales_amount"), F.col("sign").cast("long")
+        decimal = amount.try_cast("decimal(18, 6)")
+        exact = decimal.cast("double").eqNullSafe(amount)
+        values = {"sales_amount": F.when(exact, decimal), **{name: F.col(name) for name in _COUNTERS}}
+        for version in self._employees.ledger.versions_from(self._totals.next_version()):
+            differences = self._employees.changes(version).select(
+                "area",
+                F.when(~exact, amount).alias("odd_amount"),
+                sign.alias("employees"),
+                *((sign * value).alias(name) for name, value in values.items()),
+                *(F.when(F.col(name).isNotNull(), sign).alias(f"{name}_rows") for name in values),
+            )
+            totals = add_totals(self._totals.read(), differences, ["area", "odd_amount"])
+            self._totals.write(totals.where(F.col("employees") > 0), version)
+
+    def _figures(self) -> DataFrame:
+        def if_filled(name: str, total: Column) -> Column:
+            return F.when(F.sum(f"{name}_rows") > 0, total)
+
+        revenue = sum_or_zero("sales_amount").cast("double") + sum_or_zero(F.col("odd_amount") * F.col("employees"))
+        made, successful = (if_filled(name, F.sum(name)) for name in _COUNTERS)
+        departments = self._totals.read().groupBy("area")
+        return departments.agg(
+            F.sum("employees").alias("employee_count"),
+            *reports.department_figures(if_filled("sales_amount", revenue), made, successful),
+        )

@@ -1,12 +1,14 @@
 """The streaming jobs when rows come in several micro-batches, and when a job is stopped in between."""
 
 import logging
+import math
 import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from dialtally.operators.employees import join_employees
 from dialtally.plans import duckdb_sql as plans_sql
 from dialtally.plans.queries import employee_join
 from dialtally.schemas import ACTIVITY, DELIVERIES, PROFILE, SALES, UPDATES
@@ -16,7 +18,17 @@ from dialtally.streaming.daily import DailyCountrySales, QualityMonitor
 from dialtally.streaming.ingest import DeliveryIngest, SalesDeduplication
 from dialtally.streaming.reports import LiveBestSalespeople, LiveDepartmentBreakdown, LiveTopProducts
 from tests.awkward_tables import awkward_tables
-from tests.support import NOON, arrow_table, assert_matches_sql, rows_of, sale, table, write_folder
+from tests.support import (
+    NOON,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    change,
+    rows_of,
+    sale,
+    table,
+    write_folder,
+)
 
 
 def session(spark, folder):
@@ -90,3 +102,29 @@ def test_the_monitor_warns_about_days_with_over_a_tenth_of_flawed_rows(spark, tm
         "1 of the 1 sales received on 2025-03-04 are flawed.",
         "2 of the 11 sales received on 2025-03-03 are flawed.",
     ]
+
+
+def test_a_returned_order_hands_the_lead_to_a_seller_from_an_earlier_batch(spark, tmp_path):
+    job = LiveBestSalespeople(table(spark, PROFILE, [(1, "Ann"), (2, "Bo"), (3, None)]), str(tmp_path))
+    elsewhere = ("Peru", "Bo", None)
+    batches = [
+        ([(1, None, 9), (2, None, 7), (3, None, 7), (2, "Peru", None)], [(None, "Ann", 9), elsewhere]),
+        ([(1, None, -5)], [(None, None, 7), (None, "Bo", 7), elsewhere]),
+        ([(2, None, -1)], [(None, None, 7), elsewhere]),
+        ([(1, None, 3), (1, "Peru", -2)], [(None, None, 7), (None, "Ann", 7), ("Peru", "Ann", -2)]),
+    ]
+    for batch_id, (orders, leaders) in enumerate(batches):
+        sales = [sale(caller_id=caller, country=country, quantity=quantity) for caller, country, quantity in orders]
+        job.process(table(spark, SALES, sales), batch_id)
+        assert rows_of(job.result()) == leaders
+    assert spark.read.parquet(f"{tmp_path}/seller_units/version=2").count() == 1
+
+
+def test_amounts_that_are_taken_back_leave_no_trace_in_the_breakdown(spark, tmp_path):
+    amounts = [(1, 0.1), (2, 1e300), (2, math.nan), (3, 5.0)]
+    profiles = table(spark, PROFILE, [{"id": number, "sales_amount": amount} for number, amount in amounts])
+    calls = table(spark, ACTIVITY, [(1, "IT", 4, 1), (2, "IT", 6, 6), (3, "HR", 1, 1)])
+    job = LiveDepartmentBreakdown(join_employees(calls, profiles), str(tmp_path))
+    assert_same_rows(rows_of(job.result()), [("HR", 1, 5.0, "100.00%"), ("IT", 3, math.nan, "81.25%")])
+    job.process(table(spark, UPDATES, [change(1, id=2, change_kind="delete"), change(2, id=3, area="HR")]), 0)
+    assert rows_of(job.result()) == [("HR", 1, None, None), ("IT", 1, 0.1, "25.00%")]

@@ -5,7 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from dialtally import workspace
+from dialtally.concurrency import run_together
+from dialtally.plans.reports import top_performers
+from dialtally.quality.gate import enforce
+from dialtally.quality.suites import full_suite
+from dialtally.schemas import ACTIVITY, PROFILE
 from dialtally.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from tests.small_team import TEAM
+from tests.support import table
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
@@ -13,7 +21,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     before = set(shared.glob("scratch-*"))
     with scratch_scope():
         assert materialize(spark.range(3)).count() == 3
-        assert len(set(shared.glob("scratch-*")) - before) == 1
+        run_together(spark, lambda: materialize(spark.range(1)))
+        assert len(set(shared.glob("scratch-*")) - before) == 2
     assert set(shared.glob("scratch-*")) == before
 
     lasting = materialize(spark.range(4))
@@ -22,7 +31,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 4
 
 
-def test_a_cluster_is_never_given_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_the_checks_and_the_ranking_of_performers_need_no_folder(spark, monkeypatch):
+    monkeypatch.delattr(workspace, "shared_folder")
+    tables = {dataset: table(spark, dataset, rows) for dataset, rows in TEAM.items()}
+    assert enforce(tables, full_suite()).count() == 17
+    assert top_performers(tables[ACTIVITY], tables[PROFILE]).count() == 4
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_never_given_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
