@@ -4,12 +4,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from dialtally.plans.journal import RunJournal
 from dialtally.plans.run import DEFAULT_OUTPUT, run_reports
 from dialtally.quality.gate import QualityCheckFailed
 from dialtally.quality.suites import EXPECTED_ROWS
 from dialtally.schemas import DATASETS
 from dialtally.session import build_session, log_to_console
 from dialtally.sources.csv_sink import PartFilesSink, SingleFileSink
+from dialtally.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--skip-intermediate", action="store_true", help="make only the basic checks")
     parser.add_argument("--infer-types", action="store_true", help="take the column types from the values")
     parser.add_argument("--part-files", action="store_true", help="publish each report as a folder of part files")
+    parser.add_argument("--journal", metavar="FOLDER", help="record the run in the journal that lies there")
     parser.add_argument(
         "--expected-rows",
         type=int,
@@ -35,13 +38,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the reports, and return the exit status: 0 if they were published, 1 after a halt."""
     options = _parser().parse_args(arguments)
     log_to_console()
+    spark = build_session()
     try:
         run_reports(
-            build_session(),
+            spark,
             options.activity,
             options.profile,
             options.sales,
@@ -50,6 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             skip_intermediate=options.skip_intermediate,
             expected_rows=dict(zip(DATASETS, options.expected_rows)),
             sink=PartFilesSink() if options.part_files else SingleFileSink(),
+            journal=RunJournal(spark, options.journal) if options.journal else None,
             infer_types=options.infer_types,
         )
     except QualityCheckFailed as halt:

@@ -5,7 +5,7 @@ surrounding WITH clause can put other rows in their place.
 """
 
 from dialtally.deliveries.duckdb_sql import DELIVERED_ACTIVITY, DELIVERED_PROFILE, DELIVERED_SALES
-from dialtally.quality.duckdb_sql import ALL_CHECKS, BASIC_CHECKS, POSTCODE, SPACE
+from dialtally.quality.duckdb_sql import ALL_CHECKS, BASIC_CHECKS, POSTCODE, SPACE, WARNINGS
 
 EMPLOYEES = """
 SELECT id, area, calls_made, calls_successful, name, address, sales_amount
@@ -66,9 +66,9 @@ QUALIFY rank() OVER (PARTITION BY country ORDER BY sum(quantity) DESC NULLS LAST
 """
 
 BEST_SALESPEOPLE_BY_ID = """
-SELECT country, p.id, sum(quantity)::BIGINT AS total_quantity
-FROM phone_sales s JOIN employee_profile p ON s.caller_id = p.id
-GROUP BY country, p.id
+SELECT country, caller_id AS id, sum(quantity)::BIGINT AS total_quantity
+FROM phone_sales WHERE caller_id IN (SELECT id FROM employee_profile)
+GROUP BY country, caller_id
 QUALIFY rank() OVER (PARTITION BY country ORDER BY sum(quantity) DESC NULLS LAST) = 1
 """
 
@@ -109,3 +109,24 @@ SELECT 'warning' AS kind, concat_ws('.', dataset, rule, column_name) AS item, ob
 FROM ({BASIC_CHECKS}) WHERE NOT passed
 UNION ALL SELECT 'output', output, row_count FROM ({CONTROL_FIGURES})
 """
+
+JOURNAL_OF_TWO_RUNS = f"""
+WITH warnings AS ({WARNINGS}),
+runs AS (SELECT run_no, run_no = 2 AND EXISTS (FROM warnings) AS halted FROM (VALUES (1), (2)) t(run_no)),
+entries(run_no, section, place, kind, item, detail, row_count) AS (
+    SELECT run_no, 1, 1, 'option', 'halt_on_failure', (run_no = 2)::VARCHAR, NULL FROM runs
+    UNION ALL SELECT run_no, 1, 2, 'option', 'skip_intermediate', 'false', NULL FROM runs
+    UNION ALL SELECT run_no, 2, seq, 'input', dataset, NULL, observed FROM runs, ({BASIC_CHECKS})
+              WHERE rule = 'row_count'
+    UNION ALL SELECT run_no, 3, seq, 'warning', dataset, message, NULL FROM runs, warnings WHERE halts OR NOT halted
+    UNION ALL SELECT run_no, 4, list_position(
+                  ['it_data', 'marketing_address_info', 'department_breakdown', 'top_3',
+                   'top_3_most_sold_per_department_netherlands', 'best_salesperson'], output
+              ), 'output', output, output || '/' || output || '.csv', row_count
+              FROM runs, ({CONTROL_FIGURES}) WHERE NOT halted
+    UNION ALL SELECT run_no, 5, 1, 'end', if(halted, 'halted', 'completed'), NULL, NULL FROM runs
+)
+SELECT run_no, row_number() OVER (PARTITION BY run_no ORDER BY section, place)::INT AS entry_no,
+       kind, item, detail, row_count
+FROM entries
+"""

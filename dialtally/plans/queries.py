@@ -4,6 +4,7 @@ Files go to a new folder under `spark.checkpoint.dir`. Use `run` or `outputs` to
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from dialtally.deliveries.consolidation import consolidate
 from dialtally.operators.employees import join_employees
 from dialtally.plans import reports
+from dialtally.plans.journal import RunJournal
 from dialtally.plans.outputs import OUTPUTS, control_figures, read_reports
 from dialtally.plans.run import check_and_publish, run_reports
 from dialtally.quality.gate import QualityCheckFailed
@@ -117,6 +119,16 @@ def report_run_skip_intermediate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warnings.unionByName(written)
 
 
+def run_journal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the job as usual and then strictly, and return what the journal holds on both runs."""
+    folder, tables = new_folder(spark, "journalled-report-run"), read_tables(spark, sf_dir)
+    journal = RunJournal(spark, folder)
+    check_and_publish(tables, f"{folder}/output", journal=journal)
+    with suppress(QualityCheckFailed):
+        check_and_publish(tables, f"{folder}/output", halt_on_failure=True, journal=journal)
+    return journal.entries()
+
+
 def per_output(values: Mapping[str, str]) -> Column:
     """The entry of `values` for the row's `output`."""
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("output")]

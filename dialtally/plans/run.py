@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.concurrency import map_together
-from dialtally.plans.outputs import publish_reports
-from dialtally.quality.gate import enforce
+from dialtally.plans.journal import RunJournal
+from dialtally.plans.outputs import OUTPUTS, publish_reports
+from dialtally.quality.gate import QualityCheckFailed, enforce
 from dialtally.quality.suites import EXPECTED_ROWS, basic_suite, full_suite
-from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, PROFILE, SALES
+from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, PROFILE, SALES, UNREPORTED_COLUMNS
 from dialtally.sources.csv_sink import CsvOutput, CsvSink, SingleFileSink
 from dialtally.sources.csv_source import read_by_header, read_inferring_types
 from dialtally.sources.tables import Tables
@@ -20,17 +21,20 @@ log = logging.getLogger(__name__)
 
 DEFAULT_OUTPUT = "output"
 
-# No check or report reads these, the two widest columns of the sales.
-_UNUSED_COLUMNS = ("company", "recipient")
-
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a completed run found and wrote: a row per check, and the files by output name."""
+    """What a completed run read, found and wrote: its tables, a row per check, and the files by output name."""
 
+    tables: Tables
     checks: DataFrame
     files: dict[str, CsvOutput]
 
+    def report(self, name: str) -> DataFrame:
+        """The rows of one output in the order of its file, with their values untouched by CSV's trimming."""
+        rows, order = OUTPUTS[name].build(self.tables), OUTPUTS[name].order()
+        return rows.orderBy(*order) if order else rows
+
 
 def run_reports(
     spark: SparkSession,
@@ -43,6 +47,7 @@ def run_reports(
     skip_intermediate: bool = False,
     expected_rows: Mapping[str, int] = EXPECTED_ROWS,
     sink: CsvSink = SingleFileSink(),
+    journal: RunJournal | None = None,
     infer_types: bool = False,
 ) -> RunResult:
     """Run `check_and_publish` on three CSV inputs, each a file or a folder of files with headers.
@@ -58,7 +63,7 @@ def run_reports(
     read = read_inferring_types if infer_types else read_by_header
 
     def load(dataset: str) -> DataFrame:
-        return materialize(read(spark, paths[dataset], CSV_LAYOUTS[dataset]).drop(*_UNUSED_COLUMNS))
+        return materialize(read(spark, paths[dataset], CSV_LAYOUTS[dataset]).drop(*UNREPORTED_COLUMNS))
 
     return check_and_publish(
         map_together(spark, load, paths),
@@ -67,6 +72,7 @@ def run_reports(
         skip_intermediate=skip_intermediate,
         expected_rows=expected_rows,
         sink=sink,
+        journal=journal,
     )
 
 
@@ -78,6 +84,7 @@ def check_and_publish(
     skip_intermediate: bool = False,
     expected_rows: Mapping[str, int] = EXPECTED_ROWS,
     sink: CsvSink = SingleFileSink(),
+    journal: RunJournal | None = None,
 ) -> RunResult:
     """Check the three datasets, then publish the six reports under `output`.
 
@@ -88,9 +95,19 @@ def check_and_publish(
         skip_intermediate: Make only the basic checks.
         expected_rows: The number of rows that each dataset should have.
         sink: The form in which the reports are published.
+        journal: Where to record the run, whether it completes or halts.
     """
+    options = {"halt_on_failure": halt_on_failure, "skip_intermediate": skip_intermediate}
+    log.info("Reporting on %s under %s, with the options %s", ", ".join(tables), output, options)
     rules = basic_suite(expected_rows) if skip_intermediate else full_suite(expected_rows)
-    checks = enforce(tables, rules, halt_on_failure=halt_on_failure)
+    try:
+        checks = enforce(tables, rules, halt_on_failure=halt_on_failure)
+    except QualityCheckFailed as halt:
+        if journal:
+            journal.record(options, halt.results, None)
+        raise
     files = publish_reports(tables, output, sink)
+    if journal:
+        journal.record(options, checks, files)
     log.info("Published %d reports under %s", len(files), output)
-    return RunResult(checks, files)
+    return RunResult(tables, checks, files)

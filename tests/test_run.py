@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from dialtally import cli, run_query
+from dialtally.plans.journal import RunJournal
 from dialtally.plans.outputs import read_reports
 from dialtally.plans.run import run_reports
 from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, DATASETS, SALES
@@ -54,13 +55,21 @@ def test_a_run_warns_and_publishes_over_what_a_stopped_run_left(command, tmp_pat
         assert os.listdir(folder) == [f"{name}.csv"]
         _, *written = csv.reader((folder / f"{name}.csv").read_text().splitlines())
         assert written == [list(map(str, row)) for row in rows]
+        assert f"Wrote {folder}/{name}.csv" in caplog.messages
 
 
-def test_a_strict_run_stops_at_the_first_failure_and_writes_nothing(command, tmp_path, caplog):
+def test_a_strict_run_stops_at_the_first_failure_and_writes_nothing(spark, command, tmp_path, caplog):
     flawed = {**TEAM, ACTIVITY: [*TEAM[ACTIVITY][:4], (1, "IT", -1, 0)]}
-    assert command(flawed, "--halt-on-failure", "--expected-rows", "5", "5", "6") == 1
+    assert command(flawed, "--halt-on-failure", "--expected-rows", "5", "5", "6", "--journal", str(tmp_path)) == 1
     assert warnings(caplog) == ["[employee_activity] Column 'id' has 1 duplicate value(s)."]
     assert not (tmp_path / "reports").exists()
+    assert rows_of(RunJournal(spark, str(tmp_path)).entries()) == [
+        (1, 1, "option", "halt_on_failure", "true", None),
+        (1, 2, "option", "skip_intermediate", "false", None),
+        *((1, entry_no, "input", dataset, None, TEAM_SIZES[dataset]) for entry_no, dataset in enumerate(DATASETS, 3)),
+        (1, 6, "warning", ACTIVITY, warnings(caplog)[0], None),
+        (1, 7, "end", "halted", None, None),
+    ]
 
 
 def test_a_run_with_basic_checks_inferred_types_and_part_files(spark, tmp_path):
@@ -79,6 +88,7 @@ def test_a_run_with_basic_checks_inferred_types_and_part_files(spark, tmp_path):
     for name, published in read_reports(spark, run.files).items():
         assert (tmp_path / "reports" / name / "parts" / "_SUCCESS").exists()
         assert rows_of(published) == in_order(REPORTS[name])
+        assert list(map(tuple, run.report(name).collect())) == REPORTS[name]
 
 
 def test_a_query_is_run_by_name_and_its_result_stored(spark, tmp_path, monkeypatch):
