@@ -12,17 +12,24 @@ from dialtally.quality.evaluation import observe
 from dialtally.quality.rules import RowCount, Rule
 from dialtally.quality.suites import full_suite
 from dialtally.schemas import DATASETS
-from dialtally.sources.tables import Tables, write_table, write_tables
-from dialtally.workspace import materialize
+from dialtally.sources.tables import Tables, write_tables
+from dialtally.workspace import materialize, scratch_scope
 
 VERDICTS = "batch_verdicts"
 
 
+@scratch_scope()
 def admit_batches(deliveries: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store a verdict on every batch in `VERDICTS`, and the accepted batches' records in a table per dataset.
 
     Returns the four stored tables by name.
     """
+    verdicts, admitted = screen_batches(deliveries)
+    return write_tables({**admitted, VERDICTS: verdicts}, folder)
+
+
+def screen_batches(deliveries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """A verdict on every batch, and by dataset the records of the accepted batches' last files."""
     manifest = materialize(last_files(deliveries))
 
     def load(dataset: str) -> DataFrame:
@@ -30,10 +37,9 @@ def admit_batches(deliveries: DataFrame, folder: str) -> dict[str, DataFrame]:
         return materialize(load_tolerantly(chosen, dataset, ["batch_id", "file_id"]))
 
     tables = map_together(deliveries.sparkSession, load, DATASETS)
-    verdicts = write_table(judge_batches(tables, manifest), folder, VERDICTS)
+    verdicts = materialize(judge_batches(tables, manifest))
     accepted = verdicts.where("accepted").select("batch_id")
-    admitted = {dataset: records.join(accepted, "batch_id", "left_semi") for dataset, records in tables.items()}
-    return {**write_tables(admitted, folder), VERDICTS: verdicts}
+    return verdicts, {dataset: records.join(accepted, "batch_id", "left_semi") for dataset, records in tables.items()}
 
 
 def last_files(deliveries: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Incremental tables are stated as a recomputation from all rows, which is what they must equal.
 """
 
+from dialtally.deliveries.duckdb_sql import BATCH_VERDICTS, DELIVERED_ACTIVITY, DELIVERED_PROFILE, DELIVERED_SALES
 from dialtally.plans.duckdb_sql import CONTROL_FIGURES, EMPLOYEES
 from dialtally.quality.duckdb_sql import ADDRESS_OK
 
@@ -43,6 +44,55 @@ FROM ({_NUMBERED_VERSIONS})
 
 QUARANTINED_SALES = f"SELECT * FROM ({_JUDGED_SALES}) WHERE reasons <> ''"
 
+RELEASED_SALES = f"""
+SELECT q.*, if(reasons = 'unknown_caller', known_in, NULL) AS released_in
+FROM ({QUARANTINED_SALES}) q LEFT JOIN (
+    SELECT id,
+           min(if(logged_at < '2025-05-01', 1, if(logged_at < '2025-09-01', 2, 3))) AS known_in
+    FROM employee_updates WHERE change_kind <> 'delete' GROUP BY id
+) u ON q.caller_id = u.id
+"""
+
+RESTATED_MONTHS = f"""
+WITH versions AS (
+    SELECT *, date_trunc('month', sold_at)::DATE AS month, month + INTERVAL 1 MONTH AS closed_at
+    FROM ({_NUMBERED_VERSIONS}) WHERE id IS NOT NULL
+), judged AS (
+    SELECT *, (SELECT min(recency) FROM versions o WHERE o.id = v.id AND o.received_at < v.closed_at) AS closing
+    FROM versions v WHERE month IS NOT NULL
+), totals AS (
+    SELECT month, country, coalesce(sum(quantity) FILTER (recency = closing), 0)::BIGINT AS closed_quantity,
+           coalesce(sum(quantity) FILTER (closing IS NULL), 0)::BIGINT AS late_quantity,
+           coalesce(sum(quantity) FILTER (recency = 1), 0)::BIGINT AS final_quantity
+    FROM judged WHERE recency IN (1, closing) GROUP BY ALL
+)
+SELECT month, country, closed_quantity, late_quantity,
+       final_quantity - closed_quantity - late_quantity AS corrected_quantity, final_quantity
+FROM totals
+"""
+
+
+def _figures_after(load_no: int, cutoff: str) -> str:
+    return f"""(
+    WITH csv_deliveries AS (SELECT * FROM all_deliveries WHERE delivered_at < '{cutoff}'),
+    admitted AS (
+        SELECT file_id, batch_id FROM csv_deliveries JOIN ({BATCH_VERDICTS}) USING (batch_id) WHERE accepted
+        QUALIFY row_number() OVER (PARTITION BY batch_id, dataset ORDER BY delivered_at DESC, file_id DESC) = 1
+    ),
+    employee_activity AS (SELECT * FROM ({DELIVERED_ACTIVITY}) SEMI JOIN admitted USING (file_id)),
+    employee_profile AS (SELECT * FROM ({DELIVERED_PROFILE}) SEMI JOIN admitted USING (file_id)),
+    phone_sales AS (SELECT * FROM ({DELIVERED_SALES}) SEMI JOIN admitted USING (file_id))
+    SELECT {load_no} AS load_no, output, (SELECT count(*) FROM csv_deliveries) AS file_count,
+           (SELECT count(DISTINCT batch_id) FROM admitted) AS batch_count, row_count, control_total
+    FROM ({CONTROL_FIGURES})
+    )"""
+
+
+FIGURES_AFTER_EACH_LOAD = f"""
+WITH all_deliveries AS (SELECT * FROM csv_deliveries)
+{_figures_after(1, "2025-05-01")} UNION ALL {_figures_after(2, "2025-09-01")} UNION ALL {_figures_after(3, "infinity")}
+"""
+
 CLEAN_AND_RAW_FIGURES = f"""
 WITH clean_employees AS ({CLEAN_EMPLOYEES}), clean_sales AS (SELECT * FROM ({_JUDGED_SALES}) WHERE reasons = '')
 SELECT clean.*, raw.row_count AS raw_row_count, raw.control_total AS raw_control_total

@@ -12,6 +12,9 @@ from dialtally.functions.times import moment, periods
 from dialtally.layers import gold, history, silver
 from dialtally.layers.bronze import RawStore
 from dialtally.layers.current import CurrentEmployees, CurrentSales
+from dialtally.layers.layered_run import LayeredRun
+from dialtally.layers.release import ScreenedSales
+from dialtally.layers.restatement import restate_months
 from dialtally.plans.outputs import build_reports, control_figures, read_reports
 from dialtally.plans.queries import employee_join
 from dialtally.schemas import ACTIVITY, DELIVERIES, PROFILE, SALES, UPDATES
@@ -86,6 +89,28 @@ def employee_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current.rows()
 
 
+def layered_run_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the delivered files through all layers load by load, and describe the six reports after each load."""
+    run = LayeredRun(spark, new_folder(spark, "layered-run"))
+    for load_no, load in enumerate(_loads(read_table(spark, sf_dir, DELIVERIES), "delivered_at"), start=1):
+        run.apply(load, load_no)
+    return run.figures()
+
+
+def quarantine_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the quarantined sales, with the load of personnel changes that released each one, if any did."""
+    screened = ScreenedSales(spark, new_folder(spark, "screened-sales"))
+    screened.start_from(read_table(spark, sf_dir, SALES), read_table(spark, sf_dir, ACTIVITY))
+    for load_no, load in enumerate(_loads(read_table(spark, sf_dir, UPDATES), "logged_at"), start=1):
+        screened.release(load, load_no)
+    return screened.released().unionByName(screened.quarantine(), allowMissingColumns=True)
+
+
+def month_end_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each month's units per country as closed and as final, and how late sales and corrections make up the gap."""
+    return restate_months(read_table(spark, sf_dir, SALES))
+
+
 def department_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return the periods that each employee spent in each department."""
     rows = history.department_periods(read_table(spark, sf_dir, ACTIVITY), read_table(spark, sf_dir, UPDATES))

@@ -31,6 +31,7 @@ STATEMENTS = {
     plans.report_run: plans_sql.FILES_FROM_DELIVERIES,
     plans.report_run_halt_on_failure: plans_sql.STRICT_RUN_OUTCOME,
     plans.report_run_skip_intermediate: plans_sql.BASIC_RUN_OUTCOME,
+    plans.run_journal: plans_sql.JOURNAL_OF_TWO_RUNS,
     quality.dq_key_not_null: quality_sql.NULL_ID_CHECKS,
     quality.dq_key_unique: quality_sql.UNIQUE_ID_CHECKS,
     quality.dq_row_count: quality_sql.ROW_COUNT_CHECKS,
@@ -58,6 +59,7 @@ STATEMENTS = {
     deliveries.csv_delivery_audit: deliveries_sql.FILE_AUDIT,
     deliveries.csv_header_drift: deliveries_sql.HEADER_LAYOUTS,
     deliveries.csv_strict_load: deliveries_sql.REJECTED_LINES,
+    deliveries.csv_column_gate: deliveries_sql.FILES_WITH_NEEDED_COLUMNS,
     deliveries.dq_gate_per_batch: deliveries_sql.BATCH_VERDICTS,
     deliveries.csv_single_file_sink: deliveries_sql.PROFILES_AS_PUBLISHED,
     deliveries.csv_export_per_country: deliveries_sql.SALES_PER_COUNTRY,
@@ -69,6 +71,9 @@ STATEMENTS = {
     layers.sales_upsert: layers_sql.CURRENT_SALES,
     layers.gold_totals_incremental: layers_sql.CURRENT_SALES_TOTALS,
     layers.employee_upsert: layers_sql.CURRENT_EMPLOYEES,
+    layers.layered_run_incremental: layers_sql.FIGURES_AFTER_EACH_LOAD,
+    layers.quarantine_release: layers_sql.RELEASED_SALES,
+    layers.month_end_restatement: layers_sql.RESTATED_MONTHS,
     layers.department_history: layers_sql.DEPARTMENT_PERIODS,
     layers.department_units_at_sale_time: layers_sql.UNITS_AT_SALE_TIME,
     analytics.address_standardize: analytics_sql.STANDARDIZED_ADDRESSES,

@@ -2,12 +2,15 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from dialtally.layers import duckdb_sql
 from dialtally.layers.bronze import RawStore
 from dialtally.layers.current import CurrentEmployees, CurrentSales
 from dialtally.layers.gold import SalesTotals
+from dialtally.layers.layered_run import LayeredRun
+from dialtally.layers.release import ScreenedSales
 from dialtally.layers.silver import screen_employees, screen_sales
 from dialtally.operators.employees import join_employees
 from dialtally.schemas import ACTIVITY, DELIVERIES, PROFILE, SALES, UPDATES
@@ -111,3 +114,53 @@ def test_a_table_lets_go_of_its_own_old_editions_but_not_of_an_earlier_runs(spar
         snapshots.write(spark.range(version, numPartitions=1), version)
     assert snapshots.versions() == [1, *range(3, last + 1)]
     assert (snapshots.read().count(), snapshots.read(as_of=5).count()) == (last, 5)
+
+
+def test_a_release_loses_and_doubles_no_sale_when_it_is_stopped_or_repeated(spark, tmp_path):
+    sales = [sale(id=1), sale(id=2, caller_id=2), sale(id=3, caller_id=2, age=-1), sale(id=4, caller_id=3)]
+    sales, activity = table(spark, SALES, [*sales, sale(id=5, caller_id=None)]), table(spark, ACTIVITY, [(1,)])
+    hires = table(spark, UPDATES, [change(1, id=2), change(1, id=2), change(2, id=3, change_kind="delete")])
+    screened = ScreenedSales(spark, str(tmp_path))
+
+    def assert_clean(*ids: int) -> None:
+        assert rows_of(screened.clean(), "id") == [(number,) for number in ids]
+        assert rows_of(screened.clean().union(screened.quarantine().drop("reasons"))) == rows_of(sales)
+
+    screened.start_from(sales, activity)
+    screened.release(hires, 1)
+    (tmp_path / "waiting_sales/version=1/_SUCCESS").unlink()
+    assert_clean(1)
+    with pytest.raises(ValueError):
+        screened.release(hires, 2)
+
+    screened.start_from(sales, activity)
+    for load_no, load in ((1, hires), (2, table(spark, UPDATES, [change(3, id=3), change(4, id=2)])), (1, hires)):
+        screened.release(load, load_no)
+    assert_clean(1, 2, 4)
+    assert rows_of(screened.released(), "id", "released_in") == [(2, 1), (4, 2)]
+
+
+def test_later_files_admit_change_and_withdraw_batches_despite_a_stop(spark, tmp_path):
+    def sales_file(file_id: int, batch: int, quantity: int) -> dict:
+        return delivery(file_id, SALES, f"id,caller_id,country,quantity\n1,{batch},Peru,{quantity}", batch_id=batch)
+
+    employees = [
+        delivery(10 * batch + place, dataset, f"id,name\n{batch},Seller {batch}", batch_id=batch)
+        for batch in (1, 2, 3, 4)
+        for place, dataset in enumerate((ACTIVITY, PROFILE))
+    ]
+    first = table(spark, DELIVERIES, [*employees, sales_file(51, 1, 1), sales_file(52, 2, 2), sales_file(53, 4, 4)])
+    second = table(spark, DELIVERIES, [sales_file(61, 1, 10), sales_file(62, 2, -1), sales_file(63, 3, 3)])
+    run = LayeredRun(spark, str(tmp_path))
+    run.apply(first, 1)
+    run.raw.ingest(second, 2)  # This load stops after the raw layer.
+
+    run = LayeredRun(spark, str(tmp_path))
+    for load_no, load in ((2, second), (2, second), (1, first)):
+        run.apply(load, load_no)
+    assert rows_of(run.clean_tables()[SALES], "caller_id", "quantity") == [(1, 10), (3, 3), (4, 4)]
+    verdicts = rows_of(run.verdicts(), "batch_id", "failed_checks", "load_no")
+    assert verdicts == [(1, "", 2), (2, "14", 2), (3, "", 2), (4, "", 1)]
+    figures = run.figures().where(F.col("output") == "best_salesperson").drop("output")
+    assert rows_of(figures) == [(1, 11, 3, 1, 4.0), (2, 14, 3, 1, 10.0)]
+    assert (tmp_path / "reports/best_salesperson/best_salesperson.csv").read_text().endswith("\nPeru,Seller 1,10\n")
