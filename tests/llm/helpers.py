@@ -41,5 +41,5 @@ def assert_equals_sql(result: DataFrame, statement: str, folder: str) -> None:
         for name in ("documents", "embeddings"):
             connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [f"{folder}/{name}.parquet"])
         actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert sorted(zip(*actual.to_pydict().values())) == sorted(zip(*expected.to_pydict().values()))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from dialtally.llm import bpe, queries
 from dialtally.llm.arrays import flat_bytes
-from tests.llm.helpers import frame, prose
+from tests.llm.helpers import DOCS, frame, prose
 from tests.support import in_order, records, rows_of
 
 TRICKY = ["'", "s", "'ll", "re", " ", "  ", "\n", "\xa0", "　", "\x1c", "\x85", "é", "漢", "😀", "1", "½", "the", "!"]
@@ -37,10 +37,11 @@ def test_a_word_is_cut_between_bytes_that_no_token_joins(vocabulary):
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
     texts = [None, "", " ", "twice", "twice", "a" * 100_000, prose(1, 200_000), "x<|endoftext|> y"]
-    docs = frame(spark, [(None, text, "old", "old") for text in texts], "doc_id long, text string, ids string, decoded string")
+    docs = frame(spark, [(None, text, "old", "old") for text in texts], f"{DOCS}, ids string, decoded string")
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert result.columns == docs.columns
-    assert rows_of(result, "text", "ids", "decoded") == in_order((text, library_ids(text), text or "") for text in texts)
+    expected = [(text, library_ids(text), text or "") for text in texts]
+    assert rows_of(result, "text", "ids", "decoded") == in_order(expected)
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, library_ids):

@@ -16,7 +16,8 @@ SEQUENCES = st.lists(st.integers(0, 6), max_size=25)
 
 
 def scan(spark, texts, *arguments):
-    return [found for _, found in rows_of(scan_licenses(frame(spark, enumerate(texts)), *arguments), "doc_id", "licenses")]
+    scanned = scan_licenses(frame(spark, enumerate(texts)), *arguments)
+    return [found for _, found in rows_of(scanned, "doc_id", "licenses")]
 
 
 @settings(deadline=None)
@@ -68,7 +69,7 @@ def test_edited_repeated_and_scattered_notices(spark):
 
 def test_odd_rows(spark):
     notice = "Released under the MIT License. "
-    texts = [None, "", "Released under the Example License.", f"{prose(1, 300_000)} {notice}", notice * 500, notice * 500]
+    texts = [None, "", "Released under the Example License.", f"{prose(1, 300_000)} {notice}", *[notice * 500] * 2]
     assert [len(found) for found in scan(spark, texts)] == [0, 0, 0, 1, 500, 500]
     tied = [Template(name, "", "same words here") for name in ("first", "second")]
     docs = frame(spark, [(None, "same words here", 1)], "doc_id long, text string, licenses int")

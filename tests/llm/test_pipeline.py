@@ -25,7 +25,10 @@ PLANTED = {
 
 
 def documents(spark, texts):
-    rows = [(doc, text, None if doc == 7 else "en", None if doc == 8 else "web", len(text or ""), 1, 2, 3) for doc, text in texts]
+    rows = [
+        (doc, text, None if doc == 7 else "en", None if doc == 8 else "web", len(text or ""), 1, 2, 3)
+        for doc, text in texts
+    ]
     return frame(spark, rows, DOCUMENTS)
 
 

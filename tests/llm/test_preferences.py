@@ -19,8 +19,9 @@ def learnt(row, side):
 
 def test_a_pair_by_hand(spark):
     shared = [(1, 0, "user", "Hi 😀"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
-    chosen = frame(spark, [*shared, (1, 3, "assistant", "4 😀"), (1, 4, "user", "Ta"), (1, 5, "assistant", "Bye")], TURNS)
-    result = format_preferences(chosen, frame(spark, [*shared, (1, 3, "assistant", "5"), (1, 4, "user", "Ta")], TURNS))
+    chosen = [*shared, (1, 3, "assistant", "4 😀"), (1, 4, "user", "Ta"), (1, 5, "assistant", "Bye")]
+    rejected = [*shared, (1, 3, "assistant", "5"), (1, 4, "user", "Ta")]
+    result = format_preferences(frame(spark, chosen, TURNS), frame(spark, rejected, TURNS))
     (row,) = result.collect()
     assert row.prompt == (
         "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
@@ -39,8 +40,8 @@ def test_the_parts_add_up_to_the_plain_version(spark, turns_per_part):
         edited = [(role, "z" if chance.random() < 0.15 else text) for role, text in chosen]
         pairs.append(chance.sample([chosen, edited[: chance.randrange(16)]], 2))
     tables = [
-        frame(spark, [(conv, at, *turn) for conv, pair in enumerate(pairs) for at, turn in enumerate(pair[side])], TURNS)
-        for side in (0, 1)
+        frame(spark, [(conv, at, *turn) for conv, turns in enumerate(side) for at, turn in enumerate(turns)], TURNS)
+        for side in zip(*pairs)
     ]
     result = format_preferences(*tables, BRIEF, turns_per_part=turns_per_part).orderBy("part").collect()
     parts = grouped(result, lambda row: row.conv_id)
@@ -59,10 +60,11 @@ def test_the_parts_add_up_to_the_plain_version(spark, turns_per_part):
 
 def test_odd_rows(spark):
     long = "x" * 1_000_000
-    chosen = [(1, 0, None, None), (1, None, "system", "s"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    chosen = [(1, 0, None, None), (1, None, "system", "s"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     chosen += [(None, 0, "user", "lost"), (2, 0, "assistant", long)]
     rejected = [*chosen[:4], (2, 0, "assistant", long + "y"), (3, 0, "assistant", "")]
-    tables = [frame(spark, [(*row, 0, 0) for row in side], f"{TURNS}, side int, part int") for side in (chosen, rejected)]
+    schema = f"{TURNS}, side int, part int"
+    tables = [frame(spark, [(*row, 0, 0) for row in side], schema) for side in (chosen, rejected)]
     assert rows_of(format_preferences(*tables, BRIEF), "conv_id", "prompt", "chosen", "rejected") == [
         (1, "<system>s$|<unknown>$|<user>a$|<user>b$|", "", ""),
         (2, "", f"<assistant>{long}$|", f"<assistant>{long}y$|"),

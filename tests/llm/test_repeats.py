@@ -115,7 +115,8 @@ def test_an_empty_table(spark):
 
 
 def test_a_passage_in_every_document_crowds_no_shard(spark):
-    rows = [(doc, 0, 0, f"{prose(doc, 9)} {prose(0, 12)} {doc} {prose(doc + 9000, 9)}".encode()) for doc in range(1, 3000)]
+    texts = {doc: f"{prose(doc, 9)} {prose(0, 12)} {doc} {prose(doc + 9000, 9)}" for doc in range(1, 3000)}
+    rows = [(doc, 0, 0, text.encode()) for doc, text in texts.items()]
     passages = frame(spark, rows, "doc long, version int, begin int, data binary")
     pieces = repeats._keyed_pieces(passages, 50, repeats._crowded_anchors(passages, 50, 64))
     assert pieces.groupBy("key").count().groupBy().max("count").first()[0] < 400
