@@ -2,24 +2,29 @@
 
 Every vector is list-decoded to the filters that it passes, see `product_codes`, and vectors that share a filter
 are verified by their exact cosine. The number of filters grows with the data, so that a vector meets about as many
-strangers at any size. Identical vectors are counted and go on as one *point*. A crowded filter is cut into tiles
-for separate tasks, and a tile returns a row per point, never per pair.
+strangers at any size.
+
+Copies would crowd their filters. So identical vectors are counted and go on as one *point*, and points within half
+the threshold's angle of a common centre form a *core*, in which all are linked without being compared. The remaining
+pairs of a filter are verified in tiles of bounded size, which return a row per point, never per pair.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.llm.arrays import flat_lists, list_array, padded_matrix, runs
 from dialtally.llm.product_codes import ProductCodes
 from dialtally.llm.tasks import Results, store, stores_result, with_results
-from dialtally.llm.tiles import leaders, overlap_counts
+from dialtally.llm.tiles import lay_out, leaders, overlap_counts
 from dialtally.operators.components import connected_components
 from dialtally.operators.ranking import top_rows
-from dialtally.operators.skew import spread_join
+from dialtally.operators.skew import HotKeys, spread_join
 
 THRESHOLD = 0.93
 
@@ -30,13 +35,15 @@ MISS_RATE = 1e-4
 TILE_SIDE = 512
 
 _FILTERS_PER_POINT = 128
+_ROUNDING_MARGIN = 1e-12
 _DECODED_AT_ONCE = 128 * 1024
 
 # Only vectors of one group and length are compared.
 _FILTER_KEY = ["group", "length", "filter"]
 
 # The first point of a filter stands for its group and length.
-_TILE_KEY = ["first", "filter", "left", "right"]
+_BUCKET = ["first", "filter"]
+_TILE_KEY = [*_BUCKET, "left", "right"]
 
 
 @stores_result
@@ -72,21 +79,12 @@ def embedding_duplicates(
 
     points = usable.groupBy("group", "vector").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
     points = store(_with_filters(points, _codes_for(usable, threshold, miss_rate)))
-    findings = store(_verify(_tiles(points, tile_side), threshold))
-    components = connected_components(findings.select("point", "leader")).withColumnRenamed("node", "point")
+    members = store(_shared_filters(points))
+    cores = store(_cores(members, points, threshold))
+    findings = store(_verify(store(members.join(cores.drop("copies"), "point")), points, threshold, tile_side))
+    outcomes = points.select("point", "group", "vector").join(_outcomes(cores, findings), "point")
 
-    outcomes = (
-        points.select("group", "vector", "point", "copies")
-        .join(findings.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
-        .join(components, "point", "left")
-        .select(
-            "group",
-            "vector",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "point").alias("component_id"),
-        )
-    )
-    linked = spread_join(usable, store(outcomes.where(F.col("n_links") > 0)), ["group", "vector"])
+    linked = spread_join(usable, store(outcomes), ["group", "vector"])
     component = F.coalesce("component_id", "vec_id")
     return (
         rows.select("vec_id")
@@ -119,31 +117,53 @@ def _as_doubles(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(points: DataFrame, side: int) -> DataFrame:
-    """The points of every filter that has several, once for each tile, with the filters that they pass `earlier`.
-
-    The join on filters is made on ids. Vectors are fetched only for the few filters that hold more than one.
-    """
+def _shared_filters(points: DataFrame) -> DataFrame:
+    """A row for each `point` of every `filter` that has several, with its `first` one. Only ids are shuffled."""
     postings = points.select(
         "point", "group", F.size("vector").alias("length"), F.posexplode("filters").alias("place", "filter")
     )
     sizes = postings.groupBy(*_FILTER_KEY).agg(F.count("*").alias("points"), F.min("point").alias("first"))
     shared = spread_join(postings, store(sizes.where(F.col("points") > 1)), _FILTER_KEY)
+    return shared.select(*_BUCKET, "point", "place")
+
 
-    slices = F.ceil(F.col("points") / side)
-    tiled = shared.drop("group").join(points, "point").withColumn("slice", F.pmod(F.xxhash64("point"), slices))
-    return tiled.withColumn("facing", F.explode(F.sequence(F.lit(0), slices - 1))).select(
-        "first",
-        "filter",
-        F.least("slice", "facing").alias("left"),
-        F.greatest("slice", "facing").alias("right"),
-        *("slice", "point", "copies", "length", "vector"),
-        F.slice("filters", 1, F.col("place")).alias("earlier"),
+def _cores(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Each point's `core`: the point that is first in most of its filters if that is close enough, or else itself."""
+
+    def cosines(vectors: pa.Array, centres: pa.Array) -> Results:
+        width = pc.max(pc.list_value_length(vectors)).as_py()
+        left, right = _as_doubles(vectors, width), _as_doubles(centres, width)
+        return {"cosine": (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))}
+
+    favourites = store(members.groupBy("point").agg(F.mode("first", deterministic=True).alias("centre")))
+    centres = points.select(F.col("point").alias("centre"), F.col("vector").alias("centre_vector"))
+    both = spread_join(favourites.join(points, "point"), centres, ["centre"], hot=HotKeys(favourites, ["centre"]))
+    measured = with_results(both, cosines, "cosine double", F.col("vector"), F.col("centre_vector"))
+    close = measured.where(F.col("cosine") >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN)
+    everyone = points.join(close.select("point", "centre"), "point", "left")
+    return everyone.select("point", "copies", F.coalesce("centre", "point").alias("core"))
+
+
+def _outcomes(cores: DataFrame, findings: DataFrame) -> DataFrame:
+    """The `n_links` and the `component_id` of the vectors behind each `point` that has any link."""
+    sizes = store(cores.groupBy("core").agg(F.sum("copies").alias("core_size")))
+    outside = findings.groupBy("point").agg(F.sum("links").alias("links"))
+    components = connected_components(findings.select("point", "leader").union(cores.select("point", "core")))
+    return (
+        spread_join(cores, sizes, ["core"])
+        .join(outside, "point", "left")
+        .join(components.withColumnRenamed("node", "point"), "point", "left")
+        .select(
+            "point",
+            (F.coalesce("links", F.lit(0)) + F.col("core_size") - 1).alias("n_links"),
+            F.coalesce("component", "point").alias("component_id"),
+        )
+        .where(F.col("n_links") > 0)
     )
 
 
-def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each tile's linked points: the `links` that they gain there, and a `leader` of their component in it."""
+def _verify(members: DataFrame, points: DataFrame, threshold: float, side: int) -> DataFrame:
+    """For each tile's linked points: their `links` to other cores there, and a `leader` of their component in it."""
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -155,12 +175,15 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
         if unfinished:
             yield _findings(pa.Table.from_batches(unfinished), threshold)
 
-    ordered = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "slice")
+    contents = points.select("point", "copies", F.size("vector").alias("length"), "vector", "filters")
+    tiles = lay_out(members, contents, bucket=_BUCKET, member="point", cluster="core", weight=F.lit(1 / side))
+    tiles = tiles.withColumn("earlier", F.slice("filters", 1, F.col("place"))).drop("filters", "place")
+    ordered = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
     return ordered.mapInArrow(verify_tiles, "point long, links long, leader long")
 
 
 def _findings(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
-    column = {name: tiles[name].to_numpy() for name in (*_TILE_KEY, "slice", "point", "copies", "length")}
+    column = {name: tiles[name].to_numpy() for name in (*_TILE_KEY, "own", "point", "core", "copies", "length")}
     vectors = _as_doubles(tiles["vector"], column["length"].max(initial=1))
     norms = np.linalg.norm(vectors, axis=1)
     earlier, earlier_offsets = flat_lists(tiles["earlier"])
@@ -172,8 +195,8 @@ def _findings(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
         linked = vectors[tile] @ vectors[tile].T / (norms[tile, None] * norms[tile]) >= threshold
         if np.count_nonzero(linked) <= size:
             continue
-        sides = np.arange(size) if on_diagonal[begin] else column["slice"][tile]
-        linked &= sides[:, None] != sides
+        for must_differ in ["core"] if on_diagonal[begin] else ["core", "own"]:
+            linked &= column[must_differ][tile, None] != column[must_differ][tile]
         # A pair that shares several filters counts in the first of them only.
         linked &= overlap_counts(earlier, earlier_offsets[begin : begin + size + 1]) == 0
         gaining = np.flatnonzero(linked.any(axis=1))

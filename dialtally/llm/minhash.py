@@ -20,7 +20,7 @@ from dialtally.llm.arrays import binary_array, flat_lists, list_array, offsets_o
 from dialtally.llm.blocks import BLOCKS, pack_by_key, shared_records, unpack
 from dialtally.llm.shingles import band_buckets, shingle_sets, signatures
 from dialtally.llm.tasks import Results, portions, store, stores_result, whole_text, with_results
-from dialtally.llm.tiles import leaders, overlap_counts
+from dialtally.llm.tiles import lay_out, leaders, overlap_counts
 from dialtally.operators.components import connected_components
 from dialtally.operators.ranking import top_rows
 from dialtally.operators.skew import HotKeys, spread_join
@@ -79,8 +79,8 @@ def near_duplicates(
 
     unsettled = _shared_buckets(store(_with_components(spokes.drop("lowest"), components)), "component")
     if not unsettled.isEmpty():
-        tiles = _tiles(_hopeful(unsettled, sets, least), sets, shingles_per_slice)
-        if not (further_links := store(_compare(tiles, least))).isEmpty():
+        further_links = store(_compare_in_tiles(_hopeful(unsettled, sets, least), sets, least, shingles_per_slice))
+        if not further_links.isEmpty():
             components = connected_components(components.union(further_links))
 
     labelled = _with_components(sketches.select("doc", "size"), components)
@@ -163,35 +163,8 @@ def _hopeful(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return store(remaining.select(F.col("lowest").alias("neighbourhood"), "doc", "component", "size").distinct())
 
 
-def _tiles(members: DataFrame, sets: DataFrame, shingles_per_slice: int) -> DataFrame:
-    """The members' sets, once for each tile, such that every stray meets everyone in its neighbourhood.
-
-    Strays are those outside the neighbourhood's largest component, whose own slices needn't meet each other.
-    """
-    share_of_slice = F.greatest(F.col("size") / shingles_per_slice, F.lit(1 / _DOCUMENTS_PER_SLICE))
-    layouts = (
-        members.groupBy("neighbourhood", "component")
-        .agg(F.sum(F.least(share_of_slice, F.lit(1))).alias("slices"))
-        .groupBy("neighbourhood")
-        .agg(
-            F.max_by("component", "slices").alias("largest"),
-            F.ceil(F.sum("slices") - F.max("slices")).alias("stray_slices"),
-            F.ceil(F.max("slices")).alias("other_slices"),
-        )
-    )
-    is_stray, strays, others = F.col("component") != F.col("largest"), F.col("stray_slices"), F.col("other_slices")
-    own = F.when(is_stray, F.pmod(F.xxhash64("doc"), strays)).otherwise(strays + F.pmod(F.xxhash64("doc"), others))
-    facing = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
-    return (
-        spread_join(members, store(layouts), ["neighbourhood"])
-        .join(sets, "doc")
-        .select("neighbourhood", "component", "shingles", own.alias("own"), F.explode(facing).alias("facing"))
-        .withColumns({"left": F.least("own", "facing"), "right": F.greatest("own", "facing")})
-    )
-
-
-def _compare(tiles: DataFrame, least: Fraction) -> DataFrame:
-    """Stars between the components that the full sets in each tile connect."""
+def _compare_in_tiles(members: DataFrame, sets: DataFrame, least: Fraction, shingles_per_slice: int) -> DataFrame:
+    """Stars between the components that the full sets connect within each neighbourhood."""
 
     def compare(tile: pa.Table) -> pa.Table:
         shingles, offsets = flat_lists(tile["shingles"])
@@ -201,6 +174,8 @@ def _compare(tiles: DataFrame, least: Fraction) -> DataFrame:
         edges = np.unique(np.stack([components, components[leaders(linked)]]), axis=1)
         return pa.table(list(edges[:, edges[0] != edges[1]]), ["component", "centre"])
 
+    weight = F.greatest(F.col("size") / shingles_per_slice, F.lit(1 / _DOCUMENTS_PER_SLICE))
+    tiles = lay_out(members, sets, bucket=["neighbourhood"], member="doc", cluster="component", weight=weight)
     return tiles.groupBy("neighbourhood", "left", "right").applyInArrow(compare, "component long, centre long")
 
 

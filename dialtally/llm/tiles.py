@@ -1,10 +1,48 @@
-"""Comparing the few hundred rows of a tile with each other as matrices, and reporting one row for each."""
+"""Comparing the members of a bucket of any size in *tiles* of a few hundred rows, without a row for each pair."""
+
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dialtally.llm.tasks import store
+from dialtally.operators.skew import spread_join
 
 _VALUES_AT_ONCE = 4096
 
 
+def lay_out(
+    members: DataFrame, contents: DataFrame, *, bucket: Sequence[str], member: str, cluster: str, weight: Column
+) -> DataFrame:
+    """The members with their `contents`, once for each tile, such that all pairs from different clusters meet once.
+
+    A bucket is cut into slices with a `weight` of about 1. A tile is known by its two slices, `left` and `right`,
+    one of which is a row's `own`. The bucket's largest cluster has slices to itself, which needn't meet each other,
+    so a huge cluster with a few strays costs only in proportion to its size. Buckets of one cluster have no tiles.
+    """
+    layouts = (
+        members.groupBy(*bucket, cluster)
+        .agg(F.sum(F.least(weight, F.lit(1))).alias("slices"))
+        .groupBy(*bucket)
+        .agg(
+            F.max_by(cluster, "slices").alias("largest"),
+            F.ceil(F.sum("slices") - F.max("slices")).alias("stray_slices"),
+            F.ceil(F.max("slices")).alias("other_slices"),
+        )
+    )
+    is_stray, strays, others = F.col(cluster) != F.col("largest"), F.col("stray_slices"), F.col("other_slices")
+    own = F.when(is_stray, F.pmod(F.xxhash64(member), strays)).otherwise(strays + F.pmod(F.xxhash64(member), others))
+    facing = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
+    return (
+        spread_join(members, store(layouts.where(strays > 0)), bucket)
+        .join(contents, member)
+        .select("*", own.alias("own"), F.explode(facing).alias("facing"))
+        .withColumns({"left": F.least("own", "facing"), "right": F.greatest("own", "facing")})
+        .drop("largest", "stray_slices", "other_slices", "facing")
+    )
+
+
 def overlap_counts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many values every two different sets at `offsets` have in common."""
     count = len(offsets) - 1

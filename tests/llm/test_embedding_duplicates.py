@@ -9,6 +9,7 @@ import pytest
 from dialtally.llm import duckdb_sql, queries
 from dialtally.llm.embedding_duplicates import embedding_duplicates
 from dialtally.llm.product_codes import ProductCodes
+from dialtally.llm.tiles import lay_out
 from tests.llm.helpers import assert_equals_sql, frame, smallest_reachable
 from tests.support import rows_of
 
@@ -54,6 +55,21 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, as_if_large, tile_side
     assert rows_of(embedding_duplicates(rows, group_column="label", tile_side=tile_side)) == sorted(expected)
 
 
+def test_a_crowd_of_near_copies_needs_no_tiles(spark, monkeypatch):
+    tile_rows = []
+
+    def counting(*arguments, **options):
+        tiles = lay_out(*arguments, **options)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr("dialtally.llm.embedding_duplicates.lay_out", counting)
+    vectors = 1 + 0.001 * np.random.default_rng(4).standard_normal((3000, 16))
+    result = embedding_duplicates(frame(spark, [(*row, 0) for row in enumerate(vectors.tolist())], LABELLED))
+    assert rows_of(result.groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
+    assert tile_rows == [0]
+
+
 def test_odd_rows_link_with_nothing(spark):
     lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 0.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(lonely, 10)]
