@@ -45,6 +45,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
