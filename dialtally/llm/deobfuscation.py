@@ -41,7 +41,7 @@ LOOK_ALIKES = {
 }
 
 # What gets put between the letters of a word: punctuation, a space, a soft hyphen or a zero-width space.
-SPACERS = ".-_*~ ­​"
+SPACERS = ".-_*~ \N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 LOOK_ALIKE_COST = 2.0
 SPACER_COST = 1.0

@@ -23,7 +23,8 @@ from dialtally.workspace import scratch_scope
 
 REJECTION_SCORE = 0.5
 
-# The classifier is fitted on at most this many documents of each label, picked by a hash of their ids.
+# The classifier is fitted on at most this many documents of each label, picked by a hash of their ids. Each stands
+# for its share of all labelled documents, so scores mean the same whether or not the bound is reached.
 EXAMPLES_PER_LABEL = 10_000
 MAX_CUES = 2048
 
@@ -82,14 +83,18 @@ def train(
         return {"text": restore(portion.to_pylist(), shared_characters.value)}
 
     verdicts = labels.select(F.col(id_column).alias("doc"), F.col(label_column).cast("boolean").alias("toxic"))
-    examples = _pick_examples(texts, verdicts.dropna(), examples_per_label)
-    examples = store(with_results(examples, restored, "text string", F.col("text")))
-    toxic_count, clean_count = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    verdicts = verdicts.dropna().groupBy("doc").agg(F.max("toxic").alias("toxic"))
+    verdicts = store(verdicts.join(texts, "doc", "left_semi"))
+    labelled = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    toxic_count, clean_count = (min(count, examples_per_label) for count in labelled)
     if not toxic_count:
         return ToxicityModel(characters, _as_cues([]), np.empty(0), 0.0)
 
+    examples = _pick_examples(texts, verdicts, examples_per_label)
+    examples = store(with_results(examples, restored, "text string", F.col("text")))
     cues = _select_cues(examples, toxic_count, clean_count, max_cues)
-    weights, base_weight = _fit(*_collect_cues(examples, cues), len(cues))
+    stands_for = labelled[0] / toxic_count, labelled[1] / max(clean_count, 1)
+    weights, base_weight = _fit(*_collect_cues(examples, cues), *stands_for)
     telling = weights > _NEGLIGIBLE_WEIGHT
     return ToxicityModel(characters, cues[telling], weights[telling], base_weight)
 
@@ -114,9 +119,8 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
 
 def _pick_examples(texts: DataFrame, verdicts: DataFrame, count: int) -> DataFrame:
     """The `text` of at most `count` documents for each value of `toxic`."""
-    known = store(verdicts.groupBy("doc").agg(F.max("toxic").alias("toxic")).join(texts, "doc", "left_semi"))
     toxic, clean = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc"), "doc").limit(count) for label in (True, False)
+        verdicts.where(label).orderBy(F.xxhash64("doc"), "doc").limit(count) for label in ("toxic", "NOT toxic")
     )
     picked = texts.join(F.broadcast(toxic.union(clean)), "doc")
     return picked.groupBy("doc", "toxic").agg(F.max("text").alias("text")).drop("doc")
@@ -189,7 +193,7 @@ def _as_cues(best_first: Sequence[Row]) -> pd.Series:
 
 
 def _collect_cues(examples: DataFrame, cues: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """A row of packed bits for each example that tells which cues it has, and the labels, in a fixed order."""
+    """A row for each example that tells which cues it has, and the labels, in a fixed order."""
     width = len(cues) // 8 + 1
 
     def as_bits(portion: pa.Array) -> Results:
@@ -200,18 +204,23 @@ def _collect_cues(examples: DataFrame, cues: pd.Series) -> tuple[np.ndarray, np.
 
     table = with_results(examples, as_bits, "bits binary", F.col("text")).drop("text").toArrow()
     table = table.sort_by([("toxic", "ascending"), ("bits", "ascending")])
-    return flat_bytes(table["bits"])[0].reshape(-1, width), table["toxic"].to_numpy()
+    bits = flat_bytes(table["bits"])[0].reshape(-1, width)
+    return np.unpackbits(bits, axis=1, count=len(cues), bitorder="little"), table["toxic"].to_numpy()
 
 
-def _fit(bits: np.ndarray, toxic: np.ndarray, cue_count: int) -> tuple[np.ndarray, float]:
-    """The likeliest weights, by expectation-maximisation: each toxic example is shared out among its cues."""
-    present = np.unpackbits(bits, axis=1, count=cue_count, bitorder="little")
-    holders = present.sum(axis=0) + _IMAGINED_CLEAN_EXAMPLES
-    rows, cues = np.nonzero(present[toxic])
-    weights, base_weight = np.full(cue_count, 0.1), 0.1
+def _fit(present: np.ndarray, toxic: np.ndarray, per_toxic: float, per_clean: float) -> tuple[np.ndarray, float]:
+    """The likeliest weights, given how many documents each kind of example stands for.
+
+    They are found by expectation-maximisation, in which each toxic example is shared out among its cues.
+    """
+    in_toxic, in_clean = present[toxic], present[~toxic]
+    holders = per_toxic * in_toxic.sum(axis=0) + per_clean * (in_clean.sum(axis=0) + _IMAGINED_CLEAN_EXAMPLES)
+    documents = per_toxic * len(in_toxic) + per_clean * len(in_clean)
+    rows, cues = np.nonzero(in_toxic)
+    weights, base_weight = np.full(len(holders), 0.1), 0.1
     for _ in range(_FITTING_STEPS):
-        blame = -1 / np.expm1(-base_weight - np.bincount(rows, weights[cues], toxic.sum()))
-        weights = weights * np.bincount(cues, blame[rows], cue_count) / holders
+        blame = -per_toxic / np.expm1(-base_weight - np.bincount(rows, weights[cues], len(in_toxic)))
+        weights = weights * np.bincount(cues, blame[rows], len(holders)) / holders
         # Half an imagined example that no cue explains keeps the model from ever calling a text certainly clean.
-        base_weight = (base_weight * blame.sum() + 0.5) / (len(toxic) + 1)
+        base_weight = (base_weight * blame.sum() + 0.5) / (documents + 1)
     return weights, float(base_weight)

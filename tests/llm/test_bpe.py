@@ -14,7 +14,7 @@ from dialtally.llm.arrays import flat_bytes
 from tests.llm.helpers import DOCS, frame, prose
 from tests.support import in_order, records, rows_of
 
-TRICKY = ["'", "s", "'ll", "re", " ", "  ", "\n", "\xa0", "　", "\x1c", "\x85", "é", "漢", "😀", "1", "½", "the", "!"]
+TRICKY = ["'", "s", "'ll", "re", " ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\x85", "é", "漢", "😀", "1", "½", "the", "!"]
 TRICKY += ["<|endoftext|>", "<|", "\x00", "-" * 60, "ab" * 40]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=5), max_size=12).map("".join)
 
@@ -47,7 +47,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, library_ids):
     lists = [None, [], [*library_ids("a"), None, -1, 10**6], library_ids("😀")[:1]]
     decoded = bpe.decode(frame(spark, enumerate(lists), "doc_id long, ids array<int>"), vocabulary)
-    assert rows_of(decoded, "doc_id", "decoded") == [(0, ""), (1, ""), (2, "a"), (3, "�")]
+    assert rows_of(decoded, "doc_id", "decoded") == [(0, ""), (1, ""), (2, "a"), (3, "\N{REPLACEMENT CHARACTER}")]
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -37,7 +37,7 @@ def model(spark):
         ("foooooool", "fool"),
         ("s 7 u p 1 d", "stupid"),
         ("f()()l", "fool"),
-        ("l​o​ser", "loser"),
+        ("l\N{ZERO WIDTH SPACE}o\N{ZERO WIDTH SPACE}ser", "loser"),
         ("The little Table, in 1984.\n", "The little Table, in 1984.\n"),
         ("", ""),
     ],
