@@ -14,6 +14,7 @@ from dialtally.schemas import CSV_LAYOUTS, DATASETS
 from dialtally.sources.versions import AppendedTable
 from dialtally.workspace import materialize, scratch_scope
 
+_ORIGIN = "batch_id long, load_no int, file_id long"
 _VERDICTS = "batch_id long, failed_checks string, first_failed int, accepted boolean, load_no int"
 _FIGURES = "load_no int, output string, file_count long, batch_count long, row_count long, control_total double"
 
@@ -25,16 +26,15 @@ class LayeredRun:
     """Reports that always equal those from taking all files so far at once, though a load parses only its batches.
 
     A later file can admit, change or withdraw a batch. Its earlier records then stop being part of the clean
-    tables the moment that the new verdict is stored, so no stop can leave a batch in them twice or in part.
+    tables the moment that the new verdict is stored, so no stop can leave a batch in them twice or in part. They
+    are left out for good when the tables fold their small versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self.output = spark, f"{folder}/reports"
         self.raw = RawStore(spark, folder)
         self._records = {
-            dataset: AppendedTable(
-                spark, f"{folder}/clean/{dataset}", f"batch_id long, load_no int, file_id long, {layout.toDDL()}"
-            )
+            dataset: AppendedTable(spark, f"{folder}/clean/{dataset}", f"{_ORIGIN}, {layout.toDDL()}", self._purge)
             for dataset, layout in CSV_LAYOUTS.items()
         }
         self._verdicts = AppendedTable(spark, f"{folder}/batch_verdicts", _VERDICTS)
@@ -66,8 +66,7 @@ class LayeredRun:
 
     def clean_tables(self) -> dict[str, DataFrame]:
         """The records of the batches that are admitted now. Only the few lapsed admissions are looked up."""
-        lapsed = self._verdicts.read().where("accepted").join(self.verdicts(), _ADMISSION, "left_anti")
-        lapsed = materialize(lapsed.select(_ADMISSION))
+        lapsed = self._lapsed_admissions()
         return {
             dataset: spread_join(table.read(), lapsed, _ADMISSION, "left_anti").select(CSV_LAYOUTS[dataset].names)
             for dataset, table in self._records.items()
@@ -77,6 +76,13 @@ class LayeredRun:
         """For each finished load: the files stored, the batches admitted, and each report's control figures."""
         return self._figures.read()
 
+    def _lapsed_admissions(self) -> DataFrame:
+        accepted = self._verdicts.read().where("accepted")
+        return materialize(accepted.join(self.verdicts(), _ADMISSION, "left_anti").select(_ADMISSION))
+
+    def _purge(self, records: DataFrame, _loads: range) -> DataFrame:
+        return spread_join(records, self._lapsed_admissions(), _ADMISSION, "left_anti").hint("rebalance")
+
     def _judge_touched_batches(self, load_no: int) -> None:
         stored = self.raw.files()
         new_files = stored.where(F.col("load_no") == load_no)
