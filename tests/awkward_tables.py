@@ -10,7 +10,7 @@ from dialtally.schemas import ACTIVITY, CSV_LAYOUTS, DATASETS, DELIVERIES, PROFI
 
 BIG = 2**31 - 1
 IDS = [None, -5, 0, 2**40, 2**62, *range(1, 150)]
-AREAS = [None, "", "IT", "IT", "IT", "it", "IT ", "Marketing", "Marketing", "Café", "Café", 'R&D, "new"']
+AREAS = [None, "", "IT", "IT", "IT", "it", "IT ", "Marketing", "Marketing", "Café", "Cafe\u0301", 'R&D, "new"']
 CALLS = [None, -4, 0, 1, 3, 4, 4, 8, 8, 25, 32, 32, BIG]
 NAMES = [None, "", "  ", "Ann", "ann", " Ann", "ANN", "Bo", "Éva", "éva", 'Cy "C", jr', "\U0001f600", "￮", "a\\"]
 ADDRESSES = [
@@ -22,12 +22,12 @@ ADDRESSES = [
     "Molenweg, 8, 2011 KL",
     "Molenweg,8,2011\tKL",
     "Molenweg, 8, 2011\x0bKL",
-    "Molenweg, 8, 2011 KL",
+    "Molenweg, 8, 2011\u00a0KL",
     "Molenweg 8a, 2011kl, Haarlem",
     "Dijk, 1, 3022 MN, 2011 KL, Delft",
     "Dijk, 1, 13022 MNO",
     "4033 PQ, Delft",
-    "4033 PQ ",
+    "4033 PQ\u2028",
     "Kade, 2, 5044 RS,\nupstairs,\n",
     "١٢٣٤ AB",
 ]
