@@ -5,7 +5,9 @@ aggregated lookup table doesn't, and it never splits a window. These helpers cov
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -39,19 +41,19 @@ def rows_per_slice(spark: SparkSession) -> int:
 class HotKeys:
     """The values of `keys` in `rows` that need more than one slice; false if there are none.
 
-    Rows are counted roughly, in one light pass over the key columns. The counts only decide which task handles
-    a row. Every row is processed whatever the estimate, and results never depend on it.
+    Rows are counted roughly, in one light pass over the key columns when first needed. The counts only decide which
+    task handles a row. Every row is processed whatever the estimate, and results never depend on it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
-        slice_size = rows_per_slice(spark)
-        keyed = rows.select(*keys)
-        self._types = {field.name: field.dataType for field in keyed.schema}
+        self._keyed = rows.select(*keys)
 
+    @cached_property
+    def _hottest(self) -> pa.Table:
+        slice_size = rows_per_slice(self._keyed.sparkSession)
         fraction = min(1.0, _PROBES_PER_SLICE / slice_size)
-        hottest = (
-            keyed.sample(fraction, seed=0)
+        return (
+            self._keyed.sample(fraction, seed=0)
             .groupBy(self._fingerprint().alias(_FINGERPRINT))
             .agg(F.ceil(F.count("*") / (fraction * slice_size)).alias(SLICES))
             .where(F.col(SLICES) > 1)
@@ -59,19 +61,22 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
             .toArrow()
         )
-        self.slice_count = sum(hottest[SLICES].to_pylist())
-        self._table = spark.createDataFrame(hottest) if self.slice_count else None
+
+    @property
+    def slice_count(self) -> int:
+        """The slices of all hot keys together."""
+        return sum(self._hottest[SLICES].to_pylist())
 
     def __bool__(self) -> bool:
         return self.slice_count > 0
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICES`: how many tasks should share the row's key, 1 for an ordinary key."""
-        if self._table is None:
+        if not self:
             return rows.withColumn(SLICES, F.lit(1))
         return (
             rows.withColumn(_FINGERPRINT, self._fingerprint())
-            .join(F.broadcast(self._table), _FINGERPRINT, "left")
+            .join(F.broadcast(rows.sparkSession.createDataFrame(self._hottest)), _FINGERPRINT, "left")
             .withColumn(SLICES, F.coalesce(F.col(SLICES).cast("int"), F.lit(1)))
             .drop(_FINGERPRINT)
         )
@@ -83,7 +88,7 @@ class HotKeys:
 
     def _fingerprint(self) -> Column:
         # Equal numbers hash alike only if they have the same type.
-        return F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in self._types.items()))
+        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._keyed.schema))
 
 
 def with_slice(rows: DataFrame) -> DataFrame:
