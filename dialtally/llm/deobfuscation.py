@@ -48,6 +48,9 @@ SPACER_COST = 1.0
 DOUBLING_COST = 2.5
 FURTHER_REPEAT_COST = 0.3
 
+# Plain words double letters too. A doubling is a sign of disguise only if it costs this much under the model.
+_ODD_DOUBLING_COST = 7.0
+
 # The model predicts a symbol from the three before it. The symbols are a word border, a to z with their accented
 # forms, any digit, and twelve classes that all other letters share.
 ORDER = 4
@@ -93,7 +96,7 @@ def restore(texts: Sequence[str], model: np.ndarray) -> list[str]:
     """The likeliest plain form of each text. Words without a sign of disguise have one reading and stay."""
     padded = [f"{_PADDING}{text}{_PADDING}" for text in texts]
     points, offsets = code_points(padded)
-    begins, ends = _suspect_spans(points)
+    begins, ends = _suspect_spans(points, model)
     whole, costs, decoded = "".join(padded), memoryview(model), {}
     spans, firsts = list(zip(begins.tolist(), ends.tolist())), np.searchsorted(begins, offsets).tolist()
 
@@ -179,32 +182,41 @@ def _traits(character: str) -> int:
     return sum(trait for trait, holds in zip((_LETTER, _LOOK_ALIKE, _SPACER, _WHITE), tests) if holds)
 
 
-def _suspect_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_spans(points: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The begins and ends of the words, or rows of single letters, that the channel may have touched."""
     traits = map_characters(points, _traits, np.uint8)
     letter, sign, spacer, white = (traits & trait > 0 for trait in (_LETTER, _LOOK_ALIKE, _SPACER, _WHITE))
-
-    def at(values: np.ndarray, shift: int) -> np.ndarray:
-        """The values `shift` places on from each position, leaving out the padding at both ends."""
-        return values[ORDER + shift : len(values) - ORDER + shift]
-
     for signs in (signs for signs in LOOK_ALIKES if len(signs) > 1):
         found = np.flatnonzero(points == ord(signs[0]))[:, None] + np.arange(len(signs))
         sign[found[(points[found] == list(map(ord, signs))).all(axis=1)]] = True
+    after_letter, before_letter = np.roll(letter, 1), np.roll(letter, -1)
+    # An exclamation mark that ends a word is just that.
+    sign &= (points != ord("!")) | before_letter | ~np.roll(letter | sign, 1)
 
-    suspect, single, bridged = (np.zeros(len(points), bool) for _ in range(3))
-    glyph = letter | sign & ((points != ord("!")) | ~np.roll(letter | sign, 1) | np.roll(letter, -1))
-    at(single, 0)[:] = at(glyph, 0) & ~at(glyph, -1) & ~at(glyph, 1)
-    spaced = at(single, 0) & at(single, -2) & at(single, 2) & at(spacer, -1) & at(spacer, 1)
-    at(bridged, -1)[:] |= spaced
-    at(bridged, 1)[:] |= spaced
-
-    mixed = at(sign & glyph, 0) & (at(letter, -1) | at(letter, 1))
-    broken = at(spacer & ~white, 0) & at(letter, -1) & at(letter, 1)
-    caseless = points | 0x20
-    drawn_out = at(letter, 0) & (at(caseless, 0) == at(caseless, -1)) & (at(caseless, 0) == at(caseless, 1))
-    at(suspect, 0)[:] = spaced | mixed | broken | drawn_out
+    gaps = _gaps_between_singles(letter | sign, spacer)
+    suspect = gaps | (sign & (after_letter | before_letter)) | (spacer & ~white & after_letter & before_letter)
+    suspect[_odd_repeats(points, letter, model)] = True
 
-    begins, ends = stretches(~white | bridged)
+    begins, ends = stretches(~white | gaps)
     touched = np.unique(np.searchsorted(begins, np.flatnonzero(suspect), "right") - 1)
     return begins[touched], ends[touched]
+
+
+def _gaps_between_singles(glyph: np.ndarray, spacer: np.ndarray) -> np.ndarray:
+    """Flag the spacers in rows of three or more single letters or signs that are evenly spaced."""
+    singles = np.flatnonzero(glyph & ~np.roll(glyph, 1) & ~np.roll(glyph, -1))
+    distances, gaps = np.diff(singles), np.zeros(len(glyph), bool)
+    for width in range(1, 4):
+        middles = singles[1:-1][(distances[:-1] == width + 1) & (distances[1:] == width + 1)]
+        around = middles[:, None] + [*range(-width, 0), *range(1, width + 1)]
+        gaps[around[spacer[around].all(axis=1)]] = True
+    return gaps
+
+
+def _odd_repeats(points: np.ndarray, letter: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The positions of letters that come a third time in a row, or a second time where the model doesn't expect it."""
+    caseless = points | 0x20
+    repeats = np.flatnonzero(letter & (caseless == np.roll(caseless, 1)))
+    ngrams = points[repeats[:, None] + np.arange(1 - ORDER, 1)]
+    cells = map_characters(ngrams.ravel(), symbol_of, np.uint8).reshape(-1, ORDER) @ SYMBOLS ** np.arange(ORDER)[::-1]
+    return repeats[(caseless[repeats] == caseless[repeats - 2]) | (model[cells] >= _ODD_DOUBLING_COST)]

@@ -32,7 +32,10 @@ def model(spark):
         ("l0$er!", "loser!"),
         ("the s t u p i d river", "the stupid river"),
         ("i.d.i.o.t", "idiot"),
+        ("l. o. s. e. r", "loser"),
+        ("f - o - o - l", "fool"),
         ("stu-pid", "stupid"),
+        ("stuupid iddiot", "stupid idiot"),
         ("stuuuuupid", "stupid"),
         ("foooooool", "fool"),
         ("s 7 u p 1 d", "stupid"),
