@@ -61,12 +61,26 @@ def decode(rows: DataFrame, vocabulary: "Vocabulary", ids_column: str = "ids") -
 
     def compute(lists: pa.Array) -> Results:
         offsets = offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        texts = vocabulary.decode(pc.fill_null(pc.list_flatten(lists), -1).to_numpy(), offsets)
-        return {"decoded": [text.decode(errors="replace") for text in texts.to_pylist()]}
+        return {"decoded": _as_text(vocabulary.decode(pc.fill_null(pc.list_flatten(lists), -1).to_numpy(), offsets))}
 
     return with_results(rows, compute, "decoded string", F.col(ids_column))
 
 
+def round_trip(docs: DataFrame, vocabulary: "Vocabulary", text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one step, which takes one Python worker per task instead of two.
+
+    Adds `packed_ids`, the ids as little-endian unsigned 32-bit numbers, and the text `decoded` from them.
+    """
+
+    def compute(texts: pa.Array) -> Results:
+        ids, offsets = vocabulary.encode(*flat_bytes(texts))
+        decoded = _as_text(vocabulary.decode(ids, offsets))
+        return {"packed_ids": binary_array(ids.astype("<u4"), offsets), "decoded": decoded}
+
+    schema = "packed_ids binary, decoded string"
+    return with_results(docs, compute, schema, whole_text(text_column), size=ENCODING_PORTION_BYTES)
+
+
 @dataclass
 class Vocabulary:
     """The tokens and merges of a byte-level BPE tokenizer.
@@ -229,6 +243,10 @@ class Vocabulary:
         return [number for number in ids if number >= 0]
 
 
+def _as_text(values: pa.Array) -> list[str]:
+    return [value.decode(errors="replace") for value in values.to_pylist()]
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return (data[:-1].astype(np.uint16) << 8) | data[1:]
 

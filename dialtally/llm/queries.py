@@ -1,19 +1,15 @@
 """The corpus operators applied to a folder with the tables `documents`, `labels` and `embeddings`."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.llm import bpe, language, toxicity
-from dialtally.llm.arrays import binary_array, flat_lists, sha256_of
 from dialtally.llm.embedding_duplicates import embedding_duplicates
 from dialtally.llm.licenses import scan_licenses
 from dialtally.llm.minhash import near_duplicates
 from dialtally.llm.packing import pack
 from dialtally.llm.repeats import remove_repeats
 from dialtally.llm.tables import read_table
-from dialtally.llm.tasks import Results, with_results
 from dialtally.llm.top_k import quantize, top_k
 
 
@@ -49,17 +45,13 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the text that came back."""
-
-    def digest(lists: pa.Array) -> Results:
-        ids, offsets = flat_lists(lists)
-        digests = sha256_of(binary_array(ids.astype("<u4"), offsets))
-        return {"n_tokens": np.diff(offsets), "ids_sha256": [value.hex() for value in digests]}
-
-    vocabulary = bpe.Vocabulary.from_file(bpe.vocabulary_path())
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary).select("doc_id", "ids")
-    digested = with_results(encoded, digest, "n_tokens long, ids_sha256 string", F.col("ids"))
-    decoded = bpe.decode(digested, vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = bpe.round_trip(read_table(spark, sf_dir, "documents"), bpe.Vocabulary.from_file(bpe.vocabulary_path()))
+    return coded.select(
+        "doc_id",
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
     assert result.columns == docs.columns
     expected = [(text, library_ids(text), text or "") for text in texts]
     assert rows_of(result, "text", "ids", "decoded") == in_order(expected)
+    packed = [(text, struct.pack(f"<{len(ids)}I", *ids), decoded) for text, ids, decoded in expected]
+    assert rows_of(bpe.round_trip(docs, vocabulary), "text", "packed_ids", "decoded") == in_order(packed)
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, library_ids):
@@ -52,6 +54,7 @@ def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabular
 
 def test_an_empty_table(spark, vocabulary):
     assert bpe.decode(bpe.encode(frame(spark, []), vocabulary), vocabulary).collect() == []
+    assert bpe.round_trip(frame(spark, []), vocabulary).collect() == []
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
