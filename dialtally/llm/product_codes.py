@@ -12,6 +12,10 @@ import numpy as np
 
 from dialtally.llm.arrays import offsets_of
 
+# The share of all vectors that pass some filter of one code. Filters of a code overlap, so a vector that passes one
+# tends to pass several, which adds little. Many strict codes therefore need fewer filters than a few lenient ones.
+_PASSING_SHARE = 0.25
+
 _MAX_WORDS_PER_BLOCK = 128
 _LEAST_BLOCK_WIDTH = 16
 _TRIAL_PAIRS = 4000
@@ -37,8 +41,7 @@ class ProductCodes:
         first, other = _unit(random.standard_normal((2, _TRIAL_PAIRS, self.width)))
         across = _unit(other - (other * first).sum(axis=1, keepdims=True) * first)
         second = cosine * first + math.sqrt(1 - cosine**2) * across
-        # Half of all vectors pass some filter of a code.
-        self.cap = float(np.median(self._block_products(first).max(axis=2).sum(axis=0)))
+        self.cap = float(np.quantile(self._block_products(first).max(axis=2).sum(axis=0), 1 - _PASSING_SHARE))
         passed = [set(zip(*self.list_decode(side))) for side in (first, second)]
         meeting_rate = max(len({row for row, _ in passed[0] & passed[1]}), 1) / _TRIAL_PAIRS
         codes = math.ceil(math.log(miss_rate) / math.log(1 - meeting_rate))

@@ -18,24 +18,29 @@ def lay_out(
     """The members with their `contents`, once for each tile, such that all pairs from different clusters meet once.
 
     A bucket is cut into slices with a `weight` of about 1. A tile is known by its two slices, `left` and `right`,
-    one of which is a row's `own`. The bucket's largest cluster has slices to itself, which needn't meet each other,
-    so a huge cluster with a few strays costs only in proportion to its size. Buckets of one cluster have no tiles.
+    one of which is a row's `own`. Where one slice isn't enough, the bucket's largest cluster has slices to itself.
+    Those needn't meet each other, so a huge cluster with a few strays costs only in proportion to its size.
     """
+    total, largest = F.sum("slices"), F.max("slices")
     layouts = (
         members.groupBy(*bucket, cluster)
         .agg(F.sum(F.least(weight, F.lit(1))).alias("slices"))
         .groupBy(*bucket)
         .agg(
-            F.max_by(cluster, "slices").alias("largest"),
-            F.ceil(F.sum("slices") - F.max("slices")).alias("stray_slices"),
-            F.ceil(F.max("slices")).alias("other_slices"),
+            F.count("*").alias("clusters"),
+            F.when(total > 1, F.max_by(cluster, "slices")).alias("largest"),
+            F.ceil(total - largest).alias("stray_slices"),
+            F.when(total > 1, F.ceil(largest)).otherwise(0).alias("other_slices"),
         )
+        .where(F.col("clusters") > 1)
+        .drop("clusters")
     )
-    is_stray, strays, others = F.col(cluster) != F.col("largest"), F.col("stray_slices"), F.col("other_slices")
+    is_stray = ~F.col(cluster).eqNullSafe(F.col("largest"))
+    strays, others = F.col("stray_slices"), F.col("other_slices")
     own = F.when(is_stray, F.pmod(F.xxhash64(member), strays)).otherwise(strays + F.pmod(F.xxhash64(member), others))
     facing = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
     return (
-        spread_join(members, store(layouts.where(strays > 0)), bucket)
+        spread_join(members, store(layouts), bucket)
         .join(contents, member)
         .select("*", own.alias("own"), F.explode(facing).alias("facing"))
         .withColumns({"left": F.least("own", "facing"), "right": F.greatest("own", "facing")})
