@@ -75,11 +75,12 @@ def top_k(
 
 
 class SortedLists:
-    """Vectors with different ids, and for each dimension the list of their rows in ascending order."""
+    """Vectors with different ids, and for each dimension the lists of their rows in ascending and descending order."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        self._ascending = np.argsort(vectors.T).astype(np.int32, order="C")
+        ascending = np.argsort(np.ascontiguousarray(vectors.T))
+        self._lists = np.stack([ascending, ascending[:, ::-1]])
 
     def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ids, their scores, and how many vectors had to be scored.
@@ -89,20 +90,21 @@ class SortedLists:
         """
         dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, np.int64)
         size, weights = len(self._ids), query[dimensions]
-        unmet = self._ids != skipped_id
+        directions, unmet = (weights > 0).astype(np.int64), self._ids != skipped_id
         ids, scores, scored = self._ids[:0], self._ids[:0], 0
         depth = 0
         while unmet.any():
             # Reading twice as deep each time costs at most twice the reads, and saves most tests of the bound.
-            steps = np.arange(depth, min(2 * depth + k, size))
-            rows = self._ascending[dimensions[:, None], np.where(weights[:, None] > 0, size - 1 - steps, steps)]
-            depth += len(steps)
+            rows = self._lists[directions, dimensions, depth : 2 * depth + k]
+            depth += rows.shape[1]
             met = np.zeros(size, bool)
             met[rows] = True
             fresh = np.flatnonzero(met & unmet)
             unmet[fresh], scored = False, scored + len(fresh)
 
-            ids, scores = np.append(ids, self._ids[fresh]), np.append(scores, self._vectors[fresh] @ query)
+            fresh_scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
+            contending = fresh_scores >= scores[-1] if len(ids) == k else slice(None)
+            ids, scores = np.append(ids, self._ids[fresh[contending]]), np.append(scores, fresh_scores[contending])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             last_read = self._vectors[rows[:, -1], dimensions]
