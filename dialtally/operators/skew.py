@@ -4,15 +4,17 @@ Adaptive execution splits a skewed join only when both sides come straight out o
 aggregated lookup table doesn't, and it never splits a window. These helpers cover those cases.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructType
 
 from dialtally.operators.sizes import fits_broadcast, is_shuffled
+from dialtally.sources.tables import small_table
 
 ROWS_PER_SLICE_SETTING = "spark.dialtally.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
@@ -143,28 +145,26 @@ def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     spark = left.sparkSession
     slice_size, tasks = rows_per_slice(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
+    if fits_broadcast(sides):
+        sides = sides.coalesce(1)  # So few keys are counted sooner than they are shuffled.
     fingerprint = F.xxhash64(F.col(key).cast(sides.schema[key].dataType))
-    lefts, rights = F.count_if("on_left"), F.count_if(~F.col("on_left"))
-    pairs = lefts.cast("double") * rights
-    cells = F.least(pairs / slice_size, F.lit(_CELLS_PER_TASK * tasks))
-    # The grid that repeats the fewest rows has the proportions of the two sides.
-    height = F.ceil(F.least(F.sqrt(F.try_divide(cells * lefts, rights)), cells))
-    grid = F.array(height, F.ceil(F.try_divide(cells, height)))
-    crowded = (
-        sides.dropna(subset=key)
-        .groupBy(fingerprint.alias(_FINGERPRINT))
-        .agg(pairs.alias("pairs"), grid.alias(_GRID))
-        .where(F.col("pairs") > slice_size)
-        .orderBy(F.desc("pairs"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    if not len(crowded):
+    counts = sides.dropna(subset=key).groupBy(fingerprint.alias(_FINGERPRINT))
+    counts = counts.agg(F.count_if("on_left").alias("lefts"), F.count_if(~F.col("on_left")).alias("rights"))
+    pairs = F.col("lefts").cast("double") * F.col("rights")
+    if not (hottest := counts.where(pairs > slice_size).orderBy(pairs.desc()).take(MAX_HOT_KEYS)):
         return left.join(right, key)
-    grids = F.broadcast(spark.createDataFrame(crowded.drop_columns("pairs")))
+
+    def grid(lefts: int, rights: int) -> list[int]:
+        """The grid that repeats the fewest rows has the proportions of the two sides."""
+        cells = min(lefts * rights / slice_size, _CELLS_PER_TASK * tasks)
+        height = math.ceil(min(math.sqrt(cells * lefts / rights), cells))
+        return [height, math.ceil(cells / height)]
+
+    schema = StructType.fromDDL(f"{_FINGERPRINT} long, {_GRID} array<int>")
+    grids = F.broadcast(small_table(spark, [(row[0], grid(row.lefts, row.rights)) for row in hottest], schema))
 
     def lay_out(rows: DataFrame, side: int) -> DataFrame:
-        own, other = (F.coalesce(F.col(_GRID)[index].cast("int"), F.lit(1)) for index in (side, 1 - side))
+        own, other = (F.coalesce(F.col(_GRID)[index], F.lit(1)) for index in (side, 1 - side))
         marked = rows.withColumn(_FINGERPRINT, fingerprint).join(grids, _FINGERPRINT, "left")
         dealt = with_slice(marked.withColumn(SLICES, own)).withColumnRenamed(SLICE, _CELL[side])
         repeated = dealt.withColumn(_CELL[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))

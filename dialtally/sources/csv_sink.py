@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from dialtally.operators.sizes import fits_broadcast
 from dialtally.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -84,9 +85,10 @@ class SingleFileSink(CsvSink):
             files.write_text(f"{staging}/header.csv", _header_line(rows.columns))
             files.concatenate([f"{staging}/header.csv", *_parts_in_order(files, staging)], complete)
         else:
-            # Unlike `coalesce`, a shuffle leaves the work before it in many tasks.
-            gathered = rows.repartition(1).sortWithinPartitions(*order) if order else rows.repartition(1)
-            has_line_breaks = _write_parts(gathered, staging, header=True, maxRecordsPerFile=0)
+            # Unlike `coalesce`, a shuffle leaves the work before it in many tasks, which pays for all but tiny tables.
+            gathered = rows.coalesce(1) if fits_broadcast(rows) else rows.repartition(1)
+            ordered = gathered.sortWithinPartitions(*order) if order else gathered
+            has_line_breaks = _write_parts(ordered, staging, header=True, maxRecordsPerFile=0)
             files.publish(*_parts_in_order(files, staging), complete)
 
         path = f"{folder}/{posixpath.basename(folder)}.csv"
