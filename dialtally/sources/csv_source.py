@@ -53,13 +53,14 @@ def read_by_header(spark: SparkSession, path: str, layout: StructType) -> DataFr
     any size are split among tasks. A light first pass finds their headers, and the second takes the lines apart.
     """
     scanned = _scan_lines(spark, path)
-    files, lacking = _describe_files(scanned, layout), Observation()
-    absences = [F.count_if(F.get("positions", at).isNull()).alias(name) for at, name in enumerate(layout.names)]
-    headed = _with_file_details(scanned, materialize(files.observe(lacking, *absences)))
-    for name, file_count in lacking.get.items():
-        if file_count:
+    seen = Observation()
+    files = materialize(_describe_files(scanned, layout).observe(seen, *_summary_of_files(layout)))
+    summary = seen.get
+    for index, name in enumerate(layout.names):
+        if file_count := summary[f"lacking_{index}"]:
             log.warning("Column '%s' is absent from %d file(s) of %s, and is read as null.", name, file_count, path)
 
+    headed = _with_file_details(scanned, files, layout, summary["usual_header"], summary["any_departs"])
     line, place = F.col("line"), F.col("place")
     is_record = F.when(F.col("departs"), place != F.col("header_place")).otherwise(line != F.col("header_line"))
     lines = headed.withColumn("line", F.when(place == F.col("lone_cr_place"), F.col("value")).otherwise(line))
@@ -157,19 +158,29 @@ def _describe_files(lines: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
-def _with_file_details(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _summary_of_files(layout: StructType) -> list[Column]:
+    """The commonest header of plain files, whether any file departs from those, and how many lack each column."""
+    is_plain, header_line = F.col("is_plain"), F.col("header_line")
+    return [
+        F.mode(F.when(is_plain, header_line)).alias("usual_header"),
+        (~F.bool_and(is_plain) | (F.min(header_line) != F.max(header_line))).alias("any_departs"),
+        *(F.count_if(F.get("positions", index).isNull()).alias(f"lacking_{index}") for index in range(len(layout))),
+    ]
+
+
+def _with_file_details(
+    lines: DataFrame, files: DataFrame, layout: StructType, usual_header: str | None, any_departs: bool
+) -> DataFrame:
     """Give each line what `_describe_files` found for its file.
 
-    Plain files with the commonest header need nothing but that header. Only a file that `departs` from them is
-    looked up, so even a million files need no shuffle.
+    Plain files with the usual header need nothing but that header. Only a file that `departs` from them is looked
+    up, so even a million files need no shuffle.
     """
-    layouts = files.groupBy("is_plain", "header_line", "positions").count()
-    commonest = layouts.orderBy(F.desc("is_plain"), F.desc("count")).take(2)
-    usual = commonest[0].asDict() if commonest and commonest[0].is_plain else {}
-    header_line = F.lit(usual.get("header_line")).cast("string")
+    header_line = F.lit(usual_header).cast("string")
     departing = files.where(~(F.col("is_plain") & F.col("header_line").eqNullSafe(header_line))).select(
         "file_path", "header_place", "positions", "lone_cr_place", F.lit(True).alias("departs")
     )
-    departing = materialize(departing) if len(commonest) > bool(usual) else departing.limit(0)
-    positions = F.coalesce("positions", F.lit(usual.get("positions")).cast("array<int>"))
-    return lines.join(departing, "file_path", "left").withColumns({"header_line": header_line, "positions": positions})
+    looked_up = lines.join(materialize(departing) if any_departs else departing.limit(0), "file_path", "left")
+    usual = lines.sparkSession.sql("VALUES (0)").select(csv_text.header_names(header_line).alias("header"))
+    positions = F.lit(usual.select(_positions(layout.names)).first()[0]).cast("array<int>")
+    return looked_up.withColumns({"header_line": header_line, "positions": F.coalesce("positions", positions)})
