@@ -37,14 +37,24 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), **options
+) -> DataFrame:
+    """`format_sided_turns` for a table of chosen turns and one of rejected turns."""
+    sides = {side: turns.select("conv_id", "turn", "role", "text") for side, turns in zip(SIDES, (chosen, rejected))}
+    return format_sided_turns(union_labelled(sides, "side"), template, **options)
+
+
+def format_sided_turns(
+    turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     *,
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Pair two tables of turns (`conv_id`, `turn`, `role`, `text`) by `conv_id`, and render each pair.
+    """Render the pairs in a table of turns (`conv_id`, `side`, `turn`, `role`, `text`), whose sides are `SIDES`.
+
+    Each task gathers the turns of a pair before the shuffle. Where both sides lie in one file, their common prompt
+    is thus shuffled side by side, and compresses to one copy.
 
     Returns, per `conv_id` and `part`:
 
@@ -58,18 +68,17 @@ def format_preferences(
 
     Equal conversations are all prompt, and one without a counterpart is all completion. A null text counts as empty
     and a null role as `unknown`. Turns without a number come first, turns that share one are ordered by role and
-    text, and repeated rows count once. A row without a `conv_id` belongs to no pair. Texts are never cut. Further
-    columns are ignored, and empty tables give an empty one.
+    text, and repeated rows count once. A row without a `conv_id`, or of neither side, belongs to no pair. Texts are
+    never cut. Further columns are ignored, and an empty table gives an empty one.
     """
-    columns = (
+    turns = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
         "conv_id",
+        "side",
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    turns = union_labelled({"chosen": chosen.select(*columns), "rejected": rejected.select(*columns)}, "side")
-    part = F.expr(f"greatest(turn, 0) div {turns_per_part:d}")
-    turns = turns.dropna(subset="conv_id").withColumn("part", part)
+    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_part:d}"))
 
     parts = _parts(turns).join(store(_early_forks(turns)), "conv_id", "left")
     parts = parts.withColumn("prompt_turns", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common")))

@@ -5,7 +5,7 @@ from itertools import takewhile
 
 import pytest
 
-from dialtally.llm.preferences import SIDES, ChatTemplate, format_preferences
+from dialtally.llm.preferences import SIDES, ChatTemplate, format_preferences, format_sided_turns
 from tests.llm.helpers import frame
 from tests.support import grouped, physical_plan, rows_of
 
@@ -72,5 +72,15 @@ def test_odd_rows(spark):
     ]
 
 
+def test_one_table_may_hold_both_sides(spark):
+    turns = [(1, 0, "user", "q", side) for side in SIDES]
+    turns += [(1, 1, "assistant", str(side), side) for side in (*SIDES, "draft", None)]
+    turns += [(2, 0, "user", "unrated", None)]
+    result = format_sided_turns(frame(spark, turns, f"{TURNS}, side string"), BRIEF)
+    assert rows_of(result, "conv_id", "prompt", *SIDES) == [
+        (1, "<user>q$|", "<assistant>chosen$|", "<assistant>rejected$|")
+    ]
+
+
 def test_empty_tables(spark):
     assert format_preferences(frame(spark, [], TURNS), frame(spark, [], TURNS)).collect() == []
