@@ -2,7 +2,8 @@
 
 Every vector is list-decoded to the filters that it passes, see `product_codes`, and vectors that share a filter
 are verified by their exact cosine. The number of filters grows with the data, so that a vector meets about as many
-strangers at any size.
+strangers at any size. Sketches of 32 bytes tell those apart, so a whole vector travels only to the filters in which it
+may have a partner.
 
 Copies would crowd their filters. So identical vectors are counted and go on as one *point*, and points within half
 the threshold's angle of a common centre form a *core*, in which all are linked without being compared. The remaining
@@ -10,7 +11,8 @@ pairs of a filter are verified in tiles of bounded size, which return a row per
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.llm.arrays import flat_lists, list_array, padded_matrix, runs
+from dialtally.llm.arrays import flat_lists, list_array, offsets_of, padded_matrix, runs
+from dialtally.llm.blocks import BLOCKS, pack_by_key, shared_records, unpack
 from dialtally.llm.product_codes import ProductCodes
-from dialtally.llm.tasks import Results, store, stores_result, with_results
+from dialtally.llm.sign_sketches import SignSketches, as_signs
+from dialtally.llm.tasks import Results, portions, store, stores_result, with_results
 from dialtally.llm.tiles import lay_out, leaders, overlap_counts
 from dialtally.operators.components import connected_components
 from dialtally.operators.ranking import top_rows
@@ -38,6 +42,13 @@ _FILTERS_PER_POINT = 128
 _ROUNDING_MARGIN = 1e-12
 _DECODED_AT_ONCE = 128 * 1024
 
+# The sketches add at most this share to the chance of overlooking a pair.
+_SKETCH_MISSES = 1e-3
+
+# A filter, as its `key`, and a point that passes it. A bucket gets those of about this many points.
+_POSTING = np.dtype([("key", "<u8"), ("doc", "<i8"), ("shared", "?")])
+_POINTS_PER_BUCKET = 2048
+
 # Only vectors of one group and length are compared.
 _FILTER_KEY = ["group", "length", "filter"]
 
@@ -77,11 +88,14 @@ def embedding_duplicates(
     usable = rows.dropna().where(is_finite & F.exists("vector", lambda component: component != 0))
     usable = store(top_rows(usable, ["vec_id"], ["group", "vector"], 1).drop("position"))
 
-    points = usable.groupBy("group", "vector").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
-    points = store(_with_filters(points, _codes_for(usable, threshold, miss_rate)))
-    members = store(_shared_filters(points))
+    codes = _codes_for(usable, threshold, miss_rate)
+    sketches = SignSketches(codes.width, threshold, miss_rate * _SKETCH_MISSES)
+    points = store(usable.groupBy("group", "vector").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
+    filters = store(_shared_filters(points, codes))
+    members = store(_members(points.join(filters, "point")))
     cores = store(_cores(members, points, threshold))
-    findings = store(_verify(store(members.join(cores.drop("copies"), "point")), points, threshold, tile_side))
+    hopeful = _screen(store(members.join(cores.drop("copies"), "point")), points, sketches, tile_side)
+    findings = store(_verify(store(hopeful), points.join(filters, "point"), threshold, tile_side))
     outcomes = points.select("point", "group", "vector").join(_outcomes(cores, findings), "point")
 
     linked = spread_join(usable, store(outcomes), ["group", "vector"])
@@ -104,11 +118,32 @@ def _codes_for(usable: DataFrame, threshold: float, miss_rate: float) -> Product
     return ProductCodes(dimensions or 1, _FILTERS_PER_POINT * (largest or 1), threshold, miss_rate)
 
 
-def _with_filters(points: DataFrame, codes: ProductCodes) -> DataFrame:
-    def decode(portion: pa.Array) -> Results:
-        return {"filters": list_array(*codes.passed_filters(_as_doubles(portion, codes.width)))}
+def _shared_filters(points: DataFrame, codes: ProductCodes) -> DataFrame:
+    """For each `point`, in ascending order, those of its `filters` that another point passes too: about one in ten.
+
+    Each group and length numbers the filters from a random origin of its own.
+    """
+    buckets = 1 + points.count() // _POINTS_PER_BUCKET
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch["vector"], _DECODED_AT_ONCE):
+                filters, offsets = codes.passed_filters(_as_doubles(batch["vector"][part], codes.width))
+                postings, counts = np.zeros(len(filters), _POSTING), np.diff(offsets)
+                postings["doc"] = batch["point"][part].to_numpy().repeat(counts)
+                postings["key"] = (batch["origin"][part].to_numpy().repeat(counts) + filters).view(np.uint64)
+                yield pack_by_key(postings, "doc", buckets)
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        postings = unpack(bucket, _POSTING)
+        owners, filters = postings["doc"].copy(), postings["key"].astype(np.int64)
+        order = np.lexsort((filters, owners))
+        begins, counts = runs(owners[order])
+        return pa.table({"point": owners[order[begins]], "filters": list_array(filters[order], offsets_of(counts))})
 
-    return with_results(points, decode, "filters array<long>", F.col("vector"), size=_DECODED_AT_ONCE)
+    vectors = points.select("point", "vector", F.xxhash64("group", F.size("vector")).alias("origin"))
+    shared = shared_records(vectors.mapInArrow(decode, BLOCKS), _POSTING, "doc", buckets)
+    return shared.groupBy("bucket").applyInArrow(gather, "point long, filters array<long>")
 
 
 def _as_doubles(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -117,7 +152,7 @@ def _as_doubles(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _shared_filters(points: DataFrame) -> DataFrame:
+def _members(points: DataFrame) -> DataFrame:
     """A row for each `point` of every `filter` that has several, with its `first` one. Only ids are shuffled."""
     postings = points.select(
         "point", "group", F.size("vector").alias("length"), F.posexplode("filters").alias("place", "filter")
@@ -162,43 +197,75 @@ def _outcomes(cores: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def _screen(members: DataFrame, points: DataFrame, sketches: SignSketches, side: int) -> DataFrame:
+    """The members whose sketch is close to that of a point of another core in the same filter."""
+    names = members.columns
+
+    def sketch(vectors: pa.Array) -> Results:
+        return {"sketch": sketches.of(_as_doubles(vectors, sketches.width))}
+
+    def screen(tiles: pa.Table) -> pa.RecordBatch:
+        signs, cores, hopeful = as_signs(tiles["sketch"]), tiles["core"].to_numpy(), np.zeros(len(tiles), bool)
+        for tile in _tile_slices(tiles):
+            close = signs[tile] @ signs[tile].T >= sketches.least_agreement
+            if np.count_nonzero(close) > len(close):
+                hopeful[tile] = (close & (cores[tile, None] != cores[tile])).any(axis=1)
+        return pa.record_batch({name: tiles[name].to_numpy()[hopeful] for name in names})
+
+    contents = store(with_results(points, sketch, "sketch binary", F.col("vector")).select("point", "sketch"))
+    return _map_tiles(_tiles(members, contents, side), screen, members.schema.toDDL()).distinct()
+
+
 def _verify(members: DataFrame, points: DataFrame, threshold: float, side: int) -> DataFrame:
     """For each tile's linked points: their `links` to other cores there, and a `leader` of their component in it."""
+    contents = points.select("point", "copies", F.size("vector").alias("length"), "vector", "filters")
+    tiles = _tiles(members, contents, side).withColumn("earlier", F.slice("filters", 1, F.col("place")))
+    verify = partial(_findings, threshold=threshold)
+    return _map_tiles(tiles.drop("filters", "place"), verify, "point long, links long, leader long")
+
+
+def _tiles(members: DataFrame, contents: DataFrame, side: int) -> DataFrame:
+    return lay_out(members, contents, bucket=_BUCKET, member="point", cluster="core", weight=F.lit(1 / side))
 
-    def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _map_tiles(tiles: DataFrame, examine: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Hand whole tiles to `examine`, a batch of them at a time, as most have just a few rows."""
+
+    def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
             rows = pa.Table.from_batches([*unfinished, batch])
-            last_tile = int(runs(*(rows[name].to_numpy() for name in _TILE_KEY))[0].max(initial=0))
-            yield _findings(rows[:last_tile], threshold)
+            last_tile = max((tile.start for tile in _tile_slices(rows)), default=0)
+            yield examine(rows[:last_tile])
             unfinished = rows[last_tile:].to_batches()
         if unfinished:
-            yield _findings(pa.Table.from_batches(unfinished), threshold)
+            yield examine(pa.Table.from_batches(unfinished))
 
-    contents = points.select("point", "copies", F.size("vector").alias("length"), "vector", "filters")
-    tiles = lay_out(members, contents, bucket=_BUCKET, member="point", cluster="core", weight=F.lit(1 / side))
-    tiles = tiles.withColumn("earlier", F.slice("filters", 1, F.col("place"))).drop("filters", "place")
-    ordered = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
-    return ordered.mapInArrow(verify_tiles, "point long, links long, leader long")
+    return tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY).mapInArrow(examine_all, schema)
+
+
+def _tile_slices(tiles: pa.Table) -> Iterator[slice]:
+    begins, sizes = runs(*(tiles[name].to_numpy() for name in _TILE_KEY))
+    return map(slice, begins.tolist(), (begins + sizes).tolist())
 
 
 def _findings(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
-    column = {name: tiles[name].to_numpy() for name in (*_TILE_KEY, "own", "point", "core", "copies", "length")}
+    column = {name: tiles[name].to_numpy() for name in ("left", "right", "own", "point", "core", "copies", "length")}
     vectors = _as_doubles(tiles["vector"], column["length"].max(initial=1))
     norms = np.linalg.norm(vectors, axis=1)
     earlier, earlier_offsets = flat_lists(tiles["earlier"])
     on_diagonal = column["left"] == column["right"]
 
     found = [np.empty((3, 0), np.int64)]
-    for begin, size in zip(*(part.tolist() for part in runs(*(column[name] for name in _TILE_KEY)))):
-        tile = slice(begin, begin + size)
+    for tile in _tile_slices(tiles):
+        begin = tile.start
         linked = vectors[tile] @ vectors[tile].T / (norms[tile, None] * norms[tile]) >= threshold
-        if np.count_nonzero(linked) <= size:
+        if np.count_nonzero(linked) <= len(linked):
             continue
         for must_differ in ["core"] if on_diagonal[begin] else ["core", "own"]:
             linked &= column[must_differ][tile, None] != column[must_differ][tile]
         # A pair that shares several filters counts in the first of them only.
-        linked &= overlap_counts(earlier, earlier_offsets[begin : begin + size + 1]) == 0
+        linked &= overlap_counts(earlier, earlier_offsets[begin : tile.stop + 1]) == 0
         gaining = np.flatnonzero(linked.any(axis=1))
         linked, points = linked[np.ix_(gaining, gaining)], column["point"][begin + gaining]
         found.append(np.stack([points, linked @ column["copies"][begin + gaining], points[leaders(linked)]]))

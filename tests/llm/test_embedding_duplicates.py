@@ -9,6 +9,7 @@ import pytest
 from dialtally.llm import duckdb_sql, queries
 from dialtally.llm.embedding_duplicates import embedding_duplicates
 from dialtally.llm.product_codes import ProductCodes
+from dialtally.llm.sign_sketches import SignSketches, as_signs
 from dialtally.llm.tiles import lay_out
 from tests.llm.helpers import assert_equals_sql, frame, smallest_reachable
 from tests.support import rows_of
@@ -39,6 +40,15 @@ def test_pairs_at_the_threshold_share_a_filter(filters):
     assert sum(not set(left) & set(right) for left, right in zip(*lists)) <= 2
 
 
+@pytest.mark.parametrize("cosine, share", [(0.93, 1), (0.2, 0)])
+def test_sketches_keep_pairs_at_the_threshold_and_reject_strangers(cosine, share):
+    sketches, random = SignSketches(64, 0.93, 1e-7), np.random.default_rng(5)
+    first, across = np.linalg.qr(random.standard_normal((20_000, 64, 2)))[0].transpose(2, 0, 1)
+    second = cosine * first + math.sqrt(1 - cosine**2) * across
+    agreement = (as_signs(sketches.of(first)) * as_signs(sketches.of(second))).sum(axis=1)
+    assert np.mean(agreement >= sketches.least_agreement) == share
+
+
 @pytest.mark.parametrize("tile_side", [512, 16])
 def test_links_and_groups_equal_those_of_all_pairs(spark, as_if_large, tile_side):
     random = np.random.default_rng(3)
@@ -55,19 +65,32 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, as_if_large, tile_side
     assert rows_of(embedding_duplicates(rows, group_column="label", tile_side=tile_side)) == sorted(expected)
 
 
-def test_a_crowd_of_near_copies_needs_no_tiles(spark, monkeypatch):
-    tile_rows = []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows went into tiles with a `sketch`, and how many with a `vector`."""
+    counts = {}
 
     def counting(*arguments, **options):
         tiles = lay_out(*arguments, **options)
-        tile_rows.append(tiles.count())
+        counts["vector" if "vector" in tiles.columns else "sketch"] = tiles.count()
         return tiles
 
     monkeypatch.setattr("dialtally.llm.embedding_duplicates.lay_out", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_needs_no_tiles(spark, tile_rows):
     vectors = 1 + 0.001 * np.random.default_rng(4).standard_normal((3000, 16))
     result = embedding_duplicates(frame(spark, [(*row, 0) for row in enumerate(vectors.tolist())], LABELLED))
     assert rows_of(result.groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
-    assert tile_rows == [0]
+    assert tile_rows == {"sketch": 0, "vector": 0}
+
+
+def test_strangers_that_share_a_filter_meet_as_sketches_only(spark, tile_rows):
+    vectors = np.random.default_rng(6).standard_normal((3000, 64))
+    result = embedding_duplicates(frame(spark, [(*row, 0) for row in enumerate(vectors.tolist())], LABELLED))
+    assert rows_of(result.groupBy("n_links", "kept").count()) == [(0, True, 3000)]
+    assert tile_rows["sketch"] > 3000 and tile_rows["vector"] < tile_rows["sketch"] / 100
 
 
 def test_odd_rows_link_with_nothing(spark):
