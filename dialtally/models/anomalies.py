@@ -2,12 +2,17 @@
 
 Each aspect of a sale gets a surprise: the natural logarithm of how much less likely it is than an ordinary
 value, and 0 for an ordinary or unknown one. Surprises add up, and the greatest names the main reason.
+
+Whole sales are shuffled once, by seller, and a seller's record is added up where their sales meet. Customers are
+judged beforehand from three columns, and only their odd purchases travel along. The few sellers and customers with
+more sales than a task should get are added up apart, in small tables.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtally.concurrency import run_together
+from dialtally.operators.skew import SLICE, SLICES, HotKeys, spread_join, tasks_to_hold, with_slice
 from dialtally.workspace import materialize
 
 # A seller's or customer's own record is blended with this many average sales, so a short one says little.
@@ -26,38 +31,45 @@ def anomaly_scores(sales: DataFrame, activity: DataFrame) -> DataFrame:
     seller's department; the country, given the seller; the product, given the customer; and the hour of week.
     """
     spark = sales.sparkSession
-    quantity = F.col("quantity")
-    facts = sales.withColumns(
-        {
-            "size": F.when(quantity > 0, F.ln(quantity)),
-            "hour": F.weekday(F.col("sold_at").cast("date")) * 24 + F.hour("sold_at"),
-        }
-    )
-    departments = activity.groupBy(F.col("id").alias("caller_id")).agg(F.min("area").alias("area"))
-    cells, by_customer, by_hour = run_together(
+    sellers, customers = HotKeys(sales, ["caller_id"]), HotKeys(sales, ["company"])
+    singly = sales.withColumn("sales", F.lit(1))
+    departments, products, product_shares, country_shares, by_hour, tasks, *_ = run_together(
         spark,
-        lambda: materialize(_sum_up(facts).join(departments, "caller_id", "left")),
-        lambda: _pairing_surprise(facts.withColumn("sales", F.lit(1)), "company", "product_sold", "customer_surprise"),
-        lambda: _hour_surprise(facts),
+        lambda: materialize(activity.groupBy(F.col("id").alias("caller_id")).agg(F.min("area").alias("area"))),
+        lambda: materialize(_order_sizes(sales)),
+        lambda: _shares(singly, "company", "product_sold"),
+        lambda: _shares(singly, "caller_id", "country"),
+        lambda: _hour_surprise(sales),
+        lambda: tasks_to_hold(spark, sales.count()),
+        lambda: bool(sellers),
+        lambda: bool(customers),
     )
-    products, by_seller, by_department = run_together(
+    of_ordinary_customers, of_key_accounts = customers.split(sales)
+    by_department, by_key_account, busy_sellers = run_together(
         spark,
-        lambda: materialize(_order_sizes(cells)),
-        lambda: _pairing_surprise(cells, "caller_id", "country", "seller_surprise"),
-        lambda: _pairing_surprise(cells, "area", "product_sold", "department_surprise"),
+        lambda: _department_surprise(sales, departments, sellers),
+        lambda: _odd_products(_product_counts(of_key_accounts, "company"), "company", product_shares, "key_surprise"),
+        lambda: _seller_records(_with_deviation(sellers.split(sales)[1], products)),
     )
-    # Only the lookups by seller and by customer grow with the business, so the sales are shuffled twice at most.
+    odd_purchases = _odd_purchases(of_ordinary_customers, product_shares, tasks)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+    record_in_slice = _record(["caller_id", SLICE], "country", **_order_totals())
     joined = (
-        facts.join(products, "product_sold", "left")
-        .withColumn("deviation", (F.col("size") - F.col("usual_size")) / F.col("size_deviation"))
-        .join(materialize(_sellers(cells.join(products, "product_sold", "left"), by_seller)), "caller_id", "left")
-        .withColumn("seller_surprise", F.col("odd_countries")[F.col("country")])
+        _with_deviation(_deal_by_seller(sales, odd_purchases, sellers, customers, tasks), products)
+        .withColumn("record", record_in_slice)
+        .join(sellers.with_slices(departments).withColumn(SLICE, every_slice), ["caller_id", SLICE], "left")
+        .withColumn("market", F.struct("caller_id", "country"))
+        .join(busy_sellers, "market", "left")
+        .withColumn("record", F.when(F.col("caller_id").isNotNull(), F.coalesce("whole_record", "record")))
+        .join(country_shares, "country", "left")
+        .withColumn("seller_surprise", _surprise("record.sales", "record.context_sales"))
         .join(by_department, ["area", "product_sold"], "left")
-        .join(by_customer, ["company", "product_sold"], "left")
+        .join(by_key_account, ["company", "product_sold"], "left")
+        .withColumns({"customer_surprise": F.coalesce("key_surprise", "customer_surprise"), "hour": _hour()})
         .join(by_hour, "hour", "left")
     )
-    sellers_habit = (F.col("deviations") - F.col("deviation")) / (F.col("orders") - 1 + PRIOR_SALES)
-    quantity_surprise = F.when(quantity <= 0, F.col("void_surprise")).otherwise(
+    sellers_habit = (F.col("record.deviations") - F.col("deviation")) / (F.col("record.orders") - 1 + PRIOR_SALES)
+    quantity_surprise = F.when(F.col("quantity") <= 0, F.col("void_surprise")).otherwise(
         (F.col("deviation") - sellers_habit) ** 2 / 2
     )
     aspects = {aspect: f"{aspect}_surprise" for aspect in ("quantity", "department", "seller", "customer", "time")}
@@ -70,57 +82,133 @@ def anomaly_scores(sales: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def _sum_up(facts: DataFrame) -> DataFrame:
-    """The sums per seller, country and product from which all statistics on those three are taken."""
-    return facts.groupBy("caller_id", "country", "product_sold").agg(
-        F.count("*").alias("sales"),
-        F.count_if(F.col("quantity") <= 0).alias("voids"),
-        F.count("size").alias("orders"),
-        F.sum("size").alias("sizes"),
-        F.sum(F.col("size") * F.col("size")).alias("squares"),
+def _deal_by_seller(
+    sales: DataFrame, odd_purchases: DataFrame, sellers: HotKeys, customers: HotKeys, tasks: int
+) -> DataFrame:
+    """The sales partitioned by seller and `SLICE`, with the `customer_surprise` of those among the `odd_purchases`.
+
+    The two tables are stacked and matched by a window, since a join would shuffle the sales by all its keys.
+    """
+    # An ordinary customer's sales must meet their odd purchases. Those of a key account may go to any slice.
+    by_customer = F.pmod(F.xxhash64("company"), F.col(SLICES)).cast("int")
+    marked = customers.with_slices(sales).withColumn("is_key_account", F.col(SLICES) > 1).drop(SLICES)
+    sliced = with_slice(sellers.with_slices(marked)).withColumn(
+        SLICE, F.when(F.col("is_key_account"), F.col(SLICE)).otherwise(by_customer)
+    )
+    odd = sellers.with_slices(odd_purchases).withColumn(SLICE, by_customer).drop(SLICES)
+    purchase = Window.partitionBy("caller_id", SLICE, "company", "product_sold")
+    return (
+        sliced.select(*sales.columns, SLICE)
+        .unionByName(odd, allowMissingColumns=True)
+        .repartition(tasks, "caller_id", SLICE)
+        .withColumn("customer_surprise", F.max("purchase_surprise").over(purchase))
+        .where(F.col("purchase_surprise").isNull())
+    )
+
+
+def _odd_purchases(sales: DataFrame, product_shares: DataFrame, tasks: int) -> DataFrame:
+    """Seller, customer and product of each sale whose product is rare for the customer, and its `purchase_surprise`."""
+    purchase = ["caller_id", "company", "product_sold"]
+    return (
+        sales.select(purchase)
+        .dropna(subset=["company", "product_sold"])
+        .repartition(tasks, "company")
+        .withColumn("record", _record(["company"], "product_sold"))
+        .join(product_shares, "product_sold")
+        .select(*purchase, _surprise("record.sales", "record.context_sales").alias("purchase_surprise"))
+        .dropna(subset=["purchase_surprise"])
     )
 
 
-def _order_sizes(cells: DataFrame) -> DataFrame:
+def _record(context: list[str], value: str, **totals: Column) -> Column:
+    """Of a sale's `context`: the `sales` with the same `value`, the `context_sales` with any, and other `totals`."""
+    so_far = Window.partitionBy(*context).orderBy(value)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.struct(
+        # A running count includes all of a row's ties and its rank only the first, which spares a second sort.
+        (F.count("*").over(so_far) - F.rank().over(so_far) + 1).alias("sales"),
+        F.count(value).over(whole).alias("context_sales"),
+        *(total.over(whole).alias(name) for name, total in totals.items()),
+    )
+
+
+def _seller_records(sales: DataFrame) -> DataFrame:
+    """The `_record` of each `market`, a seller and a country, added up without bringing the sales together."""
+    totals = {"context_sales": F.count("country"), **_order_totals()}
+    markets = sales.groupBy("caller_id", "country").agg(
+        F.count("*").alias("sales"), *(total.alias(name) for name, total in totals.items())
+    )
+    record = F.struct("sales", *(F.sum(name).over(Window.partitionBy("caller_id")).alias(name) for name in totals))
+    return materialize(markets.select(F.struct("caller_id", "country").alias("market"), record.alias("whole_record")))
+
+
+def _order_totals() -> dict[str, Column]:
+    return {"deviations": F.sum("deviation"), "orders": F.count("deviation")}
+
+
+def _size() -> Column:
+    return F.when(F.col("quantity") > 0, F.ln("quantity"))
+
+
+def _order_sizes(sales: DataFrame) -> DataFrame:
     """Per product, the log-normal distribution of its quantities, and the surprise of one that isn't positive."""
-    orders, voids, sizes = F.sum("orders"), F.sum("voids"), F.sum("sizes")
+    orders, voids, sizes = F.count(_size()), F.count_if(F.col("quantity") <= 0), F.sum(_size())
     usual = F.try_divide(sizes, orders)
-    variance = F.try_divide(F.sum("squares") - sizes * usual, orders - 1)
-    return cells.groupBy("product_sold").agg(
+    variance = F.try_divide(F.sum(_size() * _size()) - sizes * usual, orders - 1)
+    return sales.groupBy("product_sold").agg(
         usual.alias("usual_size"),
         F.sqrt(F.greatest(variance, F.lit(MIN_LOG_DEVIATION**2))).alias("size_deviation"),
         F.ln(F.try_divide(orders + voids, voids)).alias("void_surprise"),
     )
 
 
-def _sellers(sized_cells: DataFrame, by_seller: DataFrame) -> DataFrame:
-    """One row per seller: the department, how far their orders deviate in all, and their unusual countries."""
-    deviations = (F.col("sizes") - F.col("orders") * F.col("usual_size")) / F.col("size_deviation")
-    habits = sized_cells.groupBy("caller_id", "area").agg(
-        F.sum(deviations).alias("deviations"), F.sum(F.when(deviations.isNotNull(), F.col("orders"))).alias("orders")
-    )
-    odd_countries = F.map_from_entries(F.collect_list(F.struct("country", "seller_surprise")))
-    return habits.join(by_seller.groupBy("caller_id").agg(odd_countries.alias("odd_countries")), "caller_id", "left")
+def _with_deviation(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Add by how many standard deviations each order is larger than is usual for its product."""
+    deviation = (_size() - F.col("usual_size")) / F.col("size_deviation")
+    return sales.join(products, "product_sold", "left").withColumn("deviation", deviation)
+
+
+def _department_surprise(sales: DataFrame, departments: DataFrame, sellers: HotKeys) -> DataFrame:
+    """The products that are rare for each department."""
+    placed = spread_join(sales.select("caller_id", "product_sold"), departments, ["caller_id"], hot=sellers)
+    counts = materialize(_product_counts(placed, "area"))
+    return _odd_products(counts, "area", _shares(counts, "area", "product_sold"), "department_surprise")
+
 
+def _product_counts(sales: DataFrame, context: str) -> DataFrame:
+    pair = [context, "product_sold"]
+    return sales.dropna(subset=pair).groupBy(pair).agg(F.count("*").alias("sales"))
 
-def _pairing_surprise(counts: DataFrame, context: str, value: str, name: str) -> DataFrame:
-    """How much rarer a `value` is among the other `sales` of its `context` than among all sales."""
-    sales = F.sum("sales")
-    pairs = materialize(counts.dropna(subset=[context, value]).groupBy(context, value).agg(sales.alias("sales")))
-    overall = pairs.groupBy(value).agg(sales.alias("value_sales"))
-    shares = materialize(overall.select(value, (F.col("value_sales") / pairs.agg(sales).scalar()).alias("share")))
-    lift = ((F.col("sales") - 1) / F.col("share") + PRIOR_SALES) / (F.col("context_sales") - 1 + PRIOR_SALES)
+
+def _odd_products(counts: DataFrame, context: str, shares: DataFrame, name: str) -> DataFrame:
+    """Those of the `_product_counts` that come as a surprise, which stands in the column `name`."""
     return materialize(
-        pairs.withColumn("context_sales", sales.over(Window.partitionBy(context)))
-        .join(shares, value)
-        .where(lift < 1)
-        .select(context, value, (-F.ln(lift)).alias(name))
+        counts.withColumn("context_sales", F.sum("sales").over(Window.partitionBy(context)))
+        .join(shares, "product_sold")
+        .select(context, "product_sold", _surprise("sales", "context_sales").alias(name))
+        .dropna(subset=[name])
     )
 
 
-def _hour_surprise(facts: DataFrame) -> DataFrame:
+def _shares(counts: DataFrame, context: str, value: str) -> DataFrame:
+    """Each `value`'s `share` of the `sales` that have both a value and a `context`."""
+    overall = materialize(counts.dropna(subset=[context, value]).groupBy(value).agg(F.sum("sales").alias("sales")))
+    return overall.select(value, (F.col("sales") / overall.agg(F.sum("sales")).scalar()).alias("share"))
+
+
+def _surprise(sales: str, context_sales: str) -> Column:
+    """How much rarer a value is among the other sales of its context than its `share` of all; null if it isn't."""
+    lift = ((F.col(sales) - 1) / F.col("share") + PRIOR_SALES) / (F.col(context_sales) - 1 + PRIOR_SALES)
+    return F.when(lift < 1, -F.ln(lift))
+
+
+def _hour() -> Column:
+    return F.weekday(F.col("sold_at").cast("date")) * 24 + F.hour("sold_at")
+
+
+def _hour_surprise(sales: DataFrame) -> DataFrame:
     """How much quieter each hour of the week is than the average one."""
-    hours = materialize(facts.dropna(subset=["hour"]).groupBy("hour").agg(F.count("*").alias("sales")))
+    hours = materialize(sales.select(_hour().alias("hour")).dropna().groupBy("hour").agg(F.count("*").alias("sales")))
     lift = F.col("sales") * HOURS_PER_WEEK / hours.agg(F.sum("sales")).scalar()
     return hours.select("hour", F.greatest(-F.ln(lift), F.lit(0.0)).alias("time_surprise"))
 

@@ -28,6 +28,9 @@ _PROBES_PER_SLICE = 100
 # A key's pairs are cut into no more cells than it takes to keep all tasks about equally busy.
 _CELLS_PER_TASK = 8
 
+# With several slices to a task, the tasks stay about even where two hot slices happen to meet.
+_SLICES_PER_TASK = 4
+
 SLICES = "_slices"
 SLICE = "_slice"
 _FINGERPRINT = "_fingerprint"
@@ -40,6 +43,16 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should have to sort or group."""
+    return _SLICES_PER_TASK * rows_per_slice(spark)
+
+
+def tasks_to_hold(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share `rows`, so that all cores are busy and more rows don't make larger tasks."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))
+
+
 class HotKeys:
     """The values of `keys` in `rows` that need more than one slice; false if there are none.
 
