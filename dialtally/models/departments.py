@@ -7,7 +7,8 @@ by a model of all the others, which is what makes a disagreement with the record
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.numbers import best_hash
+from dialtally.functions.numbers import best_hash, sum_or_zero
+from dialtally.operators.skew import tasks_to_hold
 from dialtally.workspace import materialize
 
 # The weight that every product is taken to have in every department before any sale is seen.
@@ -43,7 +44,7 @@ def predict_departments(sales: DataFrame, activity: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sellers"), F.sum("caller_weight").alias("area_weight"))
     )
     predicted = F.coalesce("likeliest_area", _largest_other_area(areas))
-    return callers.join(_likeliest_areas(habits, callers, areas), "caller_id", "left").select(
+    return callers.join(_likeliest_areas(habits, callers, areas).hint("shuffle_hash"), "caller_id", "left").select(
         "caller_id", "sale_count", "known_area", predicted.alias("predicted_area")
     )
 
@@ -53,10 +54,18 @@ def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) ->
     label = F.xxhash64("area").alias("label")
     model = materialize(
         habits.groupBy(F.col("known_area").alias("area"), "product_sold")
-        .agg(F.sum("weight").alias("model_weight"))
+        .agg(F.sum("weight").alias("model_weight"), F.count("*").alias("habits"))
         .select("*", label, _worth(F.col("model_weight")).alias("worth"))
     )
-    products = model.select("product_sold").distinct().count()
+    products, habit_count, weighings = (
+        model.groupBy("product_sold")
+        .agg(F.sum("habits").alias("habits"), F.count("area").alias("areas"))
+        .agg(F.count("*"), sum_or_zero("habits"), sum_or_zero(F.col("habits") * F.col("areas")))
+        .first()
+    )
+    # A task holds a sum for each of its callers in each department. Adaptive execution sees only the habits that
+    # these come from, and would merge a number of tasks left open to it.
+    tasks = tasks_to_hold(habits.sparkSession, habit_count + min(weighings, callers.count() * areas.count()))
     is_own = F.col("area") == F.col("known_area")
 
     def without_own(total: str, own: Column) -> Column:
@@ -65,7 +74,7 @@ def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) ->
     # Products that a department never sold add nothing to this sum, so they need no rows.
     seen = without_own("model_weight", F.col("weight"))
     evidence = (
-        habits.repartition("caller_id")
+        habits.repartition(tasks, "caller_id")
         .sortWithinPartitions("caller_id")
         .join(model.where(F.col("area").isNotNull()), "product_sold")
         .where(seen > 0)
@@ -76,8 +85,9 @@ def _likeliest_areas(habits: DataFrame, callers: DataFrame, areas: DataFrame) ->
     breadth = F.ln(without_own("area_weight", F.col("caller_weight")) + SMOOTHING * products)
     # Rounding lets equal scores tie, whatever order their terms were added in.
     score = F.rint(1e6 * (prior + F.col("evidence") - F.col("caller_weight") * breadth))
+    # Each task looks up its own callers, rather than sort its sums or hold everybody's callers.
     return (
-        evidence.join(callers, "caller_id")
+        evidence.join(callers.hint("shuffle_hash"), "caller_id")
         .join(areas.select("*", label), "label")
         .groupBy("caller_id")
         .agg(best_hash("label", score).alias("label"))
