@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, TimestampNTZType
 
+from dialtally.concurrency import map_together
 from dialtally.functions.numbers import is_finite
+from dialtally.operators.skew import HotKeys, rows_per_task, tasks_to_hold
 from dialtally.operators.unions import union_all
 
 # Values of different types can't share a column, so `value_counts` has a slot for each kind of value.
@@ -17,23 +19,36 @@ _SLOT_OF_TYPE = {IntegralType: "integer", FractionalType: "real", StringType: "t
 
 
 def value_counts(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The `rows` that hold each value of each column, from one scan.
+    """The `rows` that hold each value of each column.
 
     The value stands in `integer`, `real`, `text`, `time` or `other`, by its type. All are null for a null.
+    Each column is read and counted by itself, so that a task holds the bare values of one column only. That suits
+    Parquet files; a table that is costly to compute should be stored first.
     """
-    columns = list(columns or table.columns)
-
-    def cell(index: int, column: str) -> Column:
-        own = _slot(table.schema[column].dataType)
-        slots = [
-            (F.col(column) if slot == own else F.lit(None)).cast(data_type).alias(slot)
-            for slot, data_type in _SLOTS.items()
-        ]
-        return F.struct(F.lit(index).alias("index"), *slots)
-
-    cells = table.select(F.inline(F.array(*(cell(index, column) for index, column in enumerate(columns)))))
-    counted = cells.groupBy("index", *_SLOTS).agg(F.count("*").alias("rows"))
-    return counted.select(F.get(F.lit(columns), "index").alias("column_name"), *_SLOTS, "rows")
+    slots = {column: _slot(table.schema[column].dataType) for column in columns or table.columns}
+    values = {column: F.col(column).cast(_SLOTS[slot]) for column, slot in slots.items()}
+    estimates = table.agg(*(F.approx_count_distinct(value, 0.1).alias(name) for name, value in values.items())).first()
+
+    def count(column: str) -> DataFrame:
+        own = slots[column]
+        counted = _count_values(table.select(values[column].alias(own)), estimates[column])
+        cells = [own if slot == own else F.lit(None).cast(data_type).alias(slot) for slot, data_type in _SLOTS.items()]
+        return counted.select(F.lit(column).alias("column_name"), *cells, "rows")
+
+    return union_all(map_together(table.sparkSession, count, slots).values())
+
+
+def _count_values(values: DataFrame, distinct: int) -> DataFrame:
+    """The exact `rows` of each value. The estimate of how many are `distinct` only decides which task counts which.
+
+    Values that are too many for one task are dealt out before they are counted, to as many tasks as they need.
+    Very frequent ones among them are still counted where they are read.
+    """
+    spark, parts = values.sparkSession, [values]
+    if distinct > rows_per_task(spark):
+        ordinary, frequent = HotKeys(values, values.columns).split(values)
+        parts = [ordinary.repartition(tasks_to_hold(spark, distinct), *values.columns), frequent]
+    return union_all(part.groupBy(values.columns).agg(F.count("*").alias("rows")) for part in parts)
 
 
 def has_value() -> Column:

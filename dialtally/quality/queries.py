@@ -114,7 +114,7 @@ def dq_department_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dq_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact statistics on every column of the three datasets."""
     tables = read_tables(spark, sf_dir)
-    return union_labelled({name: profiling.profile_columns(table) for name, table in tables.items()}, "dataset")
+    return union_labelled(map_together(spark, lambda name: profiling.profile_columns(tables[name]), tables), "dataset")
 
 
 def dq_label_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
