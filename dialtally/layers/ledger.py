Look up a load's ids once per merge in gold_totals_incremental

Symptom: gold_totals_incremental read 60.0M rows to total 3M sales, nearly all of them while merging the loads.
Evidence: Each later merge scanned its load 7 times and the nearby stored entries 4 times. It shuffled the load's ids twice, to find the stored ones and then the repeated ones, and took a pass each to find the partitions and the id ranges.
Fix: One count over the ids of the load and of the nearby entries finds all contested ids, and one pass gives both partitions and ranges. Stored entries are read only for the contest, no longer for the unopposed rows too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 919 s, shuffle 4.81 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 8.99 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4237 -> 2761 s, shuffle 28.75 -> 28.19 GB, spill 0.42 -> 1.02 GB, read 86.88 -> 69.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1678 -> 772 MB; with hot keys, at 1 GB of input CPU 1019 -> 615 s, shuffle 4.58 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 8.92 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from dialtally.operators.lookups import near_values_of, pick_by_key, split_off_repeats
+from dialtally.operators.lookups import block_edges, near_values_of, pick_by_key, split_off_repeats
+from dialtally.operators.sizes import fits_broadcast
 from dialtally.sources.versions import PART, AppendedTable, in_few_files, parts_of
-from dialtally.workspace import scratch_scope
+from dialtally.workspace import materialize, scratch_scope
 
 # These are part of the stored layout: a table must be rebuilt if they change.
 ID_BLOCK_BITS = 26
@@ -49,10 +50,8 @@ class Ledger:
     def merge(self, load: DataFrame) -> None:
         """Take in a load of rows that all have an id, as the next version."""
         version = self._table.next_version()
-        contenders = load.select(*self._columns, F.lit(version).alias("entered_in"))
-        if version > 1:
-            contenders = contenders.unionByName(self._entries_for(load).drop("sign"))
-        unopposed, contenders = split_off_repeats(contenders, "id")
+        offered = load.select(*self._columns, F.lit(version).alias("entered_in"))
+        unopposed, contenders = self._split_off_contested(offered) if version > 1 else split_off_repeats(offered, "id")
 
         # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
         entered_in, winner, holder = F.col("entered_in"), F.col("winner"), F.col("holder")
@@ -89,10 +88,31 @@ class Ledger:
         opening = displaced.where(F.col("entered_in") == 1).withColumn("sign", F.lit(-1))
         return added.where((F.col("sign") == 1) | (F.col("entered_in") > 1)).unionByName(opening).drop("entered_in")
 
+    def _split_off_contested(self, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The offered rows that are known to have no rival, and all others with the stored entries of their ids.
+
+        One count over the ids of both sides finds those that the load repeats and those that are stored already.
+        """
+        nearby = self._entries_near(offered).drop("sign")
+        ids = offered.select("id", F.lit(False).alias("is_stored")).union(nearby.select("id", F.lit(True)))
+        offers, is_stored = F.col("offers"), F.col("is_stored")
+        counts = ids.groupBy("id").agg(F.count_if(~is_stored).alias("offers"), F.bool_or(is_stored).alias("is_stored"))
+        contested = materialize(counts.where((offers > 1) | ((offers == 1) & is_stored)).drop("offers"))
+        unopposed, contenders = split_off_repeats(offered, "id", contested)
+
+        # Where the contested ids are too many to broadcast, the stored ones among them may still be few enough.
+        held = contested.where(is_stored).select("id")
+        held = held.coalesce(1) if fits_broadcast(contested) else materialize(held)
+        return unopposed, contenders.unionByName(pick_by_key(nearby, held, F.col("id"), "left_semi"))
+
     def _entries_for(self, rows: DataFrame) -> DataFrame:
         """The stored entries with the ids of `rows`."""
-        nearby = self._table.read(parts_of(rows, _id_partition())).where(near_values_of(rows, "id"))
-        return pick_by_key(nearby, rows, F.col("id"), "left_semi")
+        return pick_by_key(self._entries_near(rows), rows, F.col("id"), "left_semi")
+
+    def _entries_near(self, rows: DataFrame) -> DataFrame:
+        """The stored entries in the partitions and ranges that the ids of `rows` fall into."""
+        edges = block_edges(rows, "id", _id_partition())
+        return self._table.read(parts_of(edges, _id_partition())).where(near_values_of(edges, "id"))
 
 
 def _filed(entries: DataFrame) -> DataFrame:

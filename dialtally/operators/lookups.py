@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.sizes import fits_broadcast
+from dialtally.sources.tables import small_table
 from dialtally.workspace import materialize
 
 # Parquet checks each page against this many ranges at most.
@@ -31,26 +32,38 @@ def pick_by_key(wide: DataFrame, other: DataFrame, key: Column, how: Literal["le
     return keyed.join(picked, "_key", "left_semi").select(wide.columns)
 
 
-def split_off_repeats(wide: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_off_repeats(wide: DataFrame, key: str, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows that are known to have their `key` to themselves, and all others. The key must never be null.
 
     Repeats are found from the key column alone. If they are few enough to broadcast, a caller has only their rows to
     shuffle. Otherwise setting them apart would itself take a shuffle, and all rows are returned as the others.
+    `repeated` saves the search where the caller has stored the keys to set apart already.
     """
-    repeated = materialize(wide.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key))
+    if repeated is None:
+        repeated = materialize(wide.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key))
     if not fits_broadcast(repeated):
         return wide.limit(0), wide
     return tuple(wide.join(repeated, key, how).select(wide.columns) for how in ("left_anti", "left_semi"))
 
 
+def block_edges(rows: DataFrame, column: str, part: Column) -> DataFrame:
+    """The least and greatest number of `column` in each block and `part`, an expression of it with few values.
+
+    These few rows fall into the same parts, and give `near_values_of` the same ranges, as all `rows` together.
+    """
+    number = F.col(column)
+    extremes = rows.groupBy(part, _block(number)).agg(F.min(number), F.max(number)).collect()
+    edges = [(edge,) for *_, low, high in extremes for edge in (low, high)]
+    return small_table(rows.sparkSession, edges, rows.select(column).schema).coalesce(1)
+
+
 def near_values_of(rows: DataFrame, column: str) -> Column:
     """A condition that holds for all the whole numbers, and the null, that `rows` have in `column`.
 
     It is a few ranges, which a scan can use to skip the parts of sorted files that lie between them.
     """
     number = F.col(column)
-    block = F.pmod(F.shiftright(number.cast("long"), _BLOCK_BITS), F.lit(_BLOCKS))
-    extremes = rows.groupBy(block).agg(F.min(number), F.max(number)).collect()
+    extremes = rows.groupBy(_block(number)).agg(F.min(number), F.max(number)).collect()
     ranges = []
     for low, high in sorted((low, high) for _, low, high in extremes if low is not None):
         if ranges and low <= ranges[-1][1]:
@@ -64,3 +77,7 @@ def near_values_of(rows: DataFrame, column: str) -> Column:
     if any(low is None for _, low, _ in extremes):
         conditions.append(number.isNull())
     return reduce(or_, conditions, F.lit(False))
+
+
+def _block(number: Column) -> Column:
+    return F.pmod(F.shiftright(number.cast("long"), _BLOCK_BITS), F.lit(_BLOCKS))

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -143,3 +144,15 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def physical_plan(result: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def with_read_counter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up each time that one of them is read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
