@@ -3,30 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.concurrency import run_together
+from dialtally.concurrency import map_together, run_together
 from dialtally.functions.numbers import sum_or_zero
 from dialtally.layers.current import CurrentSales
 from dialtally.layers.silver import screen_employees, screen_sales
 from dialtally.operators.employees import credit_to
 from dialtally.operators.totals import add_totals
-from dialtally.plans.outputs import publish_reports
+from dialtally.plans.outputs import publish_reports, summed_sales
 from dialtally.schemas import ACTIVITY, PROFILE, SALES
 from dialtally.sources.csv_sink import CsvOutput
 from dialtally.sources.tables import Tables
 from dialtally.sources.versions import SnapshotTable
+from dialtally.workspace import materialize
 
 
-def publish_clean_reports(tables: Tables, folder: str) -> dict[str, CsvOutput]:
-    """Screen the three datasets into `<folder>/silver`, then report on the clean rows in `<folder>/gold`."""
+def screen_datasets(tables: Tables, folder: str) -> tuple[Tables, DataFrame]:
+    """Screen the three datasets into `<folder>/silver`, and return their clean rows and the rejected sales."""
     spark = tables[SALES].sparkSession
     silver = f"{folder}/silver"
     employees, sales = run_together(
         spark,
         lambda: screen_employees(tables[ACTIVITY], tables[PROFILE], silver).clean,
-        lambda: screen_sales(tables[SALES], tables[ACTIVITY], silver).clean,
+        lambda: screen_sales(tables[SALES], tables[ACTIVITY], silver),
     )
     halves = {name: employees.select(tables[name].columns) for name in (ACTIVITY, PROFILE)}
-    return publish_reports({**halves, SALES: sales}, f"{folder}/gold")
+    return {**halves, SALES: sales.clean}, sales.quarantine
+
+
+def with_shared_sums(clean: Tables, raw: Tables, rejected_sales: DataFrame) -> tuple[Tables, Tables]:
+    """The clean and the raw datasets, each with its `summed_sales`.
+
+    The raw sales are the clean and the rejected ones together, so the clean ones are summed once for both.
+    """
+    of_clean, of_rejected = (summed_sales({**clean, SALES: sales}) for sales in (clean[SALES], rejected_sales))
+    stored = map_together(rejected_sales.sparkSession, lambda name: materialize(of_clean[name]), of_clean)
+    of_raw = {name: sums.unionByName(of_rejected[name]) for name, sums in stored.items()}
+    return {**clean, **stored}, {**raw, **of_raw}
+
+
+def publish_clean_reports(tables: Tables, folder: str, clean: Tables | None = None) -> dict[str, CsvOutput]:
+    """Screen the three datasets into `<folder>/silver`, then report on the clean rows in `<folder>/gold`.
+
+    `clean` saves the screening where the caller has these rows from `screen_datasets` already.
+    """
+    if clean is None:
+        clean, _ = screen_datasets(tables, folder)
+    return publish_reports(clean, f"{folder}/gold")
 
 
 class SalesTotals:

@@ -55,10 +55,13 @@ def silver_sales_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gold_reports_from_clean_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the reports from clean rows, and set their control figures beside those of the raw rows."""
     tables = read_tables(spark, sf_dir)
+    folder = new_folder(spark, "layers")
+    clean, rejected_sales = gold.screen_datasets(tables, folder)
+    clean, uncleaned = gold.with_shared_sums(clean, tables, rejected_sales)
     files, raw = run_together(
         spark,
-        lambda: gold.publish_clean_reports(tables, new_folder(spark, "layers")),
-        lambda: materialize(control_figures(build_reports(tables))),
+        lambda: gold.publish_clean_reports(tables, folder, clean),
+        lambda: materialize(control_figures(build_reports(uncleaned))),
     )
     raw = raw.withColumnsRenamed({"row_count": "raw_row_count", "control_total": "raw_control_total"})
     return control_figures(read_reports(spark, files)).join(raw, "output")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from dialtally.operators.sizes import fits_broadcast
 from dialtally.operators.skew import pair_join
 
+_UNITS = "_units_per_caller"
+
 
 def join_employees(activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Each employee's call activity next to their profile. The pairs of a much repeated id come from many tasks."""
@@ -39,12 +41,18 @@ def totals_per_caller(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def units_per_caller(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The units of `totals_per_caller`, for `sales_by`. Those of several parts of the sales can be stacked."""
+    return totals_per_caller(sales, keys).select("caller_id", *keys, F.col("total_quantity").alias(_UNITS))
+
+
 def credit_to(caller_totals: DataFrame, employees: DataFrame, attribute: str, keys: Sequence[str]) -> DataFrame:
     """Add up `totals_per_caller` by `keys` and an `attribute` of the caller, such as area or name."""
+    totals = [total for total in ("sale_count", "total_quantity") if total in caller_totals.columns]
     return (
         caller_totals.join(caller_weights(employees, attribute), "caller_id")
         .groupBy(attribute, *keys)
-        .agg(*(F.sum(F.col(total) * F.col("copies")).alias(total) for total in ("sale_count", "total_quantity")))
+        .agg(*(F.sum(F.col(total) * F.col("copies")).alias(total) for total in totals))
     )
 
 
@@ -57,7 +65,10 @@ def sales_by(sales: DataFrame, employees: DataFrame, attribute: str, keys: Seque
     """`sale_count` and `total_quantity` by the sales columns `keys` and an `attribute` of the caller.
 
     Employees that fit in a broadcast are looked up during the scan. Beyond that, sales are summed per caller.
+    `units_per_caller` may stand in for the sales where only the `total_quantity` is wanted.
     """
+    if _UNITS in sales.columns:
+        return credit_to(sales.withColumnRenamed(_UNITS, "total_quantity"), employees, attribute, keys)
     if fits_broadcast(caller_weights(employees, attribute)):
         totals = sales.withColumns({"sale_count": F.lit(1), "total_quantity": F.col("quantity")})
     else:

@@ -2,9 +2,9 @@
 
 from functools import reduce
 from operator import or_
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialtally.operators.sizes import fits_broadcast
@@ -18,6 +18,15 @@ MAX_RANGES = 32
 _BLOCK_BITS = 20
 _BLOCKS = 2**16
 
+ROWS = "_rows"
+
+
+class Repeats(NamedTuple):
+    """The stored `keys` of the rows to set apart, and the `most` rows that share one."""
+
+    keys: DataFrame
+    most: int
+
 
 def pick_by_key(wide: DataFrame, other: DataFrame, key: Column, how: Literal["left_semi", "left_anti"]) -> DataFrame:
     """The rows of `wide` whose `key` occurs in `other`, or doesn't. The key must never be null.
@@ -32,15 +41,22 @@ def pick_by_key(wide: DataFrame, other: DataFrame, key: Column, how: Literal["le
     return keyed.join(picked, "_key", "left_semi").select(wide.columns)
 
 
+def find_repeats(wide: DataFrame, key: str) -> Repeats:
+    """The values of `key` that are on several rows. Null is no such value."""
+    counts = wide.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(ROWS))
+    seen = Observation()
+    keys = materialize(counts.where(F.col(ROWS) > 1).observe(seen, F.max(ROWS).alias("most")).drop(ROWS))
+    return Repeats(keys, seen.get["most"] or 0)
+
+
 def split_off_repeats(wide: DataFrame, key: str, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows that are known to have their `key` to themselves, and all others. The key must never be null.
+    """The rows that are known to have their `key` to themselves, and all others. A null matches no repeat.
 
     Repeats are found from the key column alone. If they are few enough to broadcast, a caller has only their rows to
     shuffle. Otherwise setting them apart would itself take a shuffle, and all rows are returned as the others.
     `repeated` saves the search where the caller has stored the keys to set apart already.
     """
-    if repeated is None:
-        repeated = materialize(wide.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key))
+    repeated = find_repeats(wide, key).keys if repeated is None else repeated
     if not fits_broadcast(repeated):
         return wide.limit(0), wide
     return tuple(wide.join(repeated, key, how).select(wide.columns) for how in ("left_anti", "left_semi"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtally.operators.skew import SLICE, SLICES, HotKeys, with_slice
+from dialtally.operators.skew import SLICE, SLICES, HotKeys, rows_per_slice, with_slice
 
 Order = Sequence[Column | str]
 
@@ -26,13 +26,19 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) ->
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def with_first_flag(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Keep all rows, and add a flag that is true for exactly one row per key: the first in `order`."""
+def with_first_flag(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, most_rows: int | None = None
+) -> DataFrame:
+    """Keep all rows, and add a flag that is true for exactly one row per key: the first in `order`.
+
+    A caller who knows the `most_rows` that any key has saves the pass that looks for hot keys, if none can be.
+    """
 
     def is_first(*within: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) == 1
 
-    hot = HotKeys(rows, keys)
+    may_be_hot = most_rows is None or most_rows > rows_per_slice(rows.sparkSession)
+    hot = HotKeys(rows if may_be_hot else rows.limit(0), keys)
     if not hot:
         return rows.withColumn(name, is_first())
 

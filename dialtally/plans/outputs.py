@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.concurrency import map_together
+from dialtally.operators.employees import caller_weights, units_per_caller
 from dialtally.operators.ranking import Order
+from dialtally.operators.sizes import fits_broadcast
 from dialtally.operators.unions import union_all
 from dialtally.plans import reports
 from dialtally.schemas import ACTIVITY, PROFILE, SALES
 from dialtally.sources.csv_sink import CsvOutput, CsvSink, SingleFileSink, StagedCsv
 from dialtally.sources.tables import Tables
 
+# Tables from `summed_sales`. Where one is given beside the datasets, its report reads it instead of the sales.
+HOME_PRODUCT_UNITS = "home_product_units"
+COUNTRY_UNITS = "country_units"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -47,18 +53,29 @@ OUTPUTS = {
         "sales_amount",
     ),
     "top_3_most_sold_per_department_netherlands": Output(
-        lambda tables: reports.top_products(tables[SALES], tables[ACTIVITY]),
+        lambda tables: reports.top_products(tables.get(HOME_PRODUCT_UNITS, tables[SALES]), tables[ACTIVITY]),
         lambda: ["area", "rank", "product_sold"],
         "total_quantity",
     ),
     "best_salesperson": Output(
-        lambda tables: reports.best_salespeople(tables[SALES], tables[PROFILE]),
+        lambda tables: reports.best_salespeople(tables.get(COUNTRY_UNITS, tables[SALES]), tables[PROFILE]),
         lambda: ["country", "name"],
         "total_quantity",
     ),
 }
 
 
+def summed_sales(tables: Tables) -> dict[str, DataFrame]:
+    """The units per caller that the reports on sales start from. One whose employees fit a broadcast needs none."""
+    sales, summed = tables[SALES], {}
+    if not fits_broadcast(caller_weights(tables[ACTIVITY], "area")):
+        at_home = units_per_caller(sales.where(F.col("country") == reports.HOME_COUNTRY), ["product_sold"])
+        summed[HOME_PRODUCT_UNITS] = at_home.withColumn("country", F.lit(reports.HOME_COUNTRY))
+    if not fits_broadcast(caller_weights(tables[PROFILE], "name")):
+        summed[COUNTRY_UNITS] = units_per_caller(sales, ["country"])
+    return summed
+
+
 def build_reports(tables: Tables) -> dict[str, DataFrame]:
     """All reports over the three datasets, by output name."""
     return {name: output.build(tables) for name, output in OUTPUTS.items()}

@@ -5,12 +5,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from dialtally.layers import gold
 from dialtally.layers.current import CurrentSales
-from dialtally.layers.gold import SalesTotals
+from dialtally.layers.silver import screen_employees, screen_sales
 from dialtally.operators.lookups import block_edges, near_values_of
-from dialtally.schemas import ACTIVITY, SALES
+from dialtally.plans.outputs import build_reports
+from dialtally.schemas import ACTIVITY, PROFILE, SALES
+from dialtally.sources.tables import read_tables
 from dialtally.sources.versions import parts_of
-from tests.support import NOON, rows_of, sale, table, with_read_counter
+from tests.support import NOON, rows_of, sale, settings, table, with_read_counter
 
 LATER = NOON + timedelta(days=1)
 
@@ -48,10 +51,41 @@ def test_totals_follow_loads_that_are_empty_repeat_ids_or_lack_them(spark, any_p
         [sale(id=2, quantity=3, received_at=LATER), sale(id=2**40, quantity=None, received_at=LATER), sale(id=None)],
         [sale(id=1), sale(id=3), sale(id=3), sale(id=-1), sale(id=-1, country=None, received_at=LATER)],
     ]
-    totals = SalesTotals(table(spark, ACTIVITY, [(1, "IT"), (None, "HR")]), str(tmp_path))
+    totals = gold.SalesTotals(table(spark, ACTIVITY, [(1, "IT"), (None, "HR")]), str(tmp_path))
     for load_no, load in enumerate(loads, start=1):
         totals.apply(table(spark, SALES, load), load_no)
     assert rows_of(totals.sales.ledger.changes(5), "id", "sign") == [(-1, -1), (-1, 1), (1, 1), (3, 1)]
     assert rows_of(totals.sales.rows(), "id", "quantity") == [(-1, 1), (1, 1), (2, 3), (3, 1), (2**40, None)]
     assert rows_of(totals.sales.quarantine()) == rows_of(table(spark, SALES, 3 * [sale(id=None)]))
     assert rows_of(totals.rows()) == [(None, "IT", "Lamp", 1, 1), ("Netherlands", "IT", "Lamp", 4, 5)]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "passes"), [("10m", 4), (-1, 5)])
+def test_screening_takes_no_pass_to_rule_out_hot_ids(spark, tmp_path, broadcast_bytes, passes):
+    rows = [sale(id=1), sale(id=2), sale(id=2), sale(id=None), sale(id=None), sale(id=None, caller_id=None)]
+    sales, rows_read = with_read_counter(table(spark, SALES, rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        clean, quarantine = screen_sales(sales, table(spark, ACTIVITY, [(1,)]), str(tmp_path))
+    assert rows_read.value <= passes * len(rows)
+    assert rows_of(clean, "id") == [(1,), (2,)]
+    reasons = [(None, "null_id"), (None, "null_id"), (None, "null_id,unknown_caller"), (2, "surplus_id")]
+    assert rows_of(quarantine, "id", "reasons") == reasons
+
+
+def test_one_pass_picks_the_employees_to_quarantine(spark, tmp_path):
+    rows = [(1, "Ann"), (2, None), (None, "Bo"), (None, "Bo")]
+    profile, rows_read = with_read_counter(table(spark, PROFILE, rows))
+    _, quarantine = screen_employees(table(spark, ACTIVITY, [(1,)]), profile, str(tmp_path))
+    assert rows_read.value <= 2 * len(rows)
+    assert rows_of(quarantine, "id", "reasons") == [(None, "null_id"), (None, "null_id"), (2, "no_activity")]
+
+
+def test_shared_sums_give_the_same_reports_without_the_raw_sales(spark, awkward_folder, as_if_large, tmp_path):
+    raw = read_tables(spark, awkward_folder)
+    clean, rejected_sales = gold.screen_datasets(raw, str(tmp_path))
+    for plain, summed in zip((clean, raw), gold.with_shared_sums(clean, raw, rejected_sales)):
+        expected, built = build_reports(plain), build_reports(summed)
+        for name in ("top_3_most_sold_per_department_netherlands", "best_salesperson"):
+            assert set(built[name].inputFiles()).isdisjoint(raw[SALES].inputFiles())
+            assert built[name].dtypes == expected[name].dtypes
+            assert rows_of(built[name]) == rows_of(expected[name]) != []
