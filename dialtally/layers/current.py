@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialtally.concurrency import run_together
 from dialtally.layers.ledger import Ledger
 from dialtally.schemas import EMPLOYEE_VALUES, SALE_COLUMNS, SALES, TABLE_SCHEMAS, UPDATES
 from dialtally.sources.versions import AppendedTable
@@ -14,19 +13,12 @@ class CurrentSales:
     """The version of each sale that was received last."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self.ledger = Ledger(spark, f"{folder}/current_sales", TABLE_SCHEMAS[SALES], ["received_at"])
         self._quarantine = AppendedTable(spark, f"{folder}/sales_without_id", TABLE_SCHEMAS[SALES])
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Take in new, resent and corrected sales. Rows without an id are quarantined, once per `load_no`."""
-        load = load.select(*SALE_COLUMNS)
-        has_id = F.col("id").isNotNull()
-        run_together(
-            self._spark,
-            lambda: self._quarantine.write(load.where(~has_id), load_no),
-            lambda: self.ledger.merge(load.where(has_id)),
-        )
+        self.ledger.merge(load.select(*SALE_COLUMNS), lambda without_id: self._quarantine.write(without_id, load_no))
 
     def rows(self) -> DataFrame:
         """One row per sale."""

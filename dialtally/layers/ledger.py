@@ -8,13 +8,24 @@ Entries are partitioned by blocks of neighbouring ids and sorted by id, and a me
 ids of its load. When small versions are folded, entries and their cancellations drop out together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from dialtally.operators.lookups import block_edges, near_values_of, pick_by_key, split_off_repeats
+from dialtally.concurrency import run_together
+from dialtally.operators.lookups import (
+    ROWS,
+    Repeats,
+    block_edges,
+    find_repeats,
+    near_values_of,
+    pick_by_key,
+    split_off_repeats,
+    split_off_repeats_and_nulls,
+    store_repeats,
+)
 from dialtally.operators.sizes import fits_broadcast
 from dialtally.sources.versions import PART, AppendedTable, in_few_files, parts_of
 from dialtally.workspace import materialize, scratch_scope
@@ -47,25 +58,25 @@ class Ledger:
         self._table.write(_filed(entries), 1)
 
     @scratch_scope()
-    def merge(self, load: DataFrame) -> None:
-        """Take in a load of rows that all have an id, as the next version."""
+    def merge(self, load: DataFrame, set_aside: Callable[[DataFrame], object] | None = None) -> None:
+        """Take in a load as the next version. All rows must have an id, unless `set_aside` takes those without."""
         version = self._table.next_version()
         offered = load.select(*self._columns, F.lit(version).alias("entered_in"))
-        unopposed, contenders = self._split_off_contested(offered) if version > 1 else split_off_repeats(offered, "id")
-
-        # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
-        entered_in, winner, holder = F.col("entered_in"), F.col("winner"), F.col("holder")
-        entry = F.struct(*self._order, (-entered_in).alias("seniority"), entered_in)
-        changes = (
-            contenders.groupBy("id")
-            .agg(F.max(entry).alias("winner"), F.max(F.when(entered_in < version, entry)).alias("holder"))
-            .where(winner["entered_in"] == version)
-            .select("id", F.stack(F.lit(2), F.lit(1), winner, F.lit(-1), holder).alias("sign", "entry"))
-            .where(F.col("entry").isNotNull())
-            .select("id", "entry.*", "sign")
-            .drop("seniority")
+        contested, holders = self._find_contested(offered, version)
+
+        def enter(unopposed: DataFrame, contenders: DataFrame) -> None:
+            changes = self._decide(contenders.unionByName(holders), version)
+            self._table.write(_filed(changes.unionByName(unopposed.withColumn("sign", F.lit(1)))), version)
+
+        if set_aside is None:
+            enter(*split_off_repeats(offered, "id", contested.keys))
+            return
+        unopposed, contenders, without_id = split_off_repeats_and_nulls(offered, "id", contested)
+        run_together(
+            load.sparkSession,
+            lambda: set_aside(without_id.select(self._columns)),
+            lambda: enter(unopposed, contenders),
         )
-        self._table.write(_filed(changes.unionByName(unopposed.withColumn("sign", F.lit(1)))), version)
 
     def rows(self) -> DataFrame:
         """The entries that still stand."""
@@ -88,22 +99,38 @@ class Ledger:
         opening = displaced.where(F.col("entered_in") == 1).withColumn("sign", F.lit(-1))
         return added.where((F.col("sign") == 1) | (F.col("entered_in") > 1)).unionByName(opening).drop("entered_in")
 
-    def _split_off_contested(self, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The offered rows that are known to have no rival, and all others with the stored entries of their ids.
+    def _find_contested(self, offered: DataFrame, version: int) -> tuple[Repeats, DataFrame]:
+        """The ids of the offered rows that have a rival, and the stored entries with those ids.
 
         One count over the ids of both sides finds those that the load repeats and those that are stored already.
         """
-        nearby = self._entries_near(offered).drop("sign")
+        if version == 1:
+            return find_repeats(offered, "id"), offered.limit(0)
+        nearby = self._entries_near(offered.where(F.col("id").isNotNull())).drop("sign")
         ids = offered.select("id", F.lit(False).alias("is_stored")).union(nearby.select("id", F.lit(True)))
-        offers, is_stored = F.col("offers"), F.col("is_stored")
-        counts = ids.groupBy("id").agg(F.count_if(~is_stored).alias("offers"), F.bool_or(is_stored).alias("is_stored"))
-        contested = materialize(counts.where((offers > 1) | ((offers == 1) & is_stored)).drop("offers"))
-        unopposed, contenders = split_off_repeats(offered, "id", contested)
+        offers, is_stored = F.col(ROWS), F.col("is_stored")
+        counts = ids.groupBy("id").agg(F.count_if(~is_stored).alias(ROWS), F.bool_or(is_stored).alias("is_stored"))
+        contested = store_repeats(counts.where(offers > 0).where((offers > 1) | is_stored | F.col("id").isNull()), "id")
 
         # Where the contested ids are too many to broadcast, the stored ones among them may still be few enough.
-        held = contested.where(is_stored).select("id")
-        held = held.coalesce(1) if fits_broadcast(contested) else materialize(held)
-        return unopposed, contenders.unionByName(pick_by_key(nearby, held, F.col("id"), "left_semi"))
+        held = contested.keys.where(is_stored).select("id")
+        held = held.coalesce(1) if fits_broadcast(contested.keys) else materialize(held)
+        return contested, pick_by_key(nearby, held, F.col("id"), "left_semi")
+
+    def _decide(self, contenders: DataFrame, version: int) -> DataFrame:
+        """The contenders of `version` that win, with `sign` 1, and the entries that they displace, with -1."""
+        # Between exact copies the earlier entry wins, so that a replayed row doesn't show up as a change.
+        entered_in, winner, holder = F.col("entered_in"), F.col("winner"), F.col("holder")
+        entry = F.struct(*self._order, (-entered_in).alias("seniority"), entered_in)
+        return (
+            contenders.groupBy("id")
+            .agg(F.max(entry).alias("winner"), F.max(F.when(entered_in < version, entry)).alias("holder"))
+            .where(winner["entered_in"] == version)
+            .select("id", F.stack(F.lit(2), F.lit(1), winner, F.lit(-1), holder).alias("sign", "entry"))
+            .where(F.col("entry").isNotNull())
+            .select("id", "entry.*", "sign")
+            .drop("seniority")
+        )
 
     def _entries_for(self, rows: DataFrame) -> DataFrame:
         """The stored entries with the ids of `rows`."""

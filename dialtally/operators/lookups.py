@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialtally.operators.sizes import fits_broadcast
+from dialtally.operators.skew import rows_per_slice
 from dialtally.sources.tables import small_table
 from dialtally.workspace import materialize
 
@@ -22,9 +23,10 @@ ROWS = "_rows"
 
 
 class Repeats(NamedTuple):
-    """The stored `keys` of the rows to set apart, and the `most` rows that share one."""
+    """The stored `keys` of the rows to set apart, the number of those `rows`, and the `most` that share a key."""
 
     keys: DataFrame
+    rows: int
     most: int
 
 
@@ -42,11 +44,16 @@ def pick_by_key(wide: DataFrame, other: DataFrame, key: Column, how: Literal["le
 
 
 def find_repeats(wide: DataFrame, key: str) -> Repeats:
-    """The values of `key` that are on several rows. Null is no such value."""
-    counts = wide.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(ROWS))
-    seen = Observation()
-    keys = materialize(counts.where(F.col(ROWS) > 1).observe(seen, F.max(ROWS).alias("most")).drop(ROWS))
-    return Repeats(keys, seen.get["most"] or 0)
+    """The values of `key` that are on several rows, and the null if there is one."""
+    counts = wide.groupBy(key).agg(F.count("*").alias(ROWS))
+    return store_repeats(counts.where((F.col(ROWS) > 1) | F.col(key).isNull()), key)
+
+
+def store_repeats(counts: DataFrame, key: str) -> Repeats:
+    """Store keys that come with their number of `ROWS`, which is added up on the way."""
+    seen, shared = Observation(), F.when(F.col(key).isNotNull(), F.col(ROWS))
+    keys = materialize(counts.observe(seen, F.sum(ROWS).alias("rows"), F.max(shared).alias("most")).drop(ROWS))
+    return Repeats(keys, seen.get["rows"] or 0, seen.get["most"] or 0)
 
 
 def split_off_repeats(wide: DataFrame, key: str, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -62,6 +69,21 @@ def split_off_repeats(wide: DataFrame, key: str, repeated: DataFrame | None = No
     return tuple(wide.join(repeated, key, how).select(wide.columns) for how in ("left_anti", "left_semi"))
 
 
+def split_off_repeats_and_nulls(wide: DataFrame, key: str, repeats: Repeats) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`split_off_repeats` for the rows that have a `key`, and then the rows that lack one.
+
+    A single pass picks the last two parts and stores them, unless they come to more than a slice for each core. So
+    many would cost more to store than to read again, and would crowd the tasks that read them back.
+    """
+    spark, has_key = wide.sparkSession, F.col(key).isNotNull()
+    single, others = split_off_repeats(wide.where(has_key), key, repeats.keys)
+    if not fits_broadcast(repeats.keys) or repeats.rows > rows_per_slice(spark) * spark.sparkContext.defaultParallelism:
+        return single, others, wide.where(~has_key)
+    marked = wide.join(repeats.keys.select(key, F.lit(True).alias("_is_repeated")), key, "left")
+    picked = materialize(marked.where(F.col("_is_repeated") | ~has_key).select(wide.columns))
+    return single, picked.where(has_key), picked.where(~has_key)
+
+
 def block_edges(rows: DataFrame, column: str, part: Column) -> DataFrame:
     """The least and greatest number of `column` in each block and `part`, an expression of it with few values.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dialtally.layers import gold
 from dialtally.layers.current import CurrentSales
 from dialtally.layers.silver import screen_employees, screen_sales
-from dialtally.operators.lookups import block_edges, near_values_of
+from dialtally.operators.lookups import block_edges, find_repeats, near_values_of, split_off_repeats_and_nulls
+from dialtally.operators.skew import ROWS_PER_SLICE_SETTING
 from dialtally.plans.outputs import build_reports
 from dialtally.schemas import ACTIVITY, PROFILE, SALES
 from dialtally.sources.tables import read_tables
@@ -89,3 +90,36 @@ def test_shared_sums_give_the_same_reports_without_the_raw_sales(spark, awkward_
             assert set(built[name].inputFiles()).isdisjoint(raw[SALES].inputFiles())
             assert built[name].dtypes == expected[name].dtypes
             assert rows_of(built[name]) == rows_of(expected[name]) != []
+
+
+def test_the_quarantine_of_a_merge_takes_no_pass_of_its_own(spark, tmp_path):
+    current = CurrentSales(spark, str(tmp_path))
+    for load_no, passes in ((1, 3), (2, 4)):
+        sales = [sale(id=number, quantity=load_no) for number in (None, 0, 0, load_no)]
+        load, rows_read = with_read_counter(table(spark, SALES, sales))
+        current.merge(load, load_no)
+        assert rows_read.value <= passes * len(sales)
+    assert rows_of(current.rows(), "id", "quantity") == [(0, 2), (1, 1), (2, 2)]
+    assert rows_of(current.quarantine(), "id", "quantity") == [(None, 1), (None, 2)]
+
+
+@pytest.mark.parametrize("unfinished", ["sales_without_id", "current_sales"])
+def test_a_replay_completes_whichever_half_of_a_merge_was_stopped(spark, tmp_path, unfinished):
+    load = table(spark, SALES, [sale(id=number) for number in (None, None, 1, 1, 2)])
+    CurrentSales(spark, str(tmp_path)).merge(load, 1)
+    (tmp_path / unfinished / "version=1/_SUCCESS").unlink()
+    current = CurrentSales(spark, str(tmp_path))
+    current.merge(load, 1)
+    assert rows_of(current.rows(), "id") == [(1,), (2,)]
+    assert rows_of(current.quarantine(), "id") == [(None,), (None,)]
+
+
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_a_crowd_of_one_id_is_set_apart_without_being_stored(spark, crowded_id):
+    ids = [1, 2, 2, None, *(2 * spark.sparkContext.defaultParallelism * [crowded_id])]
+    sales = table(spark, SALES, [sale(id=number) for number in ids])
+    repeats = find_repeats(sales, "id")
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 2}):
+        parts = split_off_repeats_and_nulls(sales, "id", repeats)
+    assert [part.count() for part in parts] == [1, 2 + ids.count(7), ids.count(None)]
+    assert {file for part in parts for file in part.inputFiles()} == set(repeats.keys.inputFiles())
